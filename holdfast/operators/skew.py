@@ -1,15 +1,23 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this share of the rows is hot, so no more than 1,000 keys can be.
-HOT_SHARE = 0.001
+from holdfast.runtime import nested_literal
 
+# Only keys with more than this share of the rows are looked at, so there are under 1,000.
+HEAVY_SHARE = 0.001
 
-def heavy_hitters(rows: DataFrame, key: Column | str, share: float = HOT_SHARE) -> DataFrame:
+# Such a key is hot if it alone would fill this much of an average shuffle partition. Its pieces are
+# much smaller than a partition, because hashing places them at random.
+_HOT_PARTITION_FILL = 0.25
+_PIECES_PER_PARTITION = 16
+
+
+def heavy_hitters(rows: DataFrame, key: Column | str, share: float = HEAVY_SHARE) -> DataFrame:
     """Every ``item`` with more than ``share`` of the rows, its ``estimated_rows`` and the total.
 
     One pass fills a frequent-items sketch of fixed size per task; no rows are shuffled. An estimate
@@ -39,9 +47,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over all shuffle
-    partitions by their ``spread_by`` value, and only those keys' lookup rows are copied to each.
-    The salt is a hash, so a retried task sends every row where it went before.
+    A small lookup is broadcast. Otherwise the rows of each hot key are cut into pieces by their
+    ``spread_by`` value, and only those keys' lookup rows are copied, once for each piece. The salt
+    is a hash, so a retried task sends every row where it went before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -49,13 +57,23 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = [f"{row.item}L" for row in heavy_hitters(rows, F.expr(key_hash)).collect()]
-    if not hot:
+    ways = _ways_to_split(rows, F.xxhash64(*keys))
+    if ways is None:
         return rows.join(lookup, keys, how)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.expr(f"if({key_hash} IN ({', '.join(hot)}), {partitions}, 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _ways_to_split(rows: DataFrame, key_hash: Column) -> Column | None:
+    """Into how many pieces a row's key is cut, in proportion to its size; ``None`` if none is hot."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = {}
+    for item, estimated_rows, total_rows in heavy_hitters(rows, key_hash).collect():
+        partitions_filled = estimated_rows / total_rows * partitions
+        if partitions_filled > _HOT_PARTITION_FILL:
+            ways[item] = math.ceil(partitions_filled * _PIECES_PER_PARTITION)
+    if not ways:
+        return None
+    by_hash = nested_literal(ways, "map<string, int>").cast("map<bigint, int>")
+    return F.when(key_hash.isin(*ways), by_hash[key_hash]).otherwise(1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.validation import APPENDED, DELIVERY_KEY, accepted_rows, judge_deliveries
-from holdfast.runtime import concurrently
+from holdfast.runtime import concurrently, pin
 from holdfast.sources.batch_tables import AppendTable
 from holdfast.sources.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS, STORED_TABLES, TableSpec
 from holdfast.sources.tables import Tables
@@ -60,8 +60,9 @@ class Warehouse(Tables):
             if self._copy_base
         ]
         *_, verdicts = concurrently(self.spark, *copies, partial(self._judge, deliveries))
-        self.verdicts.commit(verdicts, max(self.verdicts.next_batch(), _BASE_BATCH + 1))
-        self.settle()
+        if verdicts is not None:
+            self.verdicts.commit(verdicts, max(self.verdicts.next_batch(), _BASE_BATCH + 1))
+            self.settle()
 
     def settle(self) -> None:
         """Copy the latest verdicts to those tables that do not have them yet."""
@@ -76,10 +77,11 @@ class Warehouse(Tables):
             *(partial(table.commit, accepted.table(s), batch) for s, table in self._tables.items()),
         )
 
-    def _judge(self, deliveries: DataFrame) -> DataFrame:
+    def _judge(self, deliveries: DataFrame) -> DataFrame | None:
+        """The verdicts on the deliveries not seen before, or ``None`` if all of them were."""
         if not self.has_appended():
             return judge_deliveries(deliveries, self._base)
         earlier = self.verdicts.read()
         repeats = earlier.select(DELIVERY_KEY).join(deliveries, DELIVERY_KEY, "left_semi")
-        unseen = deliveries.join(repeats, DELIVERY_KEY, "left_anti")
-        return judge_deliveries(unseen, self._base, earlier)
+        unseen = pin(deliveries.join(repeats, DELIVERY_KEY, "left_anti"))
+        return None if unseen.isEmpty() else judge_deliveries(unseen, self._base, earlier)

@@ -104,6 +104,13 @@ RECORD_COLUMNS = {"table_name": "string", "row_id": "bigint"} | {
     if name != spec.key or spec is MERCHANTS
 }
 
+CSV_LINE_COLUMNS = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "table_name": "string",
+    "line": "string",
+}
+
 CLEAN_EVENT_COLUMNS = {
     "merchant_id": "bigint",
     "event_timestamp": "timestamp_ntz",

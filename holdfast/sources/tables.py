@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.schemas import (
     APP_EVENTS,
+    CSV_LINE_COLUMNS,
     MERCHANTS,
     SALES,
     STORED_TABLES,
     SUBSCRIPTION_EVENTS,
     TableSpec,
+    ddl,
 )
 
 
@@ -70,9 +72,7 @@ class DataFolder(Tables):
 
     def csv_lines(self) -> DataFrame:
         """Unparsed CSV records, each with the file it came from and the table it is meant for."""
-        return self._read(
-            "raw_csv_lines", "line_id bigint, file_name string, table_name string, line string"
-        )
+        return self._read("raw_csv_lines", ddl(CSV_LINE_COLUMNS))
 
     def stream(self, name: str, schema: str, max_files: int | None = None) -> DataFrame:
         """A table's files as a stream, oldest first."""
