@@ -29,10 +29,8 @@ def field_text(field: Column) -> Column:
 
 
 def typed_value(text: Column, data_type: str) -> Column:
-    """``text`` as a value of ``data_type``; null unless it is plainly written and in range."""
+    """``text`` as a number or date; null unless it is plainly written and in range."""
     match data_type:
-        case "string":
-            return text
         case "date":
             return strict_date(text)
         case "int" | "bigint":

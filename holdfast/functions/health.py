@@ -1,20 +1,29 @@
 """Ratios and fixed-weight formulas that describe a merchant's health."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.config import PRO_PRICE
 
-# The churn scorecard: its intercept, the (weight, centre) of each input and the limits on risk.
+
+class Term(NamedTuple):
+    """One input's part in the scorecard: its weight times its distance from the centre."""
+
+    weight: float
+    centre: float
+
+
+# The churn scorecard: its intercept, its terms and the limits on the risk that it gives.
 SCORECARD_INTERCEPT = 0.55
 SCORECARD_TERMS = {
-    "roi": (-1.7, 1.0),
-    "fail_rate": (3.6, 0.10),
-    "error_rate": (1.8, 0.06),
-    "tech_risk": (0.9, 0.25),
-    "engagement": (-0.8, 0.5),
+    "roi": Term(-1.7, 1.0),
+    "fail_rate": Term(3.6, 0.10),
+    "error_rate": Term(1.8, 0.06),
+    "tech_risk": Term(0.9, 0.25),
+    "engagement": Term(-0.8, 0.5),
 }
 SCORECARD_LIMITS = (0.03, 0.95)
 

@@ -29,13 +29,13 @@ def normalize_timestamp(value: Column) -> Column:
     text = value.cast("string")
     clock_length = F.when(F.substring(text, 17, 1) == ":", 19).otherwise(16)
     clock = F.substring(text, 1, clock_length).try_cast("timestamp_ntz")
-    offset = F.substring(text, -6, 6)
-    utc = F.when(
-        offset.rlike(r"[+-]\d\d:"), clock - offset.try_cast("interval hour to minute")
-    ).otherwise(clock)
-    return F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_ISO_TIME), utc
-    )
+    # Read as a number, the offset -05:30 is -530, whose hundreds are hours and the rest minutes.
+    ending = F.substring(text, -6, 6)
+    offset = F.replace(ending, F.lit(":")).try_cast("int")
+    lead = F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
+    utc = F.when(ending.rlike(r"[+-]\d\d:"), clock - lead).otherwise(clock)
+    plain = text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_PLAIN_TIME), plain).when(text.rlike(_ISO_TIME), utc)
 
 
 def strict_date(text: Column) -> Column:

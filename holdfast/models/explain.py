@@ -32,10 +32,13 @@ _MAX_SHUFFLES = 30
 def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
     """One row per predictor, largest coefficient first, with the intercept on every row."""
     rows = [(*row, model.intercept) for row in ranked_coefficients(model)]
-    return small_frame(spark, rows, "feature string, coef double, abs_coef double, intercept double")
+    schema = "feature string, coef double, abs_coef double, intercept double"
+    return small_frame(spark, rows, schema)
 
 
-def strongest_predictors(cohort: DataFrame, model: LogisticModel | None, top: int = 15) -> DataFrame:
+def strongest_predictors(
+    cohort: DataFrame, model: LogisticModel | None, top: int = 15
+) -> DataFrame:
     """The predictors with the largest effect per unit (``raw``) and per standard deviation.
 
     Inputs are unscaled, so only the ``standardised`` ranking compares like with like.
@@ -111,9 +114,9 @@ def shuffled_importance(
         "(position - 1 + step) % group_size + 1 AS position", "terms AS borrowed"
     )
     # The last score is the unshuffled one, so a constant input loses exactly nothing against it.
-    scores = [f"log_odds + (borrowed.{name} - terms.{name})" for name in model.inputs] + ["log_odds"]
+    scores = [f"log_odds + (borrowed.{name} - terms.{name})" for name in model.inputs]
     shuffled = circle.join(lenders, "position").selectExpr(
-        LABEL, f"posexplode(array({', '.join(scores)})) AS (input, score)"
+        LABEL, f"posexplode(array({', '.join(scores)}, log_odds)) AS (input, score)"
     )
     # From here on there is one row per input.
     return (

@@ -116,7 +116,8 @@ def _own_levels(
             F.sum(F.expr("weighted * amount") / seasonal_factor("event_date")).alias("squares"),
         )
     )
-    return moments.withColumn("exposure", F.element_at(exposures, F.col("history_days"))).selectExpr(
+    exposure = F.element_at(exposures, F.col("history_days"))
+    return moments.withColumn("exposure", exposure).selectExpr(
         *paying.columns,
         "exposure",
         "greatest(total, 0) / exposure AS own_level",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import AS_OF
+from holdfast.functions.timestamps import midnight
 from holdfast.models.churn import RECENCY
 from holdfast.models.logistic import Objective, fit_logistic, with_probability
 from holdfast.models.preprocessing import Vocabulary
@@ -56,6 +57,31 @@ def cancel_probabilities(snapshots: DataFrame, as_of: date = AS_OF) -> DataFrame
     )
 
 
+def expected_revenue_loss(
+    probabilities: DataFrame, periods: DataFrame, merchants: DataFrame, as_of: date = AS_OF
+) -> DataFrame:
+    """Per channel, the recurring revenue that :func:`cancel_probabilities` expects to be lost.
+
+    Its deviation is that of merchants who decide independently of each other.
+    """
+    monday = midnight(F.lit(latest_monday(as_of)))
+    is_open = F.isnull("end_ts") | (F.col("end_ts") > monday)
+    paying = periods.where((F.col("start_ts") <= monday) & is_open)
+    variance = "pow(monthly_price, 2) * cancel_probability * (1 - cancel_probability)"
+    return (
+        probabilities.join(paying, "merchant_id")
+        .join(merchants, "merchant_id", "left")
+        .groupBy("acquisition_channel")
+        .agg(
+            F.expr("count(*) AS n_paying"),
+            F.expr("sum(monthly_price) AS mrr"),
+            F.expr("sum(cancel_probability) AS expected_cancels"),
+            F.expr("sum(monthly_price * cancel_probability) AS expected_lost_mrr"),
+            F.expr(f"sqrt(sum({variance})) AS lost_mrr_deviation"),
+        )
+    )
+
+
 def engagement_moves(snapshots: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """How often each engagement ``state`` was followed by each ``next_state`` a week later."""
     most_distant_first = reversed(ENGAGEMENT_STATES.items())

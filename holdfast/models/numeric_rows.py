@@ -1,16 +1,16 @@
 """Repeated passes over numeric columns, for fits that need matrix-valued sums."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.runtime import pin
 
 # With more partitions than this, executors add up the partial sums before they are collected.
-MAX_COLLECTED_PARTITIONS = 16
+MAX_COLLECTED_PARTITIONS = 64
 
 
 class NumericRows:
@@ -27,15 +27,23 @@ class NumericRows:
         executors do not need this package installed.
         """
 
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(size)
-            for batch in batches:
-                sums += statistic(batch.to_tensor(null_to_nan=True).to_numpy())
-            (used,) = np.nonzero(sums)
-            yield pa.record_batch({"index": used, "value": sums[used]})
-
-        partial = self._rows.mapInArrow(sum_partition, "index bigint, value double")
-        if self._partitions > MAX_COLLECTED_PARTITIONS:
-            partial = partial.groupBy("index").agg(F.sum("value").alias("value"))
-        parts = partial.toArrow()
-        return np.bincount(parts["index"].to_numpy(), parts["value"].to_numpy(), minlength=size)
+        def of_rows(batch: pa.RecordBatch) -> np.ndarray:
+            return statistic(batch.to_tensor(null_to_nan=True).to_numpy())
+
+        def of_sums(batch: pa.RecordBatch) -> np.ndarray:
+            return batch["sums"].flatten().to_numpy().reshape(-1, size).sum(axis=0)
+
+        partial, partitions = _sum_per_partition(self._rows, of_rows, size), self._partitions
+        while partitions > MAX_COLLECTED_PARTITIONS:
+            partitions = math.isqrt(partitions)
+            partial = _sum_per_partition(partial.repartition(partitions), of_sums, size)
+        return sum(map(of_sums, partial.toArrow().to_batches()), np.zeros(size))
+
+
+def _sum_per_partition(
+    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [sum(map(of_batch, batches), np.zeros(size))]})
+
+    return rows.mapInArrow(add_up, "sums array<double>")

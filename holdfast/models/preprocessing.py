@@ -68,7 +68,7 @@ class Vocabulary:
         seen = pairs.orderBy("value").limit(MAX_INDICATORS + 1).collect()
         if len(seen) > MAX_INDICATORS:
             raise ValueError(f"{', '.join(categories)} hold more than {MAX_INDICATORS} values")
-        return cls({name: [row.value for row in seen if row.category == name] for name in categories})
+        return cls({name: [value for of, value in seen if of == name] for name in categories})
 
     @property
     def indicator_names(self) -> list[str]:
@@ -81,7 +81,9 @@ class Vocabulary:
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add each value's index in its column. Unseen values share the index after the last."""
         for name, values in self.values.items():
-            indexer = StringIndexerModel.from_labels(list(values), "_text", slot_column(name), "keep")
+            indexer = StringIndexerModel.from_labels(
+                list(values), "_text", slot_column(name), handleInvalid="keep"
+            )
             texts = rows.withColumn("_text", F.coalesce(name, F.lit(MISSING_CATEGORY)))
             rows = indexer.transform(texts).drop("_text")
         return rows
@@ -96,7 +98,7 @@ class Vocabulary:
         return self.with_slots(rows).select(*rows.columns, indicators.alias("indicators"))
 
     def with_vector(self, rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
-        """Add ``features``: the numeric columns and then the indicators, as a sparse MLlib vector."""
+        """Add ``features``: the numeric columns and then the indicators, as an MLlib vector."""
         blocks = [f"{name}_indicators" for name in self.values]
         slotted = self.with_slots(rows)
         for name, values in self.values.items():

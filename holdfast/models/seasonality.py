@@ -69,7 +69,7 @@ def _settle(merchants: NumericRows, fit: _Fit, used: np.ndarray) -> np.ndarray:
     in a few passes. Otherwise it depends on the path, and only plain updates are taken.
     """
     point = np.zeros(_MONTHS)
-    before_jump = None
+    best_error, plain_point, jumped = np.inf, point, False
     for _ in range(_MAX_PASSES):
         overlap = fit.overlap[np.ix_(used, used)]
         fitted = overlap.sum(axis=1)
@@ -77,16 +77,20 @@ def _settle(merchants: NumericRows, fit: _Fit, used: np.ndarray) -> np.ndarray:
         error = np.abs(update).max()
         if error < _TOLERANCE:
             return point
-        if before_jump and not error < before_jump[0]:
-            point, before_jump = before_jump[1], None
+        if jumped and not error < best_error:
+            # The jump did not help, so take the plain update that it stood in for.
+            point, jumped = plain_point, False
         else:
-            plain = point.copy()
-            plain[used] += update
-            if np.linalg.matrix_power(overlap > 0, _MONTHS).all():
-                slope = np.eye(len(used)) - overlap / fitted[:, None]
-                point[used] += np.linalg.lstsq(slope, update, rcond=1e-12)[0]
-                before_jump = (error, plain)
-            else:
-                point = plain
+            best_error, plain_point = error, _moved(point, used, update)
+            jumped = np.linalg.matrix_power(overlap > 0, _MONTHS).all()
+            slope = np.eye(len(used)) - overlap / fitted[:, None]
+            step = np.linalg.lstsq(slope, update, rcond=1e-12)[0] if jumped else update
+            point = _moved(point, used, step)
         fit = _fit_at(merchants, point)
     raise RuntimeError(f"seasonal factors did not settle in {_MAX_PASSES} passes")
+
+
+def _moved(point: np.ndarray, months: np.ndarray, step: np.ndarray) -> np.ndarray:
+    moved = point.copy()
+    moved[months] += step
+    return moved

@@ -6,14 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import AS_OF, SEED
+from holdfast.config import AS_OF, PRO_PRICE, SEED, TrainingConfig
 from holdfast.models.churn import PROBABILITY, fit_churn_models
 from holdfast.models.logistic import with_chosen_probability
+from holdfast.operators.features import USABLE, label_status
 from holdfast.operators.metrics import roc_auc, score_quality
-from holdfast.operators.sampling import stratified_folds
+from holdfast.operators.sampling import TRAIN, stratified_folds, stratified_split
 from holdfast.runtime import nested_literal, pin, small_frame
 from holdfast.sources.schemas import LABEL
 
+_VARIANTS = ["standard", "leak_free"]
+
 
 def cross_validate_penalty(
     cohort: DataFrame, log10_c: Sequence[int] = (-3, -2, -1, 0, 1), folds: int = 5, seed: int = SEED
@@ -81,3 +84,42 @@ def backtest_by_quarter(cohort: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return sizes.join(quality, "quarter_start", "left").selectExpr(
         *sizes.columns, "mean_score AS mean_probability", "brier", "auc"
     )
+
+
+def compare_with_leak_free(
+    cohort: DataFrame,
+    as_of: date = AS_OF,
+    pro_price: float = PRO_PRICE,
+    config: TrainingConfig = TrainingConfig(),
+) -> DataFrame:
+    """The holdout AUC of the standard model and of one without leaks, on a shared split.
+
+    The leak-free variant drops rows with a leaked or unfinished label, and the sales that follow
+    the assessment. ``usable_auc`` judges both on the test rows that a warning could still help.
+    """
+    split = stratified_split(cohort, config.test_fraction, config.seed)
+    split = split.withColumn("usable", label_status(as_of) == USABLE)
+    leak_free = F.col("variant") == _VARIANTS[1]
+    sales = F.when(leak_free, F.coalesce("safe_sales_30d", F.lit(0.0)))
+    rows = pin(
+        split.select("*", F.posexplode(F.lit(_VARIANTS)).alias("choice", "variant"))
+        .where(F.col("usable") | ~leak_free)
+        .withColumn("recovered_sales_30d", F.coalesce(sales, "recovered_sales_30d"))
+        .withColumn("roi_ratio_30d", F.col("recovered_sales_30d") / pro_price)
+    )
+    is_training = F.col("split") == TRAIN
+    training_sets = [is_training & (F.col("variant") == variant) for variant in _VARIANTS]
+    models = fit_churn_models(rows, training_sets, [config.c])
+
+    scored = with_chosen_probability(rows.where(~is_training), models, F.col("choice"), PROBABILITY)
+    measure = F.expr("explode(if(usable, array('auc', 'usable_auc'), array('auc')))")
+    aucs = (
+        roc_auc(scored.withColumn("measure", measure), PROBABILITY, by=["variant", "measure"])
+        .groupBy("variant")
+        .pivot("measure", ["auc", "usable_auc"])
+        .max("auc")
+    )
+    sizes = rows.groupBy("variant").agg(
+        F.count_if(is_training).alias("n_train"), F.count_if(~is_training).alias("n_test")
+    )
+    return sizes.join(aucs, "variant", "left")

@@ -1,16 +1,21 @@
-"""Product usage over time. ``events`` is always the normalised activity log, repeats included."""
+"""Product usage over time. ``events`` is the normalised activity log, repeats included."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.canonical import ACTIVITY_TYPES, INTEGRATION_ERROR, SMS_FAILED, SMS_TYPES
+from holdfast.functions.canonical import (
+    ACTIVITY_TYPES,
+    INTEGRATION_ERROR,
+    PLAN_STATES,
+    SMS_FAILED,
+    SMS_TYPES,
+)
 from holdfast.functions.health import ratio_or_zero
-from holdfast.functions.timestamps import month_start
-from holdfast.operators.cleaning import count_of, distinct_events, timed
+from holdfast.functions.timestamps import midnight, month_start
+from holdfast.operators.cleaning import app_events_in_spans, count_of, distinct_events, timed
 from holdfast.operators.ordered import accumulate, slice_by_week
-from holdfast.operators.skew import lookup_join
 from holdfast.operators.subscriptions import state_changes
 from holdfast.runtime import pin, small_frame
 
@@ -18,6 +23,12 @@ from holdfast.runtime import pin, small_frame
 _SKETCH_BITS = 14
 
 
+def _whole_days(first_day: Column, n_days: Column | int) -> list[Column]:
+    """The span from the first to the last second of some consecutive dates."""
+    last_second = midnight(first_day, n_days) - F.expr("INTERVAL 1 SECOND")
+    return [midnight(first_day).alias("span_start"), last_second.alias("span_end")]
+
+
 def monthly_usage(events: DataFrame) -> DataFrame:
     """Real events per merchant, month and type. Those without a time have a null month."""
     return (
@@ -27,13 +38,12 @@ def monthly_usage(events: DataFrame) -> DataFrame:
     )
 
 
-def activity_rates(merchants: DataFrame, events: DataFrame, horizon_days: int = 90) -> DataFrame:
+def activity_rates(
+    merchants: DataFrame, raw_events: DataFrame, horizon_days: int = 90
+) -> DataFrame:
     """SMS attempts, failures per attempt and errors per day in each merchant's first days."""
-    installs = merchants.select("merchant_id", "install_date")
-    relevant = timed(events, *SMS_TYPES, INTEGRATION_ERROR)
-    early = lookup_join(relevant, installs, "merchant_id", spread_by="event_id").where(
-        F.datediff(F.to_date("event_timestamp"), "install_date").between(0, horizon_days - 1)
-    )
+    spans = merchants.select("merchant_id", *_whole_days(F.col("install_date"), horizon_days))
+    early = app_events_in_spans(raw_events, spans, *SMS_TYPES, INTEGRATION_ERROR)
     rates = distinct_events(early).groupBy("merchant_id").agg(
         count_of(*SMS_TYPES).alias("sms_attempts"),
         ratio_or_zero(count_of(SMS_FAILED), count_of(*SMS_TYPES)).alias("fail_rate"),
@@ -48,19 +58,24 @@ def usage_by_plan_state(billing: DataFrame, events: DataFrame) -> DataFrame:
     This as-of join lays both logs on one timeline and carries the latest state forward, so its cost
     is the sum of a merchant's events and state changes and not their product.
     """
-    timeline = distinct_events(timed(events)).unionByName(state_changes(billing), True)
-    change = F.when(F.isnotnull("plan_state"), F.struct("event_timestamp", "plan_state"))
-    attributed = accumulate(
+    changes = state_changes(billing)
+    timeline = distinct_events(timed(events)).unionByName(changes, allowMissingColumns=True)
+    states = PLAN_STATES.values()
+    entered = accumulate(
         slice_by_week(timeline, "event_timestamp"),
         by=["merchant_id"],
         order=["event_timestamp", F.isnull("plan_state")],
-        maxima={"change": change},
+        maxima={
+            state: F.expr(f"if(plan_state = '{state}', event_timestamp, NULL)") for state in states
+        },
     )
+    latest = f"greatest({', '.join(f'{state}_before' for state in states)})"
+    cases = " ".join(f"WHEN {state}_before THEN '{state}'" for state in states)
     return (
-        attributed.where("plan_state IS NULL")
+        entered.where("plan_state IS NULL")
         .groupBy(
             month_start("event_timestamp").alias("month_start"),
-            F.expr("coalesce(change_before.plan_state, 'none') AS plan_state"),
+            F.expr(f"CASE {latest} {cases} ELSE 'none' END AS plan_state"),
             "event_type",
         )
         .agg(F.count("*").alias("n"), F.count_distinct("merchant_id").alias("n_merchants"))
@@ -68,7 +83,7 @@ def usage_by_plan_state(billing: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def activity_before_cancel(
-    merchants: DataFrame, periods: DataFrame, events: DataFrame, lookback_days: int = 60
+    merchants: DataFrame, periods: DataFrame, raw_events: DataFrame, lookback_days: int = 60
 ) -> DataFrame:
     """Events per type on each day before first subscriptions ended, among merchants installed."""
     endings = pin(
@@ -88,10 +103,10 @@ def activity_before_cancel(
         .groupBy("days_before")
         .agg(F.sum("count").alias("n_observed"))
     )
-    run_up = (
-        lookup_join(timed(events, *ACTIVITY_TYPES), endings, "merchant_id", spread_by="event_id")
-        .withColumn("days_before", F.datediff("end_date", F.to_date("event_timestamp")))
-        .where("days_before BETWEEN 1 AND observed_days")
+    span = _whole_days(F.date_sub("end_date", "observed_days"), F.col("observed_days"))
+    spans = endings.select("merchant_id", "end_date", *span)
+    run_up = app_events_in_spans(raw_events, spans, *ACTIVITY_TYPES).withColumn(
+        "days_before", F.datediff("end_date", F.to_date("event_timestamp"))
     )
     activity = (
         distinct_events(run_up, "days_before")
@@ -99,7 +114,7 @@ def activity_before_cancel(
         .agg(F.count_distinct("merchant_id").alias("n_active"), F.count("*").alias("n_events"))
     )
     cells = small_frame(
-        events.sparkSession,
+        raw_events.sparkSession,
         [(day, event_type) for day in range(1, lookback_days + 1) for event_type in ACTIVITY_TYPES],
         "days_before int, event_type string",
     )

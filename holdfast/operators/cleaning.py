@@ -12,6 +12,7 @@ from holdfast.functions.canonical import (
     plan_tier,
 )
 from holdfast.functions.timestamps import normalize_timestamp
+from holdfast.operators.skew import lookup_join
 
 SUBSCRIPTION_VIEW = "v_sub_events_clean"
 APP_VIEW = "v_app_events_clean"
@@ -60,6 +61,26 @@ def normalize_app_events(raw_events: DataFrame) -> DataFrame:
     return _with_canonical(raw_events, canonical_app_type(F.col("event_type")))
 
 
+def app_events_in_spans(raw_events: DataFrame, spans: DataFrame, *event_types: str) -> DataFrame:
+    """The normalised events of the types that lie in a span of their merchant's, with that span.
+
+    A span runs from ``span_start``, which may be null, to ``span_end``, both included. ISO text
+    sorts like its time, give or take a day for the zone, so most rows outside the span are dropped
+    by a text comparison and never parsed.
+    """
+    bounded = spans.selectExpr(
+        "*",
+        "coalesce(string(to_date(span_start) - 1), '') AS _lowest",
+        "string(least(to_date(span_end) + 1, DATE '9999-12-31')) || '~' AS _highest",
+    )
+    plausible = lookup_join(raw_events, bounded, "merchant_id", spread_by="event_id").where(
+        "string(event_timestamp) BETWEEN _lowest AND _highest"
+    )
+    return timed(normalize_app_events(plausible.drop("_lowest", "_highest")), *event_types).where(
+        "event_timestamp <= span_end AND (span_start IS NULL OR event_timestamp >= span_start)"
+    )
+
+
 def dedupe_events(
     events: DataFrame, key: Sequence[str] = EVENT_KEY, order: str = "event_id"
 ) -> DataFrame:
@@ -93,3 +114,13 @@ def distinct_events(events: DataFrame, *carried: str) -> DataFrame:
 def count_of(*event_types: str) -> Column:
     """The aggregate that counts events of the given types."""
     return F.count_if(F.col("event_type").isin(*event_types))
+
+
+def first_time_of(event_type: str) -> Column:
+    """The aggregate that gives the earliest time of a type of event."""
+    return F.expr(f"min(event_timestamp) FILTER (WHERE event_type = '{event_type}')")
+
+
+def last_time_of(event_type: str) -> Column:
+    """The aggregate that gives the latest time of a type of event."""
+    return F.expr(f"max(event_timestamp) FILTER (WHERE event_type = '{event_type}')")

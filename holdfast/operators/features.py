@@ -1,11 +1,12 @@
 """The point-in-time feature table: what was known of each merchant when it was assessed."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import FeatureConfig
+from holdfast.config import AS_OF, FeatureConfig
 from holdfast.functions.canonical import (
     ACTIVITY_TYPES,
     CANCEL,
@@ -16,8 +17,14 @@ from holdfast.functions.canonical import (
     UPGRADE_PRO,
 )
 from holdfast.functions.health import roi_ratio, sms_fail_rate
-from holdfast.functions.timestamps import days, days_since, midnight
-from holdfast.operators.cleaning import clean_subscription_events, normalize_app_events, timed
+from holdfast.functions.timestamps import days_since, midnight
+from holdfast.operators.cleaning import (
+    EVENT_KEY,
+    app_events_in_spans,
+    clean_subscription_events,
+    first_time_of,
+    timed,
+)
 from holdfast.operators.skew import lookup_join
 from holdfast.sources.schemas import CATEGORIES, FEATURE_COLUMNS, LABEL, NUMERIC_FEATURES
 from holdfast.sources.tables import Tables
@@ -29,6 +36,8 @@ COUNT_FEATURES = {
     "integration_errors_30d": INTEGRATION_ERROR,
 }
 
+USABLE = "usable"
+
 _ASSESSMENT = ["merchant_id", "prediction_ts"]
 
 
@@ -45,13 +54,12 @@ def prediction_frame(merchants: DataFrame, config: FeatureConfig = FeatureConfig
 
 def billing_milestones(billing: DataFrame) -> DataFrame:
     """Each merchant's ``first_upgrade_ts`` and ``first_cancel_ts`` in the cleaned billing log."""
-    first = "min(event_timestamp) FILTER (WHERE event_type = '{}')"
     return (
         timed(billing, UPGRADE_PRO, CANCEL)
         .groupBy("merchant_id")
         .agg(
-            F.expr(first.format(UPGRADE_PRO)).alias("first_upgrade_ts"),
-            F.expr(first.format(CANCEL)).alias("first_cancel_ts"),
+            first_time_of(UPGRADE_PRO).alias("first_upgrade_ts"),
+            first_time_of(CANCEL).alias("first_cancel_ts"),
         )
     )
 
@@ -73,31 +81,41 @@ def with_labels(frame: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
-def events_known_at_prediction(frame: DataFrame, events: DataFrame, window_days: int) -> DataFrame:
-    """The normalised app events that bear on a feature, with the assessment that they bear on.
+def label_status(as_of: date = AS_OF) -> Column:
+    """Whether a labelled row is fit to learn from: its outcome came later and is known by now."""
+    return (
+        F.when(F.col("cancelled_by_pred"), "cancelled_before_prediction")
+        .when(F.col("label_ts") >= midnight(F.lit(as_of)), "label_unfinished")
+        .otherwise(USABLE)
+    )
+
+
+def known_events(frame: DataFrame, raw_events: DataFrame, window_days: int = 30) -> DataFrame:
+    """The normalised app events that bear on a feature, each with the assessment it bears on.
 
-    Those are the events of the window, both ends included, and dashboard views of any age.
+    Those are the events ``in_window``, both ends included, and earlier dashboard views of any age.
     """
-    assessed = lookup_join(
-        timed(events, *ACTIVITY_TYPES), frame.select(_ASSESSMENT), "merchant_id", "event_id"
+    spans = frame.selectExpr(
+        *_ASSESSMENT,
+        "CAST(NULL AS timestamp_ntz) AS span_start",
+        "prediction_ts AS span_end",
+        f"prediction_ts - INTERVAL {window_days:d} DAYS AS window_start",
     )
-    in_window = F.col("event_timestamp") >= F.col("prediction_ts") - days(window_days)
-    return assessed.withColumn("in_window", in_window).where(
-        f"event_timestamp <= prediction_ts AND (in_window OR event_type = '{DASHBOARD_VIEW}')"
+    return (
+        app_events_in_spans(raw_events, spans, *ACTIVITY_TYPES)
+        .selectExpr(*EVENT_KEY, "prediction_ts", "event_timestamp >= window_start AS in_window")
+        .where(f"in_window OR event_type = '{DASHBOARD_VIEW}'")
     )
 
 
-def windowed_usage(frame: DataFrame, events: DataFrame, window_days: int = 30) -> DataFrame:
-    """The four event counts and ``last_dashboard_ts`` of each assessment that has events.
+def windowed_usage(known: DataFrame) -> DataFrame:
+    """The four counts and ``last_dashboard_ts`` of each assessment in :func:`known_events`.
 
-    The log is cut to the window before anything is shuffled. The first aggregate drops repeats and
-    folds all older views into one row.
+    The first aggregate drops repeats, and folds all views from before the window into one row.
     """
-    moments = (
-        events_known_at_prediction(frame, events, window_days)
-        .withColumn("counted", F.expr("if(in_window, event_timestamp, NULL)"))
-        .groupBy(*_ASSESSMENT, "event_type", "counted")
-        .agg(F.max("event_timestamp").alias("latest"))
+    counted = F.expr("if(in_window, event_timestamp, NULL) AS counted")
+    moments = known.groupBy(*_ASSESSMENT, "event_type", counted).agg(
+        F.max("event_timestamp").alias("latest")
     )
     return moments.groupBy(_ASSESSMENT).agg(
         *(
@@ -114,9 +132,10 @@ def windowed_revenue(frame: DataFrame, sales: DataFrame, window_days: int = 30)
     Both end dates count, although the last one follows the midnight of the assessment.
     ``leaked_sales`` is that date's part and ``safe_sales_30d`` the rest.
     """
+    assessments = frame.selectExpr(*_ASSESSMENT, "to_date(prediction_ts) AS prediction_date")
     return (
-        lookup_join(sales, frame.select(_ASSESSMENT), "merchant_id", spread_by="id")
-        .withColumn("age", F.expr("datediff(to_date(prediction_ts), event_date)"))
+        lookup_join(sales, assessments, "merchant_id", spread_by="id")
+        .withColumn("age", F.datediff("prediction_date", "event_date"))
         .where(F.col("age").between(0, window_days))
         .groupBy(_ASSESSMENT)
         .agg(
@@ -135,35 +154,33 @@ def with_ratios(measures: DataFrame, pro_price: float) -> DataFrame:
     )
 
 
-def assess(
-    frame: DataFrame,
-    billing: DataFrame,
-    events: DataFrame,
-    sales: DataFrame,
-    config: FeatureConfig = FeatureConfig(),
+def join_features(
+    labelled: DataFrame, usage: DataFrame, revenue: DataFrame, pro_price: float
 ) -> DataFrame:
-    """Add labels and features to a frame, from cleaned billing and normalised app events."""
+    """Put each labelled assessment's usage and revenue beside it. No facts give zeros.
+
+    All three have one row per assessment, so events and sales never multiply each other.
+    """
     measures = (
-        with_labels(frame, billing)
-        .join(windowed_usage(frame, events, config.window_days), _ASSESSMENT, "left")
-        .join(windowed_revenue(frame, sales, config.window_days), _ASSESSMENT, "left")
-        .fillna(0, [*COUNT_FEATURES, "recovered_sales_30d", "safe_sales_30d", "leaked_sales"])
-    )
-    return with_ratios(measures, config.pro_price).withColumn(
-        "days_since_last_dashboard", days_since(F.col("last_dashboard_ts"), F.col("prediction_ts"))
+        labelled.join(usage, _ASSESSMENT, "left")
+        .join(revenue, _ASSESSMENT, "left")
+        .fillna(0, [*COUNT_FEATURES, "recovered_sales_30d"])
     )
+    recency = days_since(F.col("last_dashboard_ts"), F.col("prediction_ts"))
+    return with_ratios(measures, pro_price).withColumn("days_since_last_dashboard", recency)
 
 
 def assess_tables(
     tables: Tables, config: FeatureConfig = FeatureConfig(), frame: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`assess` straight from the raw tables, by default for every merchant."""
-    return assess(
-        prediction_frame(tables.merchants, config) if frame is None else frame,
-        clean_subscription_events(tables.subscription_events),
-        normalize_app_events(tables.app_events),
-        tables.sales,
-        config,
+    """Labels and features for the assessments in ``frame``, by default one for every merchant."""
+    if frame is None:
+        frame = prediction_frame(tables.merchants, config)
+    return join_features(
+        with_labels(frame, clean_subscription_events(tables.subscription_events)),
+        windowed_usage(known_events(frame, tables.app_events, config.window_days)),
+        windowed_revenue(frame, tables.sales, config.window_days),
+        config.pro_price,
     )
 
 

@@ -72,7 +72,7 @@ def merchant_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class CleanEventLog:
-    """The cleaned activity log as a table. ``change`` compares a row with the log as first built."""
+    """The stored, cleaned activity log. ``change`` compares a row with the log as first built."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**CLEAN_EVENT_COLUMNS, "change": "string"}

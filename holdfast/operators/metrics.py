@@ -7,7 +7,7 @@ input twice, so pass a stored or pinned DataFrame.
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import category_values
@@ -165,6 +165,31 @@ def decile_table(scored: DataFrame, score: str) -> DataFrame:
     )
 
 
+def outreach_curve(
+    scored: DataFrame, score: str, contact_cost: float, gain_per_churner: float
+) -> DataFrame:
+    """The net gain of contacting the riskiest merchants, percent by percent, and where it peaks."""
+    percents = (
+        riskiest_first(scored.select("merchant_id", score, LABEL), score)
+        .groupBy(F.expr("int(1 + (100 * position - 1) DIV group_size) AS top_percent"))
+        .agg(
+            F.count("*").alias("n"), F.sum(LABEL).alias("n_churn"), F.min(score).alias("threshold")
+        )
+    )
+    # These windows see a hundred rows.
+    reached = percents.selectExpr(
+        "top_percent",
+        "threshold",
+        "sum(n) OVER (ORDER BY top_percent) AS n_contacted",
+        "sum(n_churn) OVER (ORDER BY top_percent) AS n_churners_reached",
+    )
+    gain = F.col("n_churners_reached") * gain_per_churner - F.col("n_contacted") * contact_cost
+    is_best = "net_gain > 0 AND row_number() OVER (ORDER BY net_gain DESC, top_percent) = 1"
+    return reached.withColumn("net_gain", F.round(gain.cast("double"), 2)).withColumn(
+        "is_best", F.expr(is_best)
+    )
+
+
 def confusion_counts(
     scored: DataFrame, score: str, thresholds: Sequence[float] = (0.5,)
 ) -> DataFrame:

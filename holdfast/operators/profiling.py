@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import AS_OF, TRAIN_BEFORE, FeatureConfig
-from holdfast.functions.health import SCORECARD_TERMS, ratio_or_zero
-from holdfast.functions.timestamps import midnight, month_start
-from holdfast.operators.features import feature_values
+from holdfast.functions.health import SCORECARD_TERMS
+from holdfast.functions.timestamps import month_start
+from holdfast.operators.features import feature_values, label_status
 from holdfast.operators.ordered import exact_quantiles, running_sums
+from holdfast.operators.scorecard import friction_rates
 from holdfast.runtime import pin, small_frame
 from holdfast.sources.schemas import CATEGORIES, LABEL, NUMERIC_FEATURES, union_all
 
@@ -105,13 +106,9 @@ def failure_modes(cohort: DataFrame, config: FeatureConfig = FeatureConfig()) ->
 
     A merchant is in a failure mode when it is on the wrong side of the scorecard's centre.
     """
-    (_, usual_fail_rate), (_, usual_error_rate) = (
-        SCORECARD_TERMS["fail_rate"],
-        SCORECARD_TERMS["error_rate"],
-    )
-    fail_rate = ratio_or_zero("sms_failed_30d", F.expr("sms_sent_30d + sms_failed_30d"))
-    error_rate = F.col("integration_errors_30d") / config.window_days
-    friction = (fail_rate > usual_fail_rate) | (error_rate > usual_error_rate)
+    friction = F.lit(False)
+    for name, rate in friction_rates(config.window_days).items():
+        friction |= rate > SCORECARD_TERMS[name].centre
     low_value = F.round("recovered_sales_30d", 2) < config.pro_price
     # The window sees at most four rows.
     return (
@@ -218,17 +215,12 @@ def leakage_audit(
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
     """Whether each label is fit to learn from, and the part of the sales that was known in time."""
-    status = (
-        F.when(F.col("cancelled_by_pred"), "cancelled_before_prediction")
-        .when(F.col("label_ts") >= midnight(F.lit(as_of)), "label_unfinished")
-        .otherwise("usable")
-    )
     return (
         labelled.join(revenue, ["merchant_id", "prediction_ts"], "left")
         .fillna(0, ["safe_sales_30d", "leaked_sales"])
         .select(
             "merchant_id",
-            status.alias("status"),
+            label_status(as_of).alias("status"),
             "safe_sales_30d",
             "leaked_sales",
             (F.col("safe_sales_30d") / config.pro_price).alias("safe_roi_30d"),

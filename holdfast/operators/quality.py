@@ -95,11 +95,11 @@ def arrival_lags(deliveries: DataFrame, frame: DataFrame) -> DataFrame:
                    WHEN received_at < happened + INTERVAL 1 DAY THEN 'under_1d'
                    WHEN received_at < happened + INTERVAL 7 DAYS THEN 'under_7d'
                    ELSE 'later' END AS band"""
-    missed = "count_if(happened <= prediction_ts AND received_at > prediction_ts) AS n_missed_cutoff"
+    missed = F.expr("happened <= prediction_ts AND received_at > prediction_ts")
     return (
         lookup_join(lags, cutoffs, "merchant_id", spread_by="delivery_id", how="left")
         .groupBy("table_name", F.expr(band))
-        .agg(F.count("*").alias("n"), F.expr(missed))
+        .agg(F.count("*").alias("n"), F.count_if(missed).alias("n_missed_cutoff"))
         .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("table_name")))
         .select("table_name", "band", "n", "share", "n_missed_cutoff")
     )

@@ -3,15 +3,16 @@
 The windows here run over one row per calendar month or per number of days, never over merchants.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.config import AS_OF
+from holdfast.config import AS_OF, BILLING_CYCLE_DAYS, PRO_PRICE
 from holdfast.functions.canonical import CANCEL, TRIAL_START, UPGRADE_PRO
 from holdfast.functions.timestamps import month_start
-from holdfast.operators.cleaning import timed
+from holdfast.operators.cleaning import first_time_of, last_time_of, timed
 from holdfast.operators.features import billing_milestones
 from holdfast.operators.skew import lookup_join
 from holdfast.runtime import pin
@@ -108,8 +109,8 @@ def conversion_funnel(merchants: DataFrame, billing: DataFrame) -> DataFrame:
         timed(billing, TRIAL_START, CANCEL)
         .groupBy("merchant_id")
         .agg(
-            F.expr(f"min(event_timestamp) FILTER (WHERE event_type = '{TRIAL_START}') AS trial"),
-            F.expr(f"max(event_timestamp) FILTER (WHERE event_type = '{CANCEL}') AS last_cancel"),
+            first_time_of(TRIAL_START).alias("trial"),
+            last_time_of(CANCEL).alias("last_cancel"),
         )
         .where("trial IS NOT NULL")
     )
@@ -153,3 +154,44 @@ def survival_curve(
         .withColumn("survival", F.product(1 - F.col("hazard")).over(durations))
         .select(by, "duration_days", "n_at_risk", "n_cancelled", "n_censored", "hazard", "survival")
     )
+
+
+def lifetime_value(
+    curve: DataFrame, by: str = "acquisition_channel", days: int = 365, price: float = PRO_PRICE
+) -> DataFrame:
+    """The paid days and revenue to expect from a new subscription within its first ``days``.
+
+    That is the area under its :func:`survival_curve`, which is held level beyond the data.
+    """
+    earlier = F.lag("survival", default=1.0).over(Window.partitionBy(by).orderBy("duration_days"))
+    days_lost = (earlier - F.col("survival")) * F.greatest(days - F.col("duration_days"), F.lit(0))
+    return (
+        curve.withColumn("days_lost", days_lost)
+        .groupBy(by)
+        .agg(
+            F.max("n_at_risk").alias("n_subscriptions"),
+            F.max("duration_days").alias("longest_observed_days"),
+            (days - F.sum("days_lost")).alias("expected_paid_days"),
+        )
+        .withColumn("expected_revenue", F.col("expected_paid_days") * price / BILLING_CYCLE_DAYS)
+    )
+
+
+def winback_rates(
+    periods: DataFrame, horizons: Sequence[int] = (30, 60, 90), as_of: date = AS_OF
+) -> DataFrame:
+    """The share of each month's cancels that was followed by a new period within some days.
+
+    A cancel counts for a horizon only once that many days have passed, so recent months compare.
+    """
+    returns = periods.selectExpr("merchant_id", "period_no - 1 AS period_no", "start_ts AS back_ts")
+    cancel_date = F.to_date("end_ts")
+    came_back = F.datediff(F.to_date("back_ts"), cancel_date) <= F.col("within_days")
+    return (
+        periods.join(returns, ["merchant_id", "period_no"], "left")
+        .withColumn("within_days", F.explode(F.lit(sorted(set(horizons)))))
+        .where(F.date_add(cancel_date, "within_days") < as_of)
+        .groupBy(month_start("end_ts").alias("cancel_month"), "within_days")
+        .agg(F.count("*").alias("n_cancelled"), F.count_if(came_back).alias("n_returned"))
+        .withColumn("winback_rate", F.expr("n_returned / n_cancelled"))
+    )

@@ -42,8 +42,10 @@ def horizon_roi(
 
 def seasonal_adjust(sales: DataFrame, factors: Mapping[int, float] = SEASONAL_FACTORS) -> DataFrame:
     """Sales with their month's factor divided out."""
-    return sales.withColumn("factor", seasonal_factor("event_date", factors)).selectExpr(
-        "id", "merchant_id", "event_date", "factor", "recovered_sales_nzd / factor AS adjusted_sales"
+    return (
+        sales.withColumn("factor", seasonal_factor("event_date", factors))
+        .withColumn("adjusted_sales", F.expr("recovered_sales_nzd / factor"))
+        .drop("recovered_sales_nzd")
     )
 
 

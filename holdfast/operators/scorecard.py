@@ -8,13 +8,17 @@ from holdfast.operators.features import pro_only
 from holdfast.sources.schemas import LABEL
 
 
+def friction_rates(window_days: int = 30) -> dict[str, Column]:
+    """The scorecard's friction inputs from a feature row: failures per attempt, errors per day."""
+    return {
+        "fail_rate": ratio_or_zero("sms_failed_30d", F.expr("sms_sent_30d + sms_failed_30d")),
+        "error_rate": F.col("integration_errors_30d") / window_days,
+    }
+
+
 def early_risk(window_days: int = 30) -> Column:
     """The scorecard on a Pro merchant's feature row, to six decimals; null for other merchants."""
-    risk = scorecard(
-        roi=F.col("roi_ratio_30d"),
-        fail_rate=ratio_or_zero("sms_failed_30d", F.expr("sms_sent_30d + sms_failed_30d")),
-        error_rate=F.col("integration_errors_30d") / window_days,
-    )
+    risk = scorecard(roi=F.col("roi_ratio_30d"), **friction_rates(window_days))
     return F.when(F.col("is_pro_by_pred") == 1, F.round(risk, 6))
 
 

@@ -66,7 +66,7 @@ def lookup_join(
 
 
 def _ways_to_split(rows: DataFrame, key_hash: Column) -> Column | None:
-    """Into how many pieces a row's key is cut, in proportion to its size; ``None`` if none is hot."""
+    """The number of pieces for a row's key, in proportion to its size; ``None`` if none is hot."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = {}
     for item, estimated_rows, total_rows in heavy_hitters(rows, key_hash).collect():

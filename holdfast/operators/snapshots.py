@@ -1,6 +1,6 @@
 """Weekly snapshots of every paying merchant's trailing health."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from holdfast.config import AS_OF, FeatureConfig
 from holdfast.functions.canonical import ACTIVITY_TYPES, DASHBOARD_VIEW
 from holdfast.functions.timestamps import days, days_since, midnight, monday_of_week, week_position
-from holdfast.operators.cleaning import count_of, distinct_events, timed
+from holdfast.operators.cleaning import (
+    count_of,
+    distinct_events,
+    last_time_of,
+    normalize_app_events,
+    timed,
+)
 from holdfast.operators.features import COUNT_FEATURES, with_ratios
 from holdfast.sources.schemas import NUMERIC_FEATURES
 
 SNAPSHOT_LABEL = "cancels_in_30d"
 LABEL_DAYS = 30
 
-_LAST_VIEW = f"max(event_timestamp) FILTER (WHERE event_type = '{DASHBOARD_VIEW}') AS last_view"
-
 
 def paid_weeks(periods: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """One row per merchant and ``week`` whose Monday starts inside a paid ``period``."""
+    """One row per merchant and ``week`` whose Monday starts inside a paid period."""
     horizon = F.least("end_ts", midnight(F.lit(as_of)))
     first, last = F.ceil(week_position(F.col("start_ts"))), F.ceil(week_position(horizon)) - 1
     return periods.where(first <= last).select(
@@ -35,7 +39,7 @@ def weekly_recency(periods: DataFrame, events: DataFrame, as_of: date = AS_OF) -
     views = (
         timed(events, DASHBOARD_VIEW)
         .groupBy("merchant_id", F.ceil(week_position(F.col("event_timestamp"))).alias("week"))
-        .agg(F.expr(_LAST_VIEW))
+        .agg(last_time_of(DASHBOARD_VIEW).alias("last_view"))
     )
     weeks = paid_weeks(periods, as_of).unionByName(views, allowMissingColumns=True)
     return _at_paid_weeks(weeks).select("merchant_id", "snapshot_date", "days_since_last_dashboard")
@@ -48,7 +52,36 @@ def weekly_snapshots(
     as_of: date = AS_OF,
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
-    """The numeric features at each paid Monday's midnight, and whether a cancel follows soon.
+    """The numeric features at each paid Monday's midnight, and whether a cancel follows soon."""
+    return _snapshots(paid_weeks(periods, as_of), events, sales, as_of, config)
+
+
+def snapshots_of_week(
+    periods: DataFrame,
+    raw_events: DataFrame,
+    sales: DataFrame,
+    monday: date,
+    as_of: date = AS_OF,
+    config: FeatureConfig = FeatureConfig(),
+) -> DataFrame:
+    """One Monday's rows of :func:`weekly_snapshots`, from just the facts that bear on it."""
+    if monday.weekday() != 0:
+        raise ValueError(f"snapshots are taken on Mondays, and {monday} is not one")
+    window_start = monday - timedelta(days=config.window_days)
+    # The bound on the raw text reaches the scan. Two days leave room for any time zone.
+    early_enough = F.col("event_timestamp") < str(monday + timedelta(days=2))
+    events = normalize_app_events(raw_events.where(early_enough)).where(
+        (F.col("event_type") == DASHBOARD_VIEW) | (F.to_date("event_timestamp") >= window_start)
+    )
+    recent_sales = sales.where(F.col("event_date").between(window_start, monday))
+    paid = paid_weeks(periods, as_of).where(monday_of_week(F.col("week")) == monday)
+    return _snapshots(paid, events, recent_sales, as_of, config)
+
+
+def _snapshots(
+    paid: DataFrame, events: DataFrame, sales: DataFrame, as_of: date, config: FeatureConfig
+) -> DataFrame:
+    """The snapshots of some :func:`paid_weeks`.
 
     Facts are never joined to Mondays. Those that fall in the windows of the same Mondays are added
     up first, which leaves two rows per merchant and week, and only these rows are fanned out.
@@ -64,7 +97,10 @@ def weekly_snapshots(
     usage = (
         distinct_events(timed(events, *ACTIVITY_TYPES))
         .groupBy("merchant_id", *mondays_seeing(moment, moment))
-        .agg(*(count_of(t).alias(name) for name, t in COUNT_FEATURES.items()), F.expr(_LAST_VIEW))
+        .agg(
+            *(count_of(event_type).alias(name) for name, event_type in COUNT_FEATURES.items()),
+            last_time_of(DASHBOARD_VIEW).alias("last_view"),
+        )
     )
     revenue = sales.groupBy(
         "merchant_id", *mondays_seeing(midnight("event_date"), midnight("event_date", 1))
@@ -74,7 +110,7 @@ def weekly_snapshots(
     reached = F.expr("explode(sequence(first_week, greatest(first_week, last_week)))")
     weeks = (
         usage.unionByName(revenue, allowMissingColumns=True)
-        .unionByName(paid_weeks(periods, as_of).withColumnRenamed("week", "first_week"), True)
+        .unionByName(paid.withColumnRenamed("week", "first_week"), allowMissingColumns=True)
         .repartition("merchant_id")
         .withColumn("week", reached)
         .groupBy("merchant_id", "week")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import PRO_PRICE
 from holdfast.functions.canonical import CANCEL, PLAN_STATES, UPGRADE_PRO, plan_state
-from holdfast.operators.cleaning import timed
+from holdfast.operators.cleaning import first_time_of, timed
 from holdfast.operators.ordered import accumulate, slice_by_range
 
 _MERCHANT = ["merchant_id"]
@@ -53,14 +53,13 @@ def current_states(billing: DataFrame) -> DataFrame:
 
     It is one aggregate of minima and maxima, so it also runs on a stream, in any arrival order.
     """
-    first = "min(event_timestamp) FILTER (WHERE event_type = '{}')"
     return (
         timed(billing, *PLAN_STATES)
         .groupBy("merchant_id")
         .agg(
             F.max(F.struct(*_LOG_ORDER, "event_type", "plan_tier", "monthly_price")).alias("last"),
-            F.expr(first.format(UPGRADE_PRO)).alias("first_upgrade_ts"),
-            F.expr(first.format(CANCEL)).alias("first_cancel_ts"),
+            first_time_of(UPGRADE_PRO).alias("first_upgrade_ts"),
+            first_time_of(CANCEL).alias("first_cancel_ts"),
         )
         .select(
             "merchant_id",

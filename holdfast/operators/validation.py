@@ -62,8 +62,8 @@ def judge_csv_lines(lines: DataFrame) -> DataFrame:
     fields = lines.withColumn("_fields", split_record(F.col("line")))
     parsed = union_all(_parse_lines(spec, fields) for spec in STORED_TABLES)
     strays = lines.where(~F.col("table_name").isin([spec.name for spec in STORED_TABLES]))
-    records = parsed.unionByName(strays.withColumn("status", F.lit(MALFORMED)), True)
-    return _judge(records, ["line_id"], LOADED)
+    strays = strays.withColumn("status", F.lit(MALFORMED))
+    return _judge(parsed.unionByName(strays, allowMissingColumns=True), ["line_id"], LOADED)
 
 
 def accepted_rows(verdicts: DataFrame) -> Tables:
@@ -73,21 +73,26 @@ def accepted_rows(verdicts: DataFrame) -> Tables:
 
 
 def _parse_lines(spec: TableSpec, lines: DataFrame) -> DataFrame:
-    width = len(spec.columns)
-    *_, last = spec.columns
+    """One table's lines as records, with a ``status`` only for headers and malformed lines."""
     texts = lines.where(F.col("table_name") == spec.name).withColumns(
         {name: field_text(F.get("_fields", index)) for index, name in enumerate(spec.columns)}
     )
-    values = {name: typed_value(F.col(name), t) for name, t in spec.columns.items() if t != "string"}
-    sound = F.size("_fields").between(width - (last in spec.defaults), width)
-    for name, value in values.items():
-        sound &= F.isnull(name) | value.isNotNull()
+    typed = {
+        name: typed_value(F.col(name), data_type)
+        for name, data_type in spec.columns.items()
+        if data_type != "string"
+    }
+    *_, last = spec.columns
+    n_omitted = len(spec.columns) - F.size("_fields")
+    is_sound = n_omitted.between(0, 1 if last in spec.defaults else 0)
+    for name, value in typed.items():
+        is_sound &= F.isnull(name) | value.isNotNull()
     if last in spec.defaults:
-        values[last] = F.when(F.size("_fields") < width, spec.defaults[last]).otherwise(values[last])
-    status = (
-        F.when(F.col("line") == ",".join(spec.columns), HEADER).when(sound, None).otherwise(MALFORMED)
-    )
-    return to_records(spec, texts.withColumns({"status": status, **values}).drop("_fields"))
+        typed[last] = F.when(n_omitted == 1, spec.defaults[last]).otherwise(typed[last])
+
+    is_header = F.col("line") == ",".join(spec.columns)
+    status = F.when(is_header, HEADER).when(is_sound, None).otherwise(MALFORMED)
+    return to_records(spec, texts.withColumns({"status": status, **typed}).drop("_fields"))
 
 
 def _lacks_required_value() -> Column:
@@ -155,13 +160,18 @@ def count_violations(tables: Tables) -> DataFrame:
     records = union_all(to_records(spec, rows) for spec, rows in tables.items())
     required = sorted({name for spec in STORED_TABLES for name in spec.required})
     null_counts = ", ".join(f"'{name}', sum({name})" for name in required)
+    # Keys are counted as bits of one word per 64 ids, so runs of ids shrink before the shuffle.
     per_table = (
-        records.groupBy(_ROW_KEY)
-        .agg(F.count("*").alias("n"), *(F.count_if(F.isnull(c)).alias(c) for c in required))
+        records.groupBy("table_name", F.shiftright("row_id", 6))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("bit_or(shiftleft(1L, int(row_id & 63))) AS key_bits"),
+            *(F.count_if(F.isnull(name)).alias(name) for name in required),
+        )
         .groupBy("table_name")
         .agg(
             F.sum("n").alias("n_rows"),
-            F.count("row_id").alias("n_keys"),
+            F.expr("coalesce(sum(bit_count(key_bits)), 0) AS n_keys"),
             F.expr(f"map({null_counts}) AS n_null"),
         )
     )

@@ -6,13 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.validation import APPENDED, DELIVERY_KEY, accepted_rows, judge_deliveries
+from holdfast.operators.validation import APPENDED, DELIVERY_KEY, judge_deliveries
 from holdfast.runtime import concurrently, pin
 from holdfast.sources.batch_tables import AppendTable
-from holdfast.sources.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS, STORED_TABLES, TableSpec
+from holdfast.sources.schemas import (
+    DELIVERY_COLUMNS,
+    RECORD_COLUMNS,
+    STORED_TABLES,
+    TableSpec,
+    from_records,
+)
 from holdfast.sources.tables import Tables
 
 _VERDICT_COLUMNS = {**DELIVERY_COLUMNS, "status": "string", **RECORD_COLUMNS}
+_LINEAGE = {"delivery_id": "bigint"}
 _BASE_BATCH = 0
 
 
@@ -21,7 +28,7 @@ class Warehouse(Tables):
 
     A batch of deliveries is first judged and written to the verdict log, and only then copied from
     there to the tables. So the log settles each delivery's fate once, and a run that stopped
-    halfway is finished by the next.
+    halfway is finished by the next. Between runs, ``path`` can serve other jobs as a data folder.
     """
 
     def __init__(
@@ -40,12 +47,23 @@ class Warehouse(Tables):
         self._base = base
         self._copy_base = copy_base
         self._tables = {
-            spec: AppendTable(spark, f"{path}/{spec.name}", spec.columns, [spec.key])
-            for spec in self.specs
+            spec: AppendTable(
+                spark, f"{path}/{spec.name}.parquet", {**spec.columns, **_LINEAGE}, [spec.key]
+            )
+            for spec in specs
         }
 
     def table(self, spec: TableSpec) -> DataFrame:
-        return self._tables[spec].read()
+        return self._tables[spec].read().select(*spec.columns)
+
+    def deliveries(self, spec: TableSpec) -> DataFrame:
+        """The appended and the quarantined deliveries of one table, each with its ``status``."""
+        appended = self._tables[spec].read().where("delivery_id IS NOT NULL")
+        return (
+            from_records(spec, self.quarantine.read(), "delivery_id", "status")
+            .unionByName(appended.withColumn("status", F.lit(APPENDED)))
+            .select("delivery_id", "status", *spec.columns)
+        )
 
     def has_appended(self) -> bool:
         """Whether any batch of deliveries has been taken in."""
@@ -54,11 +72,7 @@ class Warehouse(Tables):
     def append(self, deliveries: DataFrame) -> None:
         """Take in distinct deliveries in the record layout. Those seen before are ignored."""
         self.settle()
-        copies = [
-            partial(table.commit, self._base.table(spec), _BASE_BATCH)
-            for spec, table in self._tables.items()
-            if self._copy_base
-        ]
+        copies = [partial(self._copy, spec) for spec in self.specs if self._copy_base]
         *_, verdicts = concurrently(self.spark, *copies, partial(self._judge, deliveries))
         if verdicts is not None:
             self.verdicts.commit(verdicts, max(self.verdicts.next_batch(), _BASE_BATCH + 1))
@@ -70,13 +84,20 @@ class Warehouse(Tables):
             return
         batch = self.verdicts.next_batch() - 1
         verdicts = self.verdicts.read_batch(batch)
-        accepted = accepted_rows(verdicts)
+        accepted = verdicts.where(F.col("status") == APPENDED)
         concurrently(
             self.spark,
             partial(self.quarantine.commit, verdicts.where(F.col("status") != APPENDED), batch),
-            *(partial(table.commit, accepted.table(s), batch) for s, table in self._tables.items()),
+            *(
+                partial(table.commit, from_records(spec, accepted, *_LINEAGE), batch)
+                for spec, table in self._tables.items()
+            ),
         )
 
+    def _copy(self, spec: TableSpec) -> None:
+        rows = self._base.table(spec).withColumn("delivery_id", F.lit(None))
+        self._tables[spec].commit(rows, _BASE_BATCH)
+
     def _judge(self, deliveries: DataFrame) -> DataFrame | None:
         """The verdicts on the deliveries not seen before, or ``None`` if all of them were."""
         if not self.has_appended():

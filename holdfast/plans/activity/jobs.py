@@ -15,7 +15,7 @@ def monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_rates(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
     """Give each merchant's SMS attempts, failure rate and errors per day over its first days."""
     inputs = Inputs(spark, data_dir)
-    return activity.activity_rates(inputs.merchants, inputs.events(), horizon_days)
+    return activity.activity_rates(inputs.merchants, inputs.app_events, horizon_days)
 
 
 def usage_by_plan_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def activity_before_cancel(
     """Show how usage and errors develop in the days before Pro merchants cancel."""
     inputs = Inputs(spark, data_dir)
     return activity.activity_before_cancel(
-        inputs.merchants, inputs.periods(), inputs.events(), lookback_days
+        inputs.merchants, inputs.periods(), inputs.app_events, lookback_days
     )
 
 

@@ -26,7 +26,8 @@ def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_clean_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of both cleaned logs, to reveal spellings that escaped cleaning."""
     inputs = Inputs(spark, data_dir)
-    return quality.clean_value_counts(inputs.billing(), cleaning.clean_app_events(inputs.app_events))
+    events = cleaning.clean_app_events(inputs.app_events)
+    return quality.clean_value_counts(inputs.billing(), events)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

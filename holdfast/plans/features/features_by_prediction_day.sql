@@ -14,7 +14,10 @@ WITH assessments AS (
     UNION ALL
     SELECT merchant_id, event_date, 'sale', recovered_sales_nzd FROM fact_recovered_sales_daily
 ), aged AS (
-    SELECT *, date_diff('second', moment, prediction_ts) / 86400 AS age, age BETWEEN 0 AND 30 AS recent
+    SELECT
+        *,
+        date_diff('second', moment, prediction_ts) / 86400 AS age,
+        age BETWEEN 0 AND 30 AS recent
     FROM assessments
     LEFT JOIN facts USING (merchant_id)
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.config import AS_OF, FeatureConfig
 from holdfast.operators import features, incremental, validation
 from holdfast.operators.profiling import leakage_audit
-from holdfast.operators.snapshots import weekly_snapshots
+from holdfast.operators.snapshots import snapshots_of_week, weekly_snapshots
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import concurrently, output_folder, pin
 from holdfast.sources.tables import publish_partition, publish_table
@@ -43,7 +43,8 @@ def refresh_health_features(
 ) -> DataFrame:
     """Bring the stored feature table up to date, rebuilding only the merchants with new rows.
 
-    The table is built first if it does not exist yet. Returns it, marking the rebuilt rows.
+    The table is built first if it does not exist yet. The stored tables have to hold the rows of
+    all earlier refreshes. Returns the table, marking the rebuilt rows.
     """
     inputs = Inputs(spark, data_dir)
     table = incremental.feature_table(spark, f"{output_folder(spark, out_dir)}/refreshed_features")
@@ -80,13 +81,12 @@ def weekly_health_snapshots(
 
     The table is partitioned by week. Given a Monday as ``week``, only that partition is replaced.
     """
-    if week is not None and week.weekday() != 0:
-        raise ValueError(f"snapshots are taken on Mondays, and {week} is not one")
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/weekly_health_snapshots"
-    snapshots = weekly_snapshots(inputs.periods(), inputs.events(), inputs.sales, as_of)
     if week is None:
+        snapshots = weekly_snapshots(inputs.periods(), inputs.events(), inputs.sales, as_of)
         return publish_table(snapshots, path, "snapshot_date")
+    snapshots = snapshots_of_week(inputs.periods(), inputs.app_events, inputs.sales, week, as_of)
     return publish_partition(snapshots, path, "snapshot_date", week)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import incremental, validation
 from holdfast.operators.warehouse import Warehouse
-from holdfast.runtime import concurrently, output_folder, pin
+from holdfast.runtime import concurrently, output_folder
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.schemas import (
     APP_EVENTS,
@@ -29,7 +29,9 @@ def load_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     every line's status and, for a loaded line, its values as stored.
     """
     folder = output_folder(spark, out_dir)
-    verdicts = pin(validation.judge_csv_lines(DataFolder(spark, data_dir).csv_lines()))
+    judged = validation.judge_csv_lines(DataFolder(spark, data_dir).csv_lines())
+    # As a Parquet table, the verdicts let each of the writes below read only its own columns.
+    verdicts = publish_table(judged, f"{folder}/line_verdicts")
     status = F.col("status")
 
     def load(spec: TableSpec) -> DataFrame:
@@ -68,7 +70,7 @@ def export_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def append_staged_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the valid staged deliveries to copies of the stored tables, and quarantine the rest.
 
-    Running it again, or after a stop, neither loses nor doubles a row. Returns each delivery's fate.
+    A rerun, also after a stop, neither loses nor doubles a row. Returns each delivery's fate.
     """
     source = DataFolder(spark, data_dir)
     warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse", source)
@@ -105,10 +107,11 @@ def merge_clean_app_events(
     source = DataFolder(spark, data_dir)
     stored = source.only(MERCHANTS, APP_EVENTS)
     log = incremental.CleanEventLog(spark, f"{output_folder(spark, out_dir)}/app_events_clean")
+    deliveries = validation.staged_records(source, stored.specs)
     _, verdicts = concurrently(
         spark,
         lambda: log.build(stored.app_events),
-        lambda: validation.judge_deliveries(validation.staged_records(source, stored.specs), stored),
+        lambda: validation.judge_deliveries(deliveries, stored),
     )
     log.merge(validation.accepted_rows(verdicts).app_events, log.rows.next_batch())
     return log.rows.read()

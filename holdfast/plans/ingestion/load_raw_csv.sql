@@ -44,7 +44,8 @@ WITH layouts (table_name, header, types, n_required, last_default) AS (
                     WHEN 'int' THEN f SIMILAR TO '-?\d+' AND try_cast(f AS INT) IS NOT NULL
                     WHEN 'double'
                         THEN f SIMILAR TO '-?(\d+\.?\d*|\.\d+)' AND isfinite(try_cast(f AS DOUBLE))
-                    WHEN 'date' THEN f SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(f AS DATE) IS NOT NULL
+                    WHEN 'date'
+                        THEN f SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(f AS DATE) IS NOT NULL
                 END), false) THEN 'malformed'
             WHEN list_count(fields[:n_required]) < n_required THEN 'missing_value'
         END AS fault

@@ -153,6 +153,19 @@ def backtest_churn_model(
     return selection.backtest_by_quarter(cohort, as_of)
 
 
+def leakage_impact(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    config: FeatureConfig = FeatureConfig(),
+    training: TrainingConfig = TrainingConfig(),
+) -> DataFrame:
+    """Measure how much of the baseline's holdout AUC is owed to leaked or unfinished labels."""
+    audited = ("label_ts", "cancelled_by_pred", "safe_sales_30d")
+    cohort = pin(Inputs(spark, data_dir).cohort(config, *audited))
+    return selection.compare_with_leak_free(cohort, as_of, config.pro_price, training)
+
+
 def boosted_churn_model(
     spark: SparkSession,
     data_dir: str,
@@ -206,6 +219,15 @@ def cancel_hazard_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return hazard.cancel_probabilities(snapshots, as_of)
 
 
+def mrr_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Estimate per channel the recurring revenue that will be lost in the next 30 days."""
+    inputs = Inputs(spark, data_dir)
+    periods = pin(inputs.periods())
+    snapshots = weekly_snapshots(periods, inputs.events(), inputs.sales, as_of)
+    probabilities = hazard.cancel_probabilities(snapshots, as_of)
+    return hazard.expected_revenue_loss(probabilities, periods, inputs.merchants, as_of)
+
+
 def engagement_cancel_outlook(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, weeks: int = 26
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 WITH names AS (
     SELECT unnest([
         'churn_by_90', 'dashboard_views_30d', 'days_since_last_dashboard', 'integration_errors_30d',
-        'recovered_sales_30d', 'roi_ratio_30d', 'sms_fail_rate_30d', 'sms_failed_30d', 'sms_sent_30d'
+        'recovered_sales_30d', 'roi_ratio_30d', 'sms_fail_rate_30d', 'sms_failed_30d',
+        'sms_sent_30d'
     ]) AS name
 ), known AS (
     SELECT merchant_id, feature, value FROM cohort_values WHERE value IS NOT NULL

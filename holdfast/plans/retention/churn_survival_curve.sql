@@ -22,5 +22,6 @@ WITH durations AS (
     FROM durations
 )
 SELECT
-    *, product(1 - hazard) OVER (PARTITION BY acquisition_channel ORDER BY duration_days) AS survival
+    *,
+    product(1 - hazard) OVER (PARTITION BY acquisition_channel ORDER BY duration_days) AS survival
 FROM hazards

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.config import AS_OF
 from holdfast.operators import retention
 from holdfast.plans.inputs import Inputs
+from holdfast.runtime import pin
 
 
 def pro_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,18 @@ def churn_survival_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return retention.survival_curve(inputs.merchants, inputs.periods(), as_of=as_of)
 
 
+def channel_lifetime_value(
+    spark: SparkSession, data_dir: str, days: int = 365, as_of: date = AS_OF
+) -> DataFrame:
+    """Estimate per channel what a new Pro subscription earns in its first year."""
+    return retention.lifetime_value(churn_survival_curve(spark, data_dir, as_of), days=days)
+
+
+def winback_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Show how many of each month's cancelled merchants came back within 30, 60 and 90 days."""
+    return retention.winback_rates(pin(Inputs(spark, data_dir).periods()), as_of=as_of)
+
+
 def churn_tenure_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the retention cliff: first cancels before, within and after days 60 to 90."""
     inputs = Inputs(spark, data_dir)

@@ -1,12 +1,14 @@
 """Jobs that apply the fixed-weight scorecard and measure how well its early scores work."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.config import FeatureConfig
+from holdfast.config import AS_OF, FeatureConfig
 from holdfast.operators import metrics, scorecard
 from holdfast.operators.activity import activity_rates
-from holdfast.operators.features import health_features
+from holdfast.operators.features import USABLE, assess_tables, health_features, label_status
 from holdfast.operators.revenue import horizon_roi
 from holdfast.plans.inputs import Inputs
 from holdfast.sources.schemas import CATEGORIES, LABEL
@@ -17,7 +19,7 @@ def scorecard_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return scorecard.horizon_risk(
         horizon_roi(inputs.merchants, inputs.sales),
-        activity_rates(inputs.merchants, inputs.events()),
+        activity_rates(inputs.merchants, inputs.app_events),
     )
 
 
@@ -77,6 +79,25 @@ def risk_decile_table(
     return metrics.decile_table(early_risk_scores(spark, data_dir, config), "risk")
 
 
+def outreach_value(
+    spark: SparkSession,
+    data_dir: str,
+    contact_cost: float = 10.0,
+    save_rate: float = 0.2,
+    months_saved: float = 6.0,
+    as_of: date = AS_OF,
+    config: FeatureConfig = FeatureConfig(),
+) -> DataFrame:
+    """Find how far down the risk ranking outreach pays, from merchants whose outcome is known.
+
+    Every contact has a cost. A share of the churners reached is saved and pays some months longer.
+    """
+    usable = assess_tables(Inputs(spark, data_dir), config).where(label_status(as_of) == USABLE)
+    scores = scorecard.early_risk_scores(usable, window_days=config.window_days)
+    gain_per_churner = save_rate * months_saved * config.pro_price
+    return metrics.outreach_curve(scores, "risk", contact_cost, gain_per_churner)
+
+
 def confusion_by_threshold(
     spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:

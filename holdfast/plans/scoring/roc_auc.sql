@@ -9,5 +9,6 @@ WITH ranked AS (
 SELECT
     count(*) FILTER (churn_by_90 = 1) AS n_churn,
     count(*) FILTER (churn_by_90 = 0) AS n_stay,
-    (sum(mean_rank * churn_by_90) - n_churn * (n_churn + 1) / 2) / nullif(n_churn * n_stay, 0) AS auc
+    (sum(mean_rank * churn_by_90) - n_churn * (n_churn + 1) / 2)
+        / nullif(n_churn * n_stay, 0) AS auc
 FROM ranked

@@ -19,7 +19,9 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Jobs share most of their stages, but Spark keeps the compiled code of only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

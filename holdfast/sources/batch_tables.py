@@ -186,7 +186,7 @@ def _match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str)
 
 
 def _in_months(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    """Filter on literal months, at most one per calendar month, so that whole folders are skipped."""
+    """Filter on a literal list of months, which the calendar bounds, to skip whole folders."""
     months = {month for (month,) in moments.select(month_start(moments[0])).distinct().collect()}
     wanted = F.col("month").isin(sorted(months - {None}))
     return rows.where(wanted | F.isnull("month") if None in months else wanted)

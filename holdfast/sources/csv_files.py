@@ -19,14 +19,17 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
+def csv_path(spec: TableSpec, folder: str) -> str:
+    return f"{folder}/{spec.name}.csv"
+
+
 def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
-    """Replace ``<folder>/<table>`` with the rows. Null and empty text become an empty field."""
+    """Replace a table's CSV files in ``folder``. Null and empty text become an empty field."""
     writer = rows.select(*spec.columns).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(f"{folder}/{spec.name}", mode="overwrite", emptyValue="", **_DIALECT)
+    writer.csv(csv_path(spec, folder), mode="overwrite", emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
-    """Read ``<folder>/<table>`` under the table's schema, failing on a record that does not fit."""
-    return spark.read.csv(
-        f"{folder}/{spec.name}", spec.schema, multiLine=True, mode="FAILFAST", **_DIALECT
-    )
+    """Read a table's CSV files under its schema, failing on a value that does not fit."""
+    path = csv_path(spec, folder)
+    return spark.read.csv(path, spec.schema, multiLine=True, mode="FAILFAST", **_DIALECT)

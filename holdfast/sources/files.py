@@ -14,10 +14,14 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/{_COMMIT_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
 def committed_children(spark: SparkSession, folder: str) -> list[str]:

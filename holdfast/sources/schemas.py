@@ -156,8 +156,12 @@ LABEL = "churn_by_90"
 
 
 def to_records(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Rows of one table in the record layout, after any columns that the table does not declare."""
-    sources = {"table_name": f"'{spec.name}'", "row_id": spec.key} | {c: c for c in spec.columns}
+    """Rows of one table in the record layout, after any columns that the table does not declare.
+
+    A column that ``rows`` omits takes its default, whereas a null in ``rows`` stays null.
+    """
+    sources = {c: c if c in rows.columns else spec.defaults.get(c, "NULL") for c in spec.columns}
+    sources |= {"table_name": f"'{spec.name}'", "row_id": sources[spec.key]}
     return rows.selectExpr(
         *(name for name in rows.columns if name not in sources),
         *(

@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.csv_files import csv_path, read_csv
+from holdfast.sources.files import exists
 from holdfast.sources.schemas import (
     APP_EVENTS,
     CSV_LINE_COLUMNS,
@@ -57,14 +59,20 @@ class Tables(ABC):
 
 
 class DataFolder(Tables):
-    """A read-only folder that holds each table as a file or folder named ``<table>.parquet``."""
+    """A read-only folder that holds each table as a file or folder named ``<table>.parquet``.
+
+    For batch jobs, the four stored tables may be ``<table>.csv`` instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
     def table(self, spec: TableSpec) -> DataFrame:
-        return self._read(spec.name, spec.schema)
+        has_parquet = exists(self.spark, f"{self.path}/{spec.name}.parquet")
+        if not has_parquet and exists(self.spark, csv_path(spec, self.path)):
+            return read_csv(self.spark, spec, self.path)
+        return self._read(spec.name, spec.schema).selectExpr(*spec.columns)
 
     def staged(self, spec: TableSpec) -> DataFrame:
         """The unchecked deliveries that are meant for a table."""

@@ -6,7 +6,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.cleaning import EVENT_KEY, normalize_app_events, timed
+from holdfast.operators.cleaning import EVENT_KEY, distinct_events, normalize_app_events, timed
 from holdfast.runtime import output_folder
 from holdfast.sources.batch_tables import AppendTable
 from holdfast.sources.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS, TableSpec
@@ -67,11 +67,15 @@ class StreamJob(ABC):
 
     def _event_stream(self, *event_types: str) -> DataFrame:
         """The keys of the normalised app events that have a time and one of the types."""
-        return timed(normalize_app_events(self._stream(APP_EVENTS)), *event_types).select(*EVENT_KEY)
+        events = normalize_app_events(self._stream(APP_EVENTS))
+        return timed(events, *event_types).select(*EVENT_KEY)
 
-    @property
-    def _seen_events(self) -> AppendTable:
+    def _event_ledger(self, **carried: str) -> AppendTable:
         """The real events taken in so far, by which a repeat is known however late it comes."""
-        columns = {name: CLEAN_EVENT_COLUMNS[name] for name in EVENT_KEY}
+        columns = {name: CLEAN_EVENT_COLUMNS[name] for name in EVENT_KEY} | carried
         path = f"{self.folder}/seen_events"
         return AppendTable(self.spark, path, columns, EVENT_KEY, time_column="event_timestamp")
+
+    def _fresh_events(self, events: DataFrame, batch: int) -> DataFrame:
+        """Enter a micro-batch's real events in the ledger, and return those that were new to it."""
+        return self._event_ledger().append_new(distinct_events(events), batch)

@@ -12,7 +12,7 @@ from holdfast.functions.canonical import (
 )
 from holdfast.functions.timestamps import days, month_start
 from holdfast.operators import friction
-from holdfast.operators.cleaning import clean_subscription_events, distinct_events, timed
+from holdfast.operators.cleaning import clean_subscription_events, timed
 from holdfast.operators.episodes import merge_episodes, single_episodes
 from holdfast.operators.skew import lookup_join
 from holdfast.runtime import pin
@@ -41,7 +41,8 @@ class HourlyHealthStream(StreamJob):
 
     @property
     def hours(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/hours", self._KEY | self._COUNTS, [*self._KEY])
+        columns = self._KEY | self._COUNTS
+        return KeyedTable(self.spark, f"{self.folder}/hours", columns, [*self._KEY])
 
     def source(self) -> DataFrame:
         return self._event_stream(*SMS_TYPES, INTEGRATION_ERROR)
@@ -51,7 +52,7 @@ class HourlyHealthStream(StreamJob):
             totals = (F.sum(name).alias(name) for name in self._COUNTS)
             return new.unionByName(stored).groupBy(*self._KEY).agg(*totals)
 
-        fresh = self._seen_events.append_new(distinct_events(rows), batch)
+        fresh = self._fresh_events(rows, batch)
         self.hours.merge(friction.hourly_counts(fresh, self.inputs.merchants), batch, added_up)
 
     def result(self) -> DataFrame:
@@ -81,14 +82,14 @@ class FrictionAlertStream(StreamJob):
         return self._event_stream(*SMS_TYPES, INTEGRATION_ERROR)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._seen_events.append_new(distinct_events(rows), batch)
+        fresh = self._fresh_events(rows, batch)
         if batch == 0:
             self.alerts.commit(self._alerts_of(friction.daily_counts(fresh)), batch)
             return
         reached = pin(_merchant_months(fresh, "event_timestamp", 0, 1 - self.window_days))
         # A window that starts in one month can end in the next.
         needed = reached.select(F.explode(F.array("month", F.add_months("month", 1))))
-        daily = friction.daily_counts(self._seen_events.read(months_of=needed))
+        daily = friction.daily_counts(self._event_ledger().read(months_of=needed))
         alerts = self._alerts_of(daily.join(reached, "merchant_id", "left_semi"))
         stored = self.alerts.read(before=batch, months_of=reached.select("month"))
         month = month_start("window_start")
@@ -121,7 +122,7 @@ class ErrorBurstStream(StreamJob):
         return self._event_stream(*TROUBLE_TYPES)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._seen_events.append_new(distinct_events(rows), batch)
+        fresh = self._fresh_events(rows, batch)
         around = _merchant_months(fresh, "event_timestamp", -1, 1)
         months = around.select(F.explode(F.array("month", F.lit(None))))
         nearby = self.bursts.read(before=batch, months_of=months).join(
@@ -132,7 +133,8 @@ class ErrorBurstStream(StreamJob):
             n_errors=F.col("event_type") == INTEGRATION_ERROR,
             n_failed=F.col("event_type") == SMS_FAILED,
         )
-        merged = merge_episodes(singles.unionByName(nearby.drop("filed_under")), self.max_gap_seconds)
+        episodes = singles.unionByName(nearby.drop("filed_under"))
+        merged = merge_episodes(episodes, self.max_gap_seconds)
         month = F.when(month_start("first_ts") == month_start("last_ts"), month_start("first_ts"))
         self.bursts.replace(nearby, merged.withColumn("filed_under", month), batch)
 
@@ -159,7 +161,7 @@ class CancelTroubleStream(StreamJob):
         return self._event_stream(*TROUBLE_TYPES).unionByName(cancels, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._seen_events.append_new(distinct_events(rows.where("cancel_ts IS NULL")), batch)
+        fresh = self._fresh_events(rows.where("cancel_ts IS NULL"), batch)
         arrived = rows.where("cancel_ts IS NOT NULL").select(*self._CANCEL)
         if batch == 0:
             cancels, trouble = pin(arrived), fresh
@@ -178,7 +180,7 @@ class CancelTroubleStream(StreamJob):
 
     def _trouble_near(self, cancels: DataFrame) -> DataFrame:
         needed = _merchant_months(cancels, "cancel_ts", 0, -self.lookback_days)
-        trouble = self._seen_events.read(months_of=needed.select("month"))
+        trouble = self._event_ledger().read(months_of=needed.select("month"))
         return self._of_merchants(trouble, needed, spread_by="event_timestamp")
 
     @staticmethod

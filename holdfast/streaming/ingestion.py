@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from holdfast.operators.incremental import CleanEventLog
 from holdfast.operators.validation import distinct_deliveries
 from holdfast.operators.warehouse import Warehouse
-from holdfast.sources.schemas import APP_EVENTS, MERCHANTS, from_records, to_records
+from holdfast.sources.schemas import APP_EVENTS, MERCHANTS, to_records
 from holdfast.sources.tables import TableSet
 from holdfast.streaming.base import StreamJob
 
@@ -33,8 +33,7 @@ class DeliveryStream(StreamJob):
         self.warehouse.append(to_records(APP_EVENTS, distinct_deliveries(rows)))
 
     def result(self) -> DataFrame:
-        verdicts = from_records(APP_EVENTS, self.warehouse.verdicts.read(), "delivery_id", "status")
-        return verdicts.select("delivery_id", "status", *APP_EVENTS.columns)
+        return self.warehouse.deliveries(APP_EVENTS)
 
 
 class CleanEventStream(StreamJob):

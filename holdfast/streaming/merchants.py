@@ -7,13 +7,7 @@ from holdfast.config import FeatureConfig
 from holdfast.functions.canonical import DASHBOARD_VIEW
 from holdfast.functions.timestamps import SECONDS_PER_DAY, days_since
 from holdfast.operators import features
-from holdfast.operators.cleaning import (
-    EVENT_KEY,
-    clean_subscription_events,
-    distinct_events,
-    normalize_app_events,
-    timed,
-)
+from holdfast.operators.cleaning import clean_subscription_events, timed
 from holdfast.operators.episodes import merge_episodes, single_episodes
 from holdfast.operators.scorecard import early_risk
 from holdfast.operators.subscriptions import current_states
@@ -21,6 +15,7 @@ from holdfast.runtime import concurrently, pin
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.schemas import (
     APP_EVENTS,
+    CATEGORIES,
     FACT_TABLES,
     FEATURE_COLUMNS,
     LABEL,
@@ -84,31 +79,40 @@ class EarlyRiskStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         frame = features.prediction_frame(self.inputs.merchants, self.config)
         if batch > 0:
-            frame = pin(frame.join(rows.select("merchant_id").distinct(), "merchant_id", "left_semi"))
-        events = normalize_app_events(from_records(APP_EVENTS, rows))
-        relevant = features.events_known_at_prediction(frame, events, self.config.window_days)
-        fresh = self._seen_events.append_new(distinct_events(relevant), batch)
-        of_batch = features.assess(
-            frame,
-            clean_subscription_events(from_records(SUBSCRIPTION_EVENTS, rows)),
-            fresh.withColumn("event_id", F.xxhash64(*EVENT_KEY)),
-            from_records(SALES, rows),
-            self.config,
+            touched = rows.select("merchant_id").distinct()
+            frame = pin(frame.join(touched, "merchant_id", "left_semi"))
+        billing = clean_subscription_events(from_records(SUBSCRIPTION_EVENTS, rows))
+        window_days = self.config.window_days
+        known = features.known_events(frame, from_records(APP_EVENTS, rows), window_days)
+        of_batch = features.join_features(
+            features.with_labels(frame, billing),
+            features.windowed_usage(self._counted_events.append_new(known.distinct(), batch)),
+            features.windowed_revenue(frame, from_records(SALES, rows), window_days),
+            self.config.pro_price,
         )
-
-        def changed(new: DataFrame, stored: DataFrame) -> DataFrame:
-            folded = new.unionByName(stored).groupBy(frame.columns).agg(
-                *(F.max(name).alias(name) for name in ("is_pro_by_pred", LABEL)),
-                *(F.sum(n).alias(n) for n in (*features.COUNT_FEATURES, "recovered_sales_30d")),
-                F.min("days_since_last_dashboard").alias("days_since_last_dashboard"),
-            )
-            return self._scored(features.with_ratios(folded, self.config.pro_price)).subtract(stored)
-
-        self.table.merge(self._scored(of_batch), batch, changed)
+        self.table.merge(self._scored(of_batch), batch, self._changed)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    @property
+    def _counted_events(self) -> AppendTable:
+        return self._event_ledger(prediction_ts="timestamp_ntz", in_window="boolean")
+
+    def _changed(self, of_batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """The stored rows with the batch's features folded in, where that makes a difference."""
+        folds = {
+            **dict.fromkeys(("is_pro_by_pred", LABEL), F.max),
+            **dict.fromkeys((*features.COUNT_FEATURES, "recovered_sales_30d"), F.sum),
+            "days_since_last_dashboard": F.min,
+        }
+        folded = (
+            of_batch.unionByName(stored)
+            .groupBy("merchant_id", "install_date", "prediction_ts", "label_ts", *CATEGORIES)
+            .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        )
+        return self._scored(features.with_ratios(folded, self.config.pro_price)).subtract(stored)
+
     def _scored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*FEATURE_COLUMNS, early_risk(self.config.window_days).alias("risk"))
 
@@ -147,9 +151,10 @@ class DashboardSilenceStream(StreamJob):
         )
         # Spells lie two weeks apart, which bounds a merchant's window.
         next_view = F.lead("first_ts").over(Window.partitionBy("merchant_id").orderBy("first_ts"))
+        spells = spells.withColumn("next_view_ts", next_view)
         concurrently(
             self.spark,
-            lambda: self.spells.replace(stored, spells.withColumn("next_view_ts", next_view), batch),
+            lambda: self.spells.replace(stored, spells, batch),
             lambda: self.clock.commit(rows.agg(F.max("event_timestamp").alias("now")), batch),
         )
 

@@ -8,7 +8,8 @@ WITH gaps AS (
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (gap > 1800) OVER (PARTITION BY merchant_id ORDER BY event_timestamp) AS burst
+        count(*) FILTER (gap > 1800) OVER (PARTITION BY merchant_id ORDER BY event_timestamp)
+            AS burst
     FROM gaps
 )
 SELECT

@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # Fails any job in which the optimizer finds a join without a condition.
+    "spark.sql.crossJoin.enabled": "false",
     # Clocks here skip midnight in spring, so any use of the session's zone shows in the results.
     "spark.sql.session.timeZone": "America/Santiago",
 }

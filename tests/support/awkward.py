@@ -4,16 +4,24 @@ Times lie on a coarse grid, so events often tie or fall exactly on a limit. One
 third of the facts, and some facts belong to no merchant.
 """
 
+import csv
+import io
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from itertools import count
 
+from holdfast.sources.schemas import STORED_TABLES
+
 HOT_MERCHANT = 1
 _MERCHANTS = range(1, 61)
 _STRANGERS = (900, 901)
 
 _SECONDS = (-1, 0, 0, 0, 1, 1800, 1801, 3600, 3601, 7200, 9000, 43200, 84600)
-_DAYS = (-2, 0, 1, 7, 14, 15, 15, 16, 28, 29, 30, 31, 42, 44, 45, 45, 46, 59, 60, 75, 89, 90, 90, 91)
+_DAYS = (
+    *(-2, 0, 1, 7, 14, 15, 15, 16, 28, 29, 30, 31),
+    *(42, 44, 45, 45, 46, 59, 60, 75, 89, 90, 90, 91),
+)
 _BAD_TIMES = ("", "soon", "2024-02-30", "2024-05-05 24:00:00", "2024-05-05 10:00+15:00", "2024-5-5")
 _BILLING_TYPES = (
     *("upgrade_pro", " UPGRADE", "Subscription\nStart", "upgrade_pro", "Trial", "trial_upgraded"),
@@ -34,7 +42,7 @@ _AMOUNTS = (0.0, 0.01, 1.25, 7.25, 14.5, 29.0, -3.5)
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """The rows of the stored and staged tables."""
+    """The rows of the stored and staged tables, and raw CSV lines."""
     rng = random.Random(seed)
     installs = {
         merchant: date(2024, 2, 1) + timedelta(days=rng.randrange(340))
@@ -100,13 +108,31 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     events = [app_row(key) for key in even_keys(4000)]
     relogged = [(rng.randrange(1, 8000, 2), *event[1:4], "again") for event in events[:80]]
     versions = [merchant_row(rng.choice((1, 2, 3, 4, 70, 71))) for _ in range(20)] + merchants[8:12]
-    return {
+    tables = {
         "dim_merchants": merchants,
         "fact_subscription_events": [billing_row(key) for key in even_keys(600)],
         "fact_app_events": events,
         "fact_recovered_sales_daily": [sales_row(key) for key in even_keys(1200)],
         "staged_merchants": delivered(versions),
-        "staged_subscription_events": delivered([billing_row(rng.randrange(60)) for _ in range(60)]),
+        "staged_subscription_events": delivered(
+            [billing_row(rng.randrange(60)) for _ in range(60)]
+        ),
         "staged_app_events": delivered([app_row(rng.randrange(90)) for _ in range(90)] + relogged),
         "staged_recovered_sales": delivered([sales_row(rng.randrange(60)) for _ in range(60)]),
     }
+    lines = [
+        (f"{spec.name}.csv", spec.name, _csv_line(rng, row))
+        for spec in STORED_TABLES
+        for row in (spec.columns, *rng.choices(tables[spec.name], k=120))
+    ]
+    return tables | {"raw_csv_lines": [(number, *line) for number, line in enumerate(lines)]}
+
+
+def _csv_line(rng: random.Random, row: Iterable) -> str:
+    """A row as a CSV record, which is often deliberately cut off or corrupted."""
+    text = io.StringIO()
+    csv.writer(text).writerow(row)
+    line = text.getvalue().removesuffix("\r\n")
+    cut = rng.randrange(len(line))
+    corrupted = line[:cut] + rng.choice(('"', ",", " ", "-", "")) + line[cut + 1 :]
+    return rng.choice((line, line, corrupted, line[:cut], line.rpartition(",")[0]))

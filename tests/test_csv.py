@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from holdfast.plans.ingestion.jobs import export_raw_csv, load_raw_csv
+from holdfast.plans.scoring.jobs import scorecard_risk
 from holdfast.sources.tables import DataFolder
 from tests.support.folders import data_folder
 from tests.support.results import assert_same_rows, expected, tuples
@@ -83,7 +84,7 @@ def test_lines_are_loaded_or_quarantined_and_a_new_load_replaces_them(
 def test_an_export_reads_back_unchanged_here_and_in_python(spark, tmp_path, awkward_dir, out_dir):
     texts = [
         *('"', '""', "\\", 'a\\"b', "a,b", "\n", "a\r\nb", "\r", "a\rb", " x ", "\t", "#", "\0"),
-        *("NA", "null", "\\N", "﻿x", " ", "雑貨😀", 'long "trace",\n' * 5000, "", None),
+        *("NA", "null", "\\N", "\ufeffx", "\u2028", "雑貨😀", 'long "trace",\n' * 5000, "", None),
     ]
     amounts = [0.1 + 0.2, -0.0, 1e-7, 123456789.01, 1.7e308]
     folder = data_folder(
@@ -95,7 +96,13 @@ def test_an_export_reads_back_unchanged_here_and_in_python(spark, tmp_path, awkw
     exported = export_raw_csv(spark, folder, out_dir)
     assert tuples(exported) == tuples(expected(folder, "export_raw_csv"))
 
-    (file,) = Path(out_dir, "csv", "fact_app_events").glob("*.csv")
+    (file,) = Path(out_dir, "csv", "fact_app_events.csv").glob("*.csv")
     with file.open(encoding="utf-8", newline="") as stream:
         records = list(csv.DictReader(stream))
     assert [record["metadata"] for record in records] == [text or "" for text in texts]
+
+
+def test_jobs_run_on_a_folder_of_csv_files(spark, awkward_dir, out_dir):
+    export_raw_csv(spark, awkward_dir, out_dir)
+    from_csv = scorecard_risk(spark, f"{out_dir}/csv")
+    assert_same_rows(from_csv, expected(awkward_dir, "scorecard_risk"))

@@ -57,7 +57,8 @@ def test_sales_quantiles_lie_near_their_ranks(spark, sample_dir):
 
 
 def test_active_merchants_are_exact_while_they_are_few(spark, awkward_dir):
-    events = tuples(expected(awkward_dir, "timed_app_events"), "event_type", "event_date", "merchant_id")
+    log = expected(awkward_dir, "timed_app_events")
+    events = tuples(log, "event_type", "event_date", "merchant_id")
     canonical = {"dashboard_view", "sms_sent", "sms_failed", "integration_error"}
 
     def active(kind, day, span):
@@ -87,7 +88,7 @@ def test_heavy_merchants_of_the_sample(spark, sample_dir):
 
 
 def test_heavy_hitters_stand_out_of_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 990 = 1 THEN -2 WHEN id % 2010 = 2 THEN -3 ELSE id END"
+    key = "if(id % 3 = 0, -1, if(id % 990 = 1, -2, if(id % 2010 = 2, -3, id)))"
     found = tuples(heavy_hitters(spark.range(990_000).selectExpr(f"{key} AS key"), "key"))
     assert [(item, total) for item, _, total in found] == [(-2, 990_000), (-1, 990_000)]
     assert_allclose([estimate for _, estimate, _ in found], [1000, 330_000], atol=495)
@@ -95,7 +96,8 @@ def test_heavy_hitters_stand_out_of_more_keys_than_the_sketch_holds(spark):
 
 def test_the_auc_interval_agrees_with_a_bootstrap(spark, sample_dir):
     scores = expected(sample_dir, "early_risk_scores").to_pandas().sort_values("merchant_id")
-    redraws = (scores.groupby(LABEL).sample(frac=1, replace=True, random_state=n) for n in range(1000))
+    by_label = scores.groupby(LABEL)
+    redraws = (by_label.sample(frac=1, replace=True, random_state=seed) for seed in range(1000))
     aucs = [pairwise_auc(redrawn.risk, redrawn[LABEL]) for redrawn in redraws]
     result = auc_confidence_interval(spark, sample_dir).first()
     assert result.auc == pytest.approx(pairwise_auc(scores.risk, scores[LABEL]))
@@ -104,8 +106,9 @@ def test_the_auc_interval_agrees_with_a_bootstrap(spark, sample_dir):
 
 
 def test_the_auc_interval_needs_two_of_each_label_and_stays_within_0_and_1(spark):
-    scores = small_frame(spark, [(0.9, 1), (0.3, 1), (0.5, 0), (0.1, 0)], f"risk double, {LABEL} int")
-    assert auc_interval(scores, "risk").first() == pytest.approx((2, 2, 0.75, 0.057048, 1), abs=1e-6)
+    rows = [(0.9, 1), (0.3, 1), (0.5, 0), (0.1, 0)]
+    scores = small_frame(spark, rows, f"risk double, {LABEL} int")
+    assert_allclose(auc_interval(scores, "risk").first(), (2, 2, 0.75, 0.057048, 1), atol=1e-6)
     assert auc_interval(scores.where("risk < 0.9"), "risk").first() == (1, 2, 0.5, None, None)
 
 
@@ -181,8 +184,9 @@ def test_the_forecast_covers_payers_without_sales_and_ignores_the_future(spark):
     )
     merchants = small_frame(spark, [(1, "Toys")], "merchant_id bigint, industry string")
     days = pd.date_range(start, periods=120).date
-    sales = [(n, 1, day, 2.0 if day < as_of else 1e6) for n, day in enumerate(days)]
-    forecast = forecast_next_cycle(merchants, periods, small_frame(spark, sales, SALES.schema), as_of)
+    rows = [(n, 1, day, 2.0 if day < as_of else 1e6) for n, day in enumerate(days)]
+    sales = small_frame(spark, rows, SALES.schema)
+    forecast = forecast_next_cycle(merchants, periods, sales, as_of)
     assert tuples(forecast, "merchant_id", "cycle_start", "forecast_sales", "below_price") == [
         (1, date(2024, 5, 30), pytest.approx(60), False),
         (2, date(2024, 5, 30), 0, True),

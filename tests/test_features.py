@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from holdfast.config import FeatureConfig
@@ -102,14 +103,22 @@ def test_rerunning_a_week_replaces_only_that_week(spark, folder, empty_dir, out_
         weekly_health_snapshots(spark, folder, out_dir, as_of, week=date(2025, 3, 18))
 
 
+def test_a_single_week_equals_that_week_of_the_backfill(spark, sample_dir):
+    week = date(2024, 9, 9)
+    backfill = expected(sample_dir, "weekly_health_snapshots")
+    single = weekly_health_snapshots(spark, sample_dir, week=week)
+    assert_same_rows(single, backfill.filter(pc.field("snapshot_date") == week))
+
+
 def test_a_sample_holds_real_rows_and_depends_only_on_the_seed(spark, spread_spark, awkward_dir):
     sample = sample_feature_rows(spark, awkward_dir).toArrow()
     assert sample["draw"].to_pylist() == list(range(1, 11))
-    drawn = sample.select(["merchant_id"])
+    drawn = pc.field("merchant_id").isin(sample["merchant_id"])
     features = expected(awkward_dir, "merchant_health_features").select(sample.column_names[1:])
-    assert_same_rows(sample.drop("draw"), features.join(drawn, "merchant_id", join_type="left semi"))
+    assert_same_rows(sample.drop("draw"), features.filter(drawn))
     assert_same_rows(sample_feature_rows(spread_spark, awkward_dir), sample)
-    assert tuples(sample_feature_rows(spark, awkward_dir, seed=1), "merchant_id") != tuples(drawn)
+    other = sample_feature_rows(spark, awkward_dir, seed=1)
+    assert tuples(other, "merchant_id") != tuples(sample, "merchant_id")
 
 
 def test_a_sample_of_a_small_table_is_all_of_it(spark, folder):

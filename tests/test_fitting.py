@@ -31,7 +31,8 @@ def cohort() -> pd.DataFrame:
     rows["country"] = rng.choice(np.array(["NZ", "nz", "None", None]), 300)
     rows["acquisition_channel"] = rng.choice(["", "it's", 'a "b", \\c'], 300)
     rows["industry"] = ["Toys"] * 280 + ["雑貨"] * 20
-    rows[LABEL] = (rng.logistic(size=300) + rows.sms_failed_30d / 4 > rows.roi_ratio_30d).astype("int32")
+    churned = rng.logistic(size=300) + rows.sms_failed_30d / 4 > rows.roi_ratio_30d
+    rows[LABEL] = churned.astype("int32")
     return rows.assign(merchant_id=rows.index)
 
 
@@ -46,7 +47,7 @@ def on_spark(spark, cohort: pd.DataFrame):
 def test_the_paths_for_large_inputs_reach_the_optimum(
     spark, cohort, monkeypatch, module, limit, tolerance
 ):
-    monkeypatch.setattr(module, limit, 0)
+    monkeypatch.setattr(module, limit, 1)
     rows = on_spark(spark, cohort)
     model = fit_churn_model(rows, F.col("merchant_id") < 250)
     scores = [p for _, p in tuples(score(rows, model), "merchant_id", "churn_probability")]
@@ -56,9 +57,8 @@ def test_the_paths_for_large_inputs_reach_the_optimum(
 def test_rows_outside_training_change_nothing_fitted(spark, cohort):
     altered = cohort.copy()
     altered.loc[250:, ["days_since_last_dashboard", "country", LABEL]] = [9999.0, "XX", 1]
-    first, second = (
-        fit_churn_model(on_spark(spark, rows), F.col("merchant_id") < 250) for rows in (cohort, altered)
-    )
+    training = F.col("merchant_id") < 250
+    first, second = (fit_churn_model(on_spark(spark, rows), training) for rows in (cohort, altered))
     assert (first.fills, first.vocabulary) == (second.fills, second.vocabulary)
     assert_allclose(first.coefficients, second.coefficients, atol=1e-9)
 

@@ -52,7 +52,8 @@ def test_any_other_time_text_is_null(spark):
         *("2024-03-05 23:59:60", "2024-03-05 07:08:09.", "2024-03-05 07:08.5", "2024-03-05Z"),
         *("2024-03-05 07:08+15:00", "2024-03-05 07:08+01:60", "2024-03-05 07:08:09+0100"),
         *(" 2024-03-05", "2024-03-05 ", "2024-03-05\n", "2024-03-05t07:08", "２０２４-03-05"),
-        *("2024-03-05 07:08:9Z", "2024-03-05 07:08:9 ", "+2024-03-05 7:08:09", "2024-03-05 7:08:09."),
+        *("2024-03-05 07:08:9Z", "2024-03-05 07:08:9 ", "+2024-03-05 7:08:09"),
+        "2024-03-05 7:08:09.",
     ]
     assert_maps(spark, timestamps.normalize_timestamp, dict.fromkeys(texts))
 
@@ -67,7 +68,10 @@ def test_weeks_start_at_monday_midnight(spark):
     def next_monday(moment):
         return timestamps.monday_of_week(F.ceil(timestamps.week_position(moment)))
 
-    cases = {datetime(2025, 1, 27): date(2025, 1, 27), datetime(2025, 1, 27, 0, 0, 1): date(2025, 2, 3)}
+    cases = {
+        datetime(2025, 1, 27): date(2025, 1, 27),
+        datetime(2025, 1, 27, 0, 0, 1): date(2025, 2, 3),
+    }
     assert_maps(spark, next_monday, cases, "timestamp_ntz")
 
 
@@ -129,10 +133,11 @@ def assert_members_read_as_in_python(spark, documents):
 def test_only_a_string_member_of_a_complete_object_is_read(spark):
     # Deliberately corrupted JSON, made up for this test.
     documents = [
-        *('{"r":"a"}', ' {\n"r" : ""} ', '{"\\u0072":"\\"\\u00e9"}', '{"R":"a"}', '{"x":{"r":"a"}}'),
-        *('{"r":5}', '{"r":"5"}', '{"r":["a"]}', '{"r":true}', '{"r":"a","r":"b"}', '{"r":1,"r":"b"}'),
-        *('{"r":null,"r":"b"}', '{"r":"a","x":{"k":1,"k":2}}', '{"r":"a"} x', '{"r":"a"}{}', '"r"'),
-        *('{"r":"a"},{"end":""}]', '{"r":"a"},{}', '5,{"r":"a"}', '[{"r":"a"}]', '{"r":"a"', "null"),
+        *('{"r":"a"}', ' {\n"r" : ""} ', '{"\\u0072":"\\"\\u00e9"}', '{"R":"a"}'),
+        *('{"r":5}', '{"r":"5"}', '{"r":["a"]}', '{"r":true}', '{"x":{"r":"a"}}'),
+        *('{"r":"a","r":"b"}', '{"r":1,"r":"b"}', '{"r":null,"r":"b"}'),
+        *('{"r":"a","x":{"k":1,"k":2}}', '"r"', "null", '[{"r":"a"}]', '{"r":"a"'),
+        *('{"r":"a"} x', '{"r":"a"}{}', '{"r":"a"},{"end":""}]', '{"r":"a"},{}', '5,{"r":"a"}'),
         *("{'r':'a'}", '{"r":"a",}', '{"r":"a","x":NaN}', '{"r":"a","x":01}', '{"r":"a\tb"}', ""),
         *('{"x":"\\q","r":"a"}', '{"r":"a","x":tru}', '{"r":"a"/*c*/}', '{"r":"a","x":"\t"}', None),
         json.dumps({"trace": 'at "step"\n' * 20_000, "r": "deep"}),
@@ -164,13 +169,15 @@ def test_csv_records_split_into_the_fields_that_were_written(spark, records):
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
 
-    fields = applied(spark, lambda text: F.transform(split_record(text), field_text), map(line, records))
+    lines = [line(record) for record in records]
+    fields = applied(spark, lambda text: F.transform(split_record(text), field_text), lines)
     assert fields == [[field or None for field in record] for record in records]
 
 
 def test_broken_quoting_gives_no_fields(spark):
     # Deliberately corrupted records, made up for this test.
-    assert_maps(spark, split_record, dict.fromkeys(['1,"open', '1,a"b', '1,"a"b', '1, "a"', "1,a\nb"]))
+    lines = ['1,"open', '1,a"b', '1,"a"b', '1, "a"', "1,a\nb"]
+    assert_maps(spark, split_record, dict.fromkeys(lines))
 
 
 @pytest.mark.parametrize(
@@ -178,7 +185,8 @@ def test_broken_quoting_gives_no_fields(spark):
     [
         ("int", {"-07": -7, "2147483648": None, "+1": None, " 1": None, "1.0": None}),
         ("bigint", {str(-(2**63)): -(2**63), str(2**63): None}),
-        ("double", {"-1.50": -1.5, "3": 3.0, "1e3": None, "NaN": None, "1d": None, "9" * 400: None}),
+        ("double", {"-1.50": -1.5, "3": 3.0, "9" * 400: None}),
+        ("double", {"1e3": None, "NaN": None, "1d": None}),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None}),
     ],
 )

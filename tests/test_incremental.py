@@ -1,5 +1,6 @@
 """Appends, upserts, merges and refreshes give what a full rebuild gives, also after stops."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from holdfast.plans.ingestion.jobs import append_staged_rows, merge_clean_app_ev
 from holdfast.plans.modelling.end_to_end import check_grain
 from holdfast.plans.modelling.jobs import churn_end_to_end
 from holdfast.runtime import small_frame
-from holdfast.sources.schemas import MERCHANTS, STORED_TABLES
+from holdfast.sources.schemas import MERCHANTS, STORED_TABLES, to_records
 from holdfast.sources.tables import DataFolder
 from tests.support.awkward import awkward_tables
 from tests.support.folders import data_folder
@@ -61,6 +62,16 @@ def test_appending_survives_a_stop_after_every_write_and_a_rerun(
     assert_same_rows(quarantined, fates.where("status != 'appended'"))
 
 
+def test_omitted_columns_take_defaults_and_the_tables_serve_as_a_data_folder(
+    spark, empty_dir, out_dir
+):
+    columns = "delivery_id bigint, received_at timestamp_ntz, merchant_id bigint, install_date date"
+    delivered = small_frame(spark, [(1, datetime(2024, 1, 2), 7, date(2024, 1, 1))], columns)
+    Warehouse(spark, out_dir, DataFolder(spark, empty_dir)).append(to_records(MERCHANTS, delivered))
+    merchants = DataFolder(spark, out_dir).merchants
+    assert tuples(merchants) == [(7, date(2024, 1, 1), None, None, None, 1)]
+
+
 def test_merchant_versions_may_come_in_any_order_and_repeatedly(spark, awkward_dir, out_dir):
     source = DataFolder(spark, awkward_dir)
     deliveries = source.staged(MERCHANTS)
@@ -76,8 +87,9 @@ def test_merchant_versions_may_come_in_any_order_and_repeatedly(spark, awkward_d
     assert_same_rows(table.quarantine.read().select(rejected.columns), rejected)
 
 
-def test_merging_events_equals_cleaning_the_grown_log(spread_spark, awkward_dir, grown_dir, out_dir):
-    stored_ids = {row[:3]: row[3] for row in tuples(expected(awkward_dir, "stream_clean_app_events"))}
+def test_merging_equals_cleaning_the_grown_log(spread_spark, awkward_dir, grown_dir, out_dir):
+    stored = tuples(expected(awkward_dir, "stream_clean_app_events"))
+    stored_ids = {row[:3]: row[3] for row in stored}
 
     def change(row):
         if row[:3] not in stored_ids:
@@ -112,14 +124,21 @@ def test_the_whole_chain_resumes_without_repeating_a_stage(
     assert len(written) == len(set(written))
 
     summary = resumed.first()
-    sizes = ("clean_subscription_events", "clean_app_events", "merchant_health_features")
-    assert summary[:4] == tuple(expected(grown_dir, n).num_rows for n in (*sizes, "training_cohort"))
+    counted = {
+        "n_subscription_events": "clean_subscription_events",
+        "n_app_events": "clean_app_events",
+        "n_merchants": "merchant_health_features",
+        "n_cohort": "training_cohort",
+    }
+    for column, job in counted.items():
+        assert summary[column] == expected(grown_dir, job).num_rows
     assert spark.table("v_app_events_clean").count() == summary.n_app_events
     assert summary.tn + summary.fp + summary.fn + summary.tp == summary.n_test
     assert summary.fn + summary.tp == summary.n_test_churn
     test = spark.read.parquet(f"{out_dir}/holdout_scores").where("split = 'test'").toPandas()
     assert summary.auc == pytest.approx(pairwise_auc(test.churn_probability, test.churn_by_90))
-    assert f"ROC-AUC: {summary.auc:.3f}" in Path(out_dir, "reports/baseline_metrics.txt").read_text()
+    report = Path(out_dir, "reports/baseline_metrics.txt").read_text()
+    assert f"ROC-AUC: {summary.auc:.3f}" in report
 
 
 @pytest.mark.parametrize("feature_ids", [[1], [1, 2, 2], [1, 3]])

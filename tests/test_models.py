@@ -7,22 +7,26 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import DataFrame
 
 from holdfast.catalog import jobs_of
 from holdfast.models.explain import CHURN_CAUSES
 from holdfast.models.segments import BEHAVIOUR
 from holdfast.plans.modelling import jobs
+from holdfast.plans.preparation.jobs import stratified_split
 from holdfast.runtime import concurrently
 from holdfast.sources.schemas import CATEGORIES, LABEL, NUMERIC_FEATURES
 from tests.support.folders import data_folder
 from tests.support.optimum import churn_optimum, pairwise_auc, solve
-from tests.support.results import expected
+from tests.support.results import expected, query
 
 
-def by_merchant(rows) -> pd.DataFrame:
-    return rows.toPandas().set_index("merchant_id").sort_index()
+def by_merchant(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    frame = rows.toPandas() if isinstance(rows, DataFrame) else rows.to_pandas()
+    return frame.set_index("merchant_id").sort_index()
 
 
 def columns_of(optimum, *inputs: str) -> list[str]:
@@ -76,7 +80,7 @@ def test_coefficients_are_those_of_the_optimum(spark, sample_dir, optimum):
 def test_predictors_are_ranked_by_both_measures(spark, sample_dir, optimum):
     ranked = jobs.top_churn_drivers(spark, sample_dir).toPandas().sort_values("position")
     raw = optimum.coefficients.abs()
-    for measure, strengths in {"raw": raw, "standardised": raw * optimum.inputs.std(ddof=0)}.items():
+    for measure, strengths in [("raw", raw), ("standardised", raw * optimum.inputs.std(ddof=0))]:
         own = ranked[ranked.measure == measure]
         assert list(own.position) == list(range(1, 16))
         assert list(own.feature) == list(strengths.nlargest(15).index)
@@ -157,6 +161,19 @@ def test_the_backtest_uses_only_labels_finished_before_each_quarter(spark, sampl
         assert_allclose(result.loc[quarter.start_time.date()], wanted, atol=1e-6)
 
 
+def test_the_leak_free_model_is_compared_on_the_same_split(spark, sample_dir, cohort):
+    is_training = by_merchant(stratified_split(spark, sample_dir)).split == "train"
+    audit = by_merchant(expected(sample_dir, "leak_free_cohort"))
+    usable = audit.status == "usable"
+    safe = cohort.assign(recovered_sales_30d=audit.safe_sales_30d, roi_ratio_30d=audit.safe_roi_30d)
+    result = jobs.leakage_impact(spark, sample_dir).toPandas().set_index("variant")
+    for variant, rows, kept in [("standard", cohort, True), ("leak_free", safe, usable)]:
+        train, test = is_training & kept, ~is_training & kept
+        scores = churn_optimum(rows, train).log_odds
+        aucs = [pairwise_auc(scores[among], rows[LABEL][among]) for among in (test, test & usable)]
+        assert_allclose(result.loc[variant], [train.sum(), test.sum(), *aucs])
+
+
 def test_boosted_trees_keep_up_with_the_baseline_on_held_out_rows(spark, data_root, out_dir):
     scores = by_merchant(jobs.boosted_churn_model(spark, str(data_root / "sf0.1"), out_dir))
     test = scores[scores.split == "test"]
@@ -181,24 +198,46 @@ def test_segments_are_a_settled_clustering(spark, sample_dir, cohort):
     assert_allclose(result.segment_churn_rate, result.groupby("segment")[LABEL].transform("mean"))
 
 
-def test_the_hazard_model_is_optimal(spark, sample_dir):
+@pytest.fixture(scope="module")
+def hazards(sample_dir) -> pd.Series:
+    """The optimal cancel probability of each merchant in the latest snapshot."""
     snapshots = expected(sample_dir, "weekly_health_snapshots").to_pandas()
     snapshots = snapshots.sort_values("merchant_id")
     logged = np.log1p(snapshots[list(NUMERIC_FEATURES)].fillna(365).clip(lower=0))
     inputs = logged.join(pd.get_dummies((snapshots.tenure_days // 30).clip(upper=3), dtype=float))
     best = solve(inputs, snapshots.cancels_in_30d.fillna(0), snapshots.cancels_in_30d.notna())
     latest = snapshots.snapshot_date == date(2025, 1, 27)
+    return best.probabilities[latest].set_axis(snapshots.merchant_id[latest])
+
+
+def test_the_hazard_model_is_optimal(spark, sample_dir, hazards):
     result = by_merchant(jobs.cancel_hazard_model(spark, sample_dir))
-    assert list(result.index) == list(snapshots.merchant_id[latest])
-    assert_allclose(result.cancel_probability, best.probabilities[latest], atol=1e-6)
+    assert list(result.index) == list(hazards.index)
+    assert_allclose(result.cancel_probability, hazards, atol=1e-6)
+
+
+def test_revenue_at_risk_weighs_each_price_by_its_hazard(spark, sample_dir, hazards):
+    periods = expected(sample_dir, "pro_periods").to_pandas().sort_values("period_no")
+    prices = periods[periods.start_ts <= "2025-01-27"].groupby("merchant_id").monthly_price.last()
+    merchants = query(sample_dir, "SELECT merchant_id, acquisition_channel FROM dim_merchants")
+    channels = merchants.to_pandas().set_index("merchant_id")
+    paying = channels.assign(p=hazards, price=prices).loc[hazards.index].fillna("unknown")
+    result = jobs.mrr_at_risk(spark, sample_dir).toPandas().fillna("unknown")
+    assert result.n_paying.sum() == len(hazards)
+    for channel, *figures in result.itertuples(index=False):
+        own = paying[paying.acquisition_channel == channel]
+        p, price = own.p, own.price
+        deviation = math.sqrt(price**2 @ (p * (1 - p)))
+        assert_allclose(figures, [len(p), price.sum(), p.sum(), price @ p, deviation], atol=1e-4)
 
 
 @pytest.mark.parametrize("n_merchants", [0, 3])
 def test_nothing_is_fitted_without_both_labels(spark, tmp_path, n_merchants):
+    ids = range(n_merchants)
     folder = data_folder(
         tmp_path,
-        dim_merchants=[(n, "2024-03-01", "NZ", None, "", 1) for n in range(n_merchants)],
-        fact_subscription_events=[(n, n, "2024-03-02", "upgrade", 29.0, "") for n in range(n_merchants)],
+        dim_merchants=[(n, "2024-03-01", "NZ", None, "", 1) for n in ids],
+        fact_subscription_events=[(n, n, "2024-03-02", "upgrade", 29.0, "") for n in ids],
     )
     modelling = jobs_of("holdfast.plans.modelling")
     runs = (partial(lambda job: job(spark, folder).toPandas(), job) for job in modelling.values())
@@ -214,6 +253,8 @@ def test_nothing_is_fitted_without_both_labels(spark, tmp_path, n_merchants):
         ("cancel_hazard_model", n_merchants, ["cancel_probability"]),
         ("tune_churn_penalty", 5 * n_merchants, ["churn_probability", "cv_auc"]),
         ("backtest_churn_model", min(n_merchants, 1), ["mean_probability", "brier", "auc"]),
+        ("leakage_impact", min(n_merchants, 2), ["auc", "usable_auc"]),
+        ("mrr_at_risk", min(n_merchants, 1), ["expected_cancels", "expected_lost_mrr"]),
         ("churn_end_to_end", 1, ["auc", "precision_top", "lift_top", "tn", "tp"]),
     ]:
         assert len(results[name]) == size and results[name][fitted].isna().all(axis=None), name

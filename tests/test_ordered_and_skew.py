@@ -16,7 +16,7 @@ def rows(spread_spark):
     """Half of the rows share one key, a tenth have none, and many values tie."""
     rng = random.Random(1)
     keys = ["hot"] * 5 + [None, "a", "b", "c", "d"]
-    made = [(n, rng.choice(keys), float(rng.choice([0, 0, rng.randrange(99)]))) for n in range(2000)]
+    made = [(n, rng.choice(keys), rng.choice([0, 0, rng.randrange(99)])) for n in range(2000)]
     return small_frame(spread_spark, made, "id bigint, key string, value double")
 
 
@@ -73,7 +73,8 @@ def lookup(spread_spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(rows, lookup, how):
-    assert_same_rows(skew.lookup_join(rows, lookup, "key", "id", how), rows.join(lookup, "key", how))
+    salted = skew.lookup_join(rows, lookup, "key", "id", how)
+    assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
 def test_salted_join_deals_a_hot_key_over_all_partitions(rows, lookup):
