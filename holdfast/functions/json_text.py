@@ -1,24 +1,50 @@
 """Strict reading of the JSON in event metadata."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A flat object of whole numbers and of strings without escapes, which is what most metadata is.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|[1-9]\d*+|0)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 _TAG = "s"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def string_member(document: Column, name: Column) -> Column:
+def string_member(document: Column, name: str) -> Column:
     """The top-level string member ``name`` of one complete JSON object, otherwise null.
 
-    Spark's JSON functions ignore text after the first value and read ``503`` like ``"503"``.
-    So every string in the document gets a leading tag, which tells strings from other values,
-    and an untagged end marker is appended, which only a parse of the whole text reaches. If the
-    name repeats, the first member counts.
+    If the name repeats, the first member counts. Plain objects are read by a pattern, which is
+    several times faster than parsing them.
+    """
+    return F.when(document.rlike(_PLAIN_OBJECT), _plain_member(document, name)).otherwise(
+        _parsed_member(document, name)
+    )
+
+
+def _plain_member(document: Column, name: str) -> Column:
+    quote_and_text = F.regexp_extract(document, f'"{re.escape(name)}": ?("[^"]*|)', 1)
+    return F.get(F.split(quote_and_text, '"'), 1)
+
+
+def _parsed_member(document: Column, name: str) -> Column:
+    """Spark's JSON functions ignore text after the first value and read ``503`` like ``"503"``.
+
+    So every string in the document gets a leading tag, which tells strings from other values, and
+    an untagged end marker is appended, which only a parse of the whole text reaches.
     """
+
+    def member_of(parsed: Column) -> Column:
+        value = F.get(parsed, 0)[_TAG + name]
+        is_complete = F.get(parsed, 1)["end"].isNotNull()
+        return F.when(is_complete & value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+
     tagged = F.regexp_replace(document, _STRING_TOKEN, f'"{_TAG}$1"')
     wrapped = F.concat(F.lit("["), tagged, F.lit(',{"end":""}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    value = F.try_element_at(F.get(parsed, 0), F.concat(F.lit(_TAG), name))
-    is_complete = F.get(parsed, 1)["end"].isNotNull()
-    return F.when(is_complete & value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+    # As the argument of a lambda, the document is parsed once and not once per use.
+    return F.transform(F.array(parsed), member_of)[0]

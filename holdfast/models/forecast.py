@@ -12,7 +12,8 @@ from holdfast.config import AS_OF, BILLING_CYCLE_DAYS
 from holdfast.functions.health import SEASONAL_FACTORS, seasonal_factor
 from holdfast.operators.revenue import daily_sales
 from holdfast.operators.skew import lookup_join
-from holdfast.runtime import nested_literal, pin
+from holdfast.runtime import nested_literal
+from holdfast.sources.tables import pin_as_table
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ def forecast_next_cycle(
     towards its industry's while its history is short. The level times the cycle's seasonal factors
     is the forecast. A log-normal range covers daily noise and the doubt about the level.
     """
-    levels = pin(_own_levels(_paying(merchants, periods, as_of, config), sales, as_of, config))
+    paying = _paying(merchants, periods, as_of, config)
+    levels = pin_as_table(_own_levels(paying, sales, as_of, config))
     # A mean of logs keeps one giant from setting its industry's level.
     peers = levels.groupBy("peer_group").agg(
         F.expr("expm1(avg(log1p(own_level))) AS peer_level"),

@@ -10,7 +10,7 @@ wide for that go to MLlib.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.health import sigmoid
-from holdfast.models.numeric_rows import NumericRows
+from holdfast.models.numeric_rows import NumericRows, Statistic
 from holdfast.models.preprocessing import Vocabulary, fill_numbers, slot_column
 from holdfast.runtime import nested_literal
 from holdfast.sources.files import read_text, write_text
@@ -190,7 +190,7 @@ def _solve_by_newton(
 
 def _loss_terms(
     trials: Mapping[int, np.ndarray], fills: np.ndarray, sizes: Sequence[int]
-) -> Callable[[np.ndarray], np.ndarray]:
+) -> Statistic:
     """What one block of rows adds to the loss, gradient and Hessian at each model's trial point."""
     cuts = np.cumsum([fills.shape[1], len(sizes), 1])
 
@@ -220,6 +220,7 @@ class _NewtonSearch:
         self.done = False
         self._penalised = np.append(np.ones(width - 1), 0.0)
         self._best, self._best_loss = self.trial, np.inf
+        self._last_gain = np.inf
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take a Newton step from the trial point, or go halfway back if that point overshot."""
@@ -234,4 +235,8 @@ class _NewtonSearch:
         step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
         self._best, self._best_loss = self.trial, loss
         self.trial = self.trial - step
-        self.done = gradient @ step < _TOLERANCE
+        # Near the optimum the gains collapse. Small gains that shrink slowly mean instead that one
+        # extreme row still dominates the curvature.
+        gain = gradient @ step
+        self.done = gain <= min(_TOLERANCE, self._last_gain / 100)
+        self._last_gain = gain

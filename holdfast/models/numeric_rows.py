@@ -12,38 +12,46 @@ from holdfast.runtime import pin
 # With more partitions than this, executors add up the partial sums before they are collected.
 MAX_COLLECTED_PARTITIONS = 64
 
+Statistic = Callable[[np.ndarray], np.ndarray]
+
 
 class NumericRows:
-    """Pinned rows of numbers. Each pass sees them in blocks, as matrices with NaN for null."""
+    """Rows of numbers, packed once into pinned matrices with NaN for null.
+
+    A pass then moves a few large values to Python instead of converting every row again.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
-        self._rows = pin(rows.selectExpr(*(f"double({name}) AS {name}" for name in rows.columns)))
-        self._partitions = self._rows.rdd.getNumPartitions()
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = batch.to_tensor(null_to_nan=True).to_numpy()
+                yield pa.record_batch({"block": [matrix.tobytes()]})
+
+        doubles = rows.selectExpr(*(f"double({name}) AS {name}" for name in rows.columns))
+        self._width = len(rows.columns)
+        self._blocks = pin(doubles.mapInArrow(pack, "block binary"))
+        self._partitions = self._blocks.rdd.getNumPartitions()
 
-    def total(self, statistic: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """The sum over all blocks of ``statistic``, which returns ``size`` numbers.
+    def total(self, statistic: Statistic, size: int) -> np.ndarray:
+        """The sum over all matrices of ``statistic``, which returns ``size`` numbers.
 
         Pass a nested function that uses only NumPy and local values. It is then shipped whole, and
         executors do not need this package installed.
         """
-
-        def of_rows(batch: pa.RecordBatch) -> np.ndarray:
-            return statistic(batch.to_tensor(null_to_nan=True).to_numpy())
-
-        def of_sums(batch: pa.RecordBatch) -> np.ndarray:
-            return batch["sums"].flatten().to_numpy().reshape(-1, size).sum(axis=0)
-
-        partial, partitions = _sum_per_partition(self._rows, of_rows, size), self._partitions
+        sums = _sum_per_partition(self._blocks, self._width, statistic, size)
+        partitions = self._partitions
         while partitions > MAX_COLLECTED_PARTITIONS:
             partitions = math.isqrt(partitions)
-            partial = _sum_per_partition(partial.repartition(partitions), of_sums, size)
-        return sum(map(of_sums, partial.toArrow().to_batches()), np.zeros(size))
+            sums = _sum_per_partition(sums.repartition(partitions), size, np.ravel, size)
+        return sum((np.frombuffer(row.block) for row in sums.collect()), np.zeros(size))
 
 
-def _sum_per_partition(
-    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], size: int
-) -> DataFrame:
+def _sum_per_partition(blocks: DataFrame, width: int, statistic: Statistic, size: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [sum(map(of_batch, batches), np.zeros(size))]})
+        total = np.zeros(size)
+        for batch in batches:
+            for block in batch["block"]:
+                total += statistic(np.frombuffer(block.as_py()).reshape(-1, width))
+        yield pa.record_batch({"block": [total.tobytes()]})
 
-    return rows.mapInArrow(add_up, "sums array<double>")
+    return blocks.mapInArrow(add_up, "block binary")

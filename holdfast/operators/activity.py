@@ -17,7 +17,8 @@ from holdfast.functions.timestamps import midnight, month_start
 from holdfast.operators.cleaning import app_events_in_spans, count_of, distinct_events, timed
 from holdfast.operators.ordered import accumulate, slice_by_week
 from holdfast.operators.subscriptions import state_changes
-from holdfast.runtime import pin, small_frame
+from holdfast.runtime import small_frame
+from holdfast.sources.tables import pin_as_table
 
 # Sketches keep 2^14 hashes: exact up to that many merchants, then within about 0.8%.
 _SKETCH_BITS = 14
@@ -86,7 +87,7 @@ def activity_before_cancel(
     merchants: DataFrame, periods: DataFrame, raw_events: DataFrame, lookback_days: int = 60
 ) -> DataFrame:
     """Events per type on each day before first subscriptions ended, among merchants installed."""
-    endings = pin(
+    endings = pin_as_table(
         periods.where("period_no = 1 AND end_ts IS NOT NULL")
         .join(merchants, "merchant_id")
         .selectExpr(

@@ -22,20 +22,18 @@ from holdfast.operators.ordered import accumulate, rank_by_count, slice_by_week
 from holdfast.operators.skew import lookup_join
 
 
-def _with_metadata_member(
-    events: DataFrame, event_types: Sequence[str], member: Column, name: str
-) -> DataFrame:
+def _real_events_with(events: DataFrame, event_types: Sequence[str], member: Column) -> DataFrame:
     """Real events with one member of their metadata, read first so that no JSON is shuffled."""
-    value = string_member(F.col("metadata"), member).alias(name)
-    return dedupe_events(timed(events, *event_types).select(*EVENT_KEY, "event_id", value))
+    return dedupe_events(timed(events, *event_types).select(*EVENT_KEY, "event_id", member))
 
 
 def failure_reasons(events: DataFrame) -> DataFrame:
     """The causes of each month's failed SMS and integration errors, most frequent first."""
-    member = F.expr(f"if(event_type = '{SMS_FAILED}', 'reason', 'error')")
+    reason, error = (string_member(F.col("metadata"), name) for name in ("reason", "error"))
+    cause = F.when(F.col("event_type") == SMS_FAILED, reason).otherwise(error)
     group = ["month_start", "event_type"]
     counts = (
-        _with_metadata_member(events, TROUBLE_TYPES, member, "cause")
+        _real_events_with(events, TROUBLE_TYPES, cause.alias("cause"))
         .groupBy(month_start("event_timestamp").alias("month_start"), "event_type", "cause")
         .agg(F.count("*").alias("n"), F.count_distinct("merchant_id").alias("n_merchants"))
     )
@@ -48,9 +46,10 @@ def provider_incidents(
     events: DataFrame, baseline_days: int = 28, min_attempts: int = 20, factor: int = 2
 ) -> DataFrame:
     """Each provider's daily failure rate, flagged when over ``factor`` times its recent rate."""
+    provider = string_member(F.col("metadata"), "provider")
     failed_merchant = F.when(F.col("event_type") == SMS_FAILED, F.col("merchant_id"))
     daily = (
-        _with_metadata_member(events, SMS_TYPES, F.lit("provider"), "provider")
+        _real_events_with(events, SMS_TYPES, provider.alias("provider"))
         .groupBy("provider", F.to_date("event_timestamp").alias("event_date"))
         .agg(
             F.count("*").alias("n_attempts"),

@@ -7,7 +7,7 @@ from holdfast.config import FeatureConfig
 from holdfast.operators.cleaning import EVENT_KEY, dedupe_events, normalize_app_events
 from holdfast.operators.features import assess_tables, prediction_frame
 from holdfast.operators.validation import MISSING_VALUE, distinct_deliveries
-from holdfast.runtime import concurrently, pin
+from holdfast.runtime import concurrently
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.schemas import (
     CLEAN_EVENT_COLUMNS,
@@ -15,7 +15,7 @@ from holdfast.sources.schemas import (
     FEATURE_COLUMNS,
     MERCHANTS,
 )
-from holdfast.sources.tables import Tables
+from holdfast.sources.tables import Tables, pin_as_table
 
 
 class MerchantTable:
@@ -117,5 +117,5 @@ def rebuilt_features(
 ) -> DataFrame:
     """The feature rows of just the merchants in ``touched``, from all of their facts."""
     merchants = tables.merchants.join(touched, "merchant_id", "left_semi")
-    frame = pin(prediction_frame(merchants, config))
+    frame = pin_as_table(prediction_frame(merchants, config))
     return assess_tables(tables, config, frame).select(*FEATURE_COLUMNS)

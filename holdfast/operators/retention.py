@@ -1,6 +1,6 @@
 """How merchants and their revenue are won, kept and lost.
 
-The windows here run over one row per calendar month or per number of days, never over merchants.
+The windows here run over one row per pair of months or per number of days, never over raw events.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,12 @@ from holdfast.functions.timestamps import month_start
 from holdfast.operators.cleaning import first_time_of, last_time_of, timed
 from holdfast.operators.features import billing_milestones
 from holdfast.operators.skew import lookup_join
-from holdfast.runtime import pin
 
 # The days after install, both included, on which cancels peak.
 RETENTION_CLIFF = (60, 90)
 
+_SPAN = ("is_first", "start_month", "end_month")
+
 
 def tenure_buckets(
     merchants: DataFrame, billing: DataFrame, cliff: tuple[int, int] = RETENTION_CLIFF
@@ -40,64 +41,70 @@ def tenure_buckets(
     )
 
 
+def _month_spans(periods: DataFrame) -> DataFrame:
+    return periods.select(
+        "merchant_id",
+        "monthly_price",
+        F.expr("period_no = 1 AS is_first"),
+        month_start("start_ts").alias("start_month"),
+        month_start("end_ts").alias("end_month"),
+    )
+
+
+def _in_each_month(spans: DataFrame, first_month: str) -> DataFrame:
+    """Repeat grouped spans for each ``month`` from ``first_month`` to the log's last month."""
+    last_month = "max(greatest(start_month, end_month)) OVER ()"
+    return (
+        spans.withColumn("last_age", F.expr(f"int(months_between({last_month}, {first_month}))"))
+        .withColumn("months_since", F.expr("explode(sequence(0, last_age))"))
+        .withColumn("month", F.add_months(first_month, "months_since"))
+        .selectExpr(
+            "*",
+            "start_month < month AND coalesce(end_month >= month, true) AS open_at_start",
+            "start_month <= month AND coalesce(end_month > month, true) AS open_at_close",
+        )
+    )
+
+
 def mrr_movements(periods: DataFrame) -> DataFrame:
     """Recurring revenue at the start and end of each month, and what was won and lost between."""
-    moves = periods.selectExpr(
-        "monthly_price",
-        """stack(2, start_ts, if(period_no = 1, 'new', 'returning'), 1,
-                    end_ts, 'churned', -1) AS (moment, kind, sign)""",
-    ).where("moment IS NOT NULL")
-    kinds = ("new", "returning", "churned")
-    calendar = Window.orderBy("month")
-    busy_months = (
-        moves.groupBy(month_start("moment").alias("month"))
+    spans = (
+        _month_spans(periods)
+        .groupBy(*_SPAN)
+        .agg(F.sum("monthly_price").alias("mrr"), F.count("*").alias("n"))
+    )
+    return (
+        _in_each_month(spans, "start_month")
+        .groupBy(F.col("month").alias("month_start"))
         .agg(
-            *(F.expr(f"sum(if(kind = '{k}', monthly_price, 0)) AS {k}_mrr") for k in kinds),
-            F.expr("sum(sign * monthly_price) AS net"),
-            F.expr("sum(sign) AS n_net"),
+            F.expr("sum(if(open_at_start, mrr, 0)) AS opening_mrr"),
+            F.expr("sum(if(start_month = month AND is_first, mrr, 0)) AS new_mrr"),
+            F.expr("sum(if(start_month = month AND NOT is_first, mrr, 0)) AS returning_mrr"),
+            F.expr("sum(if(end_month = month, mrr, 0)) AS churned_mrr"),
+            F.expr("sum(if(open_at_close, mrr, 0)) AS closing_mrr"),
+            F.expr("sum(if(open_at_close, n, 0)) AS n_closing"),
         )
-        .withColumn("n_closing", F.sum("n_net").over(calendar))
-        .withColumn("balance", F.sum("net").over(calendar))
-        .withColumn("closing_mrr", F.expr("if(n_closing > 0, balance, 0)"))
-        .withColumn("previous_mrr", F.lag("closing_mrr", default=0.0).over(calendar))
-        .withColumn("next_month", F.lead("month").over(calendar))
-    )
-    # Each month with a movement also stands for the quiet months that follow it.
-    quiet = F.expr("explode(sequence(0, coalesce(int(months_between(next_month, month)) - 1, 0)))")
-    return busy_months.withColumn("quiet", quiet).selectExpr(
-        "add_months(month, quiet) AS month_start",
-        "if(quiet = 0, previous_mrr, closing_mrr) AS opening_mrr",
-        *(f"if(quiet = 0, {kind}_mrr, 0) AS {kind}_mrr" for kind in kinds),
-        "closing_mrr",
-        "n_closing",
     )
 
 
 def retention_triangle(periods: DataFrame) -> DataFrame:
     """Of each month's new Pro merchants, how many are paying at the close of each later month."""
-    spans = pin(
-        periods.select(
-            "merchant_id",
-            F.expr("period_no = 1 AS is_first"),
-            month_start("start_ts").alias("start_month"),
-            month_start("end_ts").alias("end_month"),
-        ).distinct()
+    # Periods with equal months lie within one month and are never open at its close. So keeping
+    # one of them loses nothing, and bounds a merchant's window by the calendar.
+    spans = (
+        _month_spans(periods)
+        .select("merchant_id", *_SPAN)
+        .distinct()
+        .withColumn("cohort_month", F.min("start_month").over(Window.partitionBy("merchant_id")))
+        .groupBy("cohort_month", *_SPAN)
+        .agg(F.count("*").alias("n"))
     )
-    last_month = spans.select(F.max(F.greatest("start_month", "end_month"))).scalar()
-    cohort_month = F.min("start_month").over(Window.partitionBy("merchant_id"))
-    ages = F.sequence(F.lit(0), F.months_between(last_month, "cohort_month").cast("int"))
-    paying = "start_month <= month AND coalesce(end_month > month, true)"
     return (
-        spans.withColumn("cohort_month", cohort_month)
-        .groupBy("cohort_month", "is_first", "start_month", "end_month")
-        .count()
-        .withColumn("ages", ages)
-        .withColumn("months_since", F.explode("ages"))
-        .withColumn("month", F.add_months("cohort_month", "months_since"))
+        _in_each_month(spans, "cohort_month")
         .groupBy("cohort_month", "months_since")
         .agg(
-            F.expr("sum(if(is_first, count, 0)) AS cohort_size"),
-            F.expr(f"sum(if({paying}, count, 0)) AS n_retained"),
+            F.expr("sum(if(is_first, n, 0)) AS cohort_size"),
+            F.expr("sum(if(open_at_close, n, 0)) AS n_retained"),
         )
         .withColumn("retention", F.expr("n_retained / cohort_size"))
     )

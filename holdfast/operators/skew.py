@@ -75,5 +75,5 @@ def _ways_to_split(rows: DataFrame, key_hash: Column) -> Column | None:
             ways[item] = math.ceil(partitions_filled * _PIECES_PER_PARTITION)
     if not ways:
         return None
-    by_hash = nested_literal(ways, "map<string, int>").cast("map<bigint, int>")
-    return F.when(key_hash.isin(*ways), by_hash[key_hash]).otherwise(1)
+    by_hash = nested_literal(ways, "map<string, int>")
+    return F.when(key_hash.isin(*ways), by_hash[key_hash.cast("string")]).otherwise(1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.csv_text import field_text, split_record, typed_value
 from holdfast.operators.skew import lookup_join
 from holdfast.runtime import pin, small_frame
+from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.schemas import (
     FACT_TABLES,
     MERCHANTS,
@@ -20,7 +21,7 @@ from holdfast.sources.schemas import (
     to_records,
     union_all,
 )
-from holdfast.sources.tables import DataFolder, Tables, TableSet
+from holdfast.sources.tables import Tables, TableSet
 
 HEADER = "header"
 MALFORMED = "malformed"
@@ -54,7 +55,8 @@ def judge_deliveries(
     not depend on where the feed was cut into batches.
     """
     undecided = deliveries.withColumn("status", F.lit(None).cast("string"))
-    return _judge(undecided, ["received_at", "delivery_id"], APPENDED, stored, earlier)
+    arrival = F.struct("received_at", "delivery_id")
+    return _judge(undecided, "delivery_id", arrival, APPENDED, stored, earlier)
 
 
 def judge_csv_lines(lines: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def judge_csv_lines(lines: DataFrame) -> DataFrame:
     parsed = union_all(_parse_lines(spec, fields) for spec in STORED_TABLES)
     strays = lines.where(~F.col("table_name").isin([spec.name for spec in STORED_TABLES]))
     strays = strays.withColumn("status", F.lit(MALFORMED))
-    return _judge(parsed.unionByName(strays, allowMissingColumns=True), ["line_id"], LOADED)
+    records = parsed.unionByName(strays, allowMissingColumns=True)
+    return _judge(records, "line_id", F.col("line_id"), LOADED)
 
 
 def accepted_rows(verdicts: DataFrame) -> Tables:
@@ -105,18 +108,19 @@ def _lacks_required_value() -> Column:
 
 def _judge(
     records: DataFrame,
-    arrival: Sequence[str],
+    record_id: str,
+    arrival: Column,
     accepted: str,
     stored: Tables | None = None,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Fill in each null ``status``. The last ``arrival`` column identifies a record."""
+    """Fill in each null ``status``. Of the records with one key, the lowest ``arrival`` wins."""
     incomplete = F.when(_lacks_required_value(), MISSING_VALUE)
     records = pin(records.withColumn("status", F.coalesce("status", incomplete)))
     complete = records.where("status IS NULL")
 
     # A key is claimed by the stored table, by an earlier batch, or by its first arrival here.
-    claims = complete.select(*_ROW_KEY, F.struct(*arrival).alias("_arrival"))
+    claims = complete.select(*_ROW_KEY, arrival.alias("_arrival"))
     taken = _taken_keys(records, stored, earlier)
     first_claims = (
         claims.unionByName(taken.join(claims, _ROW_KEY, "left_semi"), allowMissingColumns=True)
@@ -130,11 +134,11 @@ def _judge(
         .distinct()
     )
 
-    checked = lookup_join(records, first_claims, _ROW_KEY, arrival[-1], "left")
-    checked = lookup_join(checked, merchants, "merchant_id", arrival[-1], "left")
+    checked = lookup_join(records, first_claims, _ROW_KEY, record_id, "left")
+    checked = lookup_join(checked, merchants, "merchant_id", record_id, "left")
     verdict = (
         F.when(F.col("_stored"), ALREADY_STORED)
-        .when(F.isnotnull("_stored") | (F.col("_first") != F.struct(*arrival)), DUPLICATE_KEY)
+        .when(F.isnotnull("_stored") | (F.col("_first") != arrival), DUPLICATE_KEY)
         .when(F.isnull("_known"), UNKNOWN_MERCHANT)
         .otherwise(accepted)
     )

@@ -28,7 +28,7 @@ class Warehouse(Tables):
 
     A batch of deliveries is first judged and written to the verdict log, and only then copied from
     there to the tables. So the log settles each delivery's fate once, and a run that stopped
-    halfway is finished by the next. Between runs, ``path`` can serve other jobs as a data folder.
+    halfway is finished by the next. ``path`` can serve batch jobs as their data folder.
     """
 
     def __init__(
@@ -47,9 +47,7 @@ class Warehouse(Tables):
         self._base = base
         self._copy_base = copy_base
         self._tables = {
-            spec: AppendTable(
-                spark, f"{path}/{spec.name}.parquet", {**spec.columns, **_LINEAGE}, [spec.key]
-            )
+            spec: AppendTable(spark, f"{path}/{spec.name}", _LINEAGE | spec.columns, [spec.key])
             for spec in specs
         }
 

@@ -9,6 +9,7 @@ from holdfast.operators import incremental, validation
 from holdfast.operators.warehouse import Warehouse
 from holdfast.runtime import concurrently, output_folder
 from holdfast.sources.csv_files import read_csv, write_csv
+from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.schemas import (
     APP_EVENTS,
     MERCHANTS,
@@ -19,7 +20,7 @@ from holdfast.sources.schemas import (
     to_records,
     union_all,
 )
-from holdfast.sources.tables import DataFolder, TableSet, publish_table
+from holdfast.sources.tables import TableSet, publish_table
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     An earlier load is replaced. Each loaded row keeps the ``line_id`` that it came from. Returns
     every line's status and, for a loaded line, its values as stored.
     """
-    folder = output_folder(spark, out_dir)
+    folder = f"{output_folder(spark, out_dir)}/loaded"
     judged = validation.judge_csv_lines(DataFolder(spark, data_dir).csv_lines())
     # As a Parquet table, the verdicts let each of the writes below read only its own columns.
     verdicts = publish_table(judged, f"{folder}/line_verdicts")

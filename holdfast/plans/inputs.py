@@ -15,8 +15,9 @@ from holdfast.operators.features import (
     training_cohort,
 )
 from holdfast.operators.subscriptions import paid_periods
+from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.schemas import FEATURE_COLUMNS, FEATURE_TABLE, ddl
-from holdfast.sources.tables import DataFolder, read_table, write_table
+from holdfast.sources.tables import read_table, write_table
 
 
 class Inputs(DataFolder):

@@ -22,9 +22,10 @@ from holdfast.operators.sampling import TEST
 from holdfast.operators.validation import staged_records
 from holdfast.operators.warehouse import Warehouse
 from holdfast.runtime import concurrently
+from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.files import is_committed
 from holdfast.sources.schemas import FEATURE_TABLE, LABEL
-from holdfast.sources.tables import DataFolder, Tables, publish_view, write_table
+from holdfast.sources.tables import Tables, publish_view, write_table
 
 _METRIC_TYPES = dict.fromkeys(("auc", "precision_top", "lift_top"), "double") | dict.fromkeys(
     ("tn", "fp", "fn", "tp"), "bigint"

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import TRAIN_BEFORE, FeatureConfig, TrainingConfig
+from holdfast.config import SEED, TRAIN_BEFORE, FeatureConfig, TrainingConfig
 from holdfast.models import preprocessing
 from holdfast.operators import sampling
 from holdfast.plans.inputs import Inputs, split_by_install
@@ -18,12 +18,13 @@ from holdfast.sources.schemas import CATEGORIES, LABEL, NUMERIC_FEATURES
 def stratified_split(
     spark: SparkSession,
     data_dir: str,
+    test_fraction: float = TrainingConfig.test_fraction,
+    seed: int = SEED,
     config: FeatureConfig = FeatureConfig(),
-    training: TrainingConfig = TrainingConfig(),
 ) -> DataFrame:
     """Hold out an exact share of the Pro cohort at random, keeping the balance of labels."""
     labels = pin(Inputs(spark, data_dir).cohort_labels(config).select("merchant_id", LABEL))
-    return sampling.stratified_split(labels, training.test_fraction, training.seed)
+    return sampling.stratified_split(labels, test_fraction, seed)
 
 
 def balanced_class_weights(

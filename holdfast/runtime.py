@@ -19,6 +19,10 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps streaming state on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Jobs share most of their stages, but Spark keeps the compiled code of only 100 by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several calls to the JVM.

@@ -6,17 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.csv_files import csv_path, read_csv
-from holdfast.sources.files import exists
+from holdfast.runtime import output_folder
 from holdfast.sources.schemas import (
     APP_EVENTS,
-    CSV_LINE_COLUMNS,
     MERCHANTS,
     SALES,
     STORED_TABLES,
     SUBSCRIPTION_EVENTS,
     TableSpec,
-    ddl,
 )
 
 
@@ -58,43 +55,6 @@ class Tables(ABC):
         return self.table(SALES)
 
 
-class DataFolder(Tables):
-    """A read-only folder that holds each table as a file or folder named ``<table>.parquet``.
-
-    For batch jobs, the four stored tables may be ``<table>.csv`` instead.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
-    def table(self, spec: TableSpec) -> DataFrame:
-        has_parquet = exists(self.spark, f"{self.path}/{spec.name}.parquet")
-        if not has_parquet and exists(self.spark, csv_path(spec, self.path)):
-            return read_csv(self.spark, spec, self.path)
-        return self._read(spec.name, spec.schema).selectExpr(*spec.columns)
-
-    def staged(self, spec: TableSpec) -> DataFrame:
-        """The unchecked deliveries that are meant for a table."""
-        return self._read(spec.staged_name, spec.staged_schema)
-
-    def csv_lines(self) -> DataFrame:
-        """Unparsed CSV records, each with the file it came from and the table it is meant for."""
-        return self._read("raw_csv_lines", ddl(CSV_LINE_COLUMNS))
-
-    def stream(self, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-        """A table's files as a stream, oldest first."""
-        reader = self.spark.readStream.schema(schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        # By default Spark skips files dated over a week before the newest one it has seen. It also
-        # takes a plain path for a folder, whereas a glob matches a single file as well.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.path}/{{{name}.parquet}}")
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/{name}.parquet", schema)
-
-
 class TableSet(Tables):
     """Tables that are already at hand as DataFrames."""
 
@@ -129,6 +89,11 @@ def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _read_like(rows, path)
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but as Parquet. That is slower, and tells the optimizer the rows' true size."""
+    return publish_table(rows, output_folder(rows.sparkSession, None))
+
+
 def publish_partition(rows: DataFrame, path: str, column: str, day: date) -> DataFrame:
     """Replace one date's partition with that date's ``rows``, even if there are none.
 

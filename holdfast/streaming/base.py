@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.operators.cleaning import EVENT_KEY, distinct_events, normalize_app_events, timed
 from holdfast.runtime import output_folder
 from holdfast.sources.batch_tables import AppendTable
+from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS, TableSpec
-from holdfast.sources.tables import DataFolder
 
 
 class StreamJob(ABC):

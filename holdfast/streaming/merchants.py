@@ -25,6 +25,7 @@ from holdfast.sources.schemas import (
     to_records,
     union_all,
 )
+from holdfast.sources.tables import pin_as_table
 from holdfast.streaming.base import StreamJob
 
 
@@ -80,7 +81,7 @@ class EarlyRiskStream(StreamJob):
         frame = features.prediction_frame(self.inputs.merchants, self.config)
         if batch > 0:
             touched = rows.select("merchant_id").distinct()
-            frame = pin(frame.join(touched, "merchant_id", "left_semi"))
+            frame = pin_as_table(frame.join(touched, "merchant_id", "left_semi"))
         billing = clean_subscription_events(from_records(SUBSCRIPTION_EVENTS, rows))
         window_days = self.config.window_days
         known = features.known_events(frame, from_records(APP_EVENTS, rows), window_days)

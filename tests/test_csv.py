@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.plans.ingestion.jobs import export_raw_csv, load_raw_csv
 from holdfast.plans.scoring.jobs import scorecard_risk
-from holdfast.sources.tables import DataFolder
+from holdfast.sources.data_folder import DataFolder
 from tests.support.folders import data_folder
 from tests.support.results import assert_same_rows, expected, tuples
 
@@ -63,7 +63,7 @@ def test_lines_are_loaded_or_quarantined_and_a_new_load_replaces_them(
     assert tuples(result, "line_id", "status") == [(n, case[2]) for n, case in enumerate(CASES)]
     assert_same_rows(result, expected(lines_dir, "load_raw_csv"))
 
-    loaded = DataFolder(spread_spark, out_dir)
+    loaded = DataFolder(spread_spark, f"{out_dir}/loaded")
     assert tuples(loaded.merchants.drop("install_date")) == [
         (1, "NA", " ads ", 'Food, "Drink"', 1),
         (2, None, None, "Toys", None),
@@ -71,7 +71,7 @@ def test_lines_are_loaded_or_quarantined_and_a_new_load_replaces_them(
     ]
     assert tuples(loaded.app_events) == [(2, 1, "whenever", "login", '{\r\n"a": "\\"}')]
     assert tuples(loaded.sales, "id", "recovered_sales_nzd") == [(1, 0.0), (3, -1.5)]
-    assert tuples(spread_spark.read.parquet(f"{out_dir}/quarantined_lines")) == [
+    assert tuples(spread_spark.read.parquet(f"{out_dir}/loaded/quarantined_lines")) == [
         (n, f"{table}.csv", table, line, status)
         for n, (table, line, status) in enumerate(CASES)
         if status not in ("header", "loaded")

@@ -54,6 +54,14 @@ def test_the_paths_for_large_inputs_reach_the_optimum(
     assert_allclose(scores, churn_optimum(cohort, cohort.index < 250).probabilities, atol=tolerance)
 
 
+def test_an_absurd_amount_does_not_end_the_search_early(spark, cohort):
+    absurd = cohort.copy()
+    absurd.loc[0, ["recovered_sales_30d", "roi_ratio_30d"]] = [29e13, 1e13]
+    # The giant is a sure stayer at either size, so the optimum is the same.
+    model = fit_churn_model(on_spark(spark, absurd))
+    assert_allclose(model.coefficients, churn_optimum(cohort).coefficients, atol=1e-6)
+
+
 def test_rows_outside_training_change_nothing_fitted(spark, cohort):
     altered = cohort.copy()
     altered.loc[250:, ["days_since_last_dashboard", "country", LABEL]] = [9999.0, "XX", 1]

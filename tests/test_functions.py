@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from holdfast.functions.json_text import string_member
 from holdfast.runtime import small_frame
 
 # Every example is a whole batch of rows, since each costs a Spark job.
-BATCHES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+BATCHES = settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate])
 
 
 def applied(spark, function: Callable[[Column], Column], values: Iterable, kind="string") -> list:
@@ -127,7 +127,7 @@ def python_member(document: str | None, name: str) -> str | None:
 
 def assert_members_read_as_in_python(spark, documents):
     cases = {document: python_member(document, "r") for document in documents}
-    assert_maps(spark, lambda text: string_member(text, F.lit("r")), cases)
+    assert_maps(spark, lambda text: string_member(text, "r"), cases)
 
 
 def test_only_a_string_member_of_a_complete_object_is_read(spark):
@@ -135,7 +135,7 @@ def test_only_a_string_member_of_a_complete_object_is_read(spark):
     documents = [
         *('{"r":"a"}', ' {\n"r" : ""} ', '{"\\u0072":"\\"\\u00e9"}', '{"R":"a"}'),
         *('{"r":5}', '{"r":"5"}', '{"r":["a"]}', '{"r":true}', '{"x":{"r":"a"}}'),
-        *('{"r":"a","r":"b"}', '{"r":1,"r":"b"}', '{"r":null,"r":"b"}'),
+        *('{"r":"a","r":"b"}', '{"r":1,"r":"b"}', '{"r":null,"r":"b"}', '{"x":"r","r":""}'),
         *('{"r":"a","x":{"k":1,"k":2}}', '"r"', "null", '[{"r":"a"}]', '{"r":"a"'),
         *('{"r":"a"} x', '{"r":"a"}{}', '{"r":"a"},{"end":""}]', '{"r":"a"},{}', '5,{"r":"a"}'),
         *("{'r':'a'}", '{"r":"a",}', '{"r":"a","x":NaN}', '{"r":"a","x":01}', '{"r":"a\tb"}', ""),

@@ -15,8 +15,8 @@ from holdfast.plans.ingestion.jobs import append_staged_rows, merge_clean_app_ev
 from holdfast.plans.modelling.end_to_end import check_grain
 from holdfast.plans.modelling.jobs import churn_end_to_end
 from holdfast.runtime import small_frame
+from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.schemas import MERCHANTS, STORED_TABLES, to_records
-from holdfast.sources.tables import DataFolder
 from tests.support.awkward import awkward_tables
 from tests.support.folders import data_folder
 from tests.support.optimum import pairwise_auc

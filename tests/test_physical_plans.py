@@ -9,7 +9,7 @@ from holdfast.plans.activity.jobs import approx_active_merchants, sms_provider_i
 from holdfast.plans.cleaning.jobs import clean_app_events
 from holdfast.plans.features.jobs import training_cohort
 from holdfast.plans.profiling.jobs import verify_features
-from holdfast.sources.tables import DataFolder
+from holdfast.sources.data_folder import DataFolder
 
 
 @pytest.fixture

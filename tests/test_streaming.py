@@ -42,7 +42,7 @@ def interrupted_runs(spark, tmp_path_factory):
         return run_until_finished(lambda: job(spark, str(folder), out_dir, max_files=1)).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
-        watch_writes(patch, stop_after=lambda path: True)
+        watch_writes(patch, stop_after=lambda path: path.startswith(out_dir))
         return {name: pool.submit(run, job) for name, job in STREAMS.items()}
 
 
