@@ -78,11 +78,13 @@ def job_arguments(job: Job, settings: Mapping[str, Any], out_dir: str | None) ->
 
 
 def _setting(text: str) -> tuple[str, Any]:
-    """``NAME=VALUE``, where the value is a number, a JSON list or a ``YYYY-MM-DD`` date."""
+    """``NAME=VALUE``, where the value is a number, a JSON list, a ``YYYY-MM-DD`` date or a path."""
     name, _, value = text.partition("=")
+    if "/" in value:
+        return name, value
     for parse in (json.loads, date.fromisoformat):
         try:
             return name, parse(value)
         except ValueError:
             continue
-    raise argparse.ArgumentTypeError(f"{text!r} does not set a number, a list or a date")
+    raise argparse.ArgumentTypeError(f"{text!r} does not set a number, a list, a date or a path")

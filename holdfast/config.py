@@ -17,12 +17,17 @@ SEED = 42
 
 @dataclass(frozen=True)
 class FeatureConfig:
-    """When a merchant is assessed and when its outcome is read, in days from its install."""
+    """When a merchant is assessed and when its outcome is read, in days from its install.
+
+    ``stored_table`` is the path of a feature table that was built with the same numbers. Jobs that
+    only use features then read it, instead of going through the activity log again.
+    """
 
     prediction_day: int = 45
     label_horizon_days: int = 90
     window_days: int = 30
     pro_price: float = PRO_PRICE
+    stored_table: str | None = None
 
     def __post_init__(self) -> None:
         if self.window_days <= 0 or self.pro_price <= 0:

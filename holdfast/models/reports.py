@@ -68,6 +68,7 @@ def write_metrics_report(
         f"Threshold: {config.threshold:.2f}",
     ]
     for title, result in zip(scores, results, strict=True):
+        # The labels and decimals of the metrics report, which its readers compare from run to run.
         lines += [
             "",
             f"== {title} ==",

@@ -64,20 +64,23 @@ def billing_milestones(billing: DataFrame) -> DataFrame:
     )
 
 
+def with_early_cancels(frame: DataFrame, billing: DataFrame) -> DataFrame:
+    """Add the :func:`billing_milestones` and ``cancelled_by_pred``."""
+    return frame.join(billing_milestones(billing), "merchant_id", "left").withColumn(
+        "cancelled_by_pred", F.expr("coalesce(first_cancel_ts <= prediction_ts, false)")
+    )
+
+
 def with_labels(frame: DataFrame, billing: DataFrame) -> DataFrame:
-    """Add the Pro flag, the churn label and ``cancelled_by_pred``, from one billing aggregate.
+    """Add the Pro flag and the churn label to :func:`with_early_cancels`.
 
     A cancel does not clear the Pro flag, and it counts as churn however early it comes.
     """
-    flags = {
-        "is_pro_by_pred": F.expr("if(first_upgrade_ts <= prediction_ts, 1, 0)"),
-        LABEL: F.expr("if(first_cancel_ts <= label_ts, 1, 0)"),
-        "cancelled_by_pred": F.expr("coalesce(first_cancel_ts <= prediction_ts, false)"),
-    }
-    return (
-        frame.join(billing_milestones(billing), "merchant_id", "left")
-        .withColumns(flags)
-        .drop("first_upgrade_ts", "first_cancel_ts")
+    return with_early_cancels(frame, billing).withColumns(
+        {
+            "is_pro_by_pred": F.expr("if(first_upgrade_ts <= prediction_ts, 1, 0)"),
+            LABEL: F.expr("if(first_cancel_ts <= label_ts, 1, 0)"),
+        }
     )
 
 

@@ -78,9 +78,9 @@ class Warehouse(Tables):
 
     def settle(self) -> None:
         """Copy the latest verdicts to those tables that do not have them yet."""
-        if not self.has_appended():
-            return
         batch = self.verdicts.next_batch() - 1
+        if all(table.next_batch() > batch for table in (self.quarantine, *self._tables.values())):
+            return
         verdicts = self.verdicts.read_batch(batch)
         accepted = verdicts.where(F.col("status") == APPENDED)
         concurrently(

@@ -22,7 +22,7 @@ def merchant_health_features(
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
     """Rebuild and store the feature table: one row per merchant, as known on its prediction day."""
-    return Inputs(spark, data_dir).stored_features(output_folder(spark, out_dir), config)
+    return Inputs(spark, data_dir).store_features(output_folder(spark, out_dir), config)
 
 
 def training_cohort(

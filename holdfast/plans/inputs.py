@@ -13,6 +13,7 @@ from holdfast.operators.features import (
     labelled_merchants,
     pro_only,
     training_cohort,
+    with_early_cancels,
 )
 from holdfast.operators.subscriptions import paid_periods
 from holdfast.sources.data_folder import DataFolder
@@ -35,15 +36,26 @@ class Inputs(DataFolder):
         """Every merchant's paid periods."""
         return paid_periods(self.billing())
 
+    def features(self, config: FeatureConfig) -> DataFrame:
+        """The feature table with ``cancelled_by_pred``: as stored, or else computed."""
+        if config.stored_table is None:
+            return assess_tables(self, config)
+        stored = read_table(self.spark, config.stored_table, ddl(FEATURE_COLUMNS))
+        return with_early_cancels(stored, self.billing())
+
     def cohort(self, config: FeatureConfig, *carried: str) -> DataFrame:
         """The Pro merchants' model inputs and label, followed by any ``carried`` columns."""
-        return training_cohort(assess_tables(self, config), *carried)
+        return training_cohort(self.features(config), *carried)
+
+    def labels(self, config: FeatureConfig) -> DataFrame:
+        """The feature table's dates, categories and flags, without reading activity or sales."""
+        return self.features(config) if config.stored_table else labelled_merchants(self, config)
 
     def cohort_labels(self, config: FeatureConfig) -> DataFrame:
-        """The Pro merchants' dates, categories and label, without reading activity or sales."""
-        return pro_only(labelled_merchants(self, config))
+        """The :meth:`labels` of the Pro merchants."""
+        return pro_only(self.labels(config))
 
-    def stored_features(self, out_dir: str, config: FeatureConfig) -> DataFrame:
+    def store_features(self, out_dir: str, config: FeatureConfig) -> DataFrame:
         """Rebuild the feature table in ``out_dir`` and read it back under its declared schema."""
         path = f"{out_dir}/{FEATURE_TABLE}"
         write_table(health_features(self, config), path)

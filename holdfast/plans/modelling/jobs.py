@@ -13,7 +13,7 @@ from holdfast.models import churn, explain, hazard, reports, selection
 from holdfast.models.boosting import with_boosted_probability
 from holdfast.models.logistic import LogisticModel, with_probability
 from holdfast.models.segments import segment_merchants
-from holdfast.operators.features import training_cohort
+from holdfast.operators.features import assess_tables, training_cohort
 from holdfast.operators.sampling import TEST, TRAIN, stratified_split
 from holdfast.operators.snapshots import weekly_recency, weekly_snapshots
 from holdfast.plans.inputs import Inputs, split_by_install
@@ -32,10 +32,14 @@ def train_churn_baseline(
 ) -> DataFrame:
     """Train the baseline model, judge it on a holdout, and write its metrics and coefficients.
 
-    Returns every Pro merchant's split and score.
+    The feature table is stored first unless one is given. Returns each merchant's split and score.
     """
     folder = output_folder(spark, out_dir)
-    cohort = training_cohort(Inputs(spark, data_dir).stored_features(folder, config))
+    inputs = Inputs(spark, data_dir)
+    if config.stored_table:
+        cohort = inputs.cohort(config)
+    else:
+        cohort = training_cohort(inputs.store_features(folder, config))
     model, scores = churn.train_with_holdout(cohort, training)
     reports.write_coefficients_report(spark, f"{folder}/{reports.COEFFICIENTS_REPORT}", model)
     reports.write_metrics_report(
@@ -56,9 +60,10 @@ def churn_end_to_end(
 ) -> DataFrame:
     """Load, clean, build features, train and report in one run that can resume after a stop.
 
-    Returns one row of sizes and holdout metrics.
+    The same ``out_dir`` resumes a run and a new one starts afresh. Returns one row of sizes and
+    holdout metrics.
     """
-    folder = output_folder(spark, out_dir)
+    folder = f"{output_folder(spark, out_dir)}/end_to_end"
     return EndToEndRun(Inputs(spark, data_dir), folder, config, training).run()
 
 
@@ -162,7 +167,7 @@ def leakage_impact(
 ) -> DataFrame:
     """Measure how much of the baseline's holdout AUC is owed to leaked or unfinished labels."""
     audited = ("label_ts", "cancelled_by_pred", "safe_sales_30d")
-    cohort = pin(Inputs(spark, data_dir).cohort(config, *audited))
+    cohort = pin(training_cohort(assess_tables(Inputs(spark, data_dir), config), *audited))
     return selection.compare_with_leak_free(cohort, as_of, config.pro_price, training)
 
 

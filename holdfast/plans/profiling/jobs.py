@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.config import SEED, TRAIN_BEFORE, FeatureConfig
 from holdfast.operators import profiling
-from holdfast.operators.features import health_features, labelled_merchants
 from holdfast.operators.sampling import sample_rows
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import pin
@@ -17,7 +16,7 @@ def verify_features(
     spark: SparkSession, data_dir: str, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Check the feature table's size, churn rate and Pro-by-churn counts."""
-    return profiling.label_balance(labelled_merchants(Inputs(spark, data_dir), config))
+    return profiling.label_balance(Inputs(spark, data_dir).labels(config))
 
 
 def sample_feature_rows(
@@ -28,10 +27,8 @@ def sample_feature_rows(
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
     """Draw a few random feature rows for a spot check."""
-    rows = health_features(Inputs(spark, data_dir), config).select(
-        "merchant_id", "is_pro_by_pred", "sms_fail_rate_30d", "roi_ratio_30d", LABEL
-    )
-    return sample_rows(rows, size, seed)
+    shown = ("merchant_id", "is_pro_by_pred", "sms_fail_rate_30d", "roi_ratio_30d", LABEL)
+    return sample_rows(Inputs(spark, data_dir).features(config).select(*shown), size, seed)
 
 
 def cohort_sanity_stats(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.config import AS_OF, FeatureConfig
 from holdfast.operators import metrics, scorecard
 from holdfast.operators.activity import activity_rates
-from holdfast.operators.features import USABLE, assess_tables, health_features, label_status
+from holdfast.operators.features import USABLE, label_status
 from holdfast.operators.revenue import horizon_roi
 from holdfast.plans.inputs import Inputs
 from holdfast.sources.schemas import CATEGORIES, LABEL
@@ -92,7 +92,7 @@ def outreach_value(
 
     Every contact has a cost. A share of the churners reached is saved and pays some months longer.
     """
-    usable = assess_tables(Inputs(spark, data_dir), config).where(label_status(as_of) == USABLE)
+    usable = Inputs(spark, data_dir).features(config).where(label_status(as_of) == USABLE)
     scores = scorecard.early_risk_scores(usable, window_days=config.window_days)
     gain_per_churner = save_rate * months_saved * config.pro_price
     return metrics.outreach_curve(scores, "risk", contact_cost, gain_per_churner)
@@ -134,5 +134,5 @@ def segment_score_quality(
 
 
 def _scores(inputs: Inputs, config: FeatureConfig, *carried: str) -> DataFrame:
-    features = health_features(inputs, config)
+    features = inputs.features(config)
     return scorecard.early_risk_scores(features, *carried, window_days=config.window_days)

@@ -22,7 +22,7 @@ from holdfast.functions.timestamps import month_start
 from holdfast.runtime import pin, small_frame
 from holdfast.sources.files import committed_children
 from holdfast.sources.schemas import ddl
-from holdfast.sources.tables import write_table
+from holdfast.sources.tables import in_even_files, pin_as_table, write_table
 
 COMPACTION_FACTOR = 16
 
@@ -79,6 +79,9 @@ class AppendTable:
         """Store ``rows`` as one batch, unless that batch is stored already."""
         if batch >= self.next_batch():
             self._compact(before=batch)
+            rows = rows.selectExpr(*(f"CAST({c} AS {t})" for c, t in self._stored_columns.items()))
+            if self.time_column:
+                rows = rows.withColumn("month", month_start(self.time_column))
             self._write(rows, _Span(batch, batch))
 
     def merge(
@@ -86,7 +89,7 @@ class AppendTable:
     ) -> None:
         """Commit what ``resolve`` makes of ``rows`` and the stored rows that share their keys."""
         if 0 < self.next_batch() <= batch:
-            rows = pin(rows)
+            rows = pin_as_table(rows)
             months = rows.select(self.time_column) if self.time_column else None
             rows = resolve(rows, _match(self.read(batch, months), rows, self.key, "left_semi"))
         self.commit(rows, batch)
@@ -105,6 +108,10 @@ class AppendTable:
     def _stored_columns(self) -> Mapping[str, str]:
         return self.columns
 
+    @property
+    def _partitioning(self) -> list[str]:
+        return ["month"] if self.time_column else []
+
     def _spans(self) -> list[_Span]:
         return [_Span.of_folder(name) for name in committed_children(self.spark, self.path)]
 
@@ -121,15 +128,11 @@ class AppendTable:
             size *= COMPACTION_FACTOR
         spans = [span for span in self._live_spans(before) if span.first >= before - size]
         if len(spans) > 1:
-            self._write(self._combine(spans), _Span(before - size, before - 1))
+            rows = self._combine(spans).select(*self._stored_columns, *self._partitioning)
+            self._write(in_even_files(rows, *self._partitioning), _Span(before - size, before - 1))
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
-        folder = f"{self.path}/{span.folder}"
-        rows = rows.selectExpr(*(f"CAST({c} AS {t})" for c, t in self._stored_columns.items()))
-        if self.time_column:
-            write_table(rows.withColumn("month", month_start(self.time_column)), folder, "month")
-        else:
-            write_table(rows, folder)
+        write_table(rows, f"{self.path}/{span.folder}", *self._partitioning)
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         schema = ddl({**self._stored_columns, "batches": "string", "month": "date"})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.runtime import small_frame
 from holdfast.sources.batch_tables import AppendTable
 from holdfast.sources.csv_files import csv_path, read_csv
 from holdfast.sources.files import exists
@@ -31,7 +32,9 @@ class DataFolder(Tables):
         return batches.read()
 
     def staged(self, spec: TableSpec) -> DataFrame:
-        """The unchecked deliveries that are meant for a table."""
+        """The unchecked deliveries that are meant for a table; none if nothing was staged."""
+        if not exists(self.spark, f"{self.path}/{spec.staged_name}.parquet"):
+            return small_frame(self.spark, [], spec.staged_schema)
         return self._read(spec.staged_name, spec.staged_schema)
 
     def csv_lines(self) -> DataFrame:

@@ -77,15 +77,17 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
         "partitionOverwriteMode": "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
-    if partition_by:
-        # Gathers small partitions into few files and splits large ones over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.options(**options).parquet(path, "overwrite", list(partition_by))
 
 
+def in_even_files(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Shuffle so that small partitions are written as few files and large ones by many tasks."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a table as a whole and return the rows as stored."""
-    write_table(rows, path, *partition_by)
+    write_table(in_even_files(rows, *partition_by) if partition_by else rows, path, *partition_by)
     return _read_like(rows, path)
 
 

@@ -18,7 +18,8 @@ class StreamJob(ABC):
 
     Spark replays an unfinished micro-batch under the same number and with the same rows, and the
     tables commit each number once. So a job that is started again with the same ``out_dir`` goes
-    on without losing or doubling anything.
+    on without losing or doubling anything. To start afresh, give a new ``out_dir``: the tables
+    and the checkpoint belong together.
     """
 
     name: ClassVar[str]

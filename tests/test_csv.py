@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.plans.ingestion.jobs import export_raw_csv, load_raw_csv
+from holdfast.plans.ingestion.jobs import check_constraints, export_raw_csv, load_raw_csv
 from holdfast.plans.scoring.jobs import scorecard_risk
 from holdfast.sources.data_folder import DataFolder
 from tests.support.folders import data_folder
@@ -106,3 +106,5 @@ def test_jobs_run_on_a_folder_of_csv_files(spark, awkward_dir, out_dir):
     export_raw_csv(spark, awkward_dir, out_dir)
     from_csv = scorecard_risk(spark, f"{out_dir}/csv")
     assert_same_rows(from_csv, expected(awkward_dir, "scorecard_risk"))
+    checks = check_constraints(spark, f"{out_dir}/csv").where("table_name = 'dim_merchants'")
+    assert tuples(checks, "n_rows", "n_violations") == [(60, 0), (60, 0)]

@@ -1,16 +1,20 @@
 """The feature tables on five merchants whose features were worked out by hand."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
 
+from holdfast.catalog import all_jobs
 from holdfast.config import FeatureConfig
 from holdfast.plans.cleaning.jobs import clean_app_events, clean_subscription_events
 from holdfast.plans.features.jobs import merchant_health_features, weekly_health_snapshots
 from holdfast.plans.profiling.jobs import sample_feature_rows
+from holdfast.runtime import concurrently
 from holdfast.sources.schemas import LABEL, NUMERIC_FEATURES
+from tests.support.awkward import awkward_tables
 from tests.support.folders import data_folder
 from tests.support.results import assert_same_rows, expected, tuples
 
@@ -82,6 +86,19 @@ def test_other_parameters_replace_the_stored_table(spark, folder, awkward_dir, o
     assert rows[1] == (2, 1, 0, 0, 0, 0, 0.0, 26, 14.5, 1.0, 1)
 
 
+def test_jobs_can_reuse_a_stored_feature_table_in_place_of_the_facts(spark, awkward_dir, tmp_path):
+    merchant_health_features(spark, awkward_dir, str(tmp_path))
+    config = FeatureConfig(stored_table=f"{tmp_path}/merchant_health_features")
+    billing = awkward_tables()["fact_subscription_events"]
+    billing_only = data_folder(tmp_path / "data", fact_subscription_events=billing)
+
+    def compare(job):
+        assert_same_rows(job(spark, billing_only, config=config), job(spark, awkward_dir))
+
+    names = ("verify_features", "early_risk_scores", "at_risk_merchants", "train_churn_baseline")
+    concurrently(spark, *(partial(compare, all_jobs()[name]) for name in names))
+
+
 def test_the_cleaned_logs_replace_their_views(spark, folder, awkward_dir):
     for data_dir in (awkward_dir, folder):
         clean_app_events(spark, data_dir)

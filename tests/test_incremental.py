@@ -135,9 +135,10 @@ def test_the_whole_chain_resumes_without_repeating_a_stage(
     assert spark.table("v_app_events_clean").count() == summary.n_app_events
     assert summary.tn + summary.fp + summary.fn + summary.tp == summary.n_test
     assert summary.fn + summary.tp == summary.n_test_churn
-    test = spark.read.parquet(f"{out_dir}/holdout_scores").where("split = 'test'").toPandas()
+    scores = spark.read.parquet(f"{out_dir}/end_to_end/holdout_scores")
+    test = scores.where("split = 'test'").toPandas()
     assert summary.auc == pytest.approx(pairwise_auc(test.churn_probability, test.churn_by_90))
-    report = Path(out_dir, "reports/baseline_metrics.txt").read_text()
+    report = Path(out_dir, "end_to_end/reports/baseline_metrics.txt").read_text()
     assert f"ROC-AUC: {summary.auc:.3f}" in report
 
 

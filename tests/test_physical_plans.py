@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from holdfast.config import FeatureConfig
 from holdfast.operators.features import health_features
 from holdfast.plans.activity.jobs import approx_active_merchants, sms_provider_incidents
 from holdfast.plans.cleaning.jobs import clean_app_events
 from holdfast.plans.features.jobs import training_cohort
 from holdfast.plans.profiling.jobs import verify_features
+from holdfast.plans.scoring.jobs import early_risk_scores
 from holdfast.sources.data_folder import DataFolder
 
 
@@ -55,6 +57,12 @@ def test_the_cohort_filter_and_columns_reach_the_stored_table(spark, awkward_dir
     assert "EqualTo(is_pro_by_pred,1)" in scan and "install_date" not in scan
 
 
+def test_scoring_a_stored_feature_table_scans_nothing_else(spark, awkward_dir, out_dir, steps):
+    training_cohort(spark, awkward_dir, out_dir)
+    config = FeatureConfig(stored_table=f"{out_dir}/merchant_health_features")
+    assert len(steps(early_risk_scores(spark, awkward_dir, config), "Scan parquet")) == 1
+
+
 def test_repeats_collapse_before_the_only_shuffle(spark, sample_dir, steps):
     events = clean_app_events(spark, sample_dir)
     (shuffle,) = steps(events, "Exchange")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from holdfast.catalog import jobs_of
+from holdfast.sources import batch_tables
 from holdfast.streaming import jobs
 from holdfast.streaming.friction import HourlyHealthStream
 from holdfast.streaming.ingestion import DeliveryStream
@@ -42,6 +43,7 @@ def interrupted_runs(spark, tmp_path_factory):
         return run_until_finished(lambda: job(spark, str(folder), out_dir, max_files=1)).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        patch.setattr(batch_tables, "COMPACTION_FACTOR", 2)
         watch_writes(patch, stop_after=lambda path: path.startswith(out_dir))
         return {name: pool.submit(run, job) for name, job in STREAMS.items()}
 
