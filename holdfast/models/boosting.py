@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.config import SEED
 from holdfast.models.churn import RECENCY
 from holdfast.models.preprocessing import Vocabulary
-from holdfast.operators.sampling import balanced_weights, by_label, label_counts
+from holdfast.operators.sampling import balanced_weights, by_label, in_stable_order, label_counts
 from holdfast.sources.schemas import LABEL, NUMERIC_FEATURES
 
 # A tree only compares values, so "never viewed" just has to lie beyond every real recency.
@@ -46,6 +46,6 @@ def with_boosted_probability(
         stepSize=0.2,
         minWeightFractionPerNode=0.01,
         seed=seed,
-    ).fit(vectors.where(training))
+    ).fit(in_stable_order(vectors.where(training), sum(sizes.values())))
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(vectors).select(*cohort.columns, probability.alias(output))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import SEED
 from holdfast.operators.features import COUNT_FEATURES
+from holdfast.operators.sampling import in_stable_order
 from holdfast.runtime import nested_literal
 from holdfast.sources.schemas import LABEL
 
@@ -31,7 +32,7 @@ def behaviour_points(cohort: DataFrame) -> DataFrame:
 
 def segment_merchants(cohort: DataFrame, segments: int = 4, seed: int = SEED) -> DataFrame:
     """K-means segments, numbered from the largest, with their churn rate. Labels play no part."""
-    points = behaviour_points(cohort)
+    points = in_stable_order(behaviour_points(cohort), cohort.count())
     k = points.select("point").distinct().limit(segments).count()
     centre = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(len(BEHAVIOUR)))})")
 

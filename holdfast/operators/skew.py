@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from holdfast.runtime import nested_literal
 
-# Only keys with more than this share of the rows are looked at, so there are under 1,000.
+MAX_BROADCAST_ROWS = 2_000_000
+
+# Only keys with more than this share of the rows are looked at, so there are about 1,000 at most.
 HEAVY_SHARE = 0.001
 
 # Such a key is hot if it alone would fill this much of an average shuffle partition. Its pieces are
@@ -16,28 +18,34 @@ HEAVY_SHARE = 0.001
 _HOT_PARTITION_FILL = 0.25
 _PIECES_PER_PARTITION = 16
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def heavy_hitters(rows: DataFrame, key: Column | str, share: float = HEAVY_SHARE) -> DataFrame:
     """Every ``item`` with more than ``share`` of the rows, its ``estimated_rows`` and the total.
 
-    One pass fills a frequent-items sketch of fixed size per task; no rows are shuffled. An estimate
-    is never too low, and is too high by less than half of ``share`` times the total.
+    Each task fills a frequent-items sketch of fixed size, and the sketches are merged in two
+    levels. An estimate is never too low, and is too high by under half of ``share`` of the total.
     """
     candidates = round(2 / share)
-    sketched = rows.select(key).toDF("key").selectExpr(
-        f"approx_top_k(key, {candidates}, {5 * candidates}) AS top", "count(*) AS total_rows"
-    )
-    return sketched.select(F.inline("top").alias("item", "estimated_rows"), "total_rows").where(
-        F.col("estimated_rows") > F.col("total_rows") * share
+    tracked = 5 * candidates
+    merge_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return (
+        rows.select(key, merge_group)
+        .toDF("key", "merge_group")
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # With a constant key an empty partition emits no sketch, which Spark could not serialise.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
+        .selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {candidates})) AS (item, estimated_rows)",
+            "n AS total_rows",
+        )
+        .where(F.col("estimated_rows") > F.col("total_rows") * share)
     )
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,7 +53,7 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
+    """Join skewed ``rows`` to a ``lookup`` that has few and narrow rows per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are cut into pieces by their
     ``spread_by`` value, and only those keys' lookup rows are copied, once for each piece. The salt
@@ -54,26 +62,39 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
 
-    ways = _ways_to_split(rows, F.xxhash64(*keys))
-    if ways is None:
+    estimate, threshold = _estimated_bytes(lookup), _broadcast_threshold(lookup)
+    if estimate <= threshold:
+        # The estimate goes by compressed files and misses fan-outs, so it is trusted only if tiny.
+        if estimate <= threshold / 16 or lookup.count() <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(lookup), keys, how)
+        lookup = lookup.hint("merge")
+
+    pieces = _pieces_per_key(rows, F.xxhash64(*keys))
+    if pieces is None:
         return rows.join(lookup, keys, how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _ways_to_split(rows: DataFrame, key_hash: Column) -> Column | None:
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _pieces_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
     """The number of pieces for a row's key, in proportion to its size; ``None`` if none is hot."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = {}
+    pieces = {}
     for item, estimated_rows, total_rows in heavy_hitters(rows, key_hash).collect():
         partitions_filled = estimated_rows / total_rows * partitions
         if partitions_filled > _HOT_PARTITION_FILL:
-            ways[item] = math.ceil(partitions_filled * _PIECES_PER_PARTITION)
-    if not ways:
+            pieces[item] = math.ceil(partitions_filled * _PIECES_PER_PARTITION)
+    if not pieces:
         return None
-    by_hash = nested_literal(ways, "map<string, int>")
-    return F.when(key_hash.isin(*ways), by_hash[key_hash.cast("string")]).otherwise(1)
+    by_hash = nested_literal(pieces, "map<string, int>")
+    return F.when(key_hash.isin(*pieces), by_hash[key_hash.cast("string")]).otherwise(1)

@@ -122,8 +122,9 @@ def _judge(
     # A key is claimed by the stored table, by an earlier batch, or by its first arrival here.
     claims = complete.select(*_ROW_KEY, arrival.alias("_arrival"))
     taken = _taken_keys(records, stored, earlier)
+    contested = taken.join(claims.select(_ROW_KEY).distinct(), _ROW_KEY, "left_semi")
     first_claims = (
-        claims.unionByName(taken.join(claims, _ROW_KEY, "left_semi"), allowMissingColumns=True)
+        claims.unionByName(contested, allowMissingColumns=True)
         .groupBy(_ROW_KEY)
         .agg(F.min("_arrival").alias("_first"), F.max("_stored").alias("_stored"))
     )
@@ -183,7 +184,7 @@ def count_violations(tables: Tables) -> DataFrame:
         records.where(f"table_name != '{MERCHANTS.name}' AND merchant_id IS NOT NULL")
         .groupBy("table_name", "merchant_id")
         .count()
-        .join(tables.merchants, "merchant_id", "left_anti")
+        .join(tables.merchants.select("merchant_id").distinct(), "merchant_id", "left_anti")
         .groupBy("table_name")
         .agg(F.sum("count").alias("n_orphans"))
     )

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.timestamps import month_start
 from holdfast.runtime import pin, small_frame
-from holdfast.sources.files import committed_children
+from holdfast.sources.files import committed_children, matching
 from holdfast.sources.schemas import ddl
 from holdfast.sources.tables import in_even_files, pin_as_table, write_table
 
 COMPACTION_FACTOR = 16
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class _Span(NamedTuple):
     """The batches that one folder holds."""
@@ -63,13 +65,11 @@ class AppendTable:
     def read(self, before: int | None = None, months_of: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a batch.
 
-        ``months_of`` holds one column of dates or times. Only their months are scanned.
+        ``months_of`` holds one column of dates or times. Only their months are listed and read.
         """
         spans = self._live_spans(before)
-        rows = self._visible(self._combine(spans))
-        if spans and months_of is not None:
-            rows = _in_months(rows, months_of)
-        return rows.select(*self.columns)
+        months = _months_of(months_of) if spans and months_of is not None else None
+        return self._visible(self._combine(spans, months)).select(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that the latest batch, whose number is ``batch``, stored."""
@@ -134,15 +134,19 @@ class AppendTable:
     def _write(self, rows: DataFrame, span: _Span) -> None:
         write_table(rows, f"{self.path}/{span.folder}", *self._partitioning)
 
-    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
+    def _scan(self, spans: Sequence[_Span], months: Sequence[str] | None = None) -> DataFrame:
+        folders = [span.folder for span in spans]
+        if months is not None:
+            pattern = f"{{{','.join(folders)}}}/month={{{','.join(months)}}}"
+            folders = matching(self.spark, self.path, pattern)
         schema = ddl({**self._stored_columns, "batches": "string", "month": "date"})
-        if not spans:
+        if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{span.folder}" for span in spans))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _combine(self, spans: Sequence[_Span]) -> DataFrame:
-        return self._scan(spans)
+    def _combine(self, spans: Sequence[_Span], months: Sequence[str] | None = None) -> DataFrame:
+        return self._scan(spans, months)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -170,12 +174,12 @@ class KeyedTable(AppendTable):
     def _stored_columns(self) -> Mapping[str, str]:
         return {**self.columns, "deleted": "boolean"}
 
-    def _combine(self, spans: Sequence[_Span]) -> DataFrame:
+    def _combine(self, spans: Sequence[_Span], months: Sequence[str] | None = None) -> DataFrame:
         # The oldest folder holds most rows, so it is filtered by the later keys and not grouped.
-        oldest = self._scan(spans[:1])
+        oldest = self._scan(spans[:1], months)
         if len(spans) < 2:
             return oldest
-        later = self._scan(spans[1:])
+        later = self._scan(spans[1:], months)
         latest = later.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batches").alias("row"))
         return _match(oldest, later, self.key, "left_anti").unionByName(latest.select("row.*"))
 
@@ -188,8 +192,7 @@ def _match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str)
     return rows.alias("mine").join(others.alias("other"), F.expr(same), how)
 
 
-def _in_months(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    """Filter on a literal list of months, which the calendar bounds, to skip whole folders."""
-    months = {month for (month,) in moments.select(month_start(moments[0])).distinct().collect()}
-    wanted = F.col("month").isin(sorted(months - {None}))
-    return rows.where(wanted | F.isnull("month") if None in months else wanted)
+def _months_of(moments: DataFrame) -> list[str]:
+    """The partition values of some dates or times, of which there is one per calendar month."""
+    month = F.coalesce(month_start(moments[0]).cast("string"), F.lit(_NULL_PARTITION))
+    return [value for (value,) in moments.select(month).distinct().collect()]

@@ -24,12 +24,18 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob, relative to ``folder``."""
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    depth = pattern.count("/") + 1
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
 def committed_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders whose Spark write ran to its end."""
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, pattern = _resolve(spark, f"{literal}/*/{_COMMIT_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+    return [path.split("/")[0] for path in matching(spark, folder, f"*/{_COMMIT_MARKER}")]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

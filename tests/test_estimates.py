@@ -87,7 +87,8 @@ def test_heavy_merchants_of_the_sample(spark, sample_dir):
     assert tuples(approx_heavy_merchants(spark, sample_dir)) == tuples(query(sample_dir, exact))
 
 
-def test_heavy_hitters_stand_out_of_more_keys_than_the_sketch_holds(spark):
+def test_heavy_hitters_stand_out_of_more_keys_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.skew._SKETCHES_PER_MERGE", 2)
     key = "if(id % 3 = 0, -1, if(id % 990 = 1, -2, if(id % 2010 = 2, -3, id)))"
     found = tuples(heavy_hitters(spark.range(990_000).selectExpr(f"{key} AS key"), "key"))
     assert [(item, total) for item, _, total in found] == [(-2, 990_000), (-1, 990_000)]

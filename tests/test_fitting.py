@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from holdfast.models import logistic, numeric_rows
+from holdfast.models.boosting import with_boosted_probability
 from holdfast.models.churn import fit_churn_model, score
 from holdfast.models.explain import shuffled_importance
 from holdfast.models.preprocessing import Vocabulary, learn_modes
@@ -96,6 +97,25 @@ def test_few_distinct_points_each_get_a_segment(spark, cohort, sizes):
     assert_allclose(result.distance, 0, atol=1e-9)
 
 
+def test_segments_depend_on_neither_row_order_nor_labels(spark, cohort):
+    shuffled = cohort.sample(frac=1, random_state=1).assign(**{LABEL: 0})
+    first, second = (segment_merchants(on_spark(spark, rows)) for rows in (cohort, shuffled))
+    assert tuples(first, "merchant_id", "segment") == tuples(second, "merchant_id", "segment")
+
+
+def test_boosted_trees_ignore_test_rows_and_still_score_them(spark, cohort):
+    def scores(rows):
+        training = F.col("merchant_id") < 250
+        scored = with_boosted_probability(on_spark(spark, rows), training, "p", trees=3)
+        return [p for _, p in tuples(scored, "merchant_id", "p")]
+
+    altered = cohort.copy()
+    altered.loc[250:, ["days_since_last_dashboard", "country", LABEL]] = [np.nan, "XX", 1]
+    before, after = scores(cohort), scores(altered[::-1])
+    assert before[:250] == after[:250]
+    assert all(0 < p < 1 for p in after)
+
+
 def test_unseen_categories_have_no_indicator(spark):
     rows = small_frame(spark, [("b",), ("a",), (None,), ("z",)], "kind string")
     vocabulary = Vocabulary.learn(rows.where("kind IS DISTINCT FROM 'z'"), ["kind"])

@@ -88,6 +88,13 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(rows, lookup):
         skew.lookup_join(rows, lookup, "key", "id", "full")
 
 
-def test_only_small_lookups_are_broadcast(spark):
-    assert skew.fits_broadcast(spark.range(1000))
-    assert not skew.fits_broadcast(spark.range(10**9))
+@pytest.mark.parametrize(
+    ("n_keys", "fan_out", "is_broadcast"),
+    [(1000, 1, True), (400_000, 1, True), (400_000, 50, False), (10**9, 1, False)],
+)
+def test_only_lookups_that_are_really_small_are_broadcast(
+    spark, capsys, n_keys, fan_out, is_broadcast
+):
+    lookup = spark.range(n_keys).selectExpr("id", f"explode(sequence(1, {fan_out}))")
+    skew.lookup_join(spark.range(100), lookup, "id", "id", "left").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
