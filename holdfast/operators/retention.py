@@ -150,7 +150,7 @@ def survival_curve(
     start, end, today = F.to_date("start_ts"), F.to_date("end_ts"), F.lit(as_of)
     cancelled = (end < today).eqNullSafe(True)
     durations = Window.partitionBy(by).orderBy("duration_days")
-    longer = durations.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    longer = Window.partitionBy(by).orderBy(F.desc("duration_days"))
     return (
         periods.where((F.col("period_no") == 1) & (start < today))
         .join(merchants, "merchant_id")

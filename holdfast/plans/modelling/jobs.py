@@ -109,16 +109,20 @@ def score_merchants(
     data_dir: str,
     out_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    model_path: str | None = None,
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
-    """Save a model of the older merchants, load it again, and store every Pro merchant's score."""
+    """Load a saved model and store every Pro merchant's score.
+
+    Without ``model_path``, one is first fitted to the installs before ``train_before`` and saved.
+    """
     folder = output_folder(spark, out_dir)
     cohort = Inputs(spark, data_dir).cohort(config, "install_date")
     cohort = pin(split_by_install(cohort, train_before))
-    model = churn.fit_churn_model(cohort, F.col("is_training"))
-    if model:
-        model.save(spark, f"{folder}/churn_model.json")
-        model = LogisticModel.load(spark, f"{folder}/churn_model.json")
+    if model_path is None and (fitted := churn.fit_churn_model(cohort, F.col("is_training"))):
+        model_path = f"{folder}/churn_model.json"
+        fitted.save(spark, model_path)
+    model = LogisticModel.load(spark, model_path) if model_path else None
     scores = churn.score(cohort, model).select(
         "merchant_id", "is_training", churn.PROBABILITY, "predicted"
     )

@@ -15,6 +15,7 @@ pytest.register_assert_rewrite("tests.support.results")
 
 _SETTINGS = {
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # Fails any job in which the optimizer finds a join without a condition.

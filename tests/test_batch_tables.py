@@ -44,6 +44,12 @@ def test_a_replayed_batch_finds_the_same_new_rows(log, rows):
     assert log.read().count() == 3
 
 
+def test_an_empty_batch_is_committed_like_any_other(log, rows):
+    log.append_new(rows((1, MARCH, "a")), 0)
+    assert tuples(log.append_new(rows(), 1)) == []
+    assert (log.read().count(), log.next_batch()) == (1, 2)
+
+
 def test_later_batches_replace_rows_and_earlier_states_stay_readable(table, rows):
     table.commit(rows((1, None, "a"), (2, JANUARY, "a")), 0)
     table.commit(rows((1, None, "b"), (3, MARCH, "b")), 1)

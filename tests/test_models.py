@@ -87,13 +87,17 @@ def test_predictors_are_ranked_by_both_measures(spark, sample_dir, optimum):
         assert_allclose(own.strength, strengths.nlargest(15), atol=1e-5)
 
 
-def test_a_reloaded_model_scores_newer_merchants_too(spark, sample_dir, cohort):
-    scores = by_merchant(jobs.score_merchants(spark, sample_dir))
+def test_a_reloaded_model_scores_newer_merchants_too(spark, sample_dir, cohort, out_dir):
+    scores = by_merchant(jobs.score_merchants(spark, sample_dir, out_dir))
     older = cohort.install_date < date(2024, 9, 1)
     assert (scores.is_training == older).all()
     assert set(cohort.acquisition_channel) > set(cohort.acquisition_channel[older])
     assert_allclose(scores.churn_probability, churn_optimum(cohort, older).probabilities, atol=1e-6)
 
+    saved, too_early = f"{out_dir}/churn_model.json", date(2000, 1, 1)
+    again = jobs.score_merchants(spark, sample_dir, train_before=too_early, model_path=saved)
+    assert_allclose(by_merchant(again).churn_probability, scores.churn_probability)
+
 
 def test_the_warning_list_skips_merchants_that_are_gone(spark, sample_dir, optimum):
     audit = expected(sample_dir, "leak_free_cohort").to_pandas()
