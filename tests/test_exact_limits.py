@@ -87,17 +87,20 @@ def test_each_band_of_delay_starts_exactly_at_its_limit(spark, tmp_path):
 
 
 def test_an_incident_needs_enough_attempts_and_more_than_twice_the_baseline(spark, tmp_path):
-    def attempts(provider: str, day: int, failed: int, total: int) -> list[tuple]:
-        kinds = ["sms_failed"] * failed + ["sms_sent"] * (total - failed)
-        start, metadata = datetime(2024, 1, day), f'{{"provider":"{provider}"}}'
-        return [(start + n * SECOND, kind, metadata) for n, kind in enumerate(kinds)]
-
     bad_days = {
         "few": (29, 19, 19),
         "stale": (30, 20, 20),
         "twice": (29, 6, 30),
         "worse": (29, 5, 20),
     }
+
+    def attempts(provider: str, day: int, failed: int, total: int) -> list[tuple]:
+        """Each provider has an hour of its own, or its events would be repeats of another's."""
+        start = datetime(2024, 1, day, list(bad_days).index(provider))
+        kinds = ["sms_failed"] * failed + ["sms_sent"] * (total - failed)
+        metadata = f'{{"provider":"{provider}"}}'
+        return [(start + n * SECOND, kind, metadata) for n, kind in enumerate(kinds)]
+
     events = [
         event
         for provider, bad_day in bad_days.items()
