@@ -31,7 +31,7 @@ def sample_rows(rows: DataFrame, size: int = 10, seed: int = SEED) -> DataFrame:
 
 
 def in_stable_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Pin merchants in an order that their ids alone decide.
+    """Pin merchants in even partitions, in an order that their ids alone decide.
 
     MLlib samples by partition and position, so only then does its seed make a fit repeatable.
     """

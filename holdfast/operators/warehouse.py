@@ -29,6 +29,8 @@ class Warehouse(Tables):
     A batch of deliveries is first judged and written to the verdict log, and only then copied from
     there to the tables. So the log settles each delivery's fate once, and a run that stopped
     halfway is finished by the next. ``path`` can serve batch jobs as their data folder.
+
+    A verdict is final: a fact stays in quarantine even if its merchant comes in a later batch.
     """
 
     def __init__(

@@ -43,6 +43,8 @@ class DataFolder(Tables):
 
     def stream(self, name: str, schema: str, max_files: int | None = None) -> DataFrame:
         """A table's files as a stream, oldest first."""
+        if not exists(self.spark, f"{self.path}/{name}.parquet"):
+            raise FileNotFoundError(f"{self.path} holds no {name}.parquet to stream from")
         reader = self.spark.readStream.schema(schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

@@ -15,7 +15,6 @@ from holdfast.runtime import concurrently, pin
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.schemas import (
     APP_EVENTS,
-    CATEGORIES,
     FACT_TABLES,
     FEATURE_COLUMNS,
     LABEL,
@@ -62,7 +61,8 @@ class EarlyRiskStream(StreamJob):
     """Keeps the feature table and its scorecard risk from the three fact streams.
 
     Every feature is a sum, minimum or maximum over facts, or follows from those. So a micro-batch
-    computes the features of its own new facts and folds them into the stored rows.
+    computes the features of its own new facts and folds them into the stored rows. Facts are not
+    read again, so a merchant has to be known before its facts come and keep its install date.
     """
 
     name = "early_risk"
@@ -75,6 +75,7 @@ class EarlyRiskStream(StreamJob):
 
     def source(self) -> DataFrame:
         records = union_all(to_records(spec, self._stream(spec)) for spec in FACT_TABLES)
+        # Spark cannot prune columns through a micro-batch, so the widest one is blanked here.
         return records.withColumn("metadata", F.lit(None).cast("string"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -107,11 +108,12 @@ class EarlyRiskStream(StreamJob):
             **dict.fromkeys((*features.COUNT_FEATURES, "recovered_sales_30d"), F.sum),
             "days_since_last_dashboard": F.min,
         }
-        folded = (
+        totals = (
             of_batch.unionByName(stored)
-            .groupBy("merchant_id", "install_date", "prediction_ts", "label_ts", *CATEGORIES)
+            .groupBy("merchant_id")
             .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         )
+        folded = of_batch.drop(*folds).join(totals, "merchant_id")
         return self._scored(features.with_ratios(folded, self.config.pro_price)).subtract(stored)
 
     def _scored(self, rows: DataFrame) -> DataFrame:

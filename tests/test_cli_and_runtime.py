@@ -51,9 +51,10 @@ def test_mistakes_are_reported_before_spark_starts(capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
-def test_a_missing_table_is_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="fact_recovered_sales_daily"):
-        cli.main(["run", "sales_gaps", str(tmp_path)])
+@pytest.mark.parametrize("job", ["monthly_usage", "stream_error_bursts"])
+def test_a_missing_table_is_named(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="fact_app_events"):
+        cli.main(["run", job, str(tmp_path)])
 
 
 def test_a_holdout_has_to_leave_training_rows():

@@ -4,6 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.catalog import jobs_of
@@ -12,7 +13,7 @@ from holdfast.streaming import jobs
 from holdfast.streaming.friction import HourlyHealthStream
 from holdfast.streaming.ingestion import DeliveryStream
 from tests.support.awkward import awkward_tables
-from tests.support.folders import add_file, data_folder
+from tests.support.folders import add_file, arrow_table, data_folder
 from tests.support.results import assert_same_rows, expected, tuples
 from tests.support.stops import run_until_finished, watch_writes
 
@@ -90,6 +91,20 @@ def test_silences_grow_with_the_clock_and_are_split_by_late_views(after):
     assert after(job, ("2024-01-02", "dashboard")) == [(second, None, 26)]
 
 
+def test_a_merchant_keeps_its_counts_when_its_profile_changes(spark, tmp_path, out_dir):
+    folder = data_folder(
+        tmp_path,
+        dim_merchants=[(1, "2024-01-01", "NZ", None, None, 1)],
+        fact_app_events=[(1, 1, "2024-02-01", "sms_sent", None)],
+    )
+    jobs.stream_early_risk(spark, folder, out_dir)
+    moved = arrow_table("dim_merchants", [(1, "2024-01-01", "AU", None, None, 1)])
+    pq.write_table(moved, tmp_path / "dim_merchants.parquet" / "part-000.parquet")
+    add_file(folder, "fact_app_events", [(2, 1, "2024-02-02", "sms_sent", None)])
+    table = jobs.stream_early_risk(spark, folder, out_dir)
+    assert tuples(table, "country", "sms_sent_30d") == [("AU", 2)]
+
+
 def test_the_feed_is_split_between_the_event_table_and_the_quarantine(spark, awkward_dir):
     stream = DeliveryStream(spark, awkward_dir)
     fates = stream.catch_up()
