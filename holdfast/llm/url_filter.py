@@ -1,8 +1,8 @@
 """Allow or block URLs by logistic regression on hashed character n-grams of host and path.
 
 A block list knows only the hosts on it. N-grams carry what a few labelled URLs show over to hosts
-and paths that merely look alike. Features, gradients and scores are all Spark SQL expressions, and
-judging URLs is one projection without a shuffle.
+and paths that merely look alike. Features and scores are Spark SQL expressions, so judging URLs is
+one projection without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.descent import minimise
 from holdfast.llm.documents import or_empty
-from holdfast.llm.scratch import store
 from holdfast.runtime import nested_literal
 
 NGRAM_LENGTHS = (3, 4, 5)
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_GRADIENT_TOLERANCE = 1e-4
+_GRADIENT_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,14 @@ class UrlModel:
     weights: tuple[float, ...]
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        return _sigmoid(_margin(_features(host, path, len(self.weights) - 1), self.weights))
+        features = _features(host, path, len(self.weights) - 1)
+
+        def margin(weights: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda sum_, x: sum_ + weights[x.bucket] * x.value)
+
+        # Bound to a variable, the weights are never parsed once per feature, even for local rows.
+        bound = F.transform(nested_literal([self.weights], "array<array<double>>"), margin)
+        return 1 / (1 + F.exp(-bound[0]))
 
 
 def url_host(url: Column | str) -> Column:
@@ -63,29 +69,38 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 1 << 15, penalty: float = 0.03) -> UrlModel:
+def fit_url_model(
+    labelled: DataFrame, buckets: int = 1 << 16, penalty: float = 0.03, max_examples: int = 20_000
+) -> UrlModel:
     """Fit to rows of ``url`` and boolean ``blocked``, with an L2 ``penalty`` on the summed loss.
 
-    Each pass is one aggregation that returns at most a row per bucket. Rows without a label are
-    ignored and repeated rows count again. Without any label, every probability is one half.
+    The fit collects the hashed features of at most ``max_examples`` rows, which a hash of the URL
+    picks. Rows without a label are ignored and repeated rows count again. Without any label, every
+    probability is one half.
     """
+    sample = labelled.where("blocked IS NOT NULL").orderBy(F.xxhash64("url"), "blocked")
     features = _features(url_host("url"), url_path("url"), buckets)
-    examples = store(
-        labelled.where("blocked IS NOT NULL").select(
-            F.col("blocked").cast("double").alias("label"), features.alias("features")
-        )
+    examples = (
+        sample.limit(max_examples)
+        .select(F.col("blocked").cast("double"), features.alias("features"))
+        .select("blocked", "features.bucket", "features.value")
+        .collect()
     )
-    n_examples = max(examples.count(), 1)
+    if not examples:
+        return UrlModel((0.0,) * (buckets + 1))
+    labels, bucket_lists, value_lists = zip(*examples, strict=True)
+    example = np.repeat(np.arange(len(labels)), [len(own) for own in bucket_lists])
+    label, bucket, value = np.array(labels), np.concat(bucket_lists), np.concat(value_lists)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = penalty / 2 * (weights @ weights), penalty * weights
-        for bucket, slope, bucket_loss in _gradient(examples, weights.tolist()).collect():
-            gradient[bucket] += slope
-            # Every example has the intercept's bucket exactly once.
-            loss += bucket_loss if bucket == buckets else 0
-        return loss / n_examples, gradient / n_examples
+        margin = np.bincount(example, weights[bucket] * value)
+        loss = np.logaddexp(0, margin).sum() - margin @ label + penalty / 2 * (weights @ weights)
+        miss = np.exp(-np.logaddexp(0, -margin)) - label
+        gradient = np.bincount(bucket, miss[example] * value, len(weights)) + penalty * weights
+        return loss / len(label), gradient / len(label)
 
-    return UrlModel(tuple(minimise(objective, np.zeros(buckets + 1), _GRADIENT_TOLERANCE).tolist()))
+    weights = minimise(objective, np.zeros(buckets + 1), _GRADIENT_TOLERANCE)
+    return UrlModel(tuple(weights.tolist()))
 
 
 def judge_urls(
@@ -135,24 +150,3 @@ def _hashed_ngrams(field: str, text: Column, buckets: int) -> Column:
             F.pmod(F.hash(F.lit(field), ngram), buckets).alias("bucket"), value.alias("value")
         ),
     )
-
-
-def _margin(features: Column, weights: Sequence[float]) -> Column:
-    table = nested_literal(weights, "array<double>")
-    return F.aggregate(features, F.lit(0.0), lambda total, x: total + table[x.bucket] * x.value)
-
-
-def _sigmoid(margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin))
-
-
-def _gradient(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Per bucket, the derivative of the log loss and the loss of the examples that have it."""
-    margin, label = F.col("margin"), F.col("label")
-    loss = F.greatest(margin, F.lit(0.0)) - margin * label + F.log1p(F.exp(-F.abs(margin)))
-    return (
-        examples.withColumn("margin", _margin(F.col("features"), weights))
-        .select("label", "margin", F.inline("features"))
-        .groupBy("bucket")
-        .agg(F.sum((_sigmoid(margin) - label) * F.col("value")), F.sum(loss))
-    )
