@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import byte_lengths, offsets_of, portions, ranges
+from holdfast.llm.arrays import byte_lengths, changes, offsets_of, portions, ranges
 from holdfast.llm.descent import minimise
 from holdfast.llm.scratch import store
 from holdfast.runtime import nested_literal
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _NOT_IN_WORDS = r"[^\pL\pM\pN]+"
 _TEXT_BYTES = 2 << 20
@@ -135,10 +135,10 @@ def _choose_markers(examples: DataFrame, training: SeverityTraining) -> tuple[st
             for rows in portions(byte_lengths(batch["text"]), _TEXT_BYTES):
                 is_toxic = batch["grade"][rows].to_numpy() > 0
                 text_of, word_of, vocabulary = _words(batch["text"][rows])
+                word_of, text_of = _distinct_pairs(word_of, text_of)
                 for spelled in _terms(vocabulary):
                     terms = spelled.dictionary_encode(null_encoding="encode")
-                    pairs = terms.indices.to_numpy()[word_of].astype(np.int64) << 32 | text_of
-                    term, text = np.divmod(pc.unique(pairs).to_numpy(), 1 << 32)
+                    term, text = _distinct_pairs(terms.indices.to_numpy()[word_of], text_of)
                     counts = [np.bincount(term, side[text]) for side in (is_toxic, ~is_toxic)]
                     columns = [terms.dictionary, *(n.astype(np.int64) for n in counts)]
                     yield pa.record_batch(columns, ["term", "toxic", "clean"]).drop_null()
@@ -164,6 +164,11 @@ def _choose_markers(examples: DataFrame, training: SeverityTraining) -> tuple[st
     return tuple(row.term for row in markers.collect())
 
 
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    return np.divmod(pairs[changes(pairs)], 1 << 32)
+
+
 def _log_likelihood(hits: Column, trials: int) -> Column:
     """Of a binomial count at its own rate."""
     return sum(F.coalesce(n * F.log(n / trials), F.lit(0.0)) for n in (hits, trials - hits))
