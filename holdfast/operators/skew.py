@@ -1,27 +1,28 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.runtime import nested_literal
-
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Only keys with more than this share of the rows are looked at, so there are about 1,000 at most.
-HEAVY_SHARE = 0.001
+SALT = "_salt"
 
-# Such a key is hot if it alone would fill this much of an average shuffle partition. Its pieces are
-# much smaller than a partition, because hashing places them at random.
+# A key is hot if it alone would fill this much of an average shuffle partition. Its pieces are much
+# smaller than a partition, because hashing places them at random.
 _HOT_PARTITION_FILL = 0.25
 _PIECES_PER_PARTITION = 16
 
 _SKETCHES_PER_MERGE = 1000
 
+# What the largest sketch that Spark allows can resolve.
+_LEAST_SHARE = 1e-5
+
 
-def heavy_hitters(rows: DataFrame, key: Column | str, share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_hitters(rows: DataFrame, key: Column | str, share: float = 0.001) -> DataFrame:
     """Every ``item`` with more than ``share`` of the rows, its ``estimated_rows`` and the total.
 
     Each task fills a frequent-items sketch of fixed size, and the sketches are merged in two
@@ -55,27 +56,48 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few and narrow rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are cut into pieces by their
-    ``spread_by`` value, and only those keys' lookup rows are copied, once for each piece. The salt
-    is a hash, so a retried task sends every row where it went before.
+    A small lookup is broadcast, and any other goes through :func:`salted_join`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, spread_by, how).drop(SALT)
 
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether narrow rows are few enough to be sent to every executor."""
     estimate, threshold = _estimated_bytes(lookup), _broadcast_threshold(lookup)
-    if estimate <= threshold:
-        # The estimate goes by compressed files and misses fan-outs, so it is trusted only if tiny.
-        if estimate <= threshold / 16 or lookup.count() <= MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(lookup), keys, how)
-        lookup = lookup.hint("merge")
+    # The estimate goes by compressed files and misses fan-outs, so it is trusted only if tiny.
+    return estimate <= threshold and (
+        estimate <= threshold / 16 or lookup.count() <= MAX_BROADCAST_ROWS
+    )
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that cuts the rows of each hot key into pieces by their ``spread_by`` value.
 
-    pieces = _pieces_per_key(rows, F.xxhash64(*keys))
+    Only those keys' lookup rows are copied, once for each piece. The salt is a hash, so a retried
+    task sends every row where it went before. If any key is hot the result has a ``SALT`` column,
+    and grouping by that and the keys needs no further shuffle. Hot keys are looked for in
+    ``sized_like`` if given, for rows that are costly to compute twice.
+    """
+    if _estimated_bytes(lookup) <= _broadcast_threshold(lookup):
+        lookup = lookup.hint("merge")
+    pieces = _pieces_per_key(rows if sized_like is None else sized_like, keys)
     if pieces is None:
-        return rows.join(lookup, keys, how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(lookup, list(keys), how)
+    dealt = rows.withColumn(SALT, F.pmod(F.hash(spread_by), pieces))
+    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [*keys, SALT], how)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -86,15 +108,17 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _pieces_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
-    """The number of pieces for a row's key, in proportion to its size; ``None`` if none is hot."""
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of pieces for a row's key, in proportion to its size; ``None`` if none is hot.
+
+    Numbers are rounded up to a power of two, so that a few set lookups serve any number of keys.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = {}
-    for item, estimated_rows, total_rows in heavy_hitters(rows, key_hash).collect():
-        partitions_filled = estimated_rows / total_rows * partitions
-        if partitions_filled > _HOT_PARTITION_FILL:
-            pieces[item] = math.ceil(partitions_filled * _PIECES_PER_PARTITION)
-    if not pieces:
-        return None
-    by_hash = nested_literal(pieces, "map<string, int>")
-    return F.when(key_hash.isin(*pieces), by_hash[key_hash.cast("string")]).otherwise(1)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    share = max(_HOT_PARTITION_FILL / partitions, _LEAST_SHARE)
+    hashes = defaultdict(list)
+    for item, estimated_rows, total_rows in heavy_hitters(rows, F.expr(key_hash), share).collect():
+        pieces = math.ceil(estimated_rows / total_rows * partitions * _PIECES_PER_PARTITION)
+        hashes[1 << (pieces - 1).bit_length()].append(f"{item}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(own)}) THEN {n}" for n, own in hashes.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None

@@ -98,3 +98,12 @@ def test_only_lookups_that_are_really_small_are_broadcast(
     lookup = spark.range(n_keys).selectExpr("id", f"explode(sequence(1, {fan_out}))")
     skew.lookup_join(spark.range(100), lookup, "id", "id", "left").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+@pytest.mark.parametrize(("partitions", "is_salted"), [(100, False), (2000, True)])
+def test_the_more_partitions_the_smaller_the_keys_that_are_salted(spark, partitions, is_salted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = session.range(100_000).selectExpr("id", "if(id % 2000 = 0, -1, id) AS key")
+    joined = skew.salted_join(rows, rows.select("key"), ["key"], "id")
+    assert (skew.SALT in joined.columns) == is_salted
