@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -9,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.expected_sql import expected_sql
-from tests.support.folders import TABLE_COLUMNS
 
 
 def query(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a data folder's tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLE_COLUMNS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
