@@ -14,8 +14,9 @@ that differ in their footer come together.
 The work of step 5 grows with the outsiders times the members of a group, all the rest linearly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -70,10 +71,12 @@ def drop_near_duplicates(
     docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()
 ) -> DataFrame:
     """One row of each class, with no column added. Of rows with equal id and text, one stays."""
-    rows = docs.select("doc_id", "text", F.struct(*docs.drop("doc_id", "text")).alias("rest"))
-    copy = F.row_number().over(Window.partitionBy(*identity()).orderBy(F.to_json("rest")))
-    kept = mark_near_duplicates(rows, rules).where("NOT is_duplicate").withColumn("copy", copy)
-    return kept.where("copy = 1").select("doc_id", "text", "rest.*").to(docs.schema)
+    spare = "_" * (max(map(len, docs.columns)) + 1)
+    duplicates = _classes(docs, rules).where("is_duplicate")
+    marked = attach(docs, duplicates.select(*DOCUMENT_KEY, F.lit(True).alias(spare)))
+    others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
+    copy = F.row_number().over(Window.partitionBy(*identity()).orderBy(F.to_json(F.struct(*others))))
+    return marked.where(F.isnull(spare)).withColumn(spare, copy).where(f"{spare} = 1").drop(spare)
 
 
 def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
@@ -84,19 +87,18 @@ def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     vectors = store(vectors.withColumn("digest", F.unhex(F.md5(own))))
 
     seniority = F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY)
-    copies = store(
-        vectors.groupBy("digest").agg(
-            F.min("row_id").alias("node"), F.min(seniority).alias("first"), F.count("*").alias("n")
-        )
+    nodes = store(
+        _signatures(vectors, rules)
+        .groupBy("digest", "size", "novelty", "bands")
+        .agg(F.min("row_id").alias("node"), F.min(seniority).alias("first"), F.count("*").alias("n"))
     )
-    distinct = vectors.withColumnRenamed("row_id", "node").join(copies, "node", "left_semi")
-    components = _components(store(_with_bands(distinct, rules)), rules)
-
-    copies = store(_with_component(copies, components))
-    totals = copies.groupBy("component").agg(
-        F.min("first").alias("keeper"), F.sum("n").alias("class_size")
+    connected = _with_component(nodes, _components(nodes, vectors, rules))
+    totals = store(
+        connected.groupBy("component")
+        .agg(F.min("first").alias("keeper"), F.sum("n").alias("class_size"))
+        .where("class_size > 1")
     )
-    classes = lookup_join(copies, totals.where("class_size > 1"), "component", spread_by="node")
+    classes = lookup_join(connected, totals, "component", spread_by="node")
     rows = vectors.select("digest", *DOCUMENT_KEY, F.xxhash64(*DOCUMENT_KEY).alias("lot"))
     return (
         lookup_join(rows, classes.select("digest", "keeper", "class_size"), "digest", "lot")
@@ -110,42 +112,53 @@ def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     )
 
 
-def _with_bands(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+def _signatures(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """In place of each vector its ``bands``, its ``size`` and its ``novelty``, the private share."""
     n_bands, n_samples, seed = rules.bands, rules.bands * rules.samples_per_band, rules.seed
+    rows = vectors.withColumns(
+        {
+            "size": F.length("shingles") + F.length("weights") + _MEMBER_BYTES,
+            "novelty": F.col("private_weight") / F.col("shared_weight"),
+        }
+    )
+    kept = rows.select("row_id", *DOCUMENT_KEY, "digest", "size", "novelty").schema
 
-    def add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(n_samples, seed)
         for batch in batches:
-            bands = []
-            for row in batch.to_pylist():
-                shingles = np.frombuffer(row["shingles"], np.uint64)
-                weights = np.frombuffer(row["weights"], np.float32)
-                if row["private_weight"]:
-                    # One element that no other text has stands for all the private shingles.
-                    shingles = np.append(shingles, np.int64(row["text_hash"]).view(np.uint64))
-                    weights = np.append(weights, row["private_weight"])
-                bands.append(sampler.band_keys(shingles, weights, n_bands))
-            yield batch.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
-
-    rows = vectors.drop("doc_id", "digest").withColumn(
-        "size", F.length("shingles") + F.length("weights") + _MEMBER_BYTES
-    )
-    return rows.mapInArrow(add_bands, f"{rows.schema.toDDL()}, bands array<long>")
+            digests = batch["digest"].dictionary_encode().indices
+            distinct = batch.take(np.unique(digests, return_index=True)[1])
+            bands = [sampler.band_keys(*_weighted_set(row), n_bands) for row in distinct.to_pylist()]
+            bands = pa.array(bands, pa.list_(pa.int64())).take(digests)
+            yield batch.select(kept.names).append_column("bands", bands)
+
+    return rows.mapInArrow(sign, f"{kept.toDDL()}, bands array<long>")
+
+
+def _weighted_set(vector: Mapping[str, Any]) -> tuple[np.ndarray, np.ndarray]:
+    shingles = np.frombuffer(vector["shingles"], np.uint64)
+    weights = np.frombuffer(vector["weights"], np.float32)
+    if not vector["private_weight"]:
+        return shingles, weights
+    # One element that no other text has stands for all the private shingles.
+    private = np.int64(vector["text_hash"]).view(np.uint64)
+    return np.append(shingles, private), np.append(weights, vector["private_weight"])
 
 
-def _components(nodes: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+def _components(nodes: DataFrame, vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    banded = nodes.select("node", "bands").join(vectors.withColumnRenamed("row_id", "node"), "node")
     members = store(_group_members(nodes))
     crowded = store(_slices(members, rules).where("slices > 1"))
     members = lookup_join(members, crowded, "pivot", "node", "left").fillna({"slices": 1})
     # The pivot is in every tile of its group, which usually connects them at once.
     tiles = F.when(F.expr("node = pivot"), _every("slices")).otherwise(F.array(_own("slices")))
     seats = members.select("node", F.col("node").alias("component"), "pivot", F.explode(tiles))
-    components = connected_components(_verified_links(seats, nodes, rules))
+    components = connected_components(_verified_links(seats, banded, rules))
     if crowded.isEmpty():
         return components
 
     members = store(_with_component(members.where("slices > 1"), components))
-    more_links = store(_verified_links(_outsiders_with_all(members, rules), nodes, rules))
+    more_links = store(_verified_links(_outsiders_with_all(members, rules), banded, rules))
     if more_links.isEmpty():
         return components
     return connected_components(more_links.union(components))
@@ -153,12 +166,13 @@ def _components(nodes: DataFrame, rules: NearDuplicateRules) -> DataFrame:
 
 def _group_members(nodes: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket, once for every distinct ``pivot`` of its buckets."""
-    novelty = F.col("private_weight") / F.col("shared_weight")
-    entries = nodes.select("node", "size", novelty.alias("novelty"), F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", "size", "novelty", "n", F.explode("bands").alias("bucket"))
+    # A text with nothing of its own and many copies is most likely the others' original.
+    most_typical = F.min(F.struct("novelty", -F.col("n"), "node"))
     pivots = (
         entries.groupBy("bucket")
-        .agg(F.min(F.struct("novelty", "node"))["node"].alias("pivot"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(most_typical["node"].alias("pivot"), F.count("*").alias("n_nodes"))
+        .where("n_nodes > 1")
     )
     return lookup_join(entries, pivots, "bucket", "node").select("pivot", "node", "size").distinct()
 
