@@ -4,10 +4,15 @@ import csv
 from pathlib import Path
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from holdfast.plans.ingestion.jobs import check_constraints, export_raw_csv, load_raw_csv
 from holdfast.plans.scoring.jobs import scorecard_risk
+from holdfast.runtime import small_frame
+from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.data_folder import DataFolder
+from holdfast.sources.schemas import APP_EVENTS
 from tests.support.folders import data_folder
 from tests.support.results import assert_same_rows, expected, tuples
 
@@ -102,6 +107,19 @@ def test_an_export_reads_back_unchanged_here_and_in_python(spark, tmp_path, awkw
     assert [record["metadata"] for record in records] == [text or "" for text in texts]
 
 
+ANY_TEXT = st.text(min_size=1) | st.text('\0"\\,\r\n \x1a\ufeffa', min_size=1)
+
+
+@given(texts=st.lists(ANY_TEXT, min_size=60))
+@example(texts=['{"a":"x\0"}', '"\0', "\0\0"])
+@settings(max_examples=10, deadline=None, derandomize=True)
+def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
+    folder = str(tmp_path_factory.mktemp("export"))
+    rows = [(n, 1, text, text[::-1], text) for n, text in enumerate(texts)]
+    write_csv(small_frame(spark, rows, APP_EVENTS.schema).coalesce(1), APP_EVENTS, folder)
+    assert tuples(read_csv(spark, APP_EVENTS, folder)) == rows
+
+
 def test_jobs_run_on_a_folder_of_csv_files(spark, awkward_dir, out_dir):
     export_raw_csv(spark, awkward_dir, out_dir)
     from_csv = scorecard_risk(spark, f"{out_dir}/csv")
