@@ -1,6 +1,6 @@
 """Business constants and the defaults that jobs take as parameters."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 PRO_PRICE = 29.0
@@ -14,13 +14,20 @@ TRAIN_BEFORE = date(2024, 9, 1)
 
 SEED = 42
 
+# Every indicator is a model parameter, so more than this many suggests a column is not a category.
+MAX_INDICATORS = 100_000
+
+# The tasks of a seeded MLlib fit. A seed gives the same fit on any cluster while this is the same.
+FITTING_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class FeatureConfig:
     """When a merchant is assessed and when its outcome is read, in days from its install.
 
     ``stored_table`` is the path of a feature table that was built with the same numbers. Jobs that
-    only use features then read it, instead of going through the activity log again.
+    only use features then read it, instead of going through the activity log again, and refuse it
+    if it records other numbers.
     """
 
     prediction_day: int = 45
@@ -33,12 +40,18 @@ class FeatureConfig:
         if self.window_days <= 0 or self.pro_price <= 0:
             raise ValueError("window_days and pro_price must be positive")
 
+    @property
+    def numbers(self) -> dict[str, float]:
+        """The settings that decide a feature table's content."""
+        return {name: value for name, value in asdict(self).items() if name != "stored_table"}
+
 
 @dataclass(frozen=True)
 class TrainingConfig:
     """How the churn model is fitted and judged.
 
-    ``c`` multiplies the summed loss, so a smaller value means a stronger L2 penalty.
+    ``c`` multiplies the summed loss, so a smaller value means a stronger L2 penalty. With
+    ``fill_with_modes`` a missing category counts as the most frequent one, and not as its own.
     """
 
     test_fraction: float = 0.25
@@ -46,6 +59,8 @@ class TrainingConfig:
     c: float = 1.0
     threshold: float = 0.5
     top_percent: int = 10
+    fill_with_modes: bool = False
+    max_indicators: int = MAX_INDICATORS
 
     def __post_init__(self) -> None:
         if not 0 < self.test_fraction < 1:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import SEED
+from holdfast.config import FITTING_PARTITIONS, SEED
 from holdfast.models.churn import RECENCY
 from holdfast.models.preprocessing import Vocabulary
 from holdfast.operators.sampling import balanced_weights, by_label, in_stable_order, label_counts
@@ -22,6 +22,7 @@ def with_boosted_probability(
     trees: int = 15,
     depth: int = 3,
     seed: int = SEED,
+    partitions: int = FITTING_PARTITIONS,
 ) -> DataFrame:
     """Fit on the rows that meet ``training`` and score all rows; null if those lack a label.
 
@@ -46,6 +47,6 @@ def with_boosted_probability(
         stepSize=0.2,
         minWeightFractionPerNode=0.01,
         seed=seed,
-    ).fit(in_stable_order(vectors.where(training), sum(sizes.values())))
+    ).fit(in_stable_order(vectors.where(training), partitions))
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(vectors).select(*cohort.columns, probability.alias(output))

@@ -4,6 +4,7 @@ Fitting reads the cohort several times, so pass a stored or pinned one.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,66 +12,93 @@ from pyspark.sql import functions as F
 from holdfast.config import TrainingConfig
 from holdfast.functions.health import flag_at
 from holdfast.models.logistic import LogisticModel, Objective, fit_logistic, with_probability
-from holdfast.models.preprocessing import Vocabulary
+from holdfast.models.preprocessing import Vocabulary, learn_medians_of_sets
 from holdfast.operators.metrics import top_fraction
 from holdfast.operators.sampling import TRAIN, balanced_weights, by_label, stratified_split
 from holdfast.runtime import concurrently, pin
-from holdfast.sources.schemas import LABEL, NUMERIC_FEATURES
+from holdfast.sources.schemas import CATEGORIES, LABEL, NUMERIC_FEATURES
 
 PROBABILITY = "churn_probability"
 
-# The only numeric feature that can be null for a Pro merchant.
+# The only numeric feature that the library's own feature table leaves null for a Pro merchant.
 RECENCY = "days_since_last_dashboard"
+_USUALLY_COMPLETE = [name for name in NUMERIC_FEATURES if name != RECENCY]
 
 
 def fit_churn_models(
-    cohort: DataFrame, training_sets: Sequence[Column], c_values: Sequence[float] = (1.0,)
+    cohort: DataFrame,
+    training_sets: Sequence[Column],
+    c_values: Sequence[float] = (1.0,),
+    config: TrainingConfig = TrainingConfig(),
 ) -> list[LogisticModel | None]:
     """One model per training set and ``c``, the latter varying fastest, all in the same passes.
 
-    A training set is a condition on the cohort's rows. One that lacks a label gives ``None``. The
-    models share a vocabulary without leaking: the penalty holds a value that a training set never
-    saw at a coefficient of zero, which is how an unseen value scores anyway.
+    A training set is a condition on the cohort's rows. One that lacks a label gives ``None``. Each
+    model fills null numbers with its own training set's medians. The models share a vocabulary
+    without leaking: the penalty holds a value that a training set never saw at a coefficient of
+    zero, which is how an unseen value scores anyway. Modes would leak, so they need a single set.
     """
+    if config.fill_with_modes and len(training_sets) > 1:
+        raise ValueError("fill_with_modes cannot be used to fit several training sets together")
     if not training_sets:
         return []
-    # Recency is a whole number of days, so its exact median keeps only a few counters.
-    summaries = [
-        F.struct(
-            F.count_if(member & (F.col(LABEL) == 0)).alias("stayers"),
-            F.count_if(member & (F.col(LABEL) == 1)).alias("churners"),
-            F.median(F.when(member, F.col(RECENCY))).alias("recency"),
-        )
-        for member in training_sets
-    ]
-    in_any_set = F.array_contains(F.array(*training_sets), True)
-    vocabulary, profiles = concurrently(
-        cohort.sparkSession,
-        lambda: Vocabulary.learn(cohort.where(in_any_set)),
-        lambda: cohort.agg(*summaries).first(),
+    spark = cohort.sparkSession
+    trained_on = cohort.where(F.array_contains(F.array(*training_sets), True))
+    vocabulary, (*profiles, incomplete) = concurrently(
+        spark,
+        lambda: Vocabulary.learn(trained_on, CATEGORIES, config.fill_with_modes, config.max_indicators),
+        lambda: trained_on.agg(*map(_profile, training_sets), _incomplete_features()).first(),
     )
+    medians = learn_medians_of_sets(cohort, training_sets, incomplete)
 
     objectives: list[Objective | None] = []
-    for member, (stayers, churners, recency) in zip(training_sets, profiles, strict=True):
-        if stayers and churners:
-            weight = F.when(member, by_label(balanced_weights({0: stayers, 1: churners})))
-            fills = {RECENCY: recency or 0.0}
-            objectives += [Objective(weight.otherwise(0.0) * c, fills) for c in c_values]
+    for member, profile, fills in zip(training_sets, profiles, medians, strict=True):
+        if profile.stayers and profile.churners:
+            balanced = by_label(balanced_weights({0: profile.stayers, 1: profile.churners}))
+            weight = F.when(member, balanced).otherwise(0.0)
+            fills[RECENCY] = profile.recency or 0.0
+            objectives += [Objective(weight * c, fills) for c in c_values]
         else:
             objectives += [None] * len(c_values)
+
+    # The other medians matter only for scoring, so the fit need not wait for them.
+    complete = [name for name in _USUALLY_COMPLETE if name not in incomplete]
     solvable = [objective for objective in objectives if objective]
-    fitted = iter(fit_logistic(cohort, LABEL, NUMERIC_FEATURES, vocabulary, solvable))
-    return [objective and next(fitted) for objective in objectives]
+    fitted, medians = concurrently(
+        spark,
+        lambda: iter(fit_logistic(cohort, LABEL, NUMERIC_FEATURES, vocabulary, solvable)),
+        lambda: learn_medians_of_sets(cohort, training_sets, complete),
+    )
+    models = [objective and next(fitted) for objective in objectives]
+    return [
+        model and replace(model, fills={**model.fills, **medians[index // len(c_values)]})
+        for index, model in enumerate(models)
+    ]
 
 
 def fit_churn_model(
-    cohort: DataFrame, training: Column | None = None, c: float = 1.0
+    cohort: DataFrame, training: Column | None = None, config: TrainingConfig = TrainingConfig()
 ) -> LogisticModel | None:
     """The model of the rows that meet ``training``, by default of the whole cohort."""
-    (model,) = fit_churn_models(cohort, [F.lit(True) if training is None else training], [c])
+    training = F.lit(True) if training is None else training
+    (model,) = fit_churn_models(cohort, [training], [config.c], config)
     return model
 
 
+def _profile(member: Column) -> Column:
+    # Recency is a whole number of days, so its exact median keeps only a few counters.
+    return F.struct(
+        F.count_if(member & (F.col(LABEL) == 0)).alias("stayers"),
+        F.count_if(member & (F.col(LABEL) == 1)).alias("churners"),
+        F.median(F.when(member, F.col(RECENCY))).alias("recency"),
+    )
+
+
+def _incomplete_features() -> Column:
+    names = (f"if(any({name} IS NULL), '{name}', NULL)" for name in _USUALLY_COMPLETE)
+    return F.expr(f"array_compact(array({', '.join(names)}))")
+
+
 def score(cohort: DataFrame, model: LogisticModel | None, threshold: float = 0.5) -> DataFrame:
     """Add each merchant's ``churn_probability`` and whether it is ``predicted`` to churn."""
     scored = with_probability(cohort, model, PROBABILITY)
@@ -82,7 +110,7 @@ def train_with_holdout(
 ) -> tuple[LogisticModel | None, DataFrame]:
     """Split the cohort, fit on its training rows alone, and score all of its rows."""
     split = pin(stratified_split(cohort, config.test_fraction, config.seed))
-    model = fit_churn_model(split, F.col("split") == TRAIN, config.c)
+    model = fit_churn_model(split, F.col("split") == TRAIN, config)
     scores = score(split, model, config.threshold)
     return model, scores.select("merchant_id", LABEL, "split", PROBABILITY, "predicted")
 

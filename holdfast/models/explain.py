@@ -1,7 +1,5 @@
 """What a fitted churn model says about why merchants leave. No model gives no rows."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from holdfast.models.reports import ranked_coefficients
 from holdfast.operators.features import category_values, feature_values
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.ordered import with_position
-from holdfast.operators.sampling import label_counts, random_order
+from holdfast.operators.sampling import random_order
 from holdfast.runtime import pin, small_frame
 from holdfast.sources.schemas import CATEGORIES, LABEL
 
@@ -24,10 +22,6 @@ CHURN_CAUSES = {
     "profile": CATEGORIES,
 }
 
-# Shuffles are repeated until about this many rows of the rarer label have been scored.
-_SHUFFLED_ROWS = 10_000
-_MAX_SHUFFLES = 30
-
 
 def coefficient_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
     """One row per predictor, largest coefficient first, with the intercept on every row."""
@@ -96,9 +90,9 @@ def attribute_risk(cohort: DataFrame, model: LogisticModel | None) -> DataFrame:
 
 
 def shuffled_importance(
-    cohort: DataFrame, model: LogisticModel | None, seed: int = SEED
+    cohort: DataFrame, model: LogisticModel | None, seed: int = SEED, repeats: int = 20
 ) -> DataFrame:
-    """The AUC that is lost when one input at a time is shuffled across the merchants.
+    """The AUC that is lost when one input at a time is shuffled, over ``repeats`` shuffles.
 
     Merchants are put in a random circle and each borrows from one further along. The model is
     additive, so one join gives the shuffled score for every input and nothing is scored again.
@@ -106,11 +100,9 @@ def shuffled_importance(
     if model is None:
         schema = "feature string, base_auc double, auc_drop double, position int"
         return small_frame(cohort.sparkSession, [], schema)
-    sizes = label_counts(cohort).values()
-    shuffles = min(math.ceil(_SHUFFLED_ROWS / min(sizes)), _MAX_SHUFFLES, sum(sizes))
     scored = model.with_terms(cohort).select("merchant_id", LABEL, "terms", "log_odds")
     circle = pin(with_position(scored, random_order(seed)))
-    lenders = circle.withColumn("step", F.expr(f"explode(sequence(1, {shuffles}))")).selectExpr(
+    lenders = circle.withColumn("step", F.expr(f"explode(sequence(1, {repeats:d}))")).selectExpr(
         "(position - 1 + step) % group_size + 1 AS position", "terms AS borrowed"
     )
     # The last score is the unshuffled one, so a constant input loses exactly nothing against it.

@@ -5,28 +5,28 @@ coefficients; the intercept is not penalised.
 
 The churn inputs are unscaled and collinear, so MLlib's L-BFGS needs over a hundred passes per
 model to reach that optimum. Iteratively reweighted least squares needs about eight, and all the
-models of a cross-validation can share them. It sums a square matrix per model, so designs too
-wide for that go to MLlib.
+models of a cross-validation can share them. Of the indicators, only the pairs that occur together
+are summed, so the same method serves any number of category values.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.health import sigmoid
 from holdfast.models.numeric_rows import NumericRows, Statistic
-from holdfast.models.preprocessing import Vocabulary, fill_numbers, slot_column
-from holdfast.runtime import nested_literal
+from holdfast.models.preprocessing import Vocabulary, slot_column
+from holdfast.runtime import concurrently, nested_literal
 from holdfast.sources.files import read_text, write_text
 
-MAX_NEWTON_WIDTH = 256
 _MAX_PASSES = 200
 _TOLERANCE = 1e-9
+_RESIDUAL_SHARE = 1e-13
 
 _PARAMETERS = "array<struct<intercept:double, coefficients:array<double>, fills:array<double>>>"
 
@@ -93,10 +93,11 @@ def fit_logistic(
     vocabulary: Vocabulary,
     objectives: Sequence[Objective],
 ) -> list[LogisticModel]:
-    """One model per objective. Each objective has to give weight to rows of both labels."""
-    width = len(numeric) + len(vocabulary.indicator_names)
-    solve = _solve_by_newton if width <= MAX_NEWTON_WIDTH else _solve_by_mllib
-    solutions = solve(rows, label, numeric, vocabulary, objectives) if objectives else []
+    """One model per objective. Each objective has to give weight to rows of both labels.
+
+    A fit that does not converge raises.
+    """
+    solutions = _solve(rows, label, numeric, vocabulary, objectives) if objectives else []
     return [
         LogisticModel(list(numeric), vocabulary, objective.fills, solution[:-1], solution[-1])
         for objective, solution in zip(objectives, solutions, strict=True)
@@ -133,31 +134,7 @@ def _with_terms(
     )
 
 
-def _solve_by_mllib(
-    rows: DataFrame,
-    label: str,
-    numeric: Sequence[str],
-    vocabulary: Vocabulary,
-    objectives: Sequence[Objective],
-) -> list[list[float]]:
-    solutions = []
-    for objective in objectives:
-        training = rows.withColumn("weight", objective.weight).where("weight > 0")
-        # MLlib averages the loss, so the penalty is scaled down by the total weight.
-        (total_weight,) = training.agg(F.sum("weight")).first()
-        fitted = LogisticRegression(
-            labelCol=label,
-            weightCol="weight",
-            regParam=1 / total_weight,
-            standardization=False,
-            maxIter=2000,
-            tol=1e-12,
-        ).fit(vocabulary.with_vector(fill_numbers(training, objective.fills), numeric))
-        solutions.append([*fitted.coefficients.toArray().tolist(), fitted.intercept])
-    return solutions
-
-
-def _solve_by_newton(
+def _solve(
     rows: DataFrame,
     label: str,
     numeric: Sequence[str],
@@ -165,74 +142,115 @@ def _solve_by_newton(
     objectives: Sequence[Objective],
 ) -> list[list[float]]:
     weights = {f"weight_{index}": objective.weight for index, objective in enumerate(objectives)}
-    data = NumericRows(
-        vocabulary.with_slots(rows)
-        .withColumns(weights)
-        .where(" OR ".join(f"{name} > 0" for name in weights))
-        .select(*numeric, *vocabulary.slot_columns, label, *weights)
+    used = vocabulary.with_places(rows).withColumns(weights)
+    used = used.where(" OR ".join(f"{name} > 0" for name in weights))
+    data, pairs = concurrently(
+        rows.sparkSession,
+        lambda: NumericRows(used.select(*numeric, *vocabulary.slot_columns, label, *weights)),
+        lambda: _indicator_pairs(used.select(*vocabulary.slot_columns), vocabulary.n_places),
     )
     fills = np.array([[each.fills.get(name, np.nan) for name in numeric] for each in objectives])
-    sizes = [len(values) for values in vocabulary.values.values()]
-    width = len(numeric) + sum(sizes) + 1
 
-    searches = [_NewtonSearch(width) for _ in objectives]
+    searches = [_NewtonSearch(len(numeric) + 1, vocabulary.n_places, pairs) for _ in objectives]
     for _ in range(_MAX_PASSES):
         trials = {index: search.trial for index, search in enumerate(searches) if not search.done}
         if not trials:
-            return [search.trial.tolist() for search in searches]
-        sums = data.total(_loss_terms(trials, fills, sizes), len(trials) * (1 + width + width**2))
+            return [search.solution() for search in searches]
+        statistic = _loss_terms(trials, fills, len(vocabulary.values), vocabulary.n_places, pairs)
+        sums = data.total(statistic, len(trials) * searches[0].n_sums)
         if not np.isfinite(sums).all():
             raise ValueError("model inputs must be finite, and nulls need a fill value")
         for index, own in zip(trials, np.split(sums, len(trials)), strict=True):
-            searches[index].advance(own[0], own[1 : 1 + width], own[1 + width :].reshape(width, -1))
+            searches[index].advance(own)
     raise RuntimeError(f"logistic regression did not converge in {_MAX_PASSES} passes")
 
 
+def _indicator_pairs(places: DataFrame, n_places: int) -> np.ndarray:
+    """The sorted codes ``a * n_places + b`` of places that share a row, and of each with itself."""
+    own = np.arange(n_places) * (n_places + 1)
+    codes = [f"{a} * {n_places}L + {b}" for a in places.columns for b in places.columns if a != b]
+    if not codes:
+        return own
+    met = places.selectExpr(f"explode(array({', '.join(codes)}))").distinct()
+    return np.union1d(own, met.toArrow().column(0).to_numpy())
+
+
 def _loss_terms(
-    trials: Mapping[int, np.ndarray], fills: np.ndarray, sizes: Sequence[int]
+    trials: Mapping[int, np.ndarray],
+    fills: np.ndarray,
+    n_categories: int,
+    n_places: int,
+    pairs: np.ndarray,
 ) -> Statistic:
-    """What one block of rows adds to the loss, gradient and Hessian at each model's trial point."""
-    cuts = np.cumsum([fills.shape[1], len(sizes), 1])
+    """What one block of rows adds to the :class:`_Sums` at each model's trial point."""
+    cuts = np.cumsum([fills.shape[1], n_categories, 1])
 
     def of_block(block: np.ndarray) -> np.ndarray:
-        numbers, slots, labels, weights = np.split(block, cuts, axis=1)
-        indicators = [slots[:, [index]] == np.arange(size) for index, size in enumerate(sizes)]
-        inputs = np.hstack([numbers, *indicators, np.ones_like(labels)])
-        sign = 2 * labels[:, 0] - 1
+        numbers, places, labels, weights = np.split(block, cuts, axis=1)
+        places = places.T.astype(np.int64)
+        pair_of = np.searchsorted(pairs, places[:, None] * n_places + places)
+        dense, sign = np.hstack([numbers, np.ones_like(labels)]), 2 * labels[:, 0] - 1
+
+        def summed_by(index: np.ndarray, values: np.ndarray, size: int = n_places) -> np.ndarray:
+            return np.bincount(index.ravel(), np.broadcast_to(values, index.shape).ravel(), size)
+
         parts = []
         for model, trial in trials.items():
-            inputs[:, : cuts[0]] = np.where(np.isnan(numbers), fills[model], numbers)
-            weight = weights[:, model]
-            losses = np.logaddexp(0, -sign * (inputs @ trial))
-            miss = -np.expm1(-losses)
-            scaled = inputs * np.sqrt(weight * miss * (1 - miss))[:, None]
-            parts += [[weight @ losses], -(weight * sign * miss) @ inputs, scaled.T @ scaled]
+            dense[:, :-1] = np.where(np.isnan(numbers), fills[model], numbers)
+            log_odds = dense @ trial[:-n_places] + trial[-n_places:][places].sum(axis=0)
+            losses = np.logaddexp(0, -sign * log_odds)
+            weight, miss = weights[:, model], -np.expm1(-losses)
+            slope, curvature = -weight * sign * miss, weight * miss * (1 - miss)
+            scaled = dense.T * curvature
+            parts += [[weight @ losses], slope @ dense, summed_by(places, slope), scaled @ dense]
+            parts += [summed_by(places, column) for column in scaled]
+            parts += [summed_by(pair_of, curvature, len(pairs))]
         return np.concatenate(parts, axis=None)
 
     return of_block
 
 
+class _Sums(NamedTuple):
+    """The loss, its gradient, and its Hessian in three blocks."""
+
+    loss: np.ndarray
+    gradient: np.ndarray
+    dense: np.ndarray
+    mixed: np.ndarray
+    paired: np.ndarray
+
+
 class _NewtonSearch:
-    """One model's progress. The last element of a point is the intercept."""
+    """One model's progress.
 
-    def __init__(self, width: int) -> None:
-        self.trial = np.zeros(width)
+    A point has ``n_dense`` coefficients, the last being the intercept, and then one per place.
+    """
+
+    def __init__(self, n_dense: int, n_places: int, pairs: np.ndarray) -> None:
+        self.trial = np.zeros(n_dense + n_places)
         self.done = False
-        self._penalised = np.append(np.ones(width - 1), 0.0)
+        self._n_dense = n_dense
+        self._pair_rows, self._pair_columns = np.divmod(pairs, n_places)
+        sizes = _Sums(1, len(self.trial), n_dense**2, n_dense * n_places, len(pairs))
+        *self._cuts, self.n_sums = np.cumsum(sizes).tolist()
+        self._penalised = np.where(np.arange(len(self.trial)) == n_dense - 1, 0.0, 1.0)
         self._best, self._best_loss = self.trial, np.inf
         self._last_gain = np.inf
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def solution(self) -> list[float]:
+        """The coefficients of the numbers and of the indicators, and then the intercept."""
+        numbers, intercept, places = np.split(self.trial, [self._n_dense - 1, self._n_dense])
+        return np.concatenate([numbers, places[:-1], intercept]).tolist()
+
+    def advance(self, packed_sums: np.ndarray) -> None:
         """Take a Newton step from the trial point, or go halfway back if that point overshot."""
-        loss += self._penalised @ self.trial**2 / 2
+        sums = _Sums(*np.split(packed_sums, self._cuts))
+        loss = sums.loss.item() + self._penalised @ self.trial**2 / 2
         if loss > self._best_loss * (1 + 1e-12):
             self.trial = (self.trial + self._best) / 2
             return
-        gradient = gradient + self._penalised * self.trial
-        hessian = hessian + np.diag(self._penalised)
-        # Solving at unit diagonal keeps huge and tiny inputs from swamping each other.
-        scale = np.sqrt(np.diag(hessian))
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        gradient = sums.gradient + self._penalised * self.trial
+        step = self._newton_step(sums, gradient)
         self._best, self._best_loss = self.trial, loss
         self.trial = self.trial - step
         # Near the optimum the gains collapse. Small gains that shrink slowly mean instead that one
@@ -240,3 +258,39 @@ class _NewtonSearch:
         gain = gradient @ step
         self.done = gain <= min(_TOLERANCE, self._last_gain / 100)
         self._last_gain = gain
+
+    def _newton_step(self, sums: _Sums, gradient: np.ndarray) -> np.ndarray:
+        """Eliminate the many well-scaled indicators, and then solve for the few dense inputs."""
+        n = self._n_dense
+        mixed = sums.mixed.reshape(n, -1)
+        *absorbed, alone = self._divide_by_pairs(np.vstack([mixed, gradient[n:]]), sums.paired)
+        hessian = sums.dense.reshape(n, n) + np.diag(self._penalised[:n]) - absorbed @ mixed.T
+        # Solving at unit diagonal keeps huge and tiny inputs from swamping each other.
+        scale = np.sqrt(np.diag(hessian))
+        remaining = (gradient[:n] - mixed @ alone) / scale
+        dense_step = np.linalg.lstsq(hessian / np.outer(scale, scale), remaining)[0] / scale
+        return np.concatenate([dense_step, alone - dense_step @ absorbed])
+
+    def _divide_by_pairs(self, targets: np.ndarray, paired: np.ndarray) -> np.ndarray:
+        """Solve the indicators' penalised block for each row of targets, by conjugate gradients."""
+        on_diagonal = self._pair_rows == self._pair_columns
+        entries = paired + on_diagonal
+        diagonal = entries[on_diagonal]
+        row_starts = np.searchsorted(self._pair_rows, np.arange(len(diagonal)))
+
+        def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return (left * right).sum(axis=1, keepdims=True) + np.finfo(float).tiny
+
+        solved, residual, direction = np.zeros_like(targets), targets, targets / diagonal
+        size = dot(residual, direction)
+        small_enough = size * _RESIDUAL_SHARE**2 + np.finfo(float).tiny
+        for _ in range(100 * len(diagonal)):
+            unsolved = size > small_enough
+            if not unsolved.any():
+                return solved
+            image = np.add.reduceat(entries * direction[:, self._pair_columns], row_starts, axis=1)
+            length = unsolved * size / dot(direction, image)
+            solved, residual = solved + length * direction, residual - length * image
+            size, earlier_size = dot(residual, residual / diagonal), size
+            direction = residual / diagonal + size / earlier_size * direction
+        raise RuntimeError("logistic regression did not converge: a step could not be solved for")

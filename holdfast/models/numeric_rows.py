@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from holdfast.runtime import pin
 
-# With more partitions than this, executors add up the partial sums before they are collected.
-MAX_COLLECTED_PARTITIONS = 64
+# Executors add up the partial sums in rounds until they take no more than this, or are one.
+MAX_COLLECTED_BYTES = 8 << 20
 
 Statistic = Callable[[np.ndarray], np.ndarray]
 
@@ -40,7 +40,7 @@ class NumericRows:
         """
         sums = _sum_per_partition(self._blocks, self._width, statistic, size)
         partitions = self._partitions
-        while partitions > MAX_COLLECTED_PARTITIONS:
+        while partitions > 1 and partitions * size * 8 > MAX_COLLECTED_BYTES:
             partitions = math.isqrt(partitions)
             sums = _sum_per_partition(sums.repartition(partitions), size, np.ravel, size)
         return sum((np.frombuffer(row.block) for row in sums.collect()), np.zeros(size))

@@ -1,12 +1,13 @@
 """Fill values and category encodings, learned from training rows and applied to any rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.config import MAX_INDICATORS
 from holdfast.operators.features import category_values, feature_values
 from holdfast.operators.ordered import exact_quantiles
 from holdfast.runtime import nested_literal
@@ -15,17 +16,25 @@ from holdfast.sources.schemas import CATEGORIES, NUMERIC_FEATURES
 # A missing category is a value of its own, under this name.
 MISSING_CATEGORY = "None"
 
-# Every indicator is a model parameter, so more than this many means a column is not a category.
-MAX_INDICATORS = 100_000
-
 
 def learn_medians(
     training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
 ) -> dict[str, float]:
     """Each feature's exact median, or 0 if it has no values."""
-    values = feature_values(training, features=features)
-    medians = dict(exact_quantiles(values, ["feature"], {"median": 0.5}).collect())
-    return {name: medians.get(name, 0.0) for name in features}
+    return learn_medians_of_sets(training, [F.lit(True)], features)[0]
+
+
+def learn_medians_of_sets(
+    rows: DataFrame, sets: Sequence[Column], features: Sequence[str]
+) -> list[dict[str, float]]:
+    """:func:`learn_medians` for each condition on the rows, all in one job."""
+    medians = {}
+    if features:
+        members = rows.select("*", F.posexplode(F.array(*sets)).alias("set_no", "is_member"))
+        values = feature_values(members.where("is_member"), "set_no", features=features)
+        found = exact_quantiles(values, ["set_no", "feature"], {"median": 0.5}).collect()
+        medians = {(index, name): median for index, name, median in found}
+    return [{name: medians.get((n, name), 0.0) for name in features} for n in range(len(sets))]
 
 
 def learn_modes(training: DataFrame, categories: Sequence[str] = CATEGORIES) -> dict[str, str]:
@@ -58,17 +67,30 @@ def slot_column(category: str) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted training values of each categorical column, each of which has an indicator."""
+    """The sorted training values of each categorical column, each of which has an indicator.
+
+    A null stands for its column's value in ``modes``, or without one is a value of its own.
+    """
 
     values: Mapping[str, Sequence[str]]
+    modes: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def learn(cls, training: DataFrame, categories: Sequence[str] = CATEGORIES) -> "Vocabulary":
-        pairs = category_values(training, categories=categories).fillna(MISSING_CATEGORY).distinct()
-        seen = pairs.orderBy("value").limit(MAX_INDICATORS + 1).collect()
-        if len(seen) > MAX_INDICATORS:
-            raise ValueError(f"{', '.join(categories)} hold more than {MAX_INDICATORS} values")
-        return cls({name: [value for of, value in seen if of == name] for name in categories})
+    def learn(
+        cls,
+        training: DataFrame,
+        categories: Sequence[str] = CATEGORIES,
+        fill_with_modes: bool = False,
+        max_indicators: int = MAX_INDICATORS,
+    ) -> "Vocabulary":
+        """The values are collected, so it is an error to have more than ``max_indicators``."""
+        modes = learn_modes(training, categories) if fill_with_modes else {}
+        pairs = category_values(fill_categories(training, modes), categories=categories)
+        ordered = pairs.fillna(MISSING_CATEGORY).distinct().orderBy("value")
+        seen = ordered.limit(max_indicators + 1).collect()
+        if len(seen) > max_indicators:
+            raise ValueError(f"{', '.join(categories)} hold more than {max_indicators=} values")
+        return cls({name: [value for of, value in seen if of == name] for name in categories}, modes)
 
     @property
     def indicator_names(self) -> list[str]:
@@ -84,10 +106,22 @@ class Vocabulary:
             indexer = StringIndexerModel.from_labels(
                 list(values), "_text", slot_column(name), handleInvalid="keep"
             )
-            texts = rows.withColumn("_text", F.coalesce(name, F.lit(MISSING_CATEGORY)))
-            rows = indexer.transform(texts).drop("_text")
+            text = F.coalesce(name, F.lit(self.modes.get(name, MISSING_CATEGORY)))
+            rows = indexer.transform(rows.withColumn("_text", text)).drop("_text")
         return rows
 
+    @property
+    def n_places(self) -> int:
+        return sum(map(len, self.values.values())) + 1
+
+    def with_places(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`with_slots`, but counting through all columns. Unseen values come last."""
+        places, offset, unseen = {}, 0, self.n_places - 1
+        for slot, values in zip(self.slot_columns, self.values.values(), strict=True):
+            places[slot] = F.expr(f"if({slot} < {len(values)}, {offset} + int({slot}), {unseen})")
+            offset += len(values)
+        return self.with_slots(rows).withColumns(places)
+
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators``: 0 or 1 for each of ``indicator_names``, all 0 for an unseen value."""
         blocks = (

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import SEED
+from holdfast.config import FITTING_PARTITIONS, SEED
 from holdfast.operators.features import COUNT_FEATURES
 from holdfast.operators.sampling import in_stable_order
 from holdfast.runtime import nested_literal
@@ -30,9 +30,11 @@ def behaviour_points(cohort: DataFrame) -> DataFrame:
     return cohort.select("merchant_id", LABEL, F.array(*coordinates).alias("point"))
 
 
-def segment_merchants(cohort: DataFrame, segments: int = 4, seed: int = SEED) -> DataFrame:
+def segment_merchants(
+    cohort: DataFrame, segments: int = 4, seed: int = SEED, partitions: int = FITTING_PARTITIONS
+) -> DataFrame:
     """K-means segments, numbered from the largest, with their churn rate. Labels play no part."""
-    points = in_stable_order(behaviour_points(cohort), cohort.count())
+    points = in_stable_order(behaviour_points(cohort), partitions)
     k = points.select("point").distinct().limit(segments).count()
     centre = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(len(BEHAVIOUR)))})")
 

@@ -11,7 +11,7 @@ from holdfast.models.churn import PROBABILITY, fit_churn_models
 from holdfast.models.logistic import with_chosen_probability
 from holdfast.operators.features import USABLE, label_status
 from holdfast.operators.metrics import roc_auc, score_quality
-from holdfast.operators.sampling import TRAIN, in_stable_order, stratified_folds, stratified_split
+from holdfast.operators.sampling import TRAIN, stratified_folds, stratified_split
 from holdfast.runtime import nested_literal, pin, small_frame
 from holdfast.sources.schemas import LABEL
 
@@ -24,7 +24,7 @@ def cross_validate_penalty(
     """Out-of-fold probabilities for each penalty, its mean AUC, and whether that is the best."""
     exponents = sorted(set(log10_c))
     # Ranking leaves the rows in few, uneven partitions, and every pass below is heavy.
-    folded = in_stable_order(stratified_folds(cohort, folds, seed), cohort.count())
+    folded = pin(stratified_folds(cohort, folds, seed).repartition("merchant_id"))
     models = fit_churn_models(
         folded,
         training_sets=[F.col("fold") != fold for fold in range(1, folds + 1)],
@@ -110,7 +110,7 @@ def compare_with_leak_free(
     )
     is_training = F.col("split") == TRAIN
     training_sets = [is_training & (F.col("variant") == variant) for variant in _VARIANTS]
-    models = fit_churn_models(rows, training_sets, [config.c])
+    models = fit_churn_models(rows, training_sets, [config.c], config)
 
     scored = with_chosen_probability(rows.where(~is_training), models, F.col("choice"), PROBABILITY)
     measure = F.expr("explode(if(usable, array('auc', 'usable_auc'), array('auc')))")

@@ -14,8 +14,6 @@ from holdfast.sources.schemas import LABEL
 TRAIN = "train"
 TEST = "test"
 
-_ROWS_PER_FITTING_TASK = 20_000
-
 
 def random_order(seed: int) -> list[Column]:
     """Sort keys that shuffle merchants. Unlike ``rand``, a hash survives a retried task."""
@@ -30,13 +28,11 @@ def sample_rows(rows: DataFrame, size: int = 10, seed: int = SEED) -> DataFrame:
     return rows.orderBy(*order).limit(size).select(draw.alias("draw"), "*")
 
 
-def in_stable_order(rows: DataFrame, n_rows: int) -> DataFrame:
+def in_stable_order(rows: DataFrame, partitions: int) -> DataFrame:
     """Pin merchants in even partitions, in an order that their ids alone decide.
 
     MLlib samples by partition and position, so only then does its seed make a fit repeatable.
     """
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(n_rows // _ROWS_PER_FITTING_TASK + 1, most)
     return pin(rows.repartition(partitions, "merchant_id").sortWithinPartitions("merchant_id"))
 
 

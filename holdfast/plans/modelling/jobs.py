@@ -8,12 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.config import AS_OF, SEED, TRAIN_BEFORE, FeatureConfig, TrainingConfig
+from holdfast.config import (
+    AS_OF,
+    FITTING_PARTITIONS,
+    SEED,
+    TRAIN_BEFORE,
+    FeatureConfig,
+    TrainingConfig,
+)
 from holdfast.models import churn, explain, hazard, reports, selection
 from holdfast.models.boosting import with_boosted_probability
 from holdfast.models.logistic import LogisticModel, with_probability
 from holdfast.models.segments import segment_merchants
-from holdfast.operators.features import assess_tables, training_cohort
+from holdfast.operators.features import training_cohort, windowed_revenue
 from holdfast.operators.sampling import TEST, TRAIN, stratified_split
 from holdfast.operators.snapshots import weekly_recency, weekly_snapshots
 from holdfast.plans.inputs import Inputs, split_by_install
@@ -60,8 +67,8 @@ def churn_end_to_end(
 ) -> DataFrame:
     """Load, clean, build features, train and report in one run that can resume after a stop.
 
-    The same ``out_dir`` resumes a run and a new one starts afresh. Returns one row of sizes and
-    holdout metrics.
+    The same ``out_dir`` and settings resume a run, and a new ``out_dir`` starts afresh. Returns one
+    row of sizes and holdout metrics.
     """
     folder = f"{output_folder(spark, out_dir)}/end_to_end"
     return EndToEndRun(Inputs(spark, data_dir), folder, config, training).run()
@@ -97,11 +104,18 @@ def risk_attribution(
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, seed: int = SEED, config: FeatureConfig = FeatureConfig()
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = SEED,
+    config: FeatureConfig = FeatureConfig(),
+    repeats: int = 20,
 ) -> DataFrame:
-    """Rank the model's inputs by the AUC that is lost when each is shuffled."""
+    """Rank the model's inputs by the AUC that is lost when each is shuffled.
+
+    The cost grows with ``repeats``. With ten thousand churners or more, one is precise enough.
+    """
     cohort = pin(Inputs(spark, data_dir).cohort(config))
-    return explain.shuffled_importance(cohort, churn.fit_churn_model(cohort), seed)
+    return explain.shuffled_importance(cohort, churn.fit_churn_model(cohort), seed, repeats)
 
 
 def score_merchants(
@@ -170,8 +184,12 @@ def leakage_impact(
     training: TrainingConfig = TrainingConfig(),
 ) -> DataFrame:
     """Measure how much of the baseline's holdout AUC is owed to leaked or unfinished labels."""
-    audited = ("label_ts", "cancelled_by_pred", "safe_sales_30d")
-    cohort = pin(training_cohort(assess_tables(Inputs(spark, data_dir), config), *audited))
+    inputs = Inputs(spark, data_dir)
+    features = inputs.features(config)
+    if config.stored_table:
+        revenue = windowed_revenue(features, inputs.sales, config.window_days)
+        features = features.join(revenue.select("merchant_id", "safe_sales_30d"), "merchant_id", "left")
+    cohort = pin(training_cohort(features, "label_ts", "cancelled_by_pred", "safe_sales_30d"))
     return selection.compare_with_leak_free(cohort, as_of, config.pro_price, training)
 
 
@@ -181,19 +199,20 @@ def boosted_churn_model(
     out_dir: str | None = None,
     config: FeatureConfig = FeatureConfig(),
     training: TrainingConfig = TrainingConfig(),
+    partitions: int = FITTING_PARTITIONS,
 ) -> DataFrame:
     """Train a boosted-tree challenger and report how it compares with the baseline on one holdout.
 
-    Returns every Pro merchant's split and both probabilities.
+    The trees are fitted in ``partitions`` tasks. Returns each merchant's split and probabilities.
     """
     cohort = pin(Inputs(spark, data_dir).cohort(config))
     split = pin(stratified_split(cohort, training.test_fraction, training.seed))
     is_training = F.col("split") == TRAIN
     baseline, boosted = concurrently(
         spark,
-        lambda: churn.fit_churn_model(split, is_training, training.c),
+        lambda: churn.fit_churn_model(split, is_training, training),
         lambda: with_boosted_probability(
-            split, is_training, "challenger_probability", seed=training.seed
+            split, is_training, "challenger_probability", seed=training.seed, partitions=partitions
         ),
     )
     scores = pin(
@@ -216,9 +235,11 @@ def merchant_segments(
     segments: int = 4,
     seed: int = SEED,
     config: FeatureConfig = FeatureConfig(),
+    partitions: int = FITTING_PARTITIONS,
 ) -> DataFrame:
     """Cluster the Pro merchants by behaviour into outreach segments, each with its churn rate."""
-    return segment_merchants(pin(Inputs(spark, data_dir).cohort(config)), segments, seed)
+    cohort = pin(Inputs(spark, data_dir).cohort(config))
+    return segment_merchants(cohort, segments, seed, partitions)
 
 
 def cancel_hazard_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -229,7 +250,7 @@ def cancel_hazard_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def mrr_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Estimate per channel the recurring revenue that will be lost in the next 30 days."""
+    """Estimate per channel the recurring revenue lost within 30 days of the last Monday."""
     inputs = Inputs(spark, data_dir)
     periods = pin(inputs.periods())
     snapshots = weekly_snapshots(periods, inputs.events(), inputs.sales, as_of)

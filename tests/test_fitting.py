@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from holdfast.config import TrainingConfig
 from holdfast.models import logistic, numeric_rows
 from holdfast.models.boosting import with_boosted_probability
 from holdfast.models.churn import fit_churn_model, score
@@ -14,7 +15,7 @@ from holdfast.models.preprocessing import Vocabulary, learn_modes
 from holdfast.models.segments import segment_merchants
 from holdfast.operators import sampling
 from holdfast.runtime import pin, small_frame
-from holdfast.sources.schemas import LABEL, NUMERIC_FEATURES
+from holdfast.sources.schemas import CATEGORIES, LABEL, NUMERIC_FEATURES
 from tests.support.optimum import churn_optimum
 from tests.support.results import tuples
 
@@ -41,18 +42,32 @@ def on_spark(spark, cohort: pd.DataFrame):
     return pin(spark.createDataFrame(cohort).replace(float("nan"), None))
 
 
-@pytest.mark.parametrize(
-    ("module", "limit", "tolerance"),
-    [(numeric_rows, "MAX_COLLECTED_PARTITIONS", 1e-6), (logistic, "MAX_NEWTON_WIDTH", 1e-3)],
-)
-def test_the_paths_for_large_inputs_reach_the_optimum(
-    spark, cohort, monkeypatch, module, limit, tolerance
-):
-    monkeypatch.setattr(module, limit, 1)
+def test_sums_that_executors_add_up_reach_the_optimum(spark, cohort, monkeypatch):
+    monkeypatch.setattr(numeric_rows, "MAX_COLLECTED_BYTES", 1)
     rows = on_spark(spark, cohort)
     model = fit_churn_model(rows, F.col("merchant_id") < 250)
     scores = [p for _, p in tuples(score(rows, model), "merchant_id", "churn_probability")]
-    assert_allclose(scores, churn_optimum(cohort, cohort.index < 250).probabilities, atol=tolerance)
+    assert_allclose(scores, churn_optimum(cohort, cohort.index < 250).probabilities, atol=1e-6)
+
+
+def test_hundreds_of_categories_beside_a_giant_merchant_reach_the_optimum(spark, cohort):
+    rng = np.random.default_rng(4)
+    wide = pd.concat([cohort] + [cohort[1:]] * 4, ignore_index=True)
+    wide.loc[0, ["recovered_sales_30d", "roi_ratio_30d"]] = [1e8, 1e8 / 29]
+    wide["industry"] = rng.integers(600, size=len(wide)).astype(str)
+    wide["country"] = wide.industry.str[:2]
+    model, best = fit_churn_model(on_spark(spark, wide)), churn_optimum(wide)
+    assert len(model.coefficients) > 600
+    assert_allclose([*model.coefficients, model.intercept], [*best.coefficients, best.intercept], atol=1e-6)
+
+
+def test_a_fit_that_does_not_converge_or_has_too_many_values_raises(spark, cohort, monkeypatch):
+    rows = on_spark(spark, cohort)
+    with pytest.raises(ValueError, match="max_indicators=3"):
+        fit_churn_model(rows, config=TrainingConfig(max_indicators=3))
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_churn_model(rows)
 
 
 def test_an_absurd_amount_does_not_end_the_search_early(spark, cohort):
@@ -79,8 +94,24 @@ def test_a_saved_model_loads_unchanged(spark, cohort, out_dir):
 
 
 def test_a_null_without_a_fill_value_is_reported(spark, cohort):
+    rows, unfilled = on_spark(spark, cohort), [logistic.Objective(F.lit(1.0))]
     with pytest.raises(ValueError, match="fill value"):
-        fit_churn_model(on_spark(spark, cohort).withColumn("sms_sent_30d", F.lit(None)))
+        logistic.fit_logistic(rows, LABEL, NUMERIC_FEATURES, Vocabulary({}), unfilled)
+
+
+def test_a_saved_model_fills_every_input_from_its_training_rows(spark, cohort, out_dir):
+    gaps = cohort.assign(sms_sent_30d=cohort.sms_sent_30d.mask(cohort.index % 9 == 1))
+    fitted = fit_churn_model(on_spark(spark, gaps), config=TrainingConfig(fill_with_modes=True))
+    fitted.save(spark, f"{out_dir}/model.json")
+    model = logistic.LogisticModel.load(spark, f"{out_dir}/model.json")
+    fills = gaps[list(NUMERIC_FEATURES)].median().to_dict() | gaps[list(CATEGORIES)].mode().iloc[0].to_dict()
+    assert model.fills | model.vocabulary.modes == pytest.approx(fills)
+
+    blank = gaps.assign(recovered_sales_30d=gaps.recovered_sales_30d.mask(gaps.index > 0))
+    scored = score(on_spark(spark, blank), model)
+    both = pd.concat([gaps, blank], ignore_index=True).fillna(fills)
+    wanted = churn_optimum(both, both.index < len(gaps)).probabilities[len(gaps) :]
+    assert_allclose([p for _, p in tuples(scored, "merchant_id", "churn_probability")], wanted, atol=1e-6)
 
 
 def test_shuffling_a_constant_input_loses_nothing(spark, cohort):
