@@ -1,5 +1,6 @@
 """Each paying merchant's recovered sales in its next billing cycle."""
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate
@@ -15,12 +16,14 @@ from holdfast.operators.skew import lookup_join
 from holdfast.runtime import nested_literal
 from holdfast.sources.tables import pin_as_table
 
+# After this many half-lives, further days no longer change a sum of weights in double precision.
+_NEGLIGIBLE_HALF_LIVES = 64
+
 
 @dataclass(frozen=True)
 class ForecastConfig:
     """``prior_days`` is how many days of its own sales a merchant's industry is worth."""
 
-    history_days: int = 180
     half_life_days: float = 60.0
     prior_days: float = 3.0
     coverage: float = 0.8
@@ -35,11 +38,12 @@ def forecast_next_cycle(
 ) -> DataFrame:
     """Expected sales in the first cycle that starts on or after ``as_of``, from earlier data only.
 
-    A merchant's daily level is the recency-weighted mean of its seasonally adjusted sales, pulled
-    towards its industry's while its history is short. The level times the cycle's seasonal factors
-    is the forecast. A log-normal range covers daily noise and the doubt about the level.
+    A merchant's daily level is the recency-weighted mean of its seasonally adjusted sales over its
+    whole paid period, pulled towards its industry's while that is short. The level times the
+    cycle's seasonal factors is the forecast. A log-normal range covers daily noise and the doubt
+    about the level.
     """
-    paying = _paying(merchants, periods, as_of, config)
+    paying = _paying(merchants, periods, as_of)
     levels = pin_as_table(_own_levels(paying, sales, as_of, config))
     # A mean of logs keeps one giant from setting its industry's level.
     peers = levels.groupBy("peer_group").agg(
@@ -73,9 +77,7 @@ def forecast_next_cycle(
     )
 
 
-def _paying(
-    merchants: DataFrame, periods: DataFrame, as_of: date, config: ForecastConfig
-) -> DataFrame:
+def _paying(merchants: DataFrame, periods: DataFrame, as_of: date) -> DataFrame:
     paid_days = F.datediff(F.lit(as_of), F.to_date("start_ts"))
     return (
         periods.where((paid_days > 0) & (F.isnull("end_ts") | (F.to_date("end_ts") >= as_of)))
@@ -85,7 +87,7 @@ def _paying(
             "monthly_price",
             F.struct("industry").alias("peer_group"),
             F.date_add(F.lit(as_of), F.pmod(-paid_days, BILLING_CYCLE_DAYS)).alias("cycle_start"),
-            F.least(paid_days, F.lit(config.history_days)).alias("history_days"),
+            paid_days.alias("history_days"),
         )
     )
 
@@ -98,18 +100,17 @@ def _own_levels(
     A day without a sales row counts as a day without sales.
     """
     decay = 0.5 ** (1 / config.half_life_days)
+    n_weights = min(math.ceil(_NEGLIGIBLE_HALF_LIVES * config.half_life_days), as_of.toordinal() - 1)
     day_weights = (
         decay**age * SEASONAL_FACTORS.get((as_of - timedelta(days=age)).month, 1.0)
-        for age in range(1, config.history_days + 1)
+        for age in range(1, n_weights + 1)
     )
     exposures = nested_literal(list(accumulate(day_weights)), "array<double>")
 
     age = F.datediff(F.lit(as_of), "event_date")
     weighted = F.pow(F.lit(decay), age) * F.col("amount")
-    first_day = as_of - timedelta(days=config.history_days)
-    recent = sales.where((F.col("event_date") >= first_day) & (F.col("event_date") < as_of))
     moments = (
-        daily_sales(recent)
+        daily_sales(sales.where(F.col("event_date") < as_of))
         .join(paying, "merchant_id", "right")
         .withColumn("weighted", F.when(age <= F.col("history_days"), weighted))
         .groupBy(*paying.columns)
@@ -118,7 +119,7 @@ def _own_levels(
             F.sum(F.expr("weighted * amount") / seasonal_factor("event_date")).alias("squares"),
         )
     )
-    exposure = F.element_at(exposures, F.col("history_days"))
+    exposure = F.element_at(exposures, F.least("history_days", F.lit(n_weights)))
     return moments.withColumn("exposure", exposure).selectExpr(
         *paying.columns,
         "exposure",

@@ -1,5 +1,6 @@
 """Monthly sales factors that are free of the changing mix of merchants."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,15 +11,23 @@ from holdfast.models.numeric_rows import NumericRows
 from holdfast.runtime import small_frame
 
 _MONTHS = 12
-_MAX_PASSES = 5000
-_TOLERANCE = 1e-12
+
+# A plain update below the first size has arrived, and one below the second may be skipped ahead of.
+_SETTLED = 1e-13
+_CREEPING = 1e-3
+
+# Newton steps square their error, so one of this size is the last.
+_LAST_STEP = 1e-6
 
 
 class _Fit(NamedTuple):
-    """Per month: its rows, its sales, and the fitted sales it shares with each other month."""
+    """Per month: its rows, its sales, their excess over the fitted sales, their log-likelihood,
+    and the fitted sales that it shares with each other month."""
 
     n_rows: np.ndarray
     amounts: np.ndarray
+    excess: np.ndarray
+    likelihood: np.ndarray
     overlap: np.ndarray
 
 
@@ -43,7 +52,7 @@ def fit_seasonal_factors(sales: DataFrame) -> DataFrame:
     (used,) = np.nonzero(first.n_rows)
     rows = []
     if len(used):
-        factors = np.exp(_settle(merchants, first, used))
+        factors = np.exp(_settle(merchants, first))
         factors /= np.average(factors, weights=first.n_rows)
         rows = [(int(m) + 1, int(first.n_rows[m]), float(factors[m])) for m in used]
     return small_frame(sales.sparkSession, rows, "calendar_month int, n_rows bigint, factor double")
@@ -55,42 +64,74 @@ def _fit_at(merchants: NumericRows, log_factors: np.ndarray) -> _Fit:
     def of_block(block: np.ndarray) -> np.ndarray:
         counts, amounts = np.hsplit(block, 2)
         shares = counts * factors / (counts @ factors)[:, None]
-        overlap = (shares.T * amounts.sum(axis=1)) @ shares
-        return np.concatenate([counts.sum(axis=0), amounts.sum(axis=0), overlap], axis=None)
+        fitted = shares * amounts.sum(axis=1, keepdims=True)
+        likelihood = amounts * np.log(np.where(counts > 0, shares, 1))
+        totals = [values.sum(axis=0) for values in (counts, amounts, amounts - fitted, likelihood)]
+        return np.concatenate([*totals, fitted.T @ shares], axis=None)
 
-    sums = merchants.total(of_block, (2 + _MONTHS) * _MONTHS).reshape(-1, _MONTHS)
-    return _Fit(sums[0], sums[1], sums[2:])
+    sums = merchants.total(of_block, (4 + _MONTHS) * _MONTHS).reshape(-1, _MONTHS)
+    if not np.isfinite(sums).all():
+        raise ValueError("sales amounts are too extreme to fit seasonal factors to")
+    return _Fit(*sums[:4], overlap=sums[4:])
 
 
-def _settle(merchants: NumericRows, fit: _Fit, used: np.ndarray) -> np.ndarray:
-    """The log-factors at which each month's fitted sales equal its real sales.
+def _settle(merchants: NumericRows, fit: _Fit) -> np.ndarray:
+    """The log-factors that the plain updates tend to.
 
-    When merchants link all months there is one such point up to scale, and Newton jumps reach it
-    in a few passes. Otherwise it depends on the path, and only plain updates are taken.
+    Merchants link months into groups. A group's limit is its likelihood's maximum, which Newton
+    steps find in a few passes, but only up to a scale. Between groups the scale depends on the path,
+    so plain updates are followed until they merely creep, and the rest of their drift is computed.
     """
-    point = np.zeros(_MONTHS)
-    best_error, plain_point, jumped = np.inf, point, False
-    for _ in range(_MAX_PASSES):
-        overlap = fit.overlap[np.ix_(used, used)]
-        fitted = overlap.sum(axis=1)
-        update = np.log(fit.amounts[used] / fitted)
-        error = np.abs(update).max()
-        if error < _TOLERANCE:
+    linked = np.linalg.matrix_power(fit.overlap > 0, _MONTHS)
+    groups = [np.flatnonzero(months) for months in np.unique(linked, axis=0) if months.any()]
+    point, last_size = np.zeros(_MONTHS), np.inf
+    if len(groups) == 1:
+        return _maximise(merchants, point, fit, groups)
+
+    while True:
+        update = -np.log1p(-fit.excess / np.where(fit.n_rows > 0, fit.amounts, 1))
+        size = np.abs(update).max()
+        if size < _SETTLED:
             return point
-        if jumped and not error < best_error:
-            # The jump did not help, so take the plain update that it stood in for.
-            point, jumped = plain_point, False
-        else:
-            best_error, plain_point = error, _moved(point, used, update)
-            jumped = np.linalg.matrix_power(overlap > 0, _MONTHS).all()
-            slope = np.eye(len(used)) - overlap / fitted[:, None]
-            step = np.linalg.lstsq(slope, update, rcond=1e-12)[0] if jumped else update
-            point = _moved(point, used, step)
+        if 0.8 * last_size < size < _CREEPING:
+            break
+        point, last_size = point + update, size
+        fit = _fit_at(merchants, point)
+
+    limit = _maximise(merchants, point, fit, groups)
+    gains = _fit_at(merchants, limit).likelihood - fit.likelihood
+    for months in groups:
+        move = (limit - point)[months]
+        limit[months] = point[months] + _drifted(move, update[months], fit.amounts[months], gains[months].sum())
+    return limit
+
+
+def _maximise(
+    merchants: NumericRows, point: np.ndarray, fit: _Fit, groups: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Damped Newton steps, each of which is short enough to be sure to raise the likelihood."""
+    while True:
+        step = np.zeros(_MONTHS)
+        for months in groups:
+            links = fit.overlap[np.ix_(months, months)] * (1 - np.eye(len(months)))
+            # The first month stays put, as only ratios are determined.
+            curvature = (np.diag(links.sum(axis=1)) - links)[1:, 1:]
+            step[months[1:]] = np.linalg.solve(curvature, fit.excess[months[1:]])
+        size = np.ptp(step)
+        if size < _LAST_STEP:
+            return point + step
+        point = point + step * np.log1p(size) / size
         fit = _fit_at(merchants, point)
-    raise RuntimeError(f"seasonal factors did not settle in {_MAX_PASSES} passes")
 
 
-def _moved(point: np.ndarray, months: np.ndarray, step: np.ndarray) -> np.ndarray:
-    moved = point.copy()
-    moved[months] += step
-    return moved
+def _drifted(move: np.ndarray, update: np.ndarray, amounts: np.ndarray, gain: float) -> np.ndarray:
+    """A group's ``move`` to its limit, at the scale at which creeping updates would arrive there.
+
+    An update of the factors raises the sales-weighted sum of their logs by exactly the likelihood
+    that it gains. The update of the levels that follows gains ``rate`` times as much.
+    """
+    move = move - np.average(move, weights=amounts)
+    if not move.any():
+        return move
+    rate = np.clip(1 - (amounts * move) @ update / (amounts @ move**2), 0, 1)
+    return move + gain / (1 + rate) / amounts.sum()

@@ -113,14 +113,14 @@ def test_the_auc_interval_needs_two_of_each_label_and_stays_within_0_and_1(spark
     assert auc_interval(scores.where("risk < 0.9"), "risk").first() == (1, 2, 0.5, None, None)
 
 
-def alternating_factors(folder: str) -> list[tuple]:
+def alternating_factors(folder: str, rounds: int = 2000) -> list[tuple]:
     """Update levels and factors in turn, many times over."""
     sales = query(folder, f"FROM {SALES.name} WHERE recovered_sales_nzd > 0").to_pandas()
     _, merchant = np.unique(sales.merchant_id, return_inverse=True)
     months, month = np.unique([day.month for day in sales.event_date], return_inverse=True)
     amounts = sales.recovered_sales_nzd.to_numpy()
     factors = np.ones(len(months))
-    for _ in range(2000):
+    for _ in range(rounds):
         levels = np.bincount(merchant, amounts) / np.bincount(merchant, factors[month])
         factors = np.bincount(month, amounts) / np.bincount(month, levels[merchant])
     return list(zip(months, np.bincount(month), factors / factors[month].mean(), strict=True))
@@ -146,6 +146,24 @@ def test_seasonal_factors_of_sparse_sales(spark, tmp_path, sales):
     assert_allclose(fitted, alternating_factors(folder), rtol=1e-9)
 
 
+def test_weakly_linked_months_beside_an_unlinked_one_reach_their_limit(spark, tmp_path):
+    sales = [(1, 1, 1e5), (2, 2, 1e5), (3, 1, 10.0), (3, 2, 20.0), (4, 7, 5.0)]
+    rows = [(n, merchant, date(2024, month, 1), x) for n, (merchant, month, x) in enumerate(sales)]
+    folder = data_folder(tmp_path, fact_recovered_sales_daily=rows)
+    fitted = tuples(revenue.fit_seasonal_factors(spark, folder))
+    assert_allclose(fitted, alternating_factors(folder, rounds=200_000), rtol=1e-9)
+
+
+def test_the_forecast_remembers_the_whole_paid_period(spark, tmp_path):
+    folder = data_folder(
+        tmp_path,
+        fact_subscription_events=[(1, 1, "2024-01-01", "upgrade", 29.0, "pro")],
+        fact_recovered_sales_daily=[(1, 1, "2024-01-02", 5000.0)],
+    )
+    forecast = revenue.recovered_sales_forecast(spark, folder, date(2024, 10, 1)).first()
+    assert forecast.history_days == 274 and not forecast.below_price
+
+
 def test_the_forecast_is_nearer_to_hindsight_than_to_repeating_the_last_cycle(spark, data_root):
     folder, as_of = str(data_root / "sf0.1"), date(2024, 10, 15)
     forecast = revenue.recovered_sales_forecast(spark, folder, as_of).toPandas()
