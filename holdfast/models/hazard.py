@@ -62,7 +62,8 @@ def expected_revenue_loss(
 ) -> DataFrame:
     """Per channel, the recurring revenue that :func:`cancel_probabilities` expects to be lost.
 
-    Its deviation is that of merchants who decide independently of each other.
+    All figures are as of ``snapshot_date``, the last Monday before ``as_of``. The loss's deviation
+    is that of merchants who decide independently of each other.
     """
     monday = midnight(F.lit(latest_monday(as_of)))
     is_open = F.isnull("end_ts") | (F.col("end_ts") > monday)
@@ -71,7 +72,7 @@ def expected_revenue_loss(
     return (
         probabilities.join(paying, "merchant_id")
         .join(merchants, "merchant_id", "left")
-        .groupBy("acquisition_channel")
+        .groupBy("acquisition_channel", F.lit(latest_monday(as_of)).alias("snapshot_date"))
         .agg(
             F.expr("count(*) AS n_paying"),
             F.expr("sum(monthly_price) AS mrr"),

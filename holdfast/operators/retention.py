@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.config import AS_OF, BILLING_CYCLE_DAYS, PRO_PRICE
+from holdfast.config import AS_OF, BILLING_CYCLE_DAYS
 from holdfast.functions.canonical import CANCEL, TRIAL_START, UPGRADE_PRO
 from holdfast.functions.timestamps import month_start
 from holdfast.operators.cleaning import first_time_of, last_time_of, timed
 from holdfast.operators.features import billing_milestones
 from holdfast.operators.skew import lookup_join
+from holdfast.runtime import pin
 
 # The days after install, both included, on which cancels peak.
 RETENTION_CLIFF = (60, 90)
@@ -164,31 +165,59 @@ def survival_curve(
 
 
 def lifetime_value(
-    curve: DataFrame, by: str = "acquisition_channel", days: int = 365, price: float = PRO_PRICE
+    merchants: DataFrame,
+    periods: DataFrame,
+    by: str = "acquisition_channel",
+    days: int = 365,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """The paid days and revenue to expect from a new subscription within its first ``days``.
 
-    That is the area under its :func:`survival_curve`, which is held level beyond the data.
+    The days are the area under the group's :func:`survival_curve`. Where a young group's curve ends
+    it goes on with the hazards of all groups together, and where those end, with their mean. The
+    price is the mean of the group's first subscriptions.
     """
-    earlier = F.lag("survival", default=1.0).over(Window.partitionBy(by).orderBy("duration_days"))
-    days_lost = (earlier - F.col("survival")) * F.greatest(days - F.col("duration_days"), F.lit(0))
+    curve = pin(survival_curve(merchants, periods, by, as_of).withColumn("cohort", F.struct(by)))
+    at_risk = "sum(n) OVER (ORDER BY duration_days DESC)"
+    pooled = (
+        curve.groupBy("duration_days")
+        .agg(F.sum("n_cancelled").alias("lost"), F.expr("sum(n_cancelled + n_censored) AS n"))
+        .selectExpr("*", f"lost / {at_risk} AS pooled_hazard")
+    )
+    oldest, mean_hazard = pooled.selectExpr(
+        "max(duration_days)", "sum(lost) / sum(n * (duration_days + 1))"
+    ).first()
+    groups = (
+        periods.where((F.col("period_no") == 1) & (F.to_date("start_ts") < as_of))
+        .join(merchants, "merchant_id")
+        .groupBy(F.struct(by).alias("cohort"))
+        .agg(F.count("*").alias("n_subscriptions"), F.avg("monthly_price").alias("monthly_price"))
+        .join(curve.groupBy("cohort").agg(F.max("duration_days").alias("longest_observed_days")), "cohort")
+    )
+    day = F.col("duration_days")
+    hazard = (
+        F.when(day <= F.col("longest_observed_days"), F.col("hazard"))
+        .when(day <= F.lit(oldest), F.col("pooled_hazard"))
+        .otherwise(mean_hazard)
+    )
+    so_far = Window.partitionBy("cohort").orderBy(day)
     return (
-        curve.withColumn("days_lost", days_lost)
-        .groupBy(by)
-        .agg(
-            F.max("n_at_risk").alias("n_subscriptions"),
-            F.max("duration_days").alias("longest_observed_days"),
-            (days - F.sum("days_lost")).alias("expected_paid_days"),
-        )
-        .withColumn("expected_revenue", F.col("expected_paid_days") * price / BILLING_CYCLE_DAYS)
+        groups.withColumn("duration_days", F.expr(f"explode(sequence(0, {days:d} - 1, 1))"))
+        .join(curve, ["cohort", "duration_days"], "left")
+        .join(pooled, "duration_days", "left")
+        .withColumn("still_paying", F.product(1 - F.zeroifnull(hazard)).over(so_far))
+        .groupBy(f"cohort.{by}", "n_subscriptions", "longest_observed_days", "monthly_price")
+        .agg(F.sum("still_paying").alias("expected_paid_days"))
+        .withColumn("expected_revenue", F.expr(f"expected_paid_days * monthly_price / {BILLING_CYCLE_DAYS}"))
     )
 
 
 def winback_rates(
     periods: DataFrame, horizons: Sequence[int] = (30, 60, 90), as_of: date = AS_OF
 ) -> DataFrame:
-    """The share of each month's cancels that was followed by a new period within some days.
+    """The share of each month's cancelled merchants that started a new period within some days.
 
+    A merchant with several cancels in a month counts once, and has returned if it did after any.
     A cancel counts for a horizon only once that many days have passed, so recent months compare.
     """
     returns = periods.selectExpr("merchant_id", "period_no - 1 AS period_no", "start_ts AS back_ts")
@@ -198,7 +227,9 @@ def winback_rates(
         periods.join(returns, ["merchant_id", "period_no"], "left")
         .withColumn("within_days", F.explode(F.lit(sorted(set(horizons)))))
         .where(F.date_add(cancel_date, "within_days") < as_of)
-        .groupBy(month_start("end_ts").alias("cancel_month"), "within_days")
-        .agg(F.count("*").alias("n_cancelled"), F.count_if(came_back).alias("n_returned"))
+        .groupBy(month_start("end_ts").alias("cancel_month"), "within_days", "merchant_id")
+        .agg(F.bool_or(came_back).alias("came_back"))
+        .groupBy("cancel_month", "within_days")
+        .agg(F.count("*").alias("n_cancelled"), F.count_if("came_back").alias("n_returned"))
         .withColumn("winback_rate", F.expr("n_returned / n_cancelled"))
     )

@@ -41,7 +41,8 @@ def channel_lifetime_value(
     spark: SparkSession, data_dir: str, days: int = 365, as_of: date = AS_OF
 ) -> DataFrame:
     """Estimate per channel what a new Pro subscription earns in its first year."""
-    return retention.lifetime_value(churn_survival_curve(spark, data_dir, as_of), days=days)
+    inputs = Inputs(spark, data_dir)
+    return retention.lifetime_value(inputs.merchants, pin(inputs.periods()), days=days, as_of=as_of)
 
 
 def winback_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

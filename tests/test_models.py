@@ -228,7 +228,8 @@ def test_revenue_at_risk_weighs_each_price_by_its_hazard(spark, sample_dir, haza
     paying = channels.assign(p=hazards, price=prices).loc[hazards.index].fillna("unknown")
     result = jobs.mrr_at_risk(spark, sample_dir).toPandas().fillna("unknown")
     assert result.n_paying.sum() == len(hazards)
-    for channel, *figures in result.itertuples(index=False):
+    assert set(result.snapshot_date) == {date(2025, 1, 27)}
+    for channel, _, *figures in result.itertuples(index=False):
         own = paying[paying.acquisition_channel == channel]
         p, price = own.p, own.price
         deviation = math.sqrt(price**2 @ (p * (1 - p)))
