@@ -38,6 +38,12 @@ def normalize_timestamp(value: Column) -> Column:
     return F.when(text.rlike(_PLAIN_TIME), plain).when(text.rlike(_ISO_TIME), utc)
 
 
+def text_after(moment: Column) -> Column:
+    """Text that sorts after every ISO-8601 spelling of a time up to ``moment``, in any zone."""
+    next_day = F.least(F.date_add(F.to_date(moment), 1), F.lit("9999-12-31").cast("date"))
+    return F.concat(next_day.cast("string"), F.lit("~"))
+
+
 def strict_date(text: Column) -> Column:
     """Read a real ``YYYY-MM-DD`` date; anything else gives null."""
     return F.when(text.rlike(_PLAIN_DATE), text.try_cast("date"))

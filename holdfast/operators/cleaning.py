@@ -11,8 +11,8 @@ from holdfast.functions.canonical import (
     canonical_subscription_type,
     plan_tier,
 )
-from holdfast.functions.timestamps import normalize_timestamp
-from holdfast.operators.skew import lookup_join
+from holdfast.functions.timestamps import normalize_timestamp, text_after
+from holdfast.operators.skew import SALT, fits_broadcast, salt_of, salted_join
 
 SUBSCRIPTION_VIEW = "v_sub_events_clean"
 APP_VIEW = "v_app_events_clean"
@@ -64,21 +64,28 @@ def normalize_app_events(raw_events: DataFrame) -> DataFrame:
 def app_events_in_spans(raw_events: DataFrame, spans: DataFrame, *event_types: str) -> DataFrame:
     """The normalised events of the types that lie in a span of their merchant's, with that span.
 
-    A span runs from ``span_start``, which may be null, to ``span_end``, both included. ISO text
-    sorts like its time, give or take a day for the zone, so most rows outside the span are dropped
-    by a text comparison and never parsed.
+    A span runs from ``span_start``, which may be null, to ``span_end``, both included.
+
+    Few spans are broadcast. ISO text sorts like its time, give or take a day for the zone, so most
+    rows outside the span are then dropped by a text comparison and never parsed. With many spans,
+    events are parsed first and shuffled as bare keys. Repeats get the same salt, so that this one
+    shuffle also serves :func:`distinct_events`.
     """
-    bounded = spans.selectExpr(
+    inside = "event_timestamp <= span_end AND (span_start IS NULL OR event_timestamp >= span_start)"
+    if not fits_broadcast(spans):
+        events = timed(normalize_app_events(raw_events), *event_types)
+        joined = salted_join(events, spans, ["merchant_id"], "event_timestamp", sized_like=raw_events)
+        return joined.where(inside)
+    bounded = spans.select(
         "*",
-        "coalesce(string(to_date(span_start) - 1), '') AS _lowest",
-        "string(least(to_date(span_end) + 1, DATE '9999-12-31')) || '~' AS _highest",
+        F.expr("coalesce(string(to_date(span_start) - 1), '') AS _lowest"),
+        text_after(F.col("span_end")).alias("_highest"),
     )
-    plausible = lookup_join(raw_events, bounded, "merchant_id", spread_by="event_id").where(
+    plausible = raw_events.join(F.broadcast(bounded), "merchant_id").where(
         "string(event_timestamp) BETWEEN _lowest AND _highest"
     )
-    return timed(normalize_app_events(plausible.drop("_lowest", "_highest")), *event_types).where(
-        "event_timestamp <= span_end AND (span_start IS NULL OR event_timestamp >= span_start)"
-    )
+    events = normalize_app_events(plausible.drop("_lowest", "_highest"))
+    return timed(events, *event_types).where(inside)
 
 
 def dedupe_events(
@@ -108,7 +115,7 @@ def timed(events: DataFrame, *event_types: str) -> DataFrame:
 
 def distinct_events(events: DataFrame, *carried: str) -> DataFrame:
     """One row per real app event, with ``carried`` columns that are equal among its repeats."""
-    return events.select(*EVENT_KEY, *carried).distinct()
+    return events.select(*EVENT_KEY, *carried, *salt_of(events)).distinct().drop(SALT)
 
 
 def count_of(*event_types: str) -> Column:

@@ -1,6 +1,7 @@
 """The point-in-time feature table: what was known of each merchant when it was assessed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +18,17 @@ from holdfast.functions.canonical import (
     UPGRADE_PRO,
 )
 from holdfast.functions.health import roi_ratio, sms_fail_rate
-from holdfast.functions.timestamps import days_since, midnight
+from holdfast.functions.timestamps import days, days_since, midnight
 from holdfast.operators.cleaning import (
     EVENT_KEY,
     app_events_in_spans,
     clean_subscription_events,
+    distinct_events,
     first_time_of,
+    last_time_of,
     timed,
 )
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import lookup_join, salt_of
 from holdfast.sources.schemas import CATEGORIES, FEATURE_COLUMNS, LABEL, NUMERIC_FEATURES
 from holdfast.sources.tables import Tables
 
@@ -98,17 +101,8 @@ def known_events(frame: DataFrame, raw_events: DataFrame, window_days: int = 30)
 
     Those are the events ``in_window``, both ends included, and earlier dashboard views of any age.
     """
-    spans = frame.selectExpr(
-        *_ASSESSMENT,
-        "CAST(NULL AS timestamp_ntz) AS span_start",
-        "prediction_ts AS span_end",
-        f"prediction_ts - INTERVAL {window_days:d} DAYS AS window_start",
-    )
-    return (
-        app_events_in_spans(raw_events, spans, *ACTIVITY_TYPES)
-        .selectExpr(*EVENT_KEY, "prediction_ts", "event_timestamp >= window_start AS in_window")
-        .where(f"in_window OR event_type = '{DASHBOARD_VIEW}'")
-    )
+    events = app_events_in_spans(raw_events, _until_assessed(frame), *ACTIVITY_TYPES)
+    return _bearing_on_features(events.select(*EVENT_KEY, "prediction_ts", *salt_of(events)), window_days)
 
 
 def windowed_usage(known: DataFrame) -> DataFrame:
@@ -116,16 +110,39 @@ def windowed_usage(known: DataFrame) -> DataFrame:
 
     The first aggregate drops repeats, and folds all views from before the window into one row.
     """
-    counted = F.expr("if(in_window, event_timestamp, NULL) AS counted")
-    moments = known.groupBy(*_ASSESSMENT, "event_type", counted).agg(
-        F.max("event_timestamp").alias("latest")
+    counted = F.expr("if(in_window, event_timestamp, NULL)")
+    moments = known.groupBy(*_ASSESSMENT, *salt_of(known), "event_type", "in_window", counted)
+    return _usage_totals(moments.agg(F.max("event_timestamp").alias("event_timestamp")))
+
+
+def usage_of_real_events(frame: DataFrame, real_events: DataFrame, window_days: int) -> DataFrame:
+    """:func:`windowed_usage` from a log that has been cleaned already."""
+    events = timed(real_events, *ACTIVITY_TYPES)
+    assessed = lookup_join(events, frame.select(_ASSESSMENT), "merchant_id", "event_timestamp")
+    return _usage_totals(_bearing_on_features(assessed, window_days))
+
+
+def _until_assessed(frame: DataFrame, *carried: str) -> DataFrame:
+    return frame.selectExpr(
+        *_ASSESSMENT, *carried, "CAST(NULL AS timestamp_ntz) AS span_start", "prediction_ts AS span_end"
+    )
+
+
+def _bearing_on_features(events: DataFrame, window_days: int) -> DataFrame:
+    in_window = F.col("event_timestamp") >= F.col("prediction_ts") - days(window_days)
+    return events.withColumn("in_window", in_window).where(
+        f"event_timestamp <= prediction_ts AND (in_window OR event_type = '{DASHBOARD_VIEW}')"
     )
-    return moments.groupBy(_ASSESSMENT).agg(
+
+
+def _usage_totals(events: DataFrame, n_events: str = "1") -> DataFrame:
+    """Each row stands for ``n_events`` real events, of which its time is the latest."""
+    return events.groupBy(_ASSESSMENT).agg(
         *(
-            F.expr(f"count(counted) FILTER (WHERE event_type = '{event_type}') AS {name}")
+            F.expr(f"sum(if(in_window AND event_type = '{event_type}', {n_events}, 0)) AS {name}")
             for name, event_type in COUNT_FEATURES.items()
         ),
-        F.expr(f"max(latest) FILTER (WHERE event_type = '{DASHBOARD_VIEW}') AS last_dashboard_ts"),
+        last_time_of(DASHBOARD_VIEW).alias("last_dashboard_ts"),
     )
 
 
@@ -174,14 +191,22 @@ def join_features(
 
 
 def assess_tables(
-    tables: Tables, config: FeatureConfig = FeatureConfig(), frame: DataFrame | None = None
+    tables: Tables,
+    config: FeatureConfig = FeatureConfig(),
+    frame: DataFrame | None = None,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
-    """Labels and features for the assessments in ``frame``, by default one for every merchant."""
+    """Labels and features for the assessments in ``frame``, by default one for every merchant.
+
+    Their ``usage`` is taken from the raw activity log unless it is given.
+    """
     if frame is None:
         frame = prediction_frame(tables.merchants, config)
+    if usage is None:
+        usage = windowed_usage(known_events(frame, tables.app_events, config.window_days))
     return join_features(
         with_labels(frame, clean_subscription_events(tables.subscription_events)),
-        windowed_usage(known_events(frame, tables.app_events, config.window_days)),
+        usage,
         windowed_revenue(frame, tables.sales, config.window_days),
         config.pro_price,
     )
@@ -195,13 +220,28 @@ def health_features(tables: Tables, config: FeatureConfig = FeatureConfig()) ->
 def features_by_prediction_day(
     tables: Tables, prediction_days: Sequence[int], config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
-    """The feature table for each of several prediction days, from one scan of the facts."""
-    frame = (
-        prediction_frame(tables.merchants, config)
-        .withColumn("prediction_day", F.explode(F.lit(sorted(set(prediction_days)))))
-        .withColumn("prediction_ts", midnight("install_date", F.col("prediction_day")))
+    """The feature table for each of several prediction days, from one scan of the facts.
+
+    Events are joined, parsed and deduplicated once, and only their daily counts are fanned out.
+    Windows end at midnight and include it, so that second is counted apart from the rest of its day.
+    """
+
+    def on_each_day(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("prediction_day", F.explode(F.lit(sorted(set(prediction_days)))))
+        return rows.withColumn("prediction_ts", midnight("install_date", F.col("prediction_day")))
+
+    latest = prediction_frame(tables.merchants, replace(config, prediction_day=max(prediction_days)))
+    spans = _until_assessed(latest, "install_date")
+    day = F.to_date("event_timestamp")
+    daily = (
+        distinct_events(app_events_in_spans(tables.app_events, spans, *ACTIVITY_TYPES), "install_date")
+        .groupBy("merchant_id", "install_date", "event_type", day, midnight(day) == F.col("event_timestamp"))
+        .agg(F.count("*").alias("n"), F.max("event_timestamp").alias("event_timestamp"))
+    )
+    usage = _usage_totals(_bearing_on_features(on_each_day(daily), config.window_days), "n")
+    return assess_tables(tables, config, on_each_day(latest), usage).select(
+        "prediction_day", *FEATURE_COLUMNS
     )
-    return assess_tables(tables, config, frame).select("prediction_day", *FEATURE_COLUMNS)
 
 
 def labelled_merchants(tables: Tables, config: FeatureConfig = FeatureConfig()) -> DataFrame:

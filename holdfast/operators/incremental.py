@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import FeatureConfig
+from holdfast.functions.timestamps import text_after
 from holdfast.operators.cleaning import EVENT_KEY, dedupe_events, normalize_app_events
-from holdfast.operators.features import assess_tables, prediction_frame
-from holdfast.operators.validation import MISSING_VALUE, distinct_deliveries
-from holdfast.runtime import concurrently
+from holdfast.operators.features import assess_tables, health_features, prediction_frame
+from holdfast.operators.validation import APPENDED, MISSING_VALUE, distinct_deliveries
+from holdfast.operators.warehouse import Warehouse
+from holdfast.runtime import concurrently, pin
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
+from holdfast.sources.pruning import covering
 from holdfast.sources.schemas import (
+    APP_EVENTS,
     CLEAN_EVENT_COLUMNS,
     DELIVERY_COLUMNS,
     FEATURE_COLUMNS,
     MERCHANTS,
+    SALES,
+    union_all,
 )
-from holdfast.sources.tables import Tables, pin_as_table
+from holdfast.sources.settings import keep_settings
+from holdfast.sources.tables import Tables, TableSet
 
 
 class MerchantTable:
@@ -85,7 +92,7 @@ class CleanEventLog:
     def merge(self, raw_events: DataFrame, batch: int) -> None:
         """Add new events, and let a repeat with a lower ``event_id`` replace the stored one.
 
-        Only the months that the events fall in are read, and only the changed rows are written.
+        Only the days that the events fall in are read, and only the changed rows are written.
         """
         self.rows.merge(self._survivors(raw_events, "inserted"), batch, self._winners)
 
@@ -107,15 +114,71 @@ class CleanEventLog:
         )
 
 
-def feature_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The feature table in a form that single merchants can be upserted into."""
-    return KeyedTable(spark, path, FEATURE_COLUMNS, ["merchant_id"])
+def reached_assessments(frame: DataFrame, records: DataFrame) -> DataFrame:
+    """The assessments that new records may change, because one is dated no later than the label.
 
+    ISO text sorts like its time, give or take a day for the zone, so nothing has to be parsed.
+    """
+    earliest = records.groupBy("merchant_id").agg(
+        F.expr("min(coalesce(event_timestamp, string(event_date), '')) AS earliest")
+    )
+    in_reach = F.col("earliest") <= text_after(F.greatest("prediction_ts", "label_ts"))
+    return frame.join(earliest, "merchant_id").where(in_reach).drop("earliest")
+
+
+class RefreshedFeatures:
+    """The feature table of ``base`` and of all deliveries that were appended to it since.
+
+    The appended rows are kept beside the table, and each batch of them has a batch of feature rows
+    under the same number. So ``base`` has to stay as it was when the table was first built.
+    """
 
-def rebuilt_features(
-    tables: Tables, touched: DataFrame, config: FeatureConfig = FeatureConfig()
-) -> DataFrame:
-    """The feature rows of just the merchants in ``touched``, from all of their facts."""
-    merchants = tables.merchants.join(touched, "merchant_id", "left_semi")
-    frame = pin_as_table(prediction_frame(merchants, config))
-    return assess_tables(tables, config, frame).select(*FEATURE_COLUMNS)
+    def __init__(
+        self, spark: SparkSession, path: str, base: Tables, config: FeatureConfig = FeatureConfig()
+    ) -> None:
+        keep_settings(spark, path, config.numbers)
+        self.rows = KeyedTable(spark, f"{path}/rows", FEATURE_COLUMNS, ["merchant_id"])
+        self.appended = Warehouse(spark, f"{path}/appended", base, copy_base=False)
+        self._base, self._config = base, config
+
+    def refresh(self, deliveries: DataFrame) -> None:
+        """Append the valid deliveries, and rebuild the merchants whose features they can change."""
+        self.appended.settle()
+        if self.appended.has_appended():
+            self._build()
+            self._catch_up()
+        concurrently(self.rows.spark, self._build, lambda: self.appended.append(deliveries))
+        self._catch_up()
+
+    def read(self) -> DataFrame:
+        """The table, with ``refreshed`` for the merchants that have any appended row."""
+        ids = union_all(rows.select("merchant_id") for _, rows in self.appended.items())
+        touched = ids.distinct().withColumn("refreshed", F.lit(True))
+        return self.rows.read().join(touched, "merchant_id", "left").fillna(False, "refreshed")
+
+    def _build(self) -> None:
+        if self.rows.next_batch() == 0:
+            self.rows.commit(health_features(self._base, self._config), batch=0)
+
+    def _catch_up(self) -> None:
+        batch = self.appended.verdicts.next_batch() - 1
+        if batch < self.rows.next_batch():
+            return
+        statuses = F.array("status", "previous_status")
+        changes = self.appended.verdicts.read_batch(batch).where(F.array_contains(statuses, APPENDED))
+        tables = self._base.plus(self.appended)
+        frame = pin(reached_assessments(prediction_frame(tables.merchants, self._config), changes))
+        rebuilt = assess_tables(self._bearing_on(frame, tables), self._config, frame)
+        self.rows.commit(rebuilt, batch)
+
+    def _bearing_on(self, frame: DataFrame, tables: Tables) -> Tables:
+        """The tables under conditions on ids and dates that reach their scans."""
+        first, last, last_text = frame.agg(
+            F.date_sub(F.min(F.to_date("prediction_ts")), self._config.window_days),
+            F.max(F.to_date("prediction_ts")),
+            text_after(F.max("prediction_ts")),
+        ).first()
+        own = dict(tables.where(covering("merchant_id", frame.select("merchant_id"))).items())
+        own[SALES] = own[SALES].where(F.col("event_date").between(first, last))
+        own[APP_EVENTS] = own[APP_EVENTS].where(F.col("event_timestamp") <= last_text)
+        return TableSet(own)

@@ -53,6 +53,7 @@ def lookup_join(
     on: str | Sequence[str],
     spread_by: str,
     how: str = "inner",
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few and narrow rows per key.
 
@@ -63,7 +64,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, spread_by, how).drop(SALT)
+    return salted_join(rows, lookup, keys, spread_by, how, sized_like).drop(SALT)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -100,6 +101,11 @@ def salted_join(
     return dealt.join(copied, [*keys, SALT], how)
 
 
+def salt_of(joined: DataFrame) -> list[str]:
+    """The salt column of a :func:`salted_join`, if it has one."""
+    return [SALT] if SALT in joined.columns else []
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -4,14 +4,16 @@ Everything here works on the record layout, so one set of stages checks all four
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import field_text, split_record, typed_value
 from holdfast.operators.skew import lookup_join
-from holdfast.runtime import pin, small_frame
+from holdfast.runtime import concurrently, pin, small_frame
 from holdfast.sources.data_folder import DataFolder
+from holdfast.sources.pruning import covering
 from holdfast.sources.schemas import (
     FACT_TABLES,
     MERCHANTS,
@@ -33,7 +35,7 @@ APPENDED = "appended"
 LOADED = "loaded"
 
 DELIVERY_KEY = ["table_name", "delivery_id"]
-_ROW_KEY = ["table_name", "row_id"]
+ROW_KEY = ["table_name", "row_id"]
 
 
 def distinct_deliveries(staged: DataFrame) -> DataFrame:
@@ -47,16 +49,16 @@ def staged_records(folder: DataFolder, specs: Sequence[TableSpec] = STORED_TABLE
 
 
 def judge_deliveries(
-    deliveries: DataFrame, stored: Tables, earlier: DataFrame | None = None
+    deliveries: DataFrame, stored: Tables, more_merchants: DataFrame | None = None
 ) -> DataFrame:
     """Give each delivered record its ``status``: ``appended``, or the reason to reject it.
 
-    ``earlier`` holds the verdicts on previous batches of the same feed. With it, the outcome does
-    not depend on where the feed was cut into batches.
+    Facts may name a merchant that is stored, delivered here, or among ``more_merchants``.
     """
     undecided = deliveries.withColumn("status", F.lit(None).cast("string"))
     arrival = F.struct("received_at", "delivery_id")
-    return _judge(undecided, "delivery_id", arrival, APPENDED, stored, earlier)
+    known = [stored.merchants] if more_merchants is None else [stored.merchants, more_merchants]
+    return _judge(undecided, "delivery_id", arrival, APPENDED, stored.items(), known)
 
 
 def judge_csv_lines(lines: DataFrame) -> DataFrame:
@@ -111,53 +113,49 @@ def _judge(
     record_id: str,
     arrival: Column,
     accepted: str,
-    stored: Tables | None = None,
-    earlier: DataFrame | None = None,
+    stored: Sequence[tuple[TableSpec, DataFrame]] = (),
+    known_merchants: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Fill in each null ``status``. Of the records with one key, the lowest ``arrival`` wins."""
     incomplete = F.when(_lacks_required_value(), MISSING_VALUE)
     records = pin(records.withColumn("status", F.coalesce("status", incomplete)))
     complete = records.where("status IS NULL")
 
-    # A key is claimed by the stored table, by an earlier batch, or by its first arrival here.
-    claims = complete.select(*_ROW_KEY, arrival.alias("_arrival"))
-    taken = _taken_keys(records, stored, earlier)
-    contested = taken.join(claims.select(_ROW_KEY).distinct(), _ROW_KEY, "left_semi")
-    first_claims = (
-        claims.unionByName(contested, allowMissingColumns=True)
-        .groupBy(_ROW_KEY)
-        .agg(F.min("_arrival").alias("_first"), F.max("_stored").alias("_stored"))
-    )
-    merchants = (
-        union_all(keys.select(_ROW_KEY) for keys in (claims, taken))
-        .where(F.col("table_name") == MERCHANTS.name)
-        .selectExpr("row_id AS merchant_id", "true AS _known")
-        .distinct()
-    )
-
-    checked = lookup_join(records, first_claims, _ROW_KEY, record_id, "left")
-    checked = lookup_join(checked, merchants, "merchant_id", record_id, "left")
+    def first_claims() -> DataFrame:
+        """A key is claimed by the stored table, or else by its first arrival here."""
+        claims = complete.select(*ROW_KEY, arrival.alias("_arrival"), F.lit(False).alias("_stored"))
+        if stored:
+            claims = claims.unionByName(_stored_claims(complete, stored), allowMissingColumns=True)
+        first = F.min("_arrival").alias("_first")
+        return pin(claims.groupBy(ROW_KEY).agg(first, F.max("_stored").alias("_stored")))
+
+    def merchants() -> DataFrame:
+        delivered = complete.where(F.col("table_name") == MERCHANTS.name)
+        ids = union_all(rows.select("merchant_id") for rows in (delivered, *known_merchants))
+        return pin(ids.distinct().withColumn("_known", F.lit(True)))
+
+    claimed, known = concurrently(records.sparkSession, first_claims, merchants)
+    checked = lookup_join(records, claimed, ROW_KEY, record_id, "left")
+    checked = lookup_join(checked, known, "merchant_id", record_id, "left", sized_like=records)
     verdict = (
         F.when(F.col("_stored"), ALREADY_STORED)
-        .when(F.isnotnull("_stored") | (F.col("_first") != arrival), DUPLICATE_KEY)
+        .when(F.col("_first") != arrival, DUPLICATE_KEY)
         .when(F.isnull("_known"), UNKNOWN_MERCHANT)
         .otherwise(accepted)
     )
     return checked.withColumn("status", F.coalesce("status", verdict)).select(records.columns)
 
 
-def _taken_keys(records: DataFrame, stored: Tables | None, earlier: DataFrame | None) -> DataFrame:
-    schema = "table_name string, row_id bigint, _stored boolean"
-    keys = [small_frame(records.sparkSession, [], schema)]
-    if stored is not None:
-        keys += [
-            to_records(spec, rows).selectExpr(*_ROW_KEY, "true AS _stored")
-            for spec, rows in stored.items()
-        ]
-    if earlier is not None:
-        claimed = earlier.where(F.col("status") != MISSING_VALUE)
-        keys.append(claimed.selectExpr(*_ROW_KEY, "false AS _stored"))
-    return union_all(keys)
+def _stored_claims(records: DataFrame, stored: Sequence[tuple[TableSpec, DataFrame]]) -> DataFrame:
+    """The records' keys that are stored already. Only keys near theirs are read and shuffled."""
+
+    def keys_near(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        wanted = records.where(F.col("table_name") == spec.name).select("row_id")
+        return to_records(spec, rows.where(covering(spec.key, wanted))).select(ROW_KEY)
+
+    nearby = concurrently(records.sparkSession, *(partial(keys_near, *table) for table in stored))
+    taken = union_all(nearby).join(records.select(ROW_KEY).distinct(), ROW_KEY, "left_semi")
+    return taken.withColumn("_stored", F.lit(True))
 
 
 def count_violations(tables: Tables) -> DataFrame:

@@ -6,11 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.validation import APPENDED, DELIVERY_KEY, judge_deliveries
+from holdfast.operators.validation import (
+    APPENDED,
+    DELIVERY_KEY,
+    ROW_KEY,
+    UNKNOWN_MERCHANT,
+    judge_deliveries,
+)
 from holdfast.runtime import concurrently, pin
-from holdfast.sources.batch_tables import AppendTable
+from holdfast.sources.batch_tables import KeyedTable
+from holdfast.sources.delivered_tables import DeliveredTable
+from holdfast.sources.pruning import covering
 from holdfast.sources.schemas import (
     DELIVERY_COLUMNS,
+    MERCHANTS,
     RECORD_COLUMNS,
     STORED_TABLES,
     TableSpec,
@@ -18,8 +27,8 @@ from holdfast.sources.schemas import (
 )
 from holdfast.sources.tables import Tables
 
-_VERDICT_COLUMNS = {**DELIVERY_COLUMNS, "status": "string", **RECORD_COLUMNS}
-_LINEAGE = {"delivery_id": "bigint"}
+_JUDGED_COLUMNS = {**DELIVERY_COLUMNS, "status": "string", **RECORD_COLUMNS}
+_VERDICT_COLUMNS = {**_JUDGED_COLUMNS, "previous_status": "string"}
 _BASE_BATCH = 0
 
 
@@ -27,10 +36,12 @@ class Warehouse(Tables):
     """The tables that grow out of ``base``, with a quarantine for the deliveries they reject.
 
     A batch of deliveries is first judged and written to the verdict log, and only then copied from
-    there to the tables. So the log settles each delivery's fate once, and a run that stopped
-    halfway is finished by the next. ``path`` can serve batch jobs as their data folder.
+    there to the tables, so a run that stopped halfway is finished by the next. ``path`` can serve
+    batch jobs as their data folder.
 
-    A verdict is final: a fact stays in quarantine even if its merchant comes in a later batch.
+    However the feed is cut into batches, and in whatever order they come, the tables end up as after
+    one batch of it all. A fact leaves quarantine when its merchant arrives, and an appended row gives
+    way to a delivery of its key that was received earlier. The rows of ``base`` never change.
     """
 
     def __init__(
@@ -44,24 +55,22 @@ class Warehouse(Tables):
         """Keep the tables in ``specs``. Without ``copy_base`` they hold only the appended rows."""
         self.spark = spark
         self.specs = specs
-        self.verdicts = AppendTable(spark, f"{path}/verdicts", _VERDICT_COLUMNS, DELIVERY_KEY)
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", _VERDICT_COLUMNS, DELIVERY_KEY)
+        self.verdicts = KeyedTable(
+            spark, f"{path}/verdicts", _VERDICT_COLUMNS, DELIVERY_KEY, order_column="row_id"
+        )
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", _JUDGED_COLUMNS, DELIVERY_KEY)
         self._base = base
         self._copy_base = copy_base
-        self._tables = {
-            spec: AppendTable(spark, f"{path}/{spec.name}", _LINEAGE | spec.columns, [spec.key])
-            for spec in specs
-        }
+        self._tables = {spec: DeliveredTable(spark, path, spec) for spec in specs}
 
     def table(self, spec: TableSpec) -> DataFrame:
         return self._tables[spec].read().select(*spec.columns)
 
     def deliveries(self, spec: TableSpec) -> DataFrame:
         """The appended and the quarantined deliveries of one table, each with its ``status``."""
-        appended = self._tables[spec].read().where("delivery_id IS NOT NULL")
         return (
             from_records(spec, self.quarantine.read(), "delivery_id", "status")
-            .unionByName(appended.withColumn("status", F.lit(APPENDED)))
+            .unionByName(self._appended(spec).withColumn("status", F.lit(APPENDED)))
             .select("delivery_id", "status", *spec.columns)
         )
 
@@ -73,7 +82,7 @@ class Warehouse(Tables):
         """Take in distinct deliveries in the record layout. Those seen before are ignored."""
         self.settle()
         copies = [partial(self._copy, spec) for spec in self.specs if self._copy_base]
-        *_, verdicts = concurrently(self.spark, *copies, partial(self._judge, deliveries))
+        *_, verdicts = concurrently(self.spark, *copies, partial(self._new_verdicts, deliveries))
         if verdicts is not None:
             self.verdicts.commit(verdicts, max(self.verdicts.next_batch(), _BASE_BATCH + 1))
             self.settle()
@@ -84,25 +93,46 @@ class Warehouse(Tables):
         if all(table.next_batch() > batch for table in (self.quarantine, *self._tables.values())):
             return
         verdicts = self.verdicts.read_batch(batch)
-        accepted = verdicts.where(F.col("status") == APPENDED)
+        accepted = F.col("status") == APPENDED
+        displaced = verdicts.where(F.col("previous_status") == APPENDED)
+        rejected_or_released = verdicts.where(~accepted | F.isnotnull("previous_status"))
+
+        def update(spec: TableSpec) -> None:
+            rows = from_records(spec, verdicts.where(accepted), "delivery_id")
+            withdrawn = from_records(spec, displaced, "delivery_id")
+            self._tables[spec].commit(rows, batch, withdrawn if batch > _BASE_BATCH + 1 else None)
+
         concurrently(
             self.spark,
-            partial(self.quarantine.commit, verdicts.where(F.col("status") != APPENDED), batch),
-            *(
-                partial(table.commit, from_records(spec, accepted, *_LINEAGE), batch)
-                for spec, table in self._tables.items()
-            ),
+            partial(self.quarantine.commit, rejected_or_released.withColumn("deleted", accepted), batch),
+            *(partial(update, spec) for spec in self.specs),
         )
 
+    def _appended(self, spec: TableSpec) -> DataFrame:
+        return self._tables[spec].read().where("delivery_id IS NOT NULL")
+
     def _copy(self, spec: TableSpec) -> None:
         rows = self._base.table(spec).withColumn("delivery_id", F.lit(None))
         self._tables[spec].commit(rows, _BASE_BATCH)
 
-    def _judge(self, deliveries: DataFrame) -> DataFrame | None:
-        """The verdicts on the deliveries not seen before, or ``None`` if all of them were."""
+    def _new_verdicts(self, deliveries: DataFrame) -> DataFrame | None:
+        """The verdicts on unseen deliveries and those that they overturn; ``None`` if there are none."""
+        deliveries = deliveries.withColumn("previous_status", F.lit(None).cast("string"))
         if not self.has_appended():
             return judge_deliveries(deliveries, self._base)
-        earlier = self.verdicts.read()
-        repeats = earlier.select(DELIVERY_KEY).join(deliveries, DELIVERY_KEY, "left_semi")
-        unseen = pin(deliveries.join(repeats, DELIVERY_KEY, "left_anti"))
-        return None if unseen.isEmpty() else judge_deliveries(unseen, self._base, earlier)
+
+        # A repeated delivery repeats its key, so one range of the log holds repeats and rivals.
+        deliveries = pin(deliveries)
+        earlier = self.verdicts.read(where=covering("row_id", deliveries.select("row_id")))
+        unseen = pin(deliveries.join(earlier, DELIVERY_KEY, "left_anti"))
+        holders = earlier.where(F.col("status").isin(APPENDED, UNKNOWN_MERCHANT))
+        reopened, new_merchants = holders.join(unseen.select(ROW_KEY).distinct(), ROW_KEY), None
+        if MERCHANTS in self.specs:
+            waiting = self.quarantine.read().where(F.col("status") == UNKNOWN_MERCHANT)
+            reopened = reopened.select(waiting.columns).union(waiting).distinct()
+            new_merchants = self._appended(MERCHANTS)
+
+        cases = reopened.withColumn("previous_status", F.col("status")).select(unseen.columns)
+        verdicts = judge_deliveries(unseen.union(cases), self._base, new_merchants)
+        changed = pin(verdicts.where("status IS DISTINCT FROM previous_status"))
+        return None if changed.isEmpty() else changed

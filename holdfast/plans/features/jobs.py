@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.config import AS_OF, FeatureConfig
 from holdfast.operators import features, incremental, validation
 from holdfast.operators.profiling import leakage_audit
 from holdfast.operators.snapshots import snapshots_of_week, weekly_snapshots
 from holdfast.plans.inputs import Inputs
-from holdfast.runtime import concurrently, output_folder, pin
+from holdfast.runtime import output_folder
 from holdfast.sources.tables import publish_partition, publish_table
 
 
@@ -43,21 +42,15 @@ def refresh_health_features(
 ) -> DataFrame:
     """Bring the stored feature table up to date, rebuilding only the merchants with new rows.
 
-    The table is built first if it does not exist yet. The stored tables have to hold the rows of
-    all earlier refreshes. Returns the table, marking the rebuilt rows.
+    The table is built first if it does not exist yet. Accepted deliveries are kept in ``out_dir``
+    for all later refreshes, so the stored tables stay as they are. Returns the table, marking the
+    merchants that have appended rows.
     """
     inputs = Inputs(spark, data_dir)
-    table = incremental.feature_table(spark, f"{output_folder(spark, out_dir)}/refreshed_features")
-    _, verdicts = concurrently(
-        spark,
-        lambda: table.commit(features.health_features(inputs, config), batch=0),
-        lambda: pin(validation.judge_deliveries(validation.staged_records(inputs), inputs)),
-    )
-    appended = verdicts.where(F.col("status") == validation.APPENDED)
-    touched = appended.selectExpr("merchant_id", "true AS refreshed").distinct()
-    current = inputs.plus(validation.accepted_rows(verdicts))
-    table.commit(incremental.rebuilt_features(current, touched, config), table.next_batch())
-    return table.read().join(touched, "merchant_id", "left").fillna(False, "refreshed")
+    path = f"{output_folder(spark, out_dir)}/refreshed_features"
+    table = incremental.RefreshedFeatures(spark, path, inputs, config)
+    table.refresh(validation.staged_records(inputs))
+    return table.read()
 
 
 def features_by_prediction_day(

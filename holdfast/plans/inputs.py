@@ -18,6 +18,7 @@ from holdfast.operators.features import (
 from holdfast.operators.subscriptions import paid_periods
 from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.schemas import FEATURE_COLUMNS, FEATURE_TABLE, ddl
+from holdfast.sources.settings import check_settings, keep_settings
 from holdfast.sources.tables import read_table, write_table
 
 
@@ -40,6 +41,7 @@ class Inputs(DataFolder):
         """The feature table with ``cancelled_by_pred``: as stored, or else computed."""
         if config.stored_table is None:
             return assess_tables(self, config)
+        check_settings(self.spark, config.stored_table, config.numbers)
         stored = read_table(self.spark, config.stored_table, ddl(FEATURE_COLUMNS))
         return with_early_cancels(stored, self.billing())
 
@@ -59,6 +61,7 @@ class Inputs(DataFolder):
         """Rebuild the feature table in ``out_dir`` and read it back under its declared schema."""
         path = f"{out_dir}/{FEATURE_TABLE}"
         write_table(health_features(self, config), path)
+        keep_settings(self.spark, path, config.numbers)
         return read_table(self.spark, path, ddl(FEATURE_COLUMNS))
 
 

@@ -1,7 +1,7 @@
 """The whole chain from staged rows to model reports, as stages that can be resumed."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,20 @@ from holdfast.models.reports import (
     write_metrics_report,
 )
 from holdfast.operators import cleaning
-from holdfast.operators.features import health_features, training_cohort
+from holdfast.operators.features import (
+    assess_tables,
+    prediction_frame,
+    training_cohort,
+    usage_of_real_events,
+)
 from holdfast.operators.sampling import TEST
 from holdfast.operators.validation import staged_records
 from holdfast.operators.warehouse import Warehouse
 from holdfast.runtime import concurrently
 from holdfast.sources.data_folder import DataFolder
 from holdfast.sources.files import is_committed
-from holdfast.sources.schemas import FEATURE_TABLE, LABEL
+from holdfast.sources.schemas import FEATURE_COLUMNS, FEATURE_TABLE, LABEL
+from holdfast.sources.settings import keep_settings
 from holdfast.sources.tables import Tables, publish_view, write_table
 
 _METRIC_TYPES = dict.fromkeys(("auc", "precision_top", "lift_top"), "double") | dict.fromkeys(
@@ -36,7 +42,8 @@ _METRIC_TYPES = dict.fromkeys(("auc", "precision_top", "lift_top"), "double") |
 class EndToEndRun:
     """One run, which owns ``folder``. A stage is finished once its table there is committed.
 
-    Give a new folder to start afresh, and the same folder to resume.
+    Give a new folder to start afresh, and the same folder to resume. Resuming under other settings
+    is refused.
     """
 
     source: DataFolder
@@ -46,15 +53,18 @@ class EndToEndRun:
 
     def run(self) -> DataFrame:
         """Do the stages that are not finished yet, and return the run's summary row."""
+        keep_settings(self.source.spark, self.folder, self.config.numbers | asdict(self.training))
         tables = self._append_staged_rows()
         billing = cleaning.clean_subscription_events(tables.subscription_events)
         events = cleaning.clean_app_events(tables.app_events)
         publish_view(billing, cleaning.SUBSCRIPTION_VIEW)
         publish_view(events, cleaning.APP_VIEW)
+        # The activity log is parsed and deduplicated once, for both its size and the features.
+        events = self._stage("real_app_events", lambda: events.select(*cleaning.EVENT_KEY))
         log_sizes, (checked, scores) = concurrently(
             self.source.spark,
             partial(self._stage, "clean_log_sizes", partial(_log_sizes, billing, events)),
-            partial(self._features_and_scores, tables),
+            partial(self._features_and_scores, tables, events),
         )
         return self._stage("run_summary", partial(self._report, scores, log_sizes, checked))
 
@@ -71,11 +81,18 @@ class EndToEndRun:
             warehouse.append(staged_records(self.source))
         return warehouse
 
-    def _features_and_scores(self, tables: Tables) -> tuple[DataFrame, DataFrame]:
-        features = self._stage(FEATURE_TABLE, partial(health_features, tables, self.config))
+    def _features_and_scores(
+        self, tables: Tables, real_events: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        features = self._stage(FEATURE_TABLE, partial(self._features, tables, real_events))
         checked = self._stage("feature_check", partial(check_grain, features, tables.merchants))
         return checked, self._stage("holdout_scores", partial(self._train, features))
 
+    def _features(self, tables: Tables, real_events: DataFrame) -> DataFrame:
+        frame = prediction_frame(tables.merchants, self.config)
+        usage = usage_of_real_events(frame, real_events, self.config.window_days)
+        return assess_tables(tables, self.config, frame, usage).select(*FEATURE_COLUMNS)
+
     def _train(self, features: DataFrame) -> DataFrame:
         model, scores = train_with_holdout(training_cohort(features), self.training)
         write_coefficients_report(self.source.spark, f"{self.folder}/{COEFFICIENTS_REPORT}", model)

@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.config import SEED, TRAIN_BEFORE, FeatureConfig
 from holdfast.operators import profiling
+from holdfast.operators.features import assess_tables
 from holdfast.operators.sampling import sample_rows
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import pin
@@ -26,9 +28,15 @@ def sample_feature_rows(
     seed: int = SEED,
     config: FeatureConfig = FeatureConfig(),
 ) -> DataFrame:
-    """Draw a few random feature rows for a spot check."""
+    """Draw a few random feature rows for a spot check, computing only those."""
+    inputs = Inputs(spark, data_dir)
+    if config.stored_table:
+        features = inputs.features(config)
+    else:
+        drawn = [row.merchant_id for row in sample_rows(inputs.merchants, size, seed).collect()]
+        features = assess_tables(inputs.where(F.col("merchant_id").isin(drawn)), config)
     shown = ("merchant_id", "is_pro_by_pred", "sms_fail_rate_30d", "roi_ratio_30d", LABEL)
-    return sample_rows(Inputs(spark, data_dir).features(config).select(*shown), size, seed)
+    return sample_rows(features.select(*shown), size, seed)
 
 
 def cohort_sanity_stats(

@@ -8,26 +8,31 @@ afterwards. That gives incremental jobs three guarantees without a table format:
 * ``read(before=n)`` gives a retry of batch ``n`` the same rows as its first attempt saw.
 
 A batch writes only its own rows. To keep the folders few, every 16 batches are compacted into
-one, every 16 of those again, and so on.
+one, every 16 of those again, and so on. Batch 0 is usually a backfill and is left out of that.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.timestamps import month_start
 from holdfast.runtime import pin, small_frame
 from holdfast.sources.files import committed_children, matching
+from holdfast.sources.pruning import in_ranges
 from holdfast.sources.schemas import ddl
-from holdfast.sources.tables import in_even_files, pin_as_table, write_table
+from holdfast.sources.tables import in_even_files, write_table
 
 COMPACTION_FACTOR = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet skips by page, but Spark pushes down no filter on a zoneless time, so days get a number.
+_DAY = "day_number"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class _Span(NamedTuple):
     """The batches that one folder holds."""
@@ -44,12 +49,20 @@ class _Span(NamedTuple):
         return cls(*map(int, name.removeprefix("batches=").split("-")))
 
 
+class _Selection(NamedTuple):
+    """The month partitions to list, by default all, and a condition on their rows."""
+
+    months: Sequence[str] | None = None
+    where: Column | None = None
+
+
 @dataclass
 class AppendTable:
     """A table whose batches add rows.
 
-    Null keys equal each other. A ``time_column``, which has to be part of the key, partitions the
-    table by month.
+    Null keys equal each other. A ``time_column``, which the key has to determine, partitions the
+    table by month and orders each file by day, so that single days can be read. ``order_column``
+    orders the files of a table without one, for reading ranges of that column.
     """
 
     spark: SparkSession
@@ -57,41 +70,46 @@ class AppendTable:
     columns: Mapping[str, str]
     key: Sequence[str]
     time_column: str | None = None
+    order_column: str | None = None
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch."""
         return max((span.last + 1 for span in self._spans()), default=0)
 
-    def read(self, before: int | None = None, months_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        days_of: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table now, or as it was before a batch.
 
-        ``months_of`` holds one column of dates or times. Only their months are listed and read.
+        ``days_of`` holds one column of dates or times, and only their days are read. Alternatively,
+        ``where`` is a condition on columns that the key determines, which reaches every scan.
         """
         spans = self._live_spans(before)
-        months = _months_of(months_of) if spans and months_of is not None else None
-        return self._visible(self._combine(spans, months)).select(*self.columns)
+        selection = _days(days_of) if spans and days_of is not None else _Selection(where=where)
+        return self._visible(self._combine(spans, selection)).select(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that the latest batch, whose number is ``batch``, stored."""
-        return self._visible(self._scan([_Span(batch, batch)])).select(*self.columns)
+        return self._visible(self._scan([_Span(batch, batch)], _Selection())).select(*self.columns)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as one batch, unless that batch is stored already."""
         if batch >= self.next_batch():
-            self._compact(before=batch)
+            self._compact_recent(before=batch)
             rows = rows.selectExpr(*(f"CAST({c} AS {t})" for c, t in self._stored_columns.items()))
-            if self.time_column:
-                rows = rows.withColumn("month", month_start(self.time_column))
-            self._write(rows, _Span(batch, batch))
+            self._write(rows, _Span(batch, batch), regroup=batch == 0 and bool(self.time_column))
 
     def merge(
         self, rows: DataFrame, batch: int, resolve: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Commit what ``resolve`` makes of ``rows`` and the stored rows that share their keys."""
         if 0 < self.next_batch() <= batch:
-            rows = pin_as_table(rows)
-            months = rows.select(self.time_column) if self.time_column else None
-            rows = resolve(rows, _match(self.read(batch, months), rows, self.key, "left_semi"))
+            rows = pin(rows)
+            days = rows.select(self.time_column) if self.time_column else None
+            rows = resolve(rows, _match(self.read(batch, days), rows, self.key, "left_semi"))
         self.commit(rows, batch)
 
     def append_new(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -99,6 +117,10 @@ class AppendTable:
         self.merge(rows, batch, lambda new, stored: _match(new, stored, self.key, "left_anti"))
         return self.read_batch(batch)
 
+    def compact(self) -> None:
+        """Rewrite all batches but the latest as one folder. Run it while no job writes the table."""
+        self._rewrite(self._live_spans(before=self.next_batch() - 1))
+
     def superseded_folders(self) -> list[str]:
         """Folders whose rows a compacted folder now holds. A retention job may remove them."""
         superseded = set(self._spans()) - set(self._live_spans())
@@ -108,10 +130,6 @@ class AppendTable:
     def _stored_columns(self) -> Mapping[str, str]:
         return self.columns
 
-    @property
-    def _partitioning(self) -> list[str]:
-        return ["month"] if self.time_column else []
-
     def _spans(self) -> list[_Span]:
         return [_Span.of_folder(name) for name in committed_children(self.spark, self.path)]
 
@@ -122,31 +140,47 @@ class AppendTable:
                 live.append(span)
         return live
 
-    def _compact(self, before: int) -> None:
+    def _compact_recent(self, before: int) -> None:
         size = 1
         while before > 0 and before % (size * COMPACTION_FACTOR) == 0:
             size *= COMPACTION_FACTOR
-        spans = [span for span in self._live_spans(before) if span.first >= before - size]
-        if len(spans) > 1:
-            rows = self._combine(spans).select(*self._stored_columns, *self._partitioning)
-            self._write(in_even_files(rows, *self._partitioning), _Span(before - size, before - 1))
-
-    def _write(self, rows: DataFrame, span: _Span) -> None:
-        write_table(rows, f"{self.path}/{span.folder}", *self._partitioning)
+        first = max(before - size, 1)
+        self._rewrite([span for span in self._live_spans(before) if span.first >= first])
 
-    def _scan(self, spans: Sequence[_Span], months: Sequence[str] | None = None) -> DataFrame:
+    def _rewrite(self, spans: Sequence[_Span]) -> None:
+        if len(spans) > 1:
+            rows = self._combine(spans, _Selection()).select(*self._stored_columns)
+            self._write(rows, _Span(spans[0].first, spans[-1].last), regroup=True)
+
+    def _write(self, rows: DataFrame, span: _Span, regroup: bool) -> None:
+        """Large writes ``regroup`` their rows, so that a day lies in few files."""
+        path = f"{self.path}/{span.folder}"
+        if self.time_column:
+            day = F.to_date(self.time_column)
+            rows = rows.withColumns({"month": month_start(day), _DAY: F.unix_date(day)})
+            rows = in_even_files(rows, _DAY) if regroup else rows
+            write_table(rows.sortWithinPartitions("month", _DAY, *self.key), path, "month", **_SMALL_PAGES)
+            return
+        rows = in_even_files(rows) if regroup else rows
+        if self.order_column:
+            write_table(rows.sortWithinPartitions(self.order_column), path, **_SMALL_PAGES)
+        else:
+            write_table(rows, path)
+
+    def _scan(self, spans: Sequence[_Span], selection: _Selection) -> DataFrame:
         folders = [span.folder for span in spans]
-        if months is not None:
-            pattern = f"{{{','.join(folders)}}}/month={{{','.join(months)}}}"
+        if selection.months is not None:
+            pattern = f"{{{','.join(folders)}}}/month={{{','.join(selection.months)}}}"
             folders = matching(self.spark, self.path, pattern)
-        schema = ddl({**self._stored_columns, "batches": "string", "month": "date"})
+        schema = ddl({**self._stored_columns, _DAY: "int", "batches": "string", "month": "date"})
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows if selection.where is None else rows.where(selection.where)
 
-    def _combine(self, spans: Sequence[_Span], months: Sequence[str] | None = None) -> DataFrame:
-        return self._scan(spans, months)
+    def _combine(self, spans: Sequence[_Span], selection: _Selection) -> DataFrame:
+        return self._scan(spans, selection)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -170,16 +204,25 @@ class KeyedTable(AppendTable):
             changes = changed.unionByName(_match(old, new, self.key, "left_anti"))
         self.commit(changes, batch)
 
+    def add(self, counts: DataFrame, batch: int) -> None:
+        """Add one row per key to the stored one, where all columns but the key are counts."""
+
+        def added_up(new: DataFrame, stored: DataFrame) -> DataFrame:
+            totals = (F.sum(name).alias(name) for name in self.columns if name not in self.key)
+            return new.unionByName(stored).groupBy(*self.key).agg(*totals)
+
+        self.merge(counts, batch, added_up)
+
     @property
     def _stored_columns(self) -> Mapping[str, str]:
         return {**self.columns, "deleted": "boolean"}
 
-    def _combine(self, spans: Sequence[_Span], months: Sequence[str] | None = None) -> DataFrame:
+    def _combine(self, spans: Sequence[_Span], selection: _Selection) -> DataFrame:
         # The oldest folder holds most rows, so it is filtered by the later keys and not grouped.
-        oldest = self._scan(spans[:1], months)
+        oldest = self._scan(spans[:1], selection)
         if len(spans) < 2:
             return oldest
-        later = self._scan(spans[1:], months)
+        later = self._scan(spans[1:], selection)
         latest = later.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batches").alias("row"))
         return _match(oldest, later, self.key, "left_anti").unionByName(latest.select("row.*"))
 
@@ -192,7 +235,9 @@ def _match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str)
     return rows.alias("mine").join(others.alias("other"), F.expr(same), how)
 
 
-def _months_of(moments: DataFrame) -> list[str]:
-    """The partition values of some dates or times, of which there is one per calendar month."""
-    month = F.coalesce(month_start(moments[0]).cast("string"), F.lit(_NULL_PARTITION))
-    return [value for (value,) in moments.select(month).distinct().collect()]
+def _days(moments: DataFrame) -> _Selection:
+    """The days of some dates or times, whose number the calendar bounds."""
+    day = F.to_date(moments[0])
+    month = F.coalesce(month_start(day).cast("string"), F.lit(_NULL_PARTITION))
+    days = moments.select(month, F.unix_date(day)).distinct().collect()
+    return _Selection(sorted({month for month, _ in days}), in_ranges(_DAY, ((n, n) for _, n in days)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.runtime import small_frame
-from holdfast.sources.batch_tables import AppendTable
 from holdfast.sources.csv_files import csv_path, read_csv
+from holdfast.sources.delivered_tables import DeliveredTable
 from holdfast.sources.files import exists
 from holdfast.sources.schemas import CSV_LINE_COLUMNS, TableSpec, ddl
 from holdfast.sources.tables import Tables, read_table
@@ -26,10 +26,10 @@ class DataFolder(Tables):
             return self._read(spec.name, spec.schema).selectExpr(*spec.columns)
         if exists(self.spark, csv_path(spec, self.path)):
             return read_csv(self.spark, spec, self.path)
-        batches = AppendTable(self.spark, f"{self.path}/{spec.name}", spec.columns, [spec.key])
-        if batches.next_batch() == 0:
+        delivered = DeliveredTable(self.spark, self.path, spec)
+        if delivered.next_batch() == 0:
             raise FileNotFoundError(f"{self.path} holds no table {spec.name}")
-        return batches.read()
+        return delivered.read().select(*spec.columns)
 
     def staged(self, spec: TableSpec) -> DataFrame:
         """The unchecked deliveries that are meant for a table; none if nothing was staged."""

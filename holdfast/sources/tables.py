@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast.runtime import output_folder
 from holdfast.sources.schemas import (
@@ -33,6 +33,10 @@ class Tables(ABC):
         """Just the given tables."""
         return TableSet({spec: self.table(spec) for spec in specs})
 
+    def where(self, condition: Column) -> "Tables":
+        """The rows of each table that meet a condition, such as one on ``merchant_id``."""
+        return TableSet({spec: rows.where(condition) for spec, rows in self.items()})
+
     def plus(self, more: "Tables") -> "Tables":
         """These tables with the rows of ``more`` added, without copying anything."""
         frames = dict(self.items())
@@ -71,9 +75,9 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Replace a table as a whole, and mark it as committed once every file is in place."""
-    options = {
+    options |= {
         "partitionOverwriteMode": "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
@@ -92,7 +96,10 @@ def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, but as Parquet. That is slower, and tells the optimizer the rows' true size."""
+    """Like ``pin``, but as Parquet, which is slower and tells the optimizer the rows' true size.
+
+    Spark never cleans such a table up, so this is not for the micro-batches of a stream.
+    """
     return publish_table(rows, output_folder(rows.sparkSession, None))
 
 

@@ -1,6 +1,6 @@
 """Streams that watch failed SMS and integration errors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.canonical import (
@@ -10,7 +10,6 @@ from holdfast.functions.canonical import (
     SMS_TYPES,
     TROUBLE_TYPES,
 )
-from holdfast.functions.timestamps import days, month_start
 from holdfast.operators import friction
 from holdfast.operators.cleaning import clean_subscription_events, timed
 from holdfast.operators.episodes import merge_episodes, single_episodes
@@ -21,15 +20,17 @@ from holdfast.sources.schemas import SUBSCRIPTION_EVENTS
 from holdfast.streaming.base import StreamJob
 
 
-def _merchant_months(rows: DataFrame, moment: str, *day_offsets: int) -> DataFrame:
-    """Each merchant with the months that its rows fall in when moved by any of the offsets."""
-    months = F.array(*(month_start(F.col(moment) + days(offset)) for offset in day_offsets))
-    return rows.select("merchant_id", F.explode(months).alias("month")).distinct()
+def _merchant_days(rows: DataFrame, moment: str, first: int, last: int) -> DataFrame:
+    """Each merchant with every ``day`` from ``first`` to ``last`` days after one of its rows."""
+    own = rows.select("merchant_id", F.to_date(moment).alias("day")).distinct()
+    offsets = own.withColumn("offset", F.explode(F.lit(list(range(first, last + 1)))))
+    return offsets.select("merchant_id", F.date_add("day", "offset").alias("day")).distinct()
 
 
-def _within(rows: DataFrame, month: Column, merchant_months: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("month", month)
-    return keyed.join(merchant_months, ["merchant_id", "month"], "left_semi").select(rows.columns)
+def _on_days(rows: DataFrame, moment: str, merchant_days: DataFrame) -> DataFrame:
+    """The rows on those days. A day bounds one merchant's real events, so no key is hot."""
+    dated = rows.withColumn("day", F.to_date(moment))
+    return dated.join(merchant_days, ["merchant_id", "day"], "left_semi").select(rows.columns)
 
 
 class HourlyHealthStream(StreamJob):
@@ -42,18 +43,14 @@ class HourlyHealthStream(StreamJob):
     @property
     def hours(self) -> KeyedTable:
         columns = self._KEY | self._COUNTS
-        return KeyedTable(self.spark, f"{self.folder}/hours", columns, [*self._KEY])
+        return KeyedTable(self.spark, f"{self.folder}/hours", columns, [*self._KEY], "hour_start")
 
     def source(self) -> DataFrame:
         return self._event_stream(*SMS_TYPES, INTEGRATION_ERROR)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        def added_up(new: DataFrame, stored: DataFrame) -> DataFrame:
-            totals = (F.sum(name).alias(name) for name in self._COUNTS)
-            return new.unionByName(stored).groupBy(*self._KEY).agg(*totals)
-
         fresh = self._fresh_events(rows, batch)
-        self.hours.merge(friction.hourly_counts(fresh, self.inputs.merchants), batch, added_up)
+        self.hours.add(friction.hourly_counts(fresh, self.inputs.merchants), batch)
 
     def result(self) -> DataFrame:
         fail_rate = F.try_divide("n_failed", F.expr("n_sent + n_failed"))
@@ -63,37 +60,40 @@ class HourlyHealthStream(StreamJob):
 class FrictionAlertStream(StreamJob):
     """Keeps the seven-day windows in which a merchant's SMS mostly fail or its errors pile up.
 
-    A micro-batch recomputes the windows of the merchants and months that it reaches, so late
-    successes also withdraw an alert.
+    A micro-batch adds its events to daily counts and recomputes the windows that they fall in, so
+    late successes also withdraw an alert.
     """
 
     name = "friction_alerts"
     window_days = 7
+    _COUNTS = dict.fromkeys(("n_attempts", "n_failed", "n_errors"), "bigint")
 
     @property
     def alerts(self) -> KeyedTable:
         key = {"merchant_id": "bigint", "window_start": "date"}
-        counts = dict.fromkeys(("n_attempts", "n_failed", "n_errors"), "bigint")
-        flags = dict.fromkeys(("sms_alert", "error_alert"), "boolean")
-        path = f"{self.folder}/alerts"
-        return KeyedTable(self.spark, path, key | counts | flags, [*key], "window_start")
+        columns = key | self._COUNTS | dict.fromkeys(("sms_alert", "error_alert"), "boolean")
+        return KeyedTable(self.spark, f"{self.folder}/alerts", columns, [*key], "window_start")
+
+    @property
+    def daily(self) -> KeyedTable:
+        key = {"merchant_id": "bigint", "day": "date"}
+        return KeyedTable(self.spark, f"{self.folder}/daily", key | self._COUNTS, [*key], "day")
 
     def source(self) -> DataFrame:
         return self._event_stream(*SMS_TYPES, INTEGRATION_ERROR)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._fresh_events(rows, batch)
+        self.daily.add(friction.daily_counts(self._fresh_events(rows, batch)), batch)
+        changed, reach = self.daily.read_batch(batch), self.window_days - 1
         if batch == 0:
-            self.alerts.commit(self._alerts_of(friction.daily_counts(fresh)), batch)
+            self.alerts.commit(self._alerts_of(changed), batch)
             return
-        reached = pin(_merchant_months(fresh, "event_timestamp", 0, 1 - self.window_days))
-        # A window that starts in one month can end in the next.
-        needed = reached.select(F.explode(F.array("month", F.add_months("month", 1))))
-        daily = friction.daily_counts(self._event_ledger().read(months_of=needed))
-        alerts = self._alerts_of(daily.join(reached, "merchant_id", "left_semi"))
-        stored = self.alerts.read(before=batch, months_of=reached.select("month"))
-        month = month_start("window_start")
-        self.alerts.replace(_within(stored, month, reached), _within(alerts, month, reached), batch)
+        starts = pin(_merchant_days(changed, "day", -reach, 0))
+        needed = _merchant_days(changed, "day", -reach, reach)
+        alerts = self._alerts_of(_on_days(self.daily.read(days_of=needed.select("day")), "day", needed))
+        stored = self.alerts.read(before=batch, days_of=starts.select("day"))
+        old, new = (_on_days(rows, "window_start", starts) for rows in (stored, alerts))
+        self.alerts.replace(old, new, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -105,8 +105,8 @@ class FrictionAlertStream(StreamJob):
 class ErrorBurstStream(StreamJob):
     """Keeps each merchant's bursts of errors and failed SMS. A late event can join two bursts.
 
-    A burst is filed under its month, or under none if it crosses into another. So a micro-batch
-    finds every burst that it can touch in the months around its events and the few unfiled ones.
+    A burst is filed under its first day, or under none if it outlasts the next. So a micro-batch
+    finds every burst that it can touch in the days around its events and the few unfiled ones.
     """
 
     name = "error_bursts"
@@ -123,11 +123,10 @@ class ErrorBurstStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh = self._fresh_events(rows, batch)
-        around = _merchant_months(fresh, "event_timestamp", -1, 1)
-        months = around.select(F.explode(F.array("month", F.lit(None))))
-        nearby = self.bursts.read(before=batch, months_of=months).join(
-            around, "merchant_id", "left_semi"
-        )
+        around = _merchant_days(fresh, "event_timestamp", -2, 1)
+        days = around.select(F.explode(F.array("day", F.lit(None))))
+        merchants = fresh.select("merchant_id").distinct()
+        nearby = self.bursts.read(batch, days).join(merchants, "merchant_id", "left_semi")
         singles = single_episodes(
             fresh,
             n_errors=F.col("event_type") == INTEGRATION_ERROR,
@@ -135,8 +134,9 @@ class ErrorBurstStream(StreamJob):
         )
         episodes = singles.unionByName(nearby.drop("filed_under"))
         merged = merge_episodes(episodes, self.max_gap_seconds)
-        month = F.when(month_start("first_ts") == month_start("last_ts"), month_start("first_ts"))
-        self.bursts.replace(nearby, merged.withColumn("filed_under", month), batch)
+        first_day = F.to_date("first_ts")
+        filed_under = F.when(F.datediff(F.to_date("last_ts"), first_day) <= 1, first_day)
+        self.bursts.replace(nearby, merged.withColumn("filed_under", filed_under), batch)
 
     def result(self) -> DataFrame:
         return self.bursts.read().drop("filed_under")
@@ -174,16 +174,13 @@ class CancelTroubleStream(StreamJob):
         return self.cancels.read()
 
     def _stored_cancels_after(self, events: DataFrame, batch: int) -> DataFrame:
-        reached = pin(_merchant_months(events, "event_timestamp", 0, self.lookback_days))
-        stored = self.cancels.read(before=batch, months_of=reached.select("month"))
-        return self._of_merchants(stored, reached, spread_by="event_id").select(*self._CANCEL)
+        reached = _merchant_days(events, "event_timestamp", 0, self.lookback_days)
+        stored = self.cancels.read(before=batch, days_of=reached.select("day"))
+        merchants = events.select("merchant_id").distinct()
+        affected = lookup_join(stored, merchants, "merchant_id", "event_id", how="left_semi")
+        return affected.select(*self._CANCEL)
 
     def _trouble_near(self, cancels: DataFrame) -> DataFrame:
-        needed = _merchant_months(cancels, "cancel_ts", 0, -self.lookback_days)
-        trouble = self._event_ledger().read(months_of=needed.select("month"))
-        return self._of_merchants(trouble, needed, spread_by="event_timestamp")
-
-    @staticmethod
-    def _of_merchants(rows: DataFrame, wanted: DataFrame, spread_by: str) -> DataFrame:
-        merchants = wanted.select("merchant_id").distinct()
-        return lookup_join(rows, merchants, "merchant_id", spread_by, how="left_semi")
+        needed = _merchant_days(cancels, "cancel_ts", -self.lookback_days, 0)
+        trouble = self._event_ledger().read(days_of=needed.select("day"))
+        return _on_days(trouble, "event_timestamp", needed)

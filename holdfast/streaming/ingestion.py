@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from holdfast.operators.incremental import CleanEventLog
 from holdfast.operators.validation import distinct_deliveries
 from holdfast.operators.warehouse import Warehouse
-from holdfast.sources.schemas import APP_EVENTS, MERCHANTS, to_records
+from holdfast.sources.batch_tables import AppendTable
+from holdfast.sources.schemas import APP_EVENTS, MERCHANTS, from_records, to_records
 from holdfast.sources.tables import TableSet
 from holdfast.streaming.base import StreamJob
 
@@ -13,8 +14,8 @@ from holdfast.streaming.base import StreamJob
 class DeliveryStream(StreamJob):
     """Stores each valid event of the at-least-once activity feed once and quarantines the rest.
 
-    Within a micro-batch the earliest delivery of a key wins. Across micro-batches the earlier
-    batch does, so the feed has to write its files in the order in which it received the rows.
+    The delivery of a key that was received first wins, in whatever order the files come. The stored
+    log's ids are sorted into a table once, so that a micro-batch reads only the ids near its own.
     """
 
     name = "app_event_intake"
@@ -23,13 +24,21 @@ class DeliveryStream(StreamJob):
     def warehouse(self) -> Warehouse:
         """Merchants count as known once they are stored or have been delivered complete."""
         delivered = self.inputs.staged(MERCHANTS).dropna(subset=MERCHANTS.never_null)
-        base = self.inputs.only(MERCHANTS, APP_EVENTS).plus(TableSet({MERCHANTS: delivered}))
+        merchants = self.inputs.merchants.unionByName(delivered.select(*MERCHANTS.columns))
+        stored = from_records(APP_EVENTS, to_records(APP_EVENTS, self._stored_ids.read()))
+        base = TableSet({MERCHANTS: merchants, APP_EVENTS: stored})
         return Warehouse(self.spark, self.folder, base, specs=[APP_EVENTS], copy_base=False)
 
+    @property
+    def _stored_ids(self) -> AppendTable:
+        path, key = f"{self.folder}/stored_ids", {"event_id": "bigint"}
+        return AppendTable(self.spark, path, key, [*key], order_column="event_id")
+
     def source(self) -> DataFrame:
         return self._staged_stream(APP_EVENTS)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        self._stored_ids.commit(self.inputs.app_events.repartitionByRange("event_id"), batch=0)
         self.warehouse.append(to_records(APP_EVENTS, distinct_deliveries(rows)))
 
     def result(self) -> DataFrame:

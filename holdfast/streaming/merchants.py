@@ -9,22 +9,24 @@ from holdfast.functions.timestamps import SECONDS_PER_DAY, days_since
 from holdfast.operators import features
 from holdfast.operators.cleaning import clean_subscription_events, timed
 from holdfast.operators.episodes import merge_episodes, single_episodes
+from holdfast.operators.incremental import reached_assessments
 from holdfast.operators.scorecard import early_risk
 from holdfast.operators.subscriptions import current_states
-from holdfast.runtime import concurrently, pin
+from holdfast.runtime import concurrently, pin, small_frame
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.schemas import (
     APP_EVENTS,
     FACT_TABLES,
     FEATURE_COLUMNS,
     LABEL,
+    MERCHANTS,
     SALES,
     SUBSCRIPTION_EVENTS,
     from_records,
     to_records,
     union_all,
 )
-from holdfast.sources.tables import pin_as_table
+from holdfast.sources.tables import TableSet
 from holdfast.streaming.base import StreamJob
 
 
@@ -62,7 +64,8 @@ class EarlyRiskStream(StreamJob):
 
     Every feature is a sum, minimum or maximum over facts, or follows from those. So a micro-batch
     computes the features of its own new facts and folds them into the stored rows. Facts are not
-    read again, so a merchant has to be known before its facts come and keep its install date.
+    read again, so a merchant has to be known before its facts come and keep its install date. Only
+    young merchants' features can still change, so the table is kept in order of that date.
     """
 
     name = "early_risk"
@@ -70,8 +73,8 @@ class EarlyRiskStream(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        columns = {**FEATURE_COLUMNS, "risk": "double"}
-        return KeyedTable(self.spark, f"{self.folder}/features", columns, ["merchant_id"])
+        path, columns = f"{self.folder}/features", {**FEATURE_COLUMNS, "risk": "double"}
+        return KeyedTable(self.spark, path, columns, ["merchant_id"], "install_date")
 
     def source(self) -> DataFrame:
         records = union_all(to_records(spec, self._stream(spec)) for spec in FACT_TABLES)
@@ -81,8 +84,7 @@ class EarlyRiskStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         frame = features.prediction_frame(self.inputs.merchants, self.config)
         if batch > 0:
-            touched = rows.select("merchant_id").distinct()
-            frame = pin_as_table(frame.join(touched, "merchant_id", "left_semi"))
+            frame = pin(reached_assessments(frame, rows))
         billing = clean_subscription_events(from_records(SUBSCRIPTION_EVENTS, rows))
         window_days = self.config.window_days
         known = features.known_events(frame, from_records(APP_EVENTS, rows), window_days)
@@ -95,7 +97,12 @@ class EarlyRiskStream(StreamJob):
         self.table.merge(self._scored(of_batch), batch, self._changed)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        """Until the first fact file starts a micro-batch, every merchant has the features of none."""
+        if self.table.next_batch() > 0:
+            return self.table.read()
+        no_facts = {spec: small_frame(self.spark, [], spec.schema) for spec in FACT_TABLES}
+        tables = TableSet({MERCHANTS: self.inputs.merchants, **no_facts})
+        return self._scored(features.health_features(tables, self.config))
 
     @property
     def _counted_events(self) -> AppendTable:
@@ -126,6 +133,10 @@ class DashboardSilenceStream(StreamJob):
     A stored row is a spell of regular views together with the silence after it. A merchant's last
     silence is still running, so it is measured against the log's clock when the table is read, and
     the passing of time rewrites nothing.
+
+    A row is filed under the day on which its silence ended, or under none while that is running. A
+    view that comes on time touches only a running one. Ended ones are read only for views from
+    before a merchant's last spell, and only between those views and that spell.
     """
 
     name = "dashboard_silence"
@@ -133,9 +144,9 @@ class DashboardSilenceStream(StreamJob):
 
     @property
     def spells(self) -> KeyedTable:
-        times = dict.fromkeys(("first_ts", "last_ts", "next_view_ts"), "timestamp_ntz")
-        columns = {"merchant_id": "bigint", **times}
-        return KeyedTable(self.spark, f"{self.folder}/spells", columns, ["merchant_id", "first_ts"])
+        key = {"merchant_id": "bigint", "first_ts": "timestamp_ntz", "next_view_ts": "timestamp_ntz"}
+        columns = key | {"last_ts": "timestamp_ntz"}
+        return KeyedTable(self.spark, f"{self.folder}/spells", columns, [*key], "next_view_ts")
 
     @property
     def clock(self) -> AppendTable:
@@ -147,8 +158,7 @@ class DashboardSilenceStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         views = single_episodes(timed(rows, DASHBOARD_VIEW))
-        viewers = views.select("merchant_id").distinct()
-        stored = self.spells.read(before=batch).join(viewers, "merchant_id", "left_semi")
+        stored = self._spells_from(views, batch) if batch > 0 else self.spells.read(before=0)
         spells = merge_episodes(
             views.unionByName(stored.drop("next_view_ts")), self.silence_days * SECONDS_PER_DAY - 1
         )
@@ -170,3 +180,14 @@ class DashboardSilenceStream(StreamJob):
             .where(F.col("silent_days") >= self.silence_days)
             .withColumnRenamed("last_ts", "last_view_ts")
         )
+
+    def _spells_from(self, views: DataFrame, batch: int) -> DataFrame:
+        """Each viewer's stored rows from the one that covers its earliest new view onwards."""
+        viewers = views.groupBy("merchant_id").agg(F.min("first_ts").alias("earliest"))
+        no_day = small_frame(self.spark, [(None,)], "day date")
+        running = pin(self.spells.read(batch, no_day).join(viewers, "merchant_id"))
+        late = running.where("earliest < first_ts")
+        between = late.selectExpr("sequence(min(date(earliest)), max(date(first_ts))) AS days")
+        ended = self.spells.read(batch, between.select(F.explode("days")))
+        reopened = ended.join(late.select("merchant_id", "earliest"), "merchant_id")
+        return running.unionByName(reopened.where("next_view_ts > earliest")).drop("earliest")

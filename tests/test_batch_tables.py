@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from holdfast.runtime import small_frame
 from holdfast.sources import batch_tables
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
+from holdfast.sources.pruning import covering
 from holdfast.sources.schemas import ddl
+from tests.support.costs import rows_read
 from tests.support.results import tuples
 
 COLUMNS = {"id": "int", "day": "date", "value": "string"}
@@ -81,11 +83,27 @@ def test_other_months_are_not_opened(log, rows, out_dir):
     log.commit(rows((1, JANUARY, "a"), (2, MARCH, "b"), (3, None, "c")), 0)
     (january_file,) = Path(out_dir).glob("*/month=2024-01-01/*.parquet")
     january_file.write_text("deliberately corrupted for this test")
-    wanted = rows((0, date(2024, 3, 20), ""), (0, None, "")).select("day")
-    assert tuples(log.read(months_of=wanted), "id") == [(2,), (3,)]
+    wanted = rows((0, MARCH, ""), (0, None, "")).select("day")
+    assert tuples(log.read(days_of=wanted), "id") == [(2,), (3,)]
 
 
-def test_compaction_keeps_the_rows_and_the_folders_few(table, rows, out_dir, monkeypatch):
+def test_reading_a_day_skips_the_rest_of_its_month(spark, log, rows):
+    month = "id", "DATE '2024-01-01' + int(id % 31) AS day", "'' AS value"
+    log.commit(spark.range(310_000).selectExpr(*month), 0)
+    day = log.read(days_of=rows((0, JANUARY, "")).select("day"))
+    with rows_read(spark) as read:
+        assert day.count() == 10_000
+    assert read.total < 15_000
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [5], [None, -(2**63), 7, 8, 2**63 - 1], range(0, 9000, 7)])
+def test_covering_ranges_hold_every_wanted_value(spark, wanted):
+    values = small_frame(spark, [(value,) for value in wanted], "id bigint")
+    strangers = small_frame(spark, [(-(10**18),), (10**18,)], "id bigint")
+    assert tuples(values.union(strangers).where(covering("id", values))) == tuples(values)
+
+
+def test_compaction_keeps_the_rows_and_spares_the_backfill(table, rows, out_dir, monkeypatch):
     monkeypatch.setattr(batch_tables, "COMPACTION_FACTOR", 2)
     table.commit(rows((0, MARCH, "doomed"), (1, None, "0")), 0)
     for batch in (1, 2, 3, 4):
@@ -93,4 +111,12 @@ def test_compaction_keeps_the_rows_and_the_folders_few(table, rows, out_dir, mon
     table.replace(rows((0, MARCH, "doomed")), rows(), 5)
     table.commit(rows((2, JANUARY, "6")), 6)
     assert tuples(table.read()) == [(1, None, "4"), (2, JANUARY, "6")]
-    assert len(list(Path(out_dir).iterdir())) - len(table.superseded_folders()) == 3
+
+    def live_batches() -> list[tuple[int, ...]]:
+        live = set(map(str, Path(out_dir).iterdir())) - set(table.superseded_folders())
+        return sorted(tuple(map(int, folder.rpartition("=")[2].split("-"))) for folder in live)
+
+    assert live_batches() == [(0, 0), (1, 3), (4, 5), (6, 6)]
+    table.compact()
+    assert live_batches() == [(0, 5), (6, 6)]
+    assert tuples(table.read()) == [(1, None, "4"), (2, JANUARY, "6")]

@@ -12,6 +12,7 @@ from holdfast.config import FeatureConfig
 from holdfast.plans.cleaning.jobs import clean_app_events, clean_subscription_events
 from holdfast.plans.features.jobs import merchant_health_features, weekly_health_snapshots
 from holdfast.plans.profiling.jobs import sample_feature_rows
+from holdfast.plans.views import register_views
 from holdfast.runtime import concurrently
 from holdfast.sources.schemas import LABEL, NUMERIC_FEATURES
 from tests.support.awkward import awkward_tables
@@ -99,6 +100,23 @@ def test_jobs_can_reuse_a_stored_feature_table_in_place_of_the_facts(spark, awkw
     concurrently(spark, *(partial(compare, all_jobs()[name]) for name in names))
 
 
+def test_a_stored_feature_table_is_refused_under_other_numbers(spark, folder, out_dir):
+    merchant_health_features(spark, folder, out_dir, FeatureConfig(window_days=7))
+    config = FeatureConfig(stored_table=f"{out_dir}/merchant_health_features")
+    for name in ("early_risk_scores", "leakage_impact"):
+        with pytest.raises(ValueError, match="window_days=7"):
+            all_jobs()[name](spark, folder, config=config)
+
+
+def test_one_call_names_the_tables_for_sql_in_a_new_session(spark, folder, empty_dir, out_dir):
+    merchant_health_features(spark, folder, out_dir)
+    session = spark.newSession()
+    names = register_views(session, folder)
+    assert [session.table(name).count() for name in names] == [5, 8, 15, 6, 8, 13, 5]
+    register_views(session, empty_dir, out_dir)
+    assert session.sql("SELECT sum(churn_by_90) FROM merchant_health_features").first() == (2,)
+
+
 def test_the_cleaned_logs_replace_their_views(spark, folder, awkward_dir):
     for data_dir in (awkward_dir, folder):
         clean_app_events(spark, data_dir)

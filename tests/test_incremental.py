@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from holdfast.config import FeatureConfig
 from holdfast.expected_sql import expected_sql
 from holdfast.operators.incremental import MerchantTable, merchant_changes
 from holdfast.operators.warehouse import Warehouse
@@ -16,9 +17,9 @@ from holdfast.plans.modelling.end_to_end import check_grain
 from holdfast.plans.modelling.jobs import churn_end_to_end
 from holdfast.runtime import small_frame
 from holdfast.sources.data_folder import DataFolder
-from holdfast.sources.schemas import MERCHANTS, STORED_TABLES, to_records
+from holdfast.sources.schemas import APP_EVENTS, MERCHANTS, STORED_TABLES, to_records
 from tests.support.awkward import awkward_tables
-from tests.support.folders import data_folder
+from tests.support.folders import add_file, data_folder
 from tests.support.optimum import pairwise_auc
 from tests.support.results import assert_same_rows, expected, query, tuples
 from tests.support.stops import run_until_finished, watch_writes
@@ -114,6 +115,29 @@ def test_refreshing_features_equals_rebuilding_them(
         assert_same_rows(refreshed, rebuilt.append_column("refreshed", pa.array(flags)))
 
 
+def test_three_deliveries_out_of_order_equal_one_run_over_all(spark, tmp_path, out_dir):
+    def sms(delivery: int, event: int, merchant: int) -> tuple:
+        return delivery, f"2024-03-0{delivery}", event, merchant, f"2024-02-0{delivery}", "sms_sent", None
+
+    folder = data_folder(tmp_path, dim_merchants=[(n, "2024-01-01", None, None, None, 1) for n in (1, 2)])
+    deliveries = [
+        {"staged_app_events": [sms(2, 10, merchant=1), sms(3, 11, merchant=2), sms(4, 12, merchant=3)]},
+        {"staged_app_events": [sms(5, 13, merchant=1), sms(1, 11, merchant=1)]},
+        {"staged_merchants": [(6, "2024-03-06", 3, "2024-01-01", None, None, None, 1)]},
+    ]
+    for number, staged in enumerate(deliveries):
+        ((name, rows),) = staged.items()
+        add_file(folder, name, rows)
+        alone = data_folder(tmp_path / str(number), dim_merchants=tuples(query(folder, "FROM dim_merchants")), **staged)
+        features = refresh_health_features(spark, alone, out_dir)
+
+    assert tuples(features, "merchant_id", "sms_sent_30d", "refreshed") == [(1, 3, True), (2, 0, False), (3, 1, True)]
+    warehouse = Warehouse(spark, f"{out_dir}/refreshed_features/appended", DataFolder(spark, folder))
+    fates = expected(folder, "append_staged_rows")
+    assert_same_rows(warehouse.verdicts.read().select(fates.column_names), fates)
+    assert_same_rows(warehouse.deliveries(APP_EVENTS), expected(folder, "stream_append_app_events"))
+
+
 def test_the_whole_chain_resumes_without_repeating_a_stage(
     spark, awkward_dir, grown_dir, out_dir, monkeypatch
 ):
@@ -140,6 +164,10 @@ def test_the_whole_chain_resumes_without_repeating_a_stage(
     assert summary.auc == pytest.approx(pairwise_auc(test.churn_probability, test.churn_by_90))
     report = Path(out_dir, "end_to_end/reports/baseline_metrics.txt").read_text()
     assert f"ROC-AUC: {summary.auc:.3f}" in report
+    features = spark.read.parquet(f"{out_dir}/end_to_end/merchant_health_features")
+    assert_same_rows(features, expected(grown_dir, "merchant_health_features"))
+    with pytest.raises(ValueError, match="prediction_day=45"):
+        churn_end_to_end(spark, awkward_dir, out_dir, FeatureConfig(prediction_day=15))
 
 
 @pytest.mark.parametrize("feature_ids", [[1], [1, 2, 2], [1, 3]])

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from holdfast.config import FeatureConfig
-from holdfast.operators.features import health_features
+from holdfast.operators.features import features_by_prediction_day, health_features
 from holdfast.plans.activity.jobs import approx_active_merchants, sms_provider_incidents
 from holdfast.plans.cleaning.jobs import clean_app_events
 from holdfast.plans.features.jobs import training_cohort
-from holdfast.plans.profiling.jobs import verify_features
+from holdfast.plans.profiling.jobs import sample_feature_rows, verify_features
 from holdfast.plans.scoring.jobs import early_risk_scores
 from holdfast.sources.data_folder import DataFolder
 
@@ -47,6 +47,18 @@ def test_a_large_merchant_table_is_salted_and_not_broadcast(spread_spark, awkwar
     assert sum("_salt" in join for join in steps(features, "SortMergeJoin")) == 2
 
 
+def test_single_events_are_shuffled_once_and_only_as_parsed_keys(spread_spark, awkward_dir, steps):
+    tables = DataFolder(spread_spark, awkward_dir)
+    for features in (health_features(tables), features_by_prediction_day(tables, [15, 45])):
+        (shuffle,) = [step for step in steps(features, "Exchange") if "event_timestamp" in step]
+        assert "Input [4]" in shuffle and "_salt" in shuffle and "event_id" not in shuffle
+
+
+def test_the_ids_of_a_sample_reach_every_scan(spread_spark, awkward_dir, steps):
+    scans = steps(sample_feature_rows(spread_spark, awkward_dir), "Scan parquet")
+    assert len(scans) >= 4 and all("In(merchant_id" in scan for scan in scans)
+
+
 def test_label_checks_read_neither_large_table(spark, sample_dir, steps):
     scans = "".join(steps(verify_features(spark, sample_dir), "Scan parquet"))
     assert re.findall(r"/(fact_\w+)\.parquet", scans) == ["fact_subscription_events"]

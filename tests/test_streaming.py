@@ -9,6 +9,7 @@ import pytest
 
 from holdfast.catalog import jobs_of
 from holdfast.sources import batch_tables
+from holdfast.sources.schemas import FACT_TABLES
 from holdfast.streaming import jobs
 from holdfast.streaming.friction import HourlyHealthStream
 from holdfast.streaming.ingestion import DeliveryStream
@@ -35,7 +36,7 @@ def interrupted_runs(spark, tmp_path_factory):
     for name, rows in awkward_tables().items():
         random.Random(name).shuffle(rows)
         if name == "staged_app_events":
-            rows = sorted(rows, key=lambda row: (row[1], row[0])) + rows[:20]
+            rows += rows[:20]
         size = -(-len(rows) // FILES.get(name, 1))
         for start in range(0, len(rows), size):
             add_file(folder, name, rows[start : start + size])
@@ -105,6 +106,15 @@ def test_a_merchant_keeps_its_counts_when_its_profile_changes(spark, tmp_path, o
     assert tuples(table, "country", "sms_sent_30d") == [("AU", 2)]
 
 
+def test_merchants_have_their_rows_before_any_fact_file_arrives(spark, tmp_path, out_dir):
+    add_file(tmp_path, "dim_merchants", [(n, "2024-01-01", "NZ", None, None, 1) for n in (1, 2)])
+    for spec in FACT_TABLES:
+        (tmp_path / f"{spec.name}.parquet").mkdir()
+    assert tuples(jobs.stream_early_risk(spark, str(tmp_path), out_dir), "sms_sent_30d") == [(0,), (0,)]
+    add_file(tmp_path, "fact_app_events", [(1, 1, "2024-02-01", "sms_sent", None)])
+    assert tuples(jobs.stream_early_risk(spark, str(tmp_path), out_dir), "sms_sent_30d") == [(0,), (1,)]
+
+
 def test_the_feed_is_split_between_the_event_table_and_the_quarantine(spark, awkward_dir):
     stream = DeliveryStream(spark, awkward_dir)
     fates = stream.catch_up()
