@@ -17,6 +17,9 @@ from holdfast.runtime import output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Fifty words of about five bytes each, their spaces included.
+MIN_PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that resemble none of the languages that the documents' own labels teach.
@@ -36,7 +39,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out all occurrences of passages of 400 bytes or more that repeat, and update ``n_chars``.
+    """Cut out all occurrences of long passages that repeat, and update ``n_chars``.
 
     A document that this leaves without a word goes. All others that nothing is cut from, null and
     empty ones too, stay as they are.
@@ -44,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text"))
     return (
-        remove_repeats(docs.select(*DOCUMENT_COLUMNS))
+        remove_repeats(docs.select(*DOCUMENT_COLUMNS), MIN_PASSAGE_BYTES)
         .where(untouched | F.col("kept_text").rlike(WORD))
         .withColumns({"text": F.col("kept_text"), "n_chars": n_chars})
         .select(*DOCUMENT_COLUMNS)
@@ -52,7 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop every row whose text holds a benchmark item. Null and empty texts stay."""
     benchmark = corpus_table(spark, data_dir, "benchmark")
     marked = mark_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
     return marked.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
