@@ -1,8 +1,8 @@
 """The chat template: conversations as one text with marked turns and a loss mask, and back.
 
-A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Every ``<|``
-inside a role or text is escaped, so a message can forge neither these markers nor other control
-tokens of that form.
+A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Every
+``<|`` inside a role or text is escaped, so a message can forge neither these markers nor other
+control tokens of that form.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,9 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 
-def format_conversations(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
     """One row per ``tree_id`` and ``branch`` of :func:`holdfast.llm.reply_trees.best_paths`.
 
     It has the ``formatted`` text, ``n_turns`` and the ``loss_spans``: the ``start`` (from 0) and
@@ -67,7 +69,7 @@ def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
 
 
 def escape(text: Column) -> Column:
-    r"""Put one more backslash into ``<|``, ``<\|``, ``<\\|`` and so on. All other text stays as it is."""
+    r"""Put one more backslash into ``<|``, ``<\|``, ``<\\|`` and so on, and change nothing else."""
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
 
 

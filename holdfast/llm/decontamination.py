@@ -51,7 +51,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         .withColumn("shift", F.col("position") - F.col("item_position"))
         .withColumn("opens", jumps)
         .withColumn("occurrence", F.count_if("opens").over(by_shift))
-        .select("*", F.posexplode(F.arrays_zip("shapes", "originals", "values")).alias("i", "token"))
+        .select(
+            "*", F.posexplode(F.arrays_zip("shapes", "originals", "values")).alias("i", "token")
+        )
     )
 
     original, value = F.col("token.originals"), F.col("token.values")
@@ -122,7 +124,8 @@ def _hits(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
-    # A copy in one case throughout shows no names, so items are also looked for with theirs left in.
+    # A copy in one case throughout shows no names, so items are also looked for with theirs left
+    # in.
     forms = with_template(items).unionByName(with_template(items, mask_names=False))
     names = {"position": "item_position", "n_tokens": "item_tokens", "values": "originals"}
     return _windows(forms, size).withColumnsRenamed(names).distinct()
@@ -131,8 +134,8 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
 def _windows(templated: DataFrame, size: int) -> DataFrame:
     """A row per window: its ``position``, its ``key``, and hashes of its template and its tokens.
 
-    A window that is mostly slots, such as part of a table, would match far too much by its template,
-    so its key comes from its tokens.
+    A window that is mostly slots, such as part of a table, would match far too much by its
+    template, so its key comes from its tokens.
     """
     others = [name for name in templated.columns if name not in ("template", "tokens")]
     position = F.col("position")

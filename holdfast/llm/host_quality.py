@@ -154,7 +154,9 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
 
     # Most texts have no repeat and skip the sort.
     has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    placed = F.transform(windows, lambda key, start: F.struct(key.alias("key"), start.alias("start")))
+    placed = F.transform(
+        windows, lambda key, start: F.struct(key.alias("key"), start.alias("start"))
+    )
     rows = rows.withColumn("windows", F.when(has_repeat, F.sort_array(placed)).otherwise(F.array()))
     equal_neighbours = F.zip_with(
         windows,

@@ -1,7 +1,4 @@
-"""The corpus operators as jobs over a data folder, which holds each table as ``<table>.parquet``."""
-
-import itertools
-from collections.abc import Sequence
+"""The corpus operators as jobs over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,38 +6,17 @@ from pyspark.sql import functions as F
 from holdfast.llm.decontamination import mark_contaminated
 from holdfast.llm.host_quality import judge_quality
 from holdfast.llm.language_id import fit_languages, identify_languages
-from holdfast.llm.mixing import Mix, MixRules, Source, plan_mix
+from holdfast.llm.mixing import standard_mix
 from holdfast.llm.near_duplicates import mark_near_duplicates
 from holdfast.llm.repeats import remove_repeats
+from holdfast.llm.tables import corpus_table
 from holdfast.llm.toxicity import fit_severity_to_flags, score_severity
-from holdfast.sources.tables import read_table
-
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
-
-# The standard mix: sources in name order take these weights in turn.
-SOURCE_WEIGHTS = (3, 1, 2)
-MIX_RULES = MixRules(volume=1.5, max_epochs=2)
-
-
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
-
-
-def standard_mix(docs: DataFrame) -> Mix:
-    def weights(sources: Sequence[Source]) -> list[int]:
-        return list(itertools.islice(itertools.cycle(SOURCE_WEIGHTS), len(sources)))
-
-    return plan_mix(docs, weights, MIX_RULES)
+from holdfast.llm.warc import find_archives, normalise_archives
+from holdfast.runtime import output_folder
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A third is held out from training, to measure accuracy."""
+    """Each document's predicted language. A third is held out, to measure accuracy."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
     docs = corpus_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(1))
     model = fit_languages(docs.where("NOT held_out"))
@@ -59,7 +35,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, verbatim or with other numbers, names or units."""
+    """Whether each document holds benchmark items, verbatim or re-parameterised."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return mark_contaminated(docs, benchmark).select(
         "doc_id", "contaminated", "item_ids", "item_share", "reparameterised"
@@ -72,8 +48,13 @@ def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts and verdict. Documents have no URL, so the source is the host."""
-    return judge_quality(corpus_table(spark, data_dir, "documents"), host="source")
+    """Each document's quality counts and verdict. Lacking a URL, its source is its host."""
+    return judge_quality(corpus_table(spark, data_dir, "documents"), host="source").select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "failed_rules"),
+        *("host", "host_failure_rate", "host_blocked"),
+    )
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +67,13 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies, and whether an earlier member stands for it."""
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
     return mark_near_duplicates(corpus_table(spark, data_dir, "documents")).select(
         "doc_id", "class_id", "class_size", "is_duplicate"
     )
+
+
+def seekable_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite every ``.warc.gz`` file in the folder with a gzip member per record and an index."""
+    folder = f"{output_folder(spark, out_dir)}/archives"
+    return normalise_archives(find_archives(spark, data_dir), folder)

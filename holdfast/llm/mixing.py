@@ -7,6 +7,7 @@ a block index. So no block repeats before all of its source's blocks were used.
 by block index the plan consists of numbers only, and any shard can be rebuilt from the seed.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ _SHARDS_PER_SLICE = 4096
 
 @dataclass(frozen=True)
 class MixRules:
-    """The mix has ``volume`` times the corpus's words, and no source more than ``max_epochs`` times.
+    """The mix has ``volume`` times the corpus's words, and a source ``max_epochs`` times at most.
 
     The table of sources is broadcast, so it is an error to have more than ``max_sources``.
     """
@@ -91,11 +92,11 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """A row per document: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Each document's ``size`` and words ``taken``, beside its source's size and ``target``."""
         first, end = self._passage_bounds()
         slot_end = F.col("block") * self.block_words + F.coalesce("n_words", F.lit(0))
         taken = F.greatest(F.least(end, slot_end) - first, F.lit(0))
-        # An empty document is in no block. A made-up index keeps many of them from meeting in a task.
+        # An empty document is in no block. A negative index spreads such rows over tasks.
         nowhere = F.array(-1 - F.pmod("lot", F.lit(1 << 30)))
         spanned = F.when(F.col("size") > 0, self._blocks_spanned()).otherwise(nowhere)
         columns = ["doc_id", "size", "source_size", "target"]
@@ -108,7 +109,8 @@ class Mix:
         )
 
     def _blocks_spanned(self) -> Column:
-        return F.expr(f"sequence(offset div {self.block_words}, (offset + size - 1) div {self.block_words})")
+        length = self.block_words
+        return F.expr(f"sequence(offset div {length}, (offset + size - 1) div {length})")
 
     def _passage_bounds(self) -> tuple[Column, Column]:
         """Where a document's part of a ``block`` starts and ends in its source."""
@@ -122,8 +124,8 @@ def plan_mix(docs: DataFrame, weights: Weights, rules: MixRules = MixRules()) ->
 
     ``weights`` maps sources to weights, 0 if absent, or is a function of the list of all sources,
     which is in code point order with null last. Null is a source like any other. Null and empty
-    texts have no words and are not taken, long texts span blocks, and repeated rows are documents of
-    their own. The result depends only on the rows, the weights and the rules.
+    texts have no words and are not taken, long texts span blocks, and repeated rows are documents
+    of their own. The result depends only on the rows, the weights and the rules.
     """
     # Slices are ranges of the seeded order, so their number does not change that order.
     slice_bits = (_SLICES_PER_PARTITION * shuffle_partitions(docs)).bit_length()
@@ -139,15 +141,16 @@ def plan_mix(docs: DataFrame, weights: Weights, rules: MixRules = MixRules()) ->
     slices = store(sized.groupBy("origin", SLICE).agg(F.sum("size").alias("words")))
     names, sizes = _source_sizes(slices, rules.max_sources)
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_targets(shares, [rules.max_epochs * n for n in sizes], rules.volume * sum(sizes))
+    caps = [rules.max_epochs * size for size in sizes]
+    targets = capped_targets(shares, caps, rules.volume * sum(sizes))
     sources = small_frame(
         docs.sparkSession,
         zip(range(len(names)), names, sizes, targets, strict=True),
         "source_index int, source string, source_size long, target double",
     )
 
-    earlier_slices = F.sum("words").over(Window.partitionBy("origin").orderBy(SLICE)) - F.col("words")
-    starts = slices.withColumn("slice_start", earlier_slices).join(
+    slice_end = F.sum("words").over(Window.partitionBy("origin").orderBy(SLICE))
+    starts = slices.withColumn("slice_start", slice_end - F.col("words")).join(
         F.broadcast(sources), F.col("origin.name").eqNullSafe(F.col("source"))
     )
     in_slice = Window.partitionBy("origin", SLICE).orderBy("lot", "doc_id")
@@ -161,8 +164,17 @@ def plan_mix(docs: DataFrame, weights: Weights, rules: MixRules = MixRules()) ->
     return Mix(layout, _slots(docs.sparkSession, sizes, targets, rules), rules.block_words)
 
 
+def standard_mix(docs: DataFrame) -> Mix:
+    """Half as much again as the corpus, with sources in name order weighing 3, 1 and 2 in turn."""
+
+    def weights(sources: Sequence[Source]) -> list[int]:
+        return list(itertools.islice(itertools.cycle((3, 1, 2)), len(sources)))
+
+    return plan_mix(docs, weights, MixRules(volume=1.5, max_epochs=2))
+
+
 def capped_targets(weights: Sequence[float], caps: Sequence[float], total: float) -> list[float]:
-    """Share ``total`` by weight. What exceeds a cap is shared again among the others, if any can."""
+    """Share ``total`` by weight. What exceeds a cap is shared again among the others."""
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite and not negative")
     targets = [0.0] * len(caps)
@@ -235,13 +247,13 @@ def _shard_counts(spark: SparkSession, n_draws: Sequence[int], rules: MixRules)
     time. The last shard takes what is left.
     """
     drawn = np.zeros(len(n_draws), np.int64)
-    rounds, first_shard = [], 0
+    waves, first_shard = [], 0
     while (missing := np.array(n_draws, np.int64) - drawn).sum() > rules.shard_blocks:
         n_shards = int(missing.sum()) // rules.shard_blocks
         counts = _multinomial(spark.range(first_shard, first_shard + n_shards), missing, rules)
         sliced = counts.withColumn(SLICE, F.expr(f"shard div {_SHARDS_PER_SLICE}"))
         first_draw = _per_source(drawn.tolist()) + F.col("draws_before")
-        rounds.append(
+        waves.append(
             store(
                 accumulate(sliced, ["source_index"], ["shard"], {"draws": F.col("draws")})
                 .select(
@@ -253,13 +265,15 @@ def _shard_counts(spark: SparkSession, n_draws: Sequence[int], rules: MixRules)
                 .where("draws > 0")
             )
         )
-        for source, draws in rounds[-1].groupBy("source_index").sum("draws").collect():
+        for source, draws in waves[-1].groupBy("source_index").sum("draws").collect():
             drawn[source] += draws
         first_shard += n_shards
 
-    rest = [(first_shard, source, drawn[source], missing[source]) for source in missing.nonzero()[0]]
+    rest = [
+        (first_shard, source, drawn[source], missing[source]) for source in missing.nonzero()[0]
+    ]
     counts = small_frame(spark, rest, "shard long, source_index int, first_draw long, draws long")
-    for earlier in rounds:
+    for earlier in waves:
         counts = counts.unionByName(earlier)
     return counts
 

@@ -6,8 +6,8 @@ that differ in their footer come together.
 1. Rows with equal vectors, such as exact copies, become one *node*.
 2. Consistent weighted samples of each node are cut into bands, and equal bands form buckets.
 3. Buckets with the same most typical member, their *pivot*, form a group.
-4. Groups are cut into *tiles* of bounded size. A tile verifies the exact weighted Jaccard similarity
-   of members that share a band and are not yet connected, and returns only a spanning set of links.
+4. Groups are cut into *tiles* of bounded size. A tile verifies the exact weighted Jaccard
+   similarity of members that share a band and are not yet connected, and returns spanning links.
 5. In a group of several tiles, the members left outside its largest class then meet all other
    tiles. So every candidate pair is either verified or already connected.
 
@@ -75,7 +75,9 @@ def drop_near_duplicates(
     duplicates = _classes(docs, rules).where("is_duplicate")
     marked = attach(docs, duplicates.select(*DOCUMENT_KEY, F.lit(True).alias(spare)))
     others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
-    copy = F.row_number().over(Window.partitionBy(*identity()).orderBy(F.to_json(F.struct(*others))))
+    copy = F.row_number().over(
+        Window.partitionBy(*identity()).orderBy(F.to_json(F.struct(*others)))
+    )
     return marked.where(F.isnull(spare)).withColumn(spare, copy).where(f"{spare} = 1").drop(spare)
 
 
@@ -90,7 +92,9 @@ def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     nodes = store(
         _signatures(vectors, rules)
         .groupBy("digest", "size", "novelty", "bands")
-        .agg(F.min("row_id").alias("node"), F.min(seniority).alias("first"), F.count("*").alias("n"))
+        .agg(
+            F.min("row_id").alias("node"), F.min(seniority).alias("first"), F.count("*").alias("n")
+        )
     )
     connected = _with_component(nodes, _components(nodes, vectors, rules))
     totals = store(
@@ -113,7 +117,7 @@ def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
 
 
 def _signatures(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """In place of each vector its ``bands``, its ``size`` and its ``novelty``, the private share."""
+    """In place of each vector its ``bands``, its ``size`` and its private ``novelty``."""
     n_bands, n_samples, seed = rules.bands, rules.bands * rules.samples_per_band, rules.seed
     rows = vectors.withColumns(
         {
@@ -128,7 +132,9 @@ def _signatures(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         for batch in batches:
             digests = batch["digest"].dictionary_encode().indices
             distinct = batch.take(np.unique(digests, return_index=True)[1])
-            bands = [sampler.band_keys(*_weighted_set(row), n_bands) for row in distinct.to_pylist()]
+            bands = [
+                sampler.band_keys(*_weighted_set(row), n_bands) for row in distinct.to_pylist()
+            ]
             bands = pa.array(bands, pa.list_(pa.int64())).take(digests)
             yield batch.select(kept.names).append_column("bands", bands)
 
@@ -190,7 +196,9 @@ def _outsiders_with_all(members: DataFrame, rules: NearDuplicateRules) -> DataFr
 
     def seats(rows: DataFrame, visit: Column, own_slice: Column) -> DataFrame:
         dealt = lookup_join(rows, visits, "pivot", "node")
-        return dealt.select("node", "component", "pivot", visit.alias("visit"), own_slice.alias("slice"))
+        return dealt.select(
+            "node", "component", "pivot", visit.alias("visit"), own_slice.alias("slice")
+        )
 
     guests = seats(outsiders, _own("visits"), F.explode(_every("slices")))
     return guests.unionByName(seats(members, F.explode(_every("visits")), _own("slices")))
@@ -215,7 +223,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _verified_links(seats: DataFrame, nodes: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Links between components. Columns other than ``node`` and ``component`` name a seat's tile."""
+    """Links between components. A seat's columns beside ``node`` and ``component`` are its tile."""
     threshold = rules.threshold - _ROUNDING
     tile = seats.drop("node", "component").columns
 

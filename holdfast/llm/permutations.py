@@ -4,7 +4,7 @@ import numpy as np
 
 from holdfast.llm.arrays import scramble
 
-_ROUNDS = 6
+_LAYERS = 6
 
 
 def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -20,10 +20,10 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
         bits = half_bits[walking]
         mask = (1 << bits) - 1
         left, right = result[walking] >> bits, result[walking] & mask
-        round_key = key[walking]
-        for _ in range(_ROUNDS):
-            round_key = scramble(round_key)
-            left, right = right, left ^ scramble(right ^ round_key) & mask
+        layer_key = key[walking]
+        for _ in range(_LAYERS):
+            layer_key = scramble(layer_key)
+            left, right = right, left ^ scramble(right ^ layer_key) & mask
         result[walking] = left << bits | right
         walking = walking[result[walking] >= size[walking]]
     return result.astype(np.int64)

@@ -2,7 +2,7 @@
 
 A prompt may have several answers, each with follow-ups of its own. Every path from the root to a
 leaf is one possible conversation. Paths are found by joining the messages to themselves with a
-stride that doubles each round, so a depth of 1,000 takes ten rounds and no tree is gathered in one
+stride that doubles each time, so a depth of 1,000 takes ten joins and no tree is gathered in one
 task. Only ids and scores take part; the texts join the chosen paths at the end.
 """
 
@@ -38,13 +38,13 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     result has ``tree_id``, ``branch`` (1 is best), ``branch_score``, ``turn`` (from 0),
     ``message_id``, ``role`` and ``text``.
 
-    Paths rank by their mean score, null counting as 0, then the longer first, then by the leaf's id.
-    A message whose parent is null or missing is a root. Of messages with one id in a tree, null being
-    an id, the best-scored counts. Messages in or below a cycle have no root and so are on no path.
+    Paths rank by their mean score, null counting as 0, then the longer first, then by the leaf's
+    id. A message whose parent is null or missing is a root. Of messages with one id in a tree, null
+    being an id, the best-scored counts. Messages in or below a cycle have no root and so are on no
+    path.
     """
-    content = F.struct(
-        F.coalesce(F.nanvl("score", F.lit(0.0)), F.lit(0.0)).alias("score"), "role", "text", "parent_id"
-    )
+    score = F.nanvl(F.zeroifnull("score"), F.lit(0.0))
+    content = F.struct(score.alias("score"), "role", "text", "parent_id")
     nodes = store(
         messages.groupBy(_node("tree_id", "message_id").alias("node"))
         .agg(F.max(content).alias("best"))
@@ -60,7 +60,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     leaves = reach.where("ancestor IS NULL").join(
         replies.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti"
     )
-    best_first = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("turn"), "node")
+    order = F.desc("branch_score"), F.desc("turn"), "node"
+    best_first = Window.partitionBy("tree_id").orderBy(*order)
     steps = leaves.selectExpr(
         "node", "node.tree_id", "score / length AS branch_score", "length - 1 AS turn"
     ).withColumn("branch", F.row_number().over(best_first))
@@ -92,7 +93,7 @@ def _node(tree_id: str, message_id: Column | str) -> Column:
 def _climb(reach: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Extend each node's ``length`` and summed ``score`` upwards until no ``ancestor`` is left.
 
-    Also returns each node's ancestor 1, 2, 4, ... steps up. Every round brings some node to its
+    Also returns each node's ancestor 1, 2, 4, ... steps up. Every join brings some node to its
     root unless only cycles remain.
     """
     strides, climbing_before = [], None

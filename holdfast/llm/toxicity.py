@@ -37,8 +37,8 @@ class SeverityTraining:
     """Limits of the fit.
 
     It uses a seeded sample of at most ``max_examples`` labelled rows. A marker is in toxic texts
-    ``min_lift`` times as often as in clean ones, with a G statistic of ``min_evidence`` or more, and
-    the ``max_markers`` with the best evidence are used. ``penalty`` is L2 on the summed loss.
+    ``min_lift`` times as often as in clean ones, with a G statistic of ``min_evidence`` or more,
+    and the ``max_markers`` with the best evidence are used. ``penalty`` is L2 on the summed loss.
     """
 
     max_examples: int = 50_000
@@ -106,7 +106,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
     # The margin is kept for a moment under a result's name, so that no other column is touched.
     above = [1 / (1 + F.exp(limit - F.col("expected_severity"))) for limit in model.thresholds]
-    at_least = list(zip([F.lit(1.0), *above], np.diff(model.grades, prepend=0).tolist(), strict=True))
+    at_least = list(
+        zip([F.lit(1.0), *above], np.diff(model.grades, prepend=0).tolist(), strict=True)
+    )
     toxic = [chance for (chance, _), grade in zip(at_least, model.grades, strict=True) if grade > 0]
     toxic_probability = toxic[0] if toxic else F.lit(0.0)
     return docs.withColumn("expected_severity", margin).withColumns(
@@ -121,7 +123,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 def _examples(docs: DataFrame, labels: DataFrame, training: SeverityTraining) -> DataFrame:
     grades = labels.select("doc_id", F.col("grade").cast("int")).dropna()
-    sample = _sample(grades.groupBy("doc_id").agg(F.max("grade").alias("grade")), training, "doc_id")
+    sample = _sample(
+        grades.groupBy("doc_id").agg(F.max("grade").alias("grade")), training, "doc_id"
+    )
     return docs.select("doc_id", "text").join(F.broadcast(store(sample)), "doc_id")
 
 
@@ -209,7 +213,9 @@ def _marker_counts(markers: Sequence[str]) -> Column:
         pairs, counts = np.unique((text_of[:, None] << 32 | found)[found >= 0], return_counts=True)
         offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(texts))).astype(np.int32)
         entries = pa.StructArray.from_arrays([pairs.astype(np.int32), counts], ["marker", "n"])
-        columns = [pa.ListArray.from_arrays(offsets, entries), np.bincount(text_of, None, len(texts))]
+        columns = [
+            pa.ListArray.from_arrays(offsets, entries), np.bincount(text_of, None, len(texts))
+        ]
         return pa.StructArray.from_arrays(columns, ["markers", "n_words"])
 
     @F.arrow_udf("markers array<struct<marker int, n long>>, n_words long")
@@ -221,7 +227,8 @@ def _marker_counts(markers: Sequence[str]) -> Column:
 
 
 def _fit(graded: DataFrame, markers: tuple[str, ...], training: SeverityTraining) -> SeverityModel:
-    # Most examples have no marker and collapse into one row. Repeated ids cannot outgrow the sample.
+    # Most examples have no marker and collapse into one row. Repeated ids cannot outgrow the
+    # sample.
     distinct = graded.groupBy("grade", "found.markers").count()
     table = _sample(distinct, training, "grade", "markers").toArrow()
     grades, level = np.unique(table["grade"].to_numpy(), return_inverse=True)

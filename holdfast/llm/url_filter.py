@@ -51,7 +51,9 @@ class UrlModel:
         features = _features(host, path, len(self.weights) - 1)
 
         def margin(weights: Column) -> Column:
-            return F.aggregate(features, F.lit(0.0), lambda sum_, x: sum_ + weights[x.bucket] * x.value)
+            return F.aggregate(
+                features, F.lit(0.0), lambda sum_, x: sum_ + weights[x.bucket] * x.value
+            )
 
         # Bound to a variable, the weights are never parsed once per feature, even for local rows.
         bound = F.transform(nested_literal([self.weights], "array<array<double>>"), margin)
@@ -106,7 +108,7 @@ def fit_url_model(
 def judge_urls(
     rows: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` to rows with a ``url``.
+    """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` for each ``url``.
 
     The longest rule that fits decides, and of equally long ones a blocking rule. Otherwise ``rule``
     is null and the URL is blocked if its probability is above ``threshold``. Rules become part of

@@ -4,9 +4,9 @@ A WARC file that was gzipped as a whole can only be read from its start, by one
 inflates it once and rewrites every record as a gzip member of its own, with a sidecar index of
 offsets. After that any number of tasks can read any of its records.
 
-Tasks stream the files through Arrow's file systems, so locations may be local or shared paths, HDFS,
-S3 or GCS. Each step returns a stored manifest. A lost task is simply run again, and only files in
-the manifest count.
+Tasks stream the files through Arrow's file systems, so locations may be local or shared paths,
+HDFS, S3 or GCS. Each step returns a stored manifest. A lost task is simply run again, and only
+files in the manifest count.
 """
 
 import gzip
@@ -66,7 +66,9 @@ _RECORD = pa.schema(
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``.warc.gz`` file under a folder."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = spark.read.load(
+        folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     return files.select("path")
 
 
@@ -77,7 +79,7 @@ def write_archives(
     archive_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html``; return ``path`` and ``n_records``.
+    """Write a record per row of ``page_id``, ``url`` and ``html``, and list the files.
 
     Each file is one quickly compressed gzip stream of about ``archive_bytes`` of records. Of pages
     with equal payloads of at least ``min_revisit_bytes``, those with the largest id, null being the
@@ -87,7 +89,10 @@ def write_archives(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = or_empty("html").cast("binary")
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
+        F.col("page_id").cast("long"),
+        "url",
+        payload.alias("payload"),
+        F.sha1(payload).alias("sha1"),
     )
     repeated = store(
         rows.where(F.length("payload") >= min_revisit_bytes)
@@ -118,15 +123,17 @@ def normalise_archives(archives: DataFrame, folder: str, compression_level: int
     """Rewrite the file at each distinct non-null ``path`` into ``folder``, one member per record.
 
     Returns a row per file: the ``original``, its new ``path``, the ``index``, ``n_records``,
-    ``n_bytes`` and ``error``. Records keep their bytes. The index has a JSON line per record with its
-    ``offset``, ``length``, ``type``, ``id`` and ``url``. A damaged file keeps the records before the
-    damage, which ``error`` describes. A task holds one compressed record at a time.
+    ``n_bytes`` and ``error``. Records keep their bytes. The index has a JSON line per record with
+    its ``offset``, ``length``, ``type``, ``id`` and ``url``. A damaged file keeps the records
+    before the damage, which ``error`` describes. A task holds one compressed record at a time.
     """
     paths = store(archives.select("path").dropna().distinct())
 
     def normalise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [_normalise(path, folder, compression_level) for path in batch["path"].tolist()]
+            results = [
+                _normalise(path, folder, compression_level) for path in batch["path"].tolist()
+            ]
             yield pa.RecordBatch.from_pylist(results, _NORMALISED)
 
     one_each = paths.repartitionByRange(max(paths.count(), 1), "path")
@@ -138,9 +145,9 @@ def read_records(
 ) -> DataFrame:
     """The records of normalised archives, read through the index in tasks of ``split_bytes``.
 
-    ``payload`` is what follows the HTTP header, as stored, and ``payload_bytes`` and the base32 SHA-1
-    ``payload_digest`` are computed from it. A revisit has no payload; it states the other two of
-    the page that it ``refers_to``. Page ids are null in archives from other writers.
+    ``payload`` is what follows the HTTP header, as stored, and ``payload_bytes`` and the base32
+    SHA-1 ``payload_digest`` are computed from it. A revisit has no payload; it states the other two
+    of the page that it ``refers_to``. Page ids are null in archives from other writers.
     """
     splits = normalised.where("n_bytes > 0").select(
         "path", "index", F.expr(f"explode(sequence(0L, n_bytes - 1, {split_bytes}L)) AS start")
@@ -166,7 +173,8 @@ def read_records(
 def _page_record(page: dict[str, Any], date: str) -> bytes:
     is_revisit = page["refers_to"] is not None
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
-    block = warc_format.header_block("HTTP/1.1 200 OK", http) + (b"" if is_revisit else page["payload"])
+    payload = b"" if is_revisit else page["payload"]
+    block = warc_format.header_block("HTTP/1.1 200 OK", http) + payload
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["sha1"]),
@@ -202,7 +210,9 @@ def _normalise(original: str, folder: str, level: int) -> dict[str, Any]:
     # The prefix keeps files of one name from different folders apart.
     prefix = hashlib.sha256(original.encode()).hexdigest()[:16]
     path = f"{folder}/{prefix}-{original.rpartition('/')[2]}"
-    result = {"original": original, "path": path, "index": f"{path}.idx", "n_records": 0, "n_bytes": 0}
+    result = {
+        "original": original, "path": path, "index": f"{path}.idx", "n_records": 0, "n_bytes": 0
+    }
     with (
         warc_format.open_file(original) as source,
         warc_format.create_file(result["index"]) as index,

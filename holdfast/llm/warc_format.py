@@ -78,7 +78,7 @@ def open_file(location: str) -> BinaryIO:
 
 @contextmanager
 def create_file(location: str) -> Iterator[BinaryIO]:
-    """Write a file that gets its name only once it is whole, so attempts cannot get in each other's way."""
+    """Write a file that gets its name only once it is whole, so that a retry is safe."""
     system, path = _locate(location)
     folder = path.rpartition("/")[0]
     unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"

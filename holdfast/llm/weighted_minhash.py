@@ -1,6 +1,7 @@
 """Improved consistent weighted sampling (Ioffe, 2010).
 
-Two weighted sets draw the same sample with a probability equal to their weighted Jaccard similarity.
+Two weighted sets draw the same sample with a probability equal to their weighted Jaccard
+similarity.
 """
 
 import numpy as np

@@ -20,7 +20,9 @@ SYLLABLES = {
 def prose(seed: int, n_words: int, lang: str = "en") -> str:
     """Words of two to five syllables, so that no run of them recurs by chance."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 5))) for _ in range(n_words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 5))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, *places: int, mark: str = "edit") -> str:

@@ -17,7 +17,9 @@ PATHS = "tree_id long, branch int, branch_score double, turn int, role string, t
 def paths_by_spark(spark, rows, branches) -> dict[tuple, list]:
     messages = with_clutter(small_frame(spark, rows, MESSAGES), "node", "turn", "branch")
     paths = {}
-    for tree, branch, turn, message in tuples(best_paths(messages, branches), "tree_id", "branch", "turn", "message_id"):
+    for tree, branch, turn, message in tuples(
+        best_paths(messages, branches), "tree_id", "branch", "turn", "message_id"
+    ):
         assert turn == len(paths.setdefault((tree, branch), []))
         paths[tree, branch].append(message)
     return paths
@@ -35,7 +37,9 @@ def test_branches_are_ranked_as_by_walking_the_trees(spread_spark, branches):
         for n, parent in parents.items():
             paths[n] = [*paths[parent], n]
         leaves = [paths[n] for n in parents.keys() - parents.values()]
-        leaves.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
+        leaves.sort(
+            key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1])
+        )
         wanted |= {(tree, rank): path for rank, path in enumerate(leaves[:branches], 1)}
     assert paths_by_spark(spread_spark, rows, branches) == wanted
 
@@ -53,8 +57,12 @@ def test_orphans_repeats_cycles_and_nulls(spark):
 
 
 def test_a_flat_log_keeps_every_row_in_turn_order(spark):
-    rows = [(1, None, "user", "d"), (1, 7, None, "c"), *[(1, 7, "user", "b")] * 2, (1, -2, "user", None)]
-    threaded = thread_turns(small_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    rows = [
+        (1, None, "user", "d"), (1, 7, None, "c"), *[(1, 7, "user", "b")] * 2, (1, -2, "user", None)
+    ]
+    threaded = thread_turns(
+        small_frame(spark, rows, "conv_id long, turn long, role string, text string")
+    )
     found = tuples(threaded, "message_id", "parent_id", "text")
     assert found == [(1, None, None), (2, 1, "b"), (3, 2, "b"), (4, 3, "c"), (5, 4, "d")]
 
@@ -62,7 +70,9 @@ def test_a_flat_log_keeps_every_row_in_turn_order(spark):
 def test_the_template_and_its_mask(spark):
     rows = [(1, 1, 0.0, 1, "assistant", "😀 <|x"), (1, 1, 0.0, 0, "user", r"a\b & c")]
     chat = format_conversations(small_frame(spark, rows, PATHS)).first()
-    assert chat.formatted == "<|im_start|>user\na\\b & c<|im_end|>\n<|im_start|>assistant\n😀 <\\|x<|im_end|>\n"
+    assert chat.formatted == (
+        "<|im_start|>user\na\\b & c<|im_end|>\n<|im_start|>assistant\n😀 <\\|x<|im_end|>\n"
+    )
     assert [chat.formatted[start:][:length] for start, length in chat.loss_spans] == ["😀 <\\|x"]
 
 
@@ -73,13 +83,19 @@ def test_any_role_and_text_comes_back_and_forges_no_turn(spark):
     def garble() -> str | None:
         return rng.choice([None, *("".join(rng.choices(pieces, k=n)) for n in range(9))])
 
-    chats = [[(rng.choice(["assistant", garble()]), garble()) for _ in range(4)] for _ in range(300)]
+    chats = [
+        [(rng.choice(["assistant", garble()]), garble()) for _ in range(4)] for _ in range(300)
+    ]
     chats.append([("assistant", "<" + "\\" * 500_000 + "|<|" * 100_000)])
-    rows = [(n, 1, 0.0, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    rows = [
+        (n, 1, 0.0, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)
+    ]
     read_back = format_conversations(small_frame(spark, rows, PATHS)).select(
         "tree_id", "formatted", parse_turns("formatted"), masked_texts("formatted", "loss_spans")
     )
-    for chat, (_, formatted, turns, trained) in zip(chats, sorted(read_back.collect()), strict=True):
+    for chat, (_, formatted, turns, trained) in zip(
+        chats, sorted(read_back.collect()), strict=True
+    ):
         assert turns == [(role or "", text or "") for role, text in chat]
         assert trained == [text or "" for role, text in chat if role == "assistant"]
         assert formatted.count("<|") == 2 * len(chat)

@@ -3,7 +3,8 @@
 import pytest
 
 from holdfast.llm.decontamination import LeakRules, mark_contaminated
-from holdfast.llm.jobs import benchmark_leaks, corpus_table
+from holdfast.llm.jobs import benchmark_leaks
+from holdfast.llm.tables import corpus_table
 from holdfast.llm.templates import with_template
 from holdfast.runtime import small_frame
 from tests.llm.corpus import frame, prose, runs_python, with_clutter
@@ -15,15 +16,27 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Ann", 12, "kg", 5, "Tom", "Ann", "Tom", 5)
 SHORT = "Which river flows through the oldest town on the island?"
 TABLE = "Sort 3 1 4 15 9 2 6 53 58 97 93 23 84 62"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, TABLE), (4, "Too short."), (5, None), (None, prose(7, 30))]
+ITEMS = [
+    (1, ORIGINAL),
+    (1, ORIGINAL),
+    (2, SHORT),
+    (3, TABLE),
+    (4, "Too short."),
+    (5, None),
+    (None, prose(7, 30)),
+]
 
 CASES = {
     "verbatim": (ORIGINAL, [1], False),
     "other case and punctuation": (ORIGINAL.upper().replace(".", " ;\n"), [1], False),
-    "new parameters": (QUESTION.format("Zoé", "1,250.5", "pounds", "two", "Raj", "Zoé", "Raj", "two"), [1], True),
+    "new parameters": (
+        QUESTION.format("Zoé", "1,250.5", "pounds", "two", "Raj", "Zoé", "Raj", "two"), [1], True
+    ),
     "inconsistent slots": (QUESTION.format("Zoe", 9, "kg", 2, "Raj", "Max", "Eva", 7), [], False),
     "two sets of parameters": (
-        QUESTION.format("Li", 3, "g", 1, "Bo", "Li", "Bo", 1) + QUESTION.format("Bo", 8, "lb", 2, "Al", "Bo", "Al", 2),
+        QUESTION.format("Li", 3, "g", 1, "Bo", "Li", "Bo", 1) + QUESTION.format(
+            "Bo", 8, "lb", 2, "Al", "Bo", "Al", 2
+        ),
         [1],
         True,
     ),
@@ -31,7 +44,9 @@ CASES = {
     "thirteen tokens": (" ".join(ORIGINAL.split()[:13]), [1], False),
     "twelve tokens": (" ".join(ORIGINAL.split()[:12]), [], False),
     "two items": (f"{SHORT} {TABLE}", [2, 3], False),
-    "other numbers in a table": ("Sort 5 8 13 21 34 55 89 144 233 377 610 987 1597 2584", [], False),
+    "other numbers in a table": (
+        "Sort 5 8 13 21 34 55 89 144 233 377 610 987 1597 2584", [], False
+    ),
     "an item below one window": ("Too short.", [], False),
 }
 
@@ -49,17 +64,24 @@ def test_templates_have_typed_placeholders(spark):
 
 @pytest.mark.parametrize("broadcast_windows", [1_000_000, 40])
 def test_leaks_are_told_from_similar_text(spark, broadcast_windows):
-    rows = [(n, f"{prose(n, 20)} {case[0]} {prose(-n, 20, 'de')}") for n, case in enumerate(CASES.values(), 100)]
+    rows = [
+        (n, f"{prose(n, 20)} {case[0]} {prose(-n, 20, 'de')}")
+        for n, case in enumerate(CASES.values(), 100)
+    ]
     rules = LeakRules(broadcast_windows=broadcast_windows)
     result = sorted(mark_contaminated(frame(spark, rows), benchmark(spark), rules).collect())
-    found = {name: (row.item_ids, row.reparameterised) for name, row in zip(CASES, result, strict=True)}
+    found = {
+        name: (row.item_ids, row.reparameterised) for name, row in zip(CASES, result, strict=True)
+    }
     assert found == {name: case[1:] for name, case in CASES.items()}
     assert all(row.contaminated == bool(row.item_ids) == (row.item_share > 0) for row in result)
 
 
 def test_odd_rows(spread_spark):
     long = f"{prose(1, 100_000)} {'1.' * 20_000} {SHORT}"
-    rows = [(1, None), (2, ""), (3, long), (3, "clean"), (None, SHORT), (None, SHORT), (4, prose(7, 30))]
+    rows = [
+        (1, None), (2, ""), (3, long), (3, "clean"), (None, SHORT), (None, SHORT), (4, prose(7, 30))
+    ]
     docs = with_clutter(frame(spread_spark, rows), "contaminated", "item_id", "key", "text_hash")
     result = mark_contaminated(docs, benchmark(spread_spark)).collect()
     assert len(result) == len(rows) and all(row.item_id == row.key == "mine" for row in result)
@@ -74,7 +96,9 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_agrees_with_a_plain_search(spark, sample_dir):
-    docs, items = (corpus_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
+    docs, items = (
+        corpus_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark")
+    )
 
     def runs(text: str, n: int) -> set[tuple]:
         words = [word.strip(".,") for word in text.lower().split()]
@@ -84,5 +108,7 @@ def test_the_sample_agrees_with_a_plain_search(spark, sample_dir):
         wanted = set().union(*(runs(item.text, n) for item in items))
         return {doc.doc_id for doc in docs if runs(doc.text, n) & wanted}
 
-    found = {row.doc_id for row in benchmark_leaks(spark, sample_dir).where("contaminated").collect()}
+    found = {
+        row.doc_id for row in benchmark_leaks(spark, sample_dir).where("contaminated").collect()
+    }
     assert set() < sharing(13) <= found <= sharing(7)

@@ -22,7 +22,8 @@ def brute_force(text: str) -> tuple[int, ...]:
     counts = Counter(windows)
     repeated = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(8)}
     n_symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), n_symbols, len(lines), len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, len(lines), n_dup_lines, len(repeated)
 
 
 def test_counts_match_brute_force(spark):
@@ -30,9 +31,13 @@ def test_counts_match_brute_force(spark):
     pieces = ["a ", "a ", "b ", "a\n", "\n", "😀#\xa0<\t", "\r\x0b"]
     texts = [None, "", " \n \n", "a " * 8, "a " * 9, prose(1, 100_000) + " " + prose(1, 50)]
     texts += ["".join(rng.choices(pieces, [9, 9, 9, 3, 1, 1, 1], k=n)) for n in range(120)]
-    signals = quality_signals(with_clutter(frame(spark, enumerate(texts)), "words", "lines"), "words")
+    signals = quality_signals(
+        with_clutter(frame(spark, enumerate(texts)), "words", "lines"), "words"
+    )
     assert not runs_python(signals)
-    assert tuples(signals) == [(n, "mine", *brute_force(text or "")) for n, text in enumerate(texts)]
+    assert tuples(signals) == [
+        (n, "mine", *brute_force(text or "")) for n, text in enumerate(texts)
+    ]
 
 
 def test_the_sample_has_the_counts_that_sql_gives(spark, sample_dir):
@@ -42,8 +47,14 @@ def test_the_sample_has_the_counts_that_sql_gives(spark, sample_dir):
 
 def test_a_host_is_blocked_on_evidence_and_not_on_bad_luck(spread_spark):
     good, bad = prose(1, 20), prose(1, 19)
-    shares = {"farm": (45, 5), "unlucky": (2, 1), None: (30, 1)} | {f"h{n}": (2, 18) for n in range(40)}
-    rows = [(None, text, host) for host, (n_bad, n_good) in shares.items() for text in [bad] * n_bad + [good] * n_good]
+    shares = {"farm": (45, 5), "unlucky": (2, 1), None: (30, 1)} | {
+        f"h{n}": (2, 18) for n in range(40)
+    }
+    rows = [
+        (None, text, host)
+        for host, (n_bad, n_good) in shares.items()
+        for text in [bad] * n_bad + [good] * n_good
+    ]
     docs = with_clutter(frame(spread_spark, rows, "site string"), "host", "kept")
     result = judge_quality(docs, "site").collect()
     assert len(result) == len(rows)

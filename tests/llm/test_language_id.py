@@ -7,8 +7,9 @@ import pytest
 from numpy.testing import assert_array_equal
 
 from holdfast.llm import language_id
-from holdfast.llm.jobs import corpus_table, document_languages
+from holdfast.llm.jobs import document_languages
 from holdfast.llm.language_id import Encoder, fit_languages, identify_languages, keep_languages
+from holdfast.llm.tables import corpus_table
 from tests.llm.corpus import SYLLABLES, frame, prose, with_clutter
 
 TRAINING = [(n, prose(n, 200, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 3)]
@@ -49,7 +50,9 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, model):
 
 
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
-    rows = [(1, prose(1, 5)), (2, prose(2, 50, "de")), (3, "αυτό είναι ένα άλλο αλφάβητο"), (4, None)]
+    rows = [
+        (1, prose(1, 5)), (2, prose(2, 50, "de")), (3, "αυτό είναι ένα άλλο αλφάβητο"), (4, None)
+    ]
     docs = frame(spark, rows)
     assert sorted(keep_languages(docs, model).collect()) == rows[:2]
     assert keep_languages(docs, model, ["de"]).collect() == rows[1:2]
@@ -57,7 +60,8 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = frame(spark, [(1, "same text", "b"), (2, "same text", "a")], "lang string")
-    assert {row[3:] for row in identify_languages(docs, fit_languages(docs)).collect()} == {("a", 1)}
+    result = identify_languages(docs, fit_languages(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in result} == {("a", 1)}
     with pytest.raises(ValueError, match="max_languages"):
         fit_languages(docs, max_languages=1)
 

@@ -32,14 +32,18 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def mix(spread_spark):
-    docs = with_clutter(frame(spread_spark, ROWS, "source string"), "size", "block", "offset", "rank")
+    docs = with_clutter(
+        frame(spread_spark, ROWS, "source string"), "size", "block", "offset", "rank"
+    )
     planned = plan_mix(docs, WEIGHTS, RULES)
     return planned.usage().collect(), sorted(planned.blocks().collect())
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 17, 1024, 5000])
 def test_each_key_gives_a_permutation(size):
-    first, second = (permute(np.arange(size), np.full(size, size), np.full(size, key)) for key in (-1, 2))
+    first, second = (
+        permute(np.arange(size), np.full(size, size), np.full(size, key)) for key in (-1, 2)
+    )
     assert sorted(first) == sorted(second) == list(range(size))
     if size > 1000:
         assert np.abs(np.corrcoef([first, second, np.arange(size)]) - np.eye(3)).max() < 0.1

@@ -12,8 +12,13 @@ import pytest
 from holdfast.llm import shingles
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import WORD
-from holdfast.llm.jobs import corpus_table, near_duplicate_classes
-from holdfast.llm.near_duplicates import NearDuplicateRules, drop_near_duplicates, mark_near_duplicates
+from holdfast.llm.jobs import near_duplicate_classes
+from holdfast.llm.near_duplicates import (
+    NearDuplicateRules,
+    drop_near_duplicates,
+    mark_near_duplicates,
+)
+from holdfast.llm.tables import corpus_table
 from holdfast.llm.weighted_minhash import WeightedSampler
 from holdfast.runtime import small_frame
 from tests.llm.corpus import edited, frame, prose, text_shuffles, with_clutter
@@ -28,7 +33,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         bags[doc_id] = Counter(hash(tuple(words[i : i + 5])) for i in range(max(len(words) - 4, 1)))
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {shingle: 1 + math.log((1 + len(rows)) / (1 + n)) for shingle, n in frequency.items()}
-    vectors = {d: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for d, bag in bags.items()}
+    vectors = {
+        d: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for d, bag in bags.items()
+    }
     shared = {d: {s for s in bag if frequency[s] > 1} for d, bag in bags.items()}
     totals = {d: sum(vector.values()) for d, vector in vectors.items()}
 
@@ -47,7 +54,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     first = rng.lognormal(1, 1, size)
     second = first * rng.lognormal(0, 0.7, size)
     sampler = WeightedSampler(4000, seed=1)
-    agreement = np.mean(sampler.sample(elements, first) == sampler.sample(elements[::-1], second[::-1]))
+    agreement = np.mean(
+        sampler.sample(elements, first) == sampler.sample(elements[::-1], second[::-1])
+    )
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert agreement == pytest.approx(similarity, abs=0.025)
 
@@ -73,7 +82,9 @@ def test_a_group_of_many_tiles_loses_no_link(spread_spark, monkeypatch):
     for family in range(25):
         text = original
         for step in range(3):
-            text = edited(text, *rng.sample(range(200), rng.randint(1, 3)), mark=f"{family}.{step}.")
+            text = edited(
+                text, *rng.sample(range(200), rng.randint(1, 3)), mark=f"{family}.{step}."
+            )
             texts.append(text)
     rows = list(enumerate(rng.sample(texts, len(texts))))
     # Single samples put nearly all relatives into the original's buckets.

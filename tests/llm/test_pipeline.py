@@ -1,7 +1,7 @@
 """Each stage's decisions take effect in the tables that follow it."""
 
 import corpus_pipeline
-from holdfast.llm.jobs import SCHEMAS
+from holdfast.llm.tables import SCHEMAS
 from holdfast.runtime import small_frame
 from tests.llm.corpus import edited, prose, with_clutter
 
@@ -32,7 +32,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, out_dir):
     mix = corpus_pipeline.run(spark, folder, out_dir).collect()
 
     tables = [spark.read.parquet(f"{out_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(table.schema == small_frame(spark, [], SCHEMAS["documents"]).schema for table in tables)
+    assert all(
+        table.schema == small_frame(spark, [], SCHEMAS["documents"]).schema for table in tables
+    )
     kept = [sorted(row.doc_id or 0 for row in table.collect()) for table in tables]
     assert kept == [[0, 4, 4, 5, 6, 7, 8], [0, 4, 6, 7, 8], [0, 4, 6, 8], [0, 4, 6]]
     cut = tables[-1].where("doc_id = 6").first()

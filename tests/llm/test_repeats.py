@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import repeats
-from holdfast.llm.jobs import corpus_table
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.run_length_index import RunLengthIndex
+from holdfast.llm.tables import corpus_table
 from tests.llm.corpus import frame, prose, with_clutter
 
 
@@ -43,7 +43,9 @@ def removed_by_spark(spark, rows: list[tuple], **limits: int) -> Counter:
     return Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.spans), r.kept_bytes) for r in result)
 
 
-@given(st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=30).map(bytes), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=30).map(bytes), min_size=1, max_size=5)
+)
 @settings(deadline=None)
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
     index = index_of(strings, horizon=9)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from holdfast.llm.jobs import corpus_table
+from holdfast.llm.tables import corpus_table
 from holdfast.llm.toxicity import (
     SeverityModel,
     SeverityTraining,
@@ -29,7 +29,9 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds(spark):
     grades = [*enumerate(np.digitize(latent, [3, 5, 8])), (None, 2), (0, None), (-1, 7)]
     model = fit_severity(frame(spark, enumerate(texts)), labelled(spark, grades * 2))
     assert model.grades == (0, 1, 2, 3)
-    assert dict(zip(model.markers, model.weights, strict=True)) == pytest.approx({"zog": 3, "vex": 5}, rel=0.07)
+    assert dict(zip(model.markers, model.weights, strict=True)) == pytest.approx(
+        {"zog": 3, "vex": 5}, rel=0.07
+    )
     assert model.thresholds == pytest.approx((3, 5, 8), rel=0.07)
 
 
@@ -46,7 +48,9 @@ def test_scores_follow_the_formula_on_odd_rows(spark):
     assert len(result) == 10
     for row in result:
         above = 1 / (1 + np.exp(np.array(MODEL.thresholds) - margins[row.text]))
-        assert (row.expected_severity, row.toxic_probability) == pytest.approx((above @ [1, 2], above[0]))
+        assert (row.expected_severity, row.toxic_probability) == pytest.approx(
+            (above @ [1, 2], above[0])
+        )
         assert (row.grade, row.toxic, row.found) == ((above > 0.5) @ [1, 2], above[0] > 0.5, "mine")
 
 
@@ -59,8 +63,12 @@ def test_too_few_labels_give_every_text_their_mean(spark, grades, severity):
 
 
 def test_held_out_flags_are_predicted_from_a_bounded_sample(spark, data_root):
-    docs, flags = (corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
-    model = fit_severity_to_flags(docs, flags.where("doc_id % 4 > 0"), training=SeverityTraining(2500))
+    docs, flags = (
+        corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels")
+    )
+    model = fit_severity_to_flags(
+        docs, flags.where("doc_id % 4 > 0"), training=SeverityTraining(2500)
+    )
     truth = flags.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS flagged")
     rows = score_severity(docs.join(truth, "doc_id"), model).drop("text").toPandas()
     assert model.grades == (0, 1, 2, 3)

@@ -38,8 +38,12 @@ def record(content: bytes) -> bytes:
     return header.encode() + content + b"\r\n\r\n"
 
 
-@pytest.mark.parametrize(("min_bytes", "originals"), [(0, {1: 2, None: 2, 3: 4}), (1, {1: 2, None: 2})])
-def test_pages_come_back_with_revisits_of_the_largest_id(spread_spark, out_dir, min_bytes, originals):
+@pytest.mark.parametrize(
+    ("min_bytes", "originals"), [(0, {1: 2, None: 2, 3: 4}), (1, {1: 2, None: 2})]
+)
+def test_pages_come_back_with_revisits_of_the_largest_id(
+    spread_spark, out_dir, min_bytes, originals
+):
     pages = with_clutter(small_frame(spread_spark, PAGES, SCHEMA), "sha1", "payload", "n")
     written = write_archives(pages, f"file://{out_dir}/whole", min_bytes, archive_bytes=900)
     normalised = normalise_archives(written, f"{out_dir}/members")
@@ -90,7 +94,9 @@ def test_a_damaged_file_keeps_the_records_before_the_damage(spark, tmp_path):
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    paths = small_frame(spark, [(None,), *((str(tmp_path / name),) for name in files)], "path string")
+    paths = small_frame(
+        spark, [(None,), *((str(tmp_path / name),) for name in files)], "path string"
+    )
     results = normalise_archives(paths, str(tmp_path / "out")).collect()
     found = {Path(row.original).name: (row.n_records, bool(row.error)) for row in results}
     assert found == dict.fromkeys(files, (1, True)) | {"plain": (0, True), "empty": (0, False)}
