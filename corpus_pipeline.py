@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import mark_contaminated
 from holdfast.llm.documents import WORD
-from holdfast.llm.jobs import corpus_table, standard_mix
 from holdfast.llm.language_id import fit_languages, keep_languages
+from holdfast.llm.mixing import standard_mix
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.repeats import remove_repeats
+from holdfast.llm.tables import corpus_table
 from holdfast.runtime import output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -62,7 +63,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The standard mix as shards of blocks. Null is a source, and texts without words add nothing."""
+    """The standard mix as shards of blocks. Null is a source, and wordless texts add nothing."""
     return standard_mix(docs).blocks()
 
 
