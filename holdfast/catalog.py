@@ -1,7 +1,7 @@
 """Every job by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -33,5 +33,5 @@ def jobs_of(package: str) -> dict[str, Job]:
     }
 
 
-def all_jobs() -> dict[str, Job]:
-    return {name: job for package in JOB_PACKAGES for name, job in jobs_of(package).items()}
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    return {name: job for package in packages for name, job in jobs_of(package).items()}

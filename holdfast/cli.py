@@ -13,8 +13,8 @@ from holdfast.runtime import build_session
 from holdfast.sources.tables import publish_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Subscription churn analytics.")
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    parser = argparse.ArgumentParser(prog="holdfast", description="List or run jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it is for")
     run = commands.add_parser("run", help="run one job and show the start of its result")
@@ -33,9 +33,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
 
     if options.command == "list":
-        print(job_listing())
+        print(job_listing(packages))
         return
-    job = all_jobs().get(options.job)
+    job = all_jobs(packages).get(options.job)
     if job is None:
         parser.error(f"there is no job named {options.job}; see 'holdfast list'")
     try:
@@ -48,10 +48,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=False)
 
 
-def job_listing() -> str:
+def job_listing(packages: Sequence[str] = JOB_PACKAGES) -> str:
     """The jobs by subject, each with the first line of its documentation."""
     lines = []
-    for package in JOB_PACKAGES:
+    for package in packages:
         lines.append(f"{package.rpartition('.')[2]}:")
         for name, job in jobs_of(package).items():
             lines.append(f"  {name:<28} {inspect.getdoc(job).splitlines()[0]}")

@@ -46,7 +46,9 @@ def fit_churn_models(
     trained_on = cohort.where(F.array_contains(F.array(*training_sets), True))
     vocabulary, (*profiles, incomplete) = concurrently(
         spark,
-        lambda: Vocabulary.learn(trained_on, CATEGORIES, config.fill_with_modes, config.max_indicators),
+        lambda: Vocabulary.learn(
+            trained_on, CATEGORIES, config.fill_with_modes, config.max_indicators
+        ),
         lambda: trained_on.agg(*map(_profile, training_sets), _incomplete_features()).first(),
     )
     medians = learn_medians_of_sets(cohort, training_sets, incomplete)

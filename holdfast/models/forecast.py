@@ -100,7 +100,9 @@ def _own_levels(
     A day without a sales row counts as a day without sales.
     """
     decay = 0.5 ** (1 / config.half_life_days)
-    n_weights = min(math.ceil(_NEGLIGIBLE_HALF_LIVES * config.half_life_days), as_of.toordinal() - 1)
+    n_weights = min(
+        math.ceil(_NEGLIGIBLE_HALF_LIVES * config.half_life_days), as_of.toordinal() - 1
+    )
     day_weights = (
         decay**age * SEASONAL_FACTORS.get((as_of - timedelta(days=age)).month, 1.0)
         for age in range(1, n_weights + 1)

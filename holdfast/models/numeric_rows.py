@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.runtime import pin
 
-# Executors add up the partial sums in rounds until they take no more than this, or are one.
+# Executors add up the partial sums in a tree until they take no more than this, or are one.
 MAX_COLLECTED_BYTES = 8 << 20
 
 Statistic = Callable[[np.ndarray], np.ndarray]

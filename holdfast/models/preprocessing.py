@@ -90,7 +90,9 @@ class Vocabulary:
         seen = ordered.limit(max_indicators + 1).collect()
         if len(seen) > max_indicators:
             raise ValueError(f"{', '.join(categories)} hold more than {max_indicators=} values")
-        return cls({name: [value for of, value in seen if of == name] for name in categories}, modes)
+        return cls(
+            {name: [value for of, value in seen if of == name] for name in categories}, modes
+        )
 
     @property
     def indicator_names(self) -> list[str]:

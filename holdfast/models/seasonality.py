@@ -79,8 +79,9 @@ def _settle(merchants: NumericRows, fit: _Fit) -> np.ndarray:
     """The log-factors that the plain updates tend to.
 
     Merchants link months into groups. A group's limit is its likelihood's maximum, which Newton
-    steps find in a few passes, but only up to a scale. Between groups the scale depends on the path,
-    so plain updates are followed until they merely creep, and the rest of their drift is computed.
+    steps find in a few passes, but only up to a scale. Between groups the scale depends on the
+    path, so plain updates are followed until they merely creep, and the rest of their drift is
+    computed.
     """
     linked = np.linalg.matrix_power(fit.overlap > 0, _MONTHS)
     groups = [np.flatnonzero(months) for months in np.unique(linked, axis=0) if months.any()]
@@ -102,7 +103,9 @@ def _settle(merchants: NumericRows, fit: _Fit) -> np.ndarray:
     gains = _fit_at(merchants, limit).likelihood - fit.likelihood
     for months in groups:
         move = (limit - point)[months]
-        limit[months] = point[months] + _drifted(move, update[months], fit.amounts[months], gains[months].sum())
+        limit[months] = point[months] + _drifted(
+            move, update[months], fit.amounts[months], gains[months].sum()
+        )
     return limit
 
 

@@ -74,7 +74,9 @@ def app_events_in_spans(raw_events: DataFrame, spans: DataFrame, *event_types: s
     inside = "event_timestamp <= span_end AND (span_start IS NULL OR event_timestamp >= span_start)"
     if not fits_broadcast(spans):
         events = timed(normalize_app_events(raw_events), *event_types)
-        joined = salted_join(events, spans, ["merchant_id"], "event_timestamp", sized_like=raw_events)
+        joined = salted_join(
+            events, spans, ["merchant_id"], "event_timestamp", sized_like=raw_events
+        )
         return joined.where(inside)
     bounded = spans.select(
         "*",

@@ -102,7 +102,9 @@ def known_events(frame: DataFrame, raw_events: DataFrame, window_days: int = 30)
     Those are the events ``in_window``, both ends included, and earlier dashboard views of any age.
     """
     events = app_events_in_spans(raw_events, _until_assessed(frame), *ACTIVITY_TYPES)
-    return _bearing_on_features(events.select(*EVENT_KEY, "prediction_ts", *salt_of(events)), window_days)
+    return _bearing_on_features(
+        events.select(*EVENT_KEY, "prediction_ts", *salt_of(events)), window_days
+    )
 
 
 def windowed_usage(known: DataFrame) -> DataFrame:
@@ -123,9 +125,8 @@ def usage_of_real_events(frame: DataFrame, real_events: DataFrame, window_days:
 
 
 def _until_assessed(frame: DataFrame, *carried: str) -> DataFrame:
-    return frame.selectExpr(
-        *_ASSESSMENT, *carried, "CAST(NULL AS timestamp_ntz) AS span_start", "prediction_ts AS span_end"
-    )
+    span = "CAST(NULL AS timestamp_ntz) AS span_start", "prediction_ts AS span_end"
+    return frame.selectExpr(*_ASSESSMENT, *carried, *span)
 
 
 def _bearing_on_features(events: DataFrame, window_days: int) -> DataFrame:
@@ -223,19 +224,30 @@ def features_by_prediction_day(
     """The feature table for each of several prediction days, from one scan of the facts.
 
     Events are joined, parsed and deduplicated once, and only their daily counts are fanned out.
-    Windows end at midnight and include it, so that second is counted apart from the rest of its day.
+    Windows end at midnight and include it, so that second is counted apart from the rest of its
+    day.
     """
 
     def on_each_day(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("prediction_day", F.explode(F.lit(sorted(set(prediction_days)))))
         return rows.withColumn("prediction_ts", midnight("install_date", F.col("prediction_day")))
 
-    latest = prediction_frame(tables.merchants, replace(config, prediction_day=max(prediction_days)))
+    latest = prediction_frame(
+        tables.merchants, replace(config, prediction_day=max(prediction_days))
+    )
     spans = _until_assessed(latest, "install_date")
     day = F.to_date("event_timestamp")
     daily = (
-        distinct_events(app_events_in_spans(tables.app_events, spans, *ACTIVITY_TYPES), "install_date")
-        .groupBy("merchant_id", "install_date", "event_type", day, midnight(day) == F.col("event_timestamp"))
+        distinct_events(
+            app_events_in_spans(tables.app_events, spans, *ACTIVITY_TYPES), "install_date"
+        )
+        .groupBy(
+            "merchant_id",
+            "install_date",
+            "event_type",
+            day,
+            midnight(day) == F.col("event_timestamp"),
+        )
         .agg(F.count("*").alias("n"), F.max("event_timestamp").alias("event_timestamp"))
     )
     usage = _usage_totals(_bearing_on_features(on_each_day(daily), config.window_days), "n")

@@ -165,7 +165,9 @@ class RefreshedFeatures:
         if batch < self.rows.next_batch():
             return
         statuses = F.array("status", "previous_status")
-        changes = self.appended.verdicts.read_batch(batch).where(F.array_contains(statuses, APPENDED))
+        changes = self.appended.verdicts.read_batch(batch).where(
+            F.array_contains(statuses, APPENDED)
+        )
         tables = self._base.plus(self.appended)
         frame = pin(reached_assessments(prediction_frame(tables.merchants, self._config), changes))
         rebuilt = assess_tables(self._bearing_on(frame, tables), self._config, frame)

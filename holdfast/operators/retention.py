@@ -192,7 +192,10 @@ def lifetime_value(
         .join(merchants, "merchant_id")
         .groupBy(F.struct(by).alias("cohort"))
         .agg(F.count("*").alias("n_subscriptions"), F.avg("monthly_price").alias("monthly_price"))
-        .join(curve.groupBy("cohort").agg(F.max("duration_days").alias("longest_observed_days")), "cohort")
+        .join(
+            curve.groupBy("cohort").agg(F.max("duration_days").alias("longest_observed_days")),
+            "cohort",
+        )
     )
     day = F.col("duration_days")
     hazard = (
@@ -208,7 +211,9 @@ def lifetime_value(
         .withColumn("still_paying", F.product(1 - F.zeroifnull(hazard)).over(so_far))
         .groupBy(f"cohort.{by}", "n_subscriptions", "longest_observed_days", "monthly_price")
         .agg(F.sum("still_paying").alias("expected_paid_days"))
-        .withColumn("expected_revenue", F.expr(f"expected_paid_days * monthly_price / {BILLING_CYCLE_DAYS}"))
+        .withColumn(
+            "expected_revenue", F.expr(f"expected_paid_days * monthly_price / {BILLING_CYCLE_DAYS}")
+        )
     )
 
 

@@ -39,9 +39,10 @@ class Warehouse(Tables):
     there to the tables, so a run that stopped halfway is finished by the next. ``path`` can serve
     batch jobs as their data folder.
 
-    However the feed is cut into batches, and in whatever order they come, the tables end up as after
-    one batch of it all. A fact leaves quarantine when its merchant arrives, and an appended row gives
-    way to a delivery of its key that was received earlier. The rows of ``base`` never change.
+    However the feed is cut into batches, and in whatever order they come, the tables end up as
+    after one batch of it all. A fact leaves quarantine when its merchant arrives, and an appended
+    row gives way to a delivery of its key that was received earlier. The rows of ``base`` never
+    change.
     """
 
     def __init__(
@@ -104,7 +105,9 @@ class Warehouse(Tables):
 
         concurrently(
             self.spark,
-            partial(self.quarantine.commit, rejected_or_released.withColumn("deleted", accepted), batch),
+            partial(
+                self.quarantine.commit, rejected_or_released.withColumn("deleted", accepted), batch
+            ),
             *(partial(update, spec) for spec in self.specs),
         )
 
@@ -116,7 +119,7 @@ class Warehouse(Tables):
         self._tables[spec].commit(rows, _BASE_BATCH)
 
     def _new_verdicts(self, deliveries: DataFrame) -> DataFrame | None:
-        """The verdicts on unseen deliveries and those that they overturn; ``None`` if there are none."""
+        """The verdicts on unseen deliveries and those that they overturn, if there are any."""
         deliveries = deliveries.withColumn("previous_status", F.lit(None).cast("string"))
         if not self.has_appended():
             return judge_deliveries(deliveries, self._base)

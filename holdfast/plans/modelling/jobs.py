@@ -188,7 +188,9 @@ def leakage_impact(
     features = inputs.features(config)
     if config.stored_table:
         revenue = windowed_revenue(features, inputs.sales, config.window_days)
-        features = features.join(revenue.select("merchant_id", "safe_sales_30d"), "merchant_id", "left")
+        features = features.join(
+            revenue.select("merchant_id", "safe_sales_30d"), "merchant_id", "left"
+        )
     cohort = pin(training_cohort(features, "label_ts", "cancelled_by_pred", "safe_sales_30d"))
     return selection.compare_with_leak_free(cohort, as_of, config.pro_price, training)
 

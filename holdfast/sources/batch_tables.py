@@ -118,7 +118,7 @@ class AppendTable:
         return self.read_batch(batch)
 
     def compact(self) -> None:
-        """Rewrite all batches but the latest as one folder. Run it while no job writes the table."""
+        """Rewrite all batches but the latest as one folder, while no job writes the table."""
         self._rewrite(self._live_spans(before=self.next_batch() - 1))
 
     def superseded_folders(self) -> list[str]:
@@ -159,7 +159,9 @@ class AppendTable:
             day = F.to_date(self.time_column)
             rows = rows.withColumns({"month": month_start(day), _DAY: F.unix_date(day)})
             rows = in_even_files(rows, _DAY) if regroup else rows
-            write_table(rows.sortWithinPartitions("month", _DAY, *self.key), path, "month", **_SMALL_PAGES)
+            write_table(
+                rows.sortWithinPartitions("month", _DAY, *self.key), path, "month", **_SMALL_PAGES
+            )
             return
         rows = in_even_files(rows) if regroup else rows
         if self.order_column:
@@ -240,4 +242,6 @@ def _days(moments: DataFrame) -> _Selection:
     day = F.to_date(moments[0])
     month = F.coalesce(month_start(day).cast("string"), F.lit(_NULL_PARTITION))
     days = moments.select(month, F.unix_date(day)).distinct().collect()
-    return _Selection(sorted({month for month, _ in days}), in_ranges(_DAY, ((n, n) for _, n in days)))
+    return _Selection(
+        sorted({month for month, _ in days}), in_ranges(_DAY, ((n, n) for _, n in days))
+    )

@@ -16,8 +16,12 @@ class DeliveredTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
-        self._rows = AppendTable(spark, f"{folder}/{spec.name}", _LINEAGE | spec.columns, [spec.key])
-        self._withdrawn = AppendTable(spark, f"{folder}/withdrawn/{spec.name}", _LINEAGE, [*_LINEAGE])
+        self._rows = AppendTable(
+            spark, f"{folder}/{spec.name}", _LINEAGE | spec.columns, [spec.key]
+        )
+        self._withdrawn = AppendTable(
+            spark, f"{folder}/withdrawn/{spec.name}", _LINEAGE, [*_LINEAGE]
+        )
 
     def next_batch(self) -> int:
         return self._rows.next_batch()

@@ -21,7 +21,7 @@ def covering(column: str, wanted: DataFrame) -> Column:
 def in_ranges(
     column: str, ranges: Iterable[tuple[int, int] | tuple[None, None]], max_gap: int = 0
 ) -> Column:
-    """Whether an integer lies in a closed range, or is null if a range is. Close ranges are joined."""
+    """Whether an integer lies in one of the disjoint closed ranges, or is null like one."""
     ranges = set(ranges)
     joined: list[list[int]] = []
     for low, high in sorted(ranges - {(None, None)}):

@@ -17,9 +17,13 @@ def check_settings(spark: SparkSession, folder: str, settings: Mapping[str, Any]
     path = f"{folder}/{_FILE}"
     # A stop can leave the file empty, but then nothing has been made with it yet.
     recorded = json.loads(exists(spark, path) and read_text(spark, path) or "{}")
-    differing = [f"{name}={value}" for name, value in recorded.items() if settings.get(name) != value]
+    differing = [
+        f"{name}={value}" for name, value in recorded.items() if settings.get(name) != value
+    ]
     if differing:
-        raise ValueError(f"{folder} was made with {', '.join(differing)}; use those or a new folder")
+        raise ValueError(
+            f"{folder} was made with {', '.join(differing)}; use those or a new folder"
+        )
     return bool(recorded)
 
 

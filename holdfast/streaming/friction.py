@@ -90,7 +90,9 @@ class FrictionAlertStream(StreamJob):
             return
         starts = pin(_merchant_days(changed, "day", -reach, 0))
         needed = _merchant_days(changed, "day", -reach, reach)
-        alerts = self._alerts_of(_on_days(self.daily.read(days_of=needed.select("day")), "day", needed))
+        alerts = self._alerts_of(
+            _on_days(self.daily.read(days_of=needed.select("day")), "day", needed)
+        )
         stored = self.alerts.read(before=batch, days_of=starts.select("day"))
         old, new = (_on_days(rows, "window_start", starts) for rows in (stored, alerts))
         self.alerts.replace(old, new, batch)

@@ -97,7 +97,7 @@ class EarlyRiskStream(StreamJob):
         self.table.merge(self._scored(of_batch), batch, self._changed)
 
     def result(self) -> DataFrame:
-        """Until the first fact file starts a micro-batch, every merchant has the features of none."""
+        """Until the first fact file arrives, every merchant has the features of no facts."""
         if self.table.next_batch() > 0:
             return self.table.read()
         no_facts = {spec: small_frame(self.spark, [], spec.schema) for spec in FACT_TABLES}
@@ -144,7 +144,9 @@ class DashboardSilenceStream(StreamJob):
 
     @property
     def spells(self) -> KeyedTable:
-        key = {"merchant_id": "bigint", "first_ts": "timestamp_ntz", "next_view_ts": "timestamp_ntz"}
+        key = {
+            "merchant_id": "bigint", "first_ts": "timestamp_ntz", "next_view_ts": "timestamp_ntz"
+        }
         columns = key | {"last_ts": "timestamp_ntz"}
         return KeyedTable(self.spark, f"{self.folder}/spells", columns, [*key], "next_view_ts")
 

@@ -96,7 +96,9 @@ def test_reading_a_day_skips_the_rest_of_its_month(spark, log, rows):
     assert read.total < 15_000
 
 
-@pytest.mark.parametrize("wanted", [[], [None], [5], [None, -(2**63), 7, 8, 2**63 - 1], range(0, 9000, 7)])
+@pytest.mark.parametrize(
+    "wanted", [[], [None], [5], [None, -(2**63), 7, 8, 2**63 - 1], range(0, 9000, 7)]
+)
 def test_covering_ranges_hold_every_wanted_value(spark, wanted):
     values = small_frame(spark, [(value,) for value in wanted], "id bigint")
     strangers = small_frame(spark, [(-(10**18),), (10**18,)], "id bigint")

@@ -113,14 +113,14 @@ def test_the_auc_interval_needs_two_of_each_label_and_stays_within_0_and_1(spark
     assert auc_interval(scores.where("risk < 0.9"), "risk").first() == (1, 2, 0.5, None, None)
 
 
-def alternating_factors(folder: str, rounds: int = 2000) -> list[tuple]:
+def alternating_factors(folder: str, updates: int = 2000) -> list[tuple]:
     """Update levels and factors in turn, many times over."""
     sales = query(folder, f"FROM {SALES.name} WHERE recovered_sales_nzd > 0").to_pandas()
     _, merchant = np.unique(sales.merchant_id, return_inverse=True)
     months, month = np.unique([day.month for day in sales.event_date], return_inverse=True)
     amounts = sales.recovered_sales_nzd.to_numpy()
     factors = np.ones(len(months))
-    for _ in range(rounds):
+    for _ in range(updates):
         levels = np.bincount(merchant, amounts) / np.bincount(merchant, factors[month])
         factors = np.bincount(month, amounts) / np.bincount(month, levels[merchant])
     return list(zip(months, np.bincount(month), factors / factors[month].mean(), strict=True))
@@ -151,7 +151,7 @@ def test_weakly_linked_months_beside_an_unlinked_one_reach_their_limit(spark, tm
     rows = [(n, merchant, date(2024, month, 1), x) for n, (merchant, month, x) in enumerate(sales)]
     folder = data_folder(tmp_path, fact_recovered_sales_daily=rows)
     fitted = tuples(revenue.fit_seasonal_factors(spark, folder))
-    assert_allclose(fitted, alternating_factors(folder, rounds=200_000), rtol=1e-9)
+    assert_allclose(fitted, alternating_factors(folder, updates=200_000), rtol=1e-9)
 
 
 def test_the_forecast_remembers_the_whole_paid_period(spark, tmp_path):

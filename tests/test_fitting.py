@@ -58,7 +58,9 @@ def test_hundreds_of_categories_beside_a_giant_merchant_reach_the_optimum(spark,
     wide["country"] = wide.industry.str[:2]
     model, best = fit_churn_model(on_spark(spark, wide)), churn_optimum(wide)
     assert len(model.coefficients) > 600
-    assert_allclose([*model.coefficients, model.intercept], [*best.coefficients, best.intercept], atol=1e-6)
+    assert_allclose(
+        [*model.coefficients, model.intercept], [*best.coefficients, best.intercept], atol=1e-6
+    )
 
 
 def test_a_fit_that_does_not_converge_or_has_too_many_values_raises(spark, cohort, monkeypatch):
@@ -104,14 +106,17 @@ def test_a_saved_model_fills_every_input_from_its_training_rows(spark, cohort, o
     fitted = fit_churn_model(on_spark(spark, gaps), config=TrainingConfig(fill_with_modes=True))
     fitted.save(spark, f"{out_dir}/model.json")
     model = logistic.LogisticModel.load(spark, f"{out_dir}/model.json")
-    fills = gaps[list(NUMERIC_FEATURES)].median().to_dict() | gaps[list(CATEGORIES)].mode().iloc[0].to_dict()
+    medians, modes = gaps[list(NUMERIC_FEATURES)].median(), gaps[list(CATEGORIES)].mode().iloc[0]
+    fills = {**medians, **modes}
     assert model.fills | model.vocabulary.modes == pytest.approx(fills)
 
     blank = gaps.assign(recovered_sales_30d=gaps.recovered_sales_30d.mask(gaps.index > 0))
     scored = score(on_spark(spark, blank), model)
     both = pd.concat([gaps, blank], ignore_index=True).fillna(fills)
     wanted = churn_optimum(both, both.index < len(gaps)).probabilities[len(gaps) :]
-    assert_allclose([p for _, p in tuples(scored, "merchant_id", "churn_probability")], wanted, atol=1e-6)
+    assert_allclose(
+        [p for _, p in tuples(scored, "merchant_id", "churn_probability")], wanted, atol=1e-6
+    )
 
 
 def test_shuffling_a_constant_input_loses_nothing(spark, cohort):

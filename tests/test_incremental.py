@@ -117,22 +117,37 @@ def test_refreshing_features_equals_rebuilding_them(
 
 def test_three_deliveries_out_of_order_equal_one_run_over_all(spark, tmp_path, out_dir):
     def sms(delivery: int, event: int, merchant: int) -> tuple:
-        return delivery, f"2024-03-0{delivery}", event, merchant, f"2024-02-0{delivery}", "sms_sent", None
+        received, sent = f"2024-03-0{delivery}", f"2024-02-0{delivery}"
+        return delivery, received, event, merchant, sent, "sms_sent", None
 
-    folder = data_folder(tmp_path, dim_merchants=[(n, "2024-01-01", None, None, None, 1) for n in (1, 2)])
+    folder = data_folder(
+        tmp_path, dim_merchants=[(n, "2024-01-01", None, None, None, 1) for n in (1, 2)]
+    )
     deliveries = [
-        {"staged_app_events": [sms(2, 10, merchant=1), sms(3, 11, merchant=2), sms(4, 12, merchant=3)]},
+        {
+            "staged_app_events": [
+                sms(2, 10, merchant=1), sms(3, 11, merchant=2), sms(4, 12, merchant=3)
+            ]
+        },
         {"staged_app_events": [sms(5, 13, merchant=1), sms(1, 11, merchant=1)]},
         {"staged_merchants": [(6, "2024-03-06", 3, "2024-01-01", None, None, None, 1)]},
     ]
     for number, staged in enumerate(deliveries):
         ((name, rows),) = staged.items()
         add_file(folder, name, rows)
-        alone = data_folder(tmp_path / str(number), dim_merchants=tuples(query(folder, "FROM dim_merchants")), **staged)
+        alone = data_folder(
+            tmp_path / str(number),
+            dim_merchants=tuples(query(folder, "FROM dim_merchants")),
+            **staged,
+        )
         features = refresh_health_features(spark, alone, out_dir)
 
-    assert tuples(features, "merchant_id", "sms_sent_30d", "refreshed") == [(1, 3, True), (2, 0, False), (3, 1, True)]
-    warehouse = Warehouse(spark, f"{out_dir}/refreshed_features/appended", DataFolder(spark, folder))
+    assert tuples(features, "merchant_id", "sms_sent_30d", "refreshed") == [
+        (1, 3, True), (2, 0, False), (3, 1, True)
+    ]
+    warehouse = Warehouse(
+        spark, f"{out_dir}/refreshed_features/appended", DataFolder(spark, folder)
+    )
     fates = expected(folder, "append_staged_rows")
     assert_same_rows(warehouse.verdicts.read().select(fates.column_names), fates)
     assert_same_rows(warehouse.deliveries(APP_EVENTS), expected(folder, "stream_append_app_events"))

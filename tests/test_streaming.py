@@ -110,9 +110,11 @@ def test_merchants_have_their_rows_before_any_fact_file_arrives(spark, tmp_path,
     add_file(tmp_path, "dim_merchants", [(n, "2024-01-01", "NZ", None, None, 1) for n in (1, 2)])
     for spec in FACT_TABLES:
         (tmp_path / f"{spec.name}.parquet").mkdir()
-    assert tuples(jobs.stream_early_risk(spark, str(tmp_path), out_dir), "sms_sent_30d") == [(0,), (0,)]
+    table = jobs.stream_early_risk(spark, str(tmp_path), out_dir)
+    assert tuples(table, "merchant_id", "sms_sent_30d") == [(1, 0), (2, 0)]
     add_file(tmp_path, "fact_app_events", [(1, 1, "2024-02-01", "sms_sent", None)])
-    assert tuples(jobs.stream_early_risk(spark, str(tmp_path), out_dir), "sms_sent_30d") == [(0,), (1,)]
+    table = jobs.stream_early_risk(spark, str(tmp_path), out_dir)
+    assert tuples(table, "merchant_id", "sms_sent_30d") == [(1, 1), (2, 0)]
 
 
 def test_the_feed_is_split_between_the_event_table_and_the_quarantine(spark, awkward_dir):
