@@ -12,7 +12,9 @@ Most shingles are in one document only. They cannot be in any intersection, so a
 their total, its ``private_weight``, and weighted Jaccard similarities stay exact.
 """
 
+import io
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from holdfast.llm.arrays import (
     byte_lengths,
     chain_hashes,
+    changes,
     offsets_of,
     pack,
     portions,
@@ -38,26 +41,24 @@ from holdfast.llm.scratch import shuffle_partitions
 
 # Bytes of text per block and per part.
 _BLOCK_BYTES = 4 << 20
-_PART_BYTES = 8 << 20
+_PART_BYTES = 16 << 20
 
 # A document's number in its block takes this many bits.
 _OWNER_BITS = 16
 
-# A part has about a million shingles at any corpus size, so 48 bits tell them apart.
+# A part has a few million shingles at any corpus size, so 48 bits tell them apart.
 _FINGERPRINT = np.dtype([("low", "<u4"), ("high", "<u2")])
 
-# Requests and replies use the first four fields. A block's postings, under a negative part, use
-# ``counts`` for the number of postings per shingle, and the remaining fields.
+# A request has a block's ``fingerprints`` and ``counts``. Its reply says which ``is_shared``, and has
+# the fingerprints and corpus-wide counts of those. The ``postings`` travel as one more message.
 _MESSAGE = pa.schema(
     {
-        "part": pa.int64(),
+        "part": pa.int32(),
         "block": pa.int64(),
         "fingerprints": pa.binary(),
         "counts": pa.binary(),
-        "owners": pa.binary(),
-        "occurrences": pa.binary(),
-        "doc_id": pa.list_(pa.int64()),
-        "text_hash": pa.list_(pa.int64()),
+        "is_shared": pa.binary(),
+        "postings": pa.binary(),
     }
 )
 
@@ -67,6 +68,27 @@ _VECTOR = """
 """
 
 
+class _Postings(NamedTuple):
+    """A block's documents, and for its shingles in turn their ``owners`` and ``occurrences`` there."""
+
+    doc_id: pa.Array
+    text_hash: pa.Array
+    owners_per_shingle: pa.Array
+    owners: pa.Array
+    occurrences: pa.Array
+
+    def to_bytes(self) -> bytes:
+        row = pa.table([pa.ListArray.from_arrays([0, len(own)], own) for own in self], self._fields)
+        sink, options = io.BytesIO(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, row.schema, options=options) as stream:
+            stream.write(row)
+        return sink.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "_Postings":
+        return cls(*(column[0].values for column in pa.ipc.open_stream(packed).read_all().columns))
+
+
 def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
     """The vectors of the rows that have ``min_shared`` of their weight in shingles of other rows too.
 
@@ -78,23 +100,38 @@ def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float) -> D
     n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_parts = max(shuffle_partitions(docs), (n_bytes or 0) // _PART_BYTES)
 
+    # Each task takes in its whole partition before it answers. A worker that writes much while
+    # much input is waiting can deadlock on its socket.
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
+        blocks = [
             batch[rows]
             for batch in batches
-            for rows in portions(byte_lengths(batch["text"]), _BLOCK_BYTES, 1 << _OWNER_BITS)
-        )
+            for rows in portions(byte_lengths(batch["text"]), _BLOCK_BYTES, 2**_OWNER_BITS - 1)
+        ]
         for block, rows in enumerate(blocks, TaskContext.get().partitionId() << 20):
             yield from _requests_and_postings(rows, block, shingle_words, n_parts)
 
-    def assemble(messages: pa.Table) -> pa.Table:
-        return _vectors(messages, n_documents, min_shared)
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        messages = _gathered(batches)
+        yield from messages.filter(messages["postings"].is_valid()).to_batches()
+        yield _replies(messages.filter(messages["postings"].is_null()))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        messages = _gathered(batches)
+        for block in messages["block"].unique():
+            own = messages.filter(pc.equal(messages["block"], block))
+            yield _vectors(own, n_documents, min_shared)
 
     message = from_arrow_schema(_MESSAGE)
     # Sorted input makes a retried task form the same blocks as before.
-    requests = texts.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(ask, message)
-    replies = requests.groupBy("part").applyInArrow(_reply, message)
-    return replies.groupBy("block").applyInArrow(assemble, _VECTOR)
+    return (
+        texts.sortWithinPartitions(*DOCUMENT_KEY)
+        .mapInArrow(ask, message)
+        .repartitionById(n_parts, "part")
+        .mapInArrow(reply, message)
+        .repartition(n_parts, "block")
+        .mapInArrow(assemble, _VECTOR)
+    )
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +168,7 @@ def _requests_and_postings(
     place[order] = np.arange(len(order))
     postings = place[coded.indices.to_numpy()] << _OWNER_BITS | owners
     postings, occurrences = np.unique(postings, return_counts=True)
-    counts = np.bincount(postings >> _OWNER_BITS).astype(np.float32)
+    counts = np.bincount(postings >> _OWNER_BITS).astype(np.uint16)
 
     fingerprints = np.empty(len(order), _FINGERPRINT)
     fingerprints["low"], fingerprints["high"] = distinct[order], distinct[order] >> 32
@@ -142,47 +179,41 @@ def _requests_and_postings(
         fingerprints=pack(fingerprints, sizes),
         counts=pack(counts, sizes),
     )
-    yield _messages(
-        part=[-1 - block],
-        block=[block],
-        counts=[counts.tobytes()],
-        owners=[postings.astype(np.uint16).tobytes()],
-        occurrences=[occurrences.astype(np.uint32).tobytes()],
-        **{name: [rows[name].to_pylist()] for name in DOCUMENT_KEY},
-    )
+    lists = map(pa.array, (counts, postings.astype(np.uint16), occurrences.astype(np.uint32)))
+    packed = _Postings(rows["doc_id"], rows["text_hash"], *lists).to_bytes()
+    yield _messages(part=scramble(np.array([block])) % n_parts, block=[block], postings=[packed])
 
 
-def _reply(requests: pa.Table) -> pa.Table:
-    """Corpus-wide counts for all shingles asked, and the fingerprints of the shared ones."""
-    if requests["part"][0].as_py() < 0:
-        return requests
+def _replies(requests: pa.Table) -> pa.RecordBatch:
     fingerprints = unpack(requests["fingerprints"], _FINGERPRINT)
-    shingle = pa.array(_widen(fingerprints)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(shingle, unpack(requests["counts"], np.float32)).astype(np.float32)[shingle]
+    order = np.argsort(_widen(fingerprints))
+    shingle = np.empty(len(order), np.int32)
+    shingle[order] = np.cumsum(changes(_widen(fingerprints)[order]), dtype=np.int32)
+    totals = np.bincount(shingle, unpack(requests["counts"], np.uint16)).astype(np.float32)[shingle]
+    is_shared = totals > 1
     sizes = byte_lengths(requests["fingerprints"]) // _FINGERPRINT.itemsize
-    n_shared = np.add.reduceat(totals > 1, offsets_of(sizes)[:-1], dtype=np.int64)
-    replies = _messages(
+    n_shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+    return _messages(
         part=requests["part"].to_numpy(),
         block=requests["block"].to_numpy(),
-        fingerprints=pack(fingerprints[totals > 1], n_shared),
-        counts=pack(totals, sizes),
+        fingerprints=pack(fingerprints[is_shared], n_shared),
+        counts=pack(totals[is_shared], n_shared),
+        is_shared=pack(is_shared, sizes),
     )
-    return pa.table(replies)
 
 
-def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Table:
-    messages = messages.sort_by("part")
-    postings, replies = messages[:1], messages[1:]
-    keys = {name: postings[name][0].values for name in DOCUMENT_KEY}
-    owners = unpack(postings["owners"], np.uint16)
-    per_shingle = unpack(postings["counts"], np.float32).astype(np.int64)
-    frequency = unpack(replies["counts"], np.float32).astype(np.float64)
+def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.RecordBatch:
+    postings = _Postings.from_bytes(messages["postings"].drop_null()[0].as_py())
+    replies = messages.filter(messages["postings"].is_null()).sort_by("part")
+    owners, per_shingle = postings.owners.to_numpy(), postings.owners_per_shingle.to_numpy()
+    frequency = np.ones(len(per_shingle))
+    frequency[unpack(replies["is_shared"], bool)] = unpack(replies["counts"], np.float32)
 
     idf = np.repeat(1 + np.log((1 + n_documents) / (1 + frequency)), per_shingle)
-    weights = ((1 + np.log(unpack(postings["occurrences"], np.uint32))) * idf).astype(np.float32)
+    weights = ((1 + np.log(postings.occurrences.to_numpy())) * idf).astype(np.float32)
     is_shared = np.repeat(frequency > 1, per_shingle)
     private, shared = (
-        np.bincount(owners[which], weights[which], len(keys["doc_id"])).astype(np.float64)
+        np.bincount(owners[which], weights[which], len(postings.doc_id)).astype(np.float64)
         for which in (~is_shared, is_shared)
     )
     wanted = (shared > 0) & (shared >= min_shared * (shared + private))
@@ -193,10 +224,11 @@ def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Tabl
     kept = np.flatnonzero(wanted[owners])
     kept = kept[np.argsort(owners[kept].astype(np.uint64) << 48 | shingles[kept])]
     rows, sizes = np.unique(owners[kept].astype(np.int64), return_counts=True)
-    return pa.table(
+    return pa.record_batch(
         {
-            "row_id": postings["block"][0].as_py() << _OWNER_BITS | rows,
-            **{name: values.take(rows) for name, values in keys.items()},
+            "row_id": messages["block"][0].as_py() << _OWNER_BITS | rows,
+            "doc_id": postings.doc_id.take(rows),
+            "text_hash": postings.text_hash.take(rows),
             "private_weight": private[rows],
             "shared_weight": shared[rows],
             "shingles": pack(shingles[kept], sizes),
@@ -211,5 +243,9 @@ def _messages(**fields: object) -> pa.RecordBatch:
     return pa.record_batch(columns, _MESSAGE)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    return pa.Table.from_batches([batch.cast(_MESSAGE) for batch in batches], _MESSAGE)
+
+
 def _widen(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints["high"].astype(np.uint64) << 32 | fingerprints["low"]
