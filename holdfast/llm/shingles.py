@@ -49,8 +49,8 @@ _OWNER_BITS = 16
 # A part has a few million shingles at any corpus size, so 48 bits tell them apart.
 _FINGERPRINT = np.dtype([("low", "<u4"), ("high", "<u2")])
 
-# A request has a block's ``fingerprints`` and ``counts``. Its reply says which ``is_shared``, and has
-# the fingerprints and corpus-wide counts of those. The ``postings`` travel as one more message.
+# A request has a block's ``fingerprints`` and ``counts``. Its reply says which ``is_shared``, and
+# has the fingerprints and corpus-wide counts of those. The ``postings`` travel as one more message.
 _MESSAGE = pa.schema(
     {
         "part": pa.int32(),
@@ -69,7 +69,7 @@ _VECTOR = """
 
 
 class _Postings(NamedTuple):
-    """A block's documents, and for its shingles in turn their ``owners`` and ``occurrences`` there."""
+    """A block's documents, and for its shingles in turn their ``owners`` and ``occurrences``."""
 
     doc_id: pa.Array
     text_hash: pa.Array
@@ -90,7 +90,7 @@ class _Postings(NamedTuple):
 
 
 def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
-    """The vectors of the rows that have ``min_shared`` of their weight in shingles of other rows too.
+    """The vectors of the rows that share at least ``min_shared`` of their weight with others.
 
     A shingle weighs ``(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))`` among N rows. ``shingles`` holds
     the sorted ``uint64`` fingerprints of the shared ones and ``weights`` their ``float32`` weights.
