@@ -139,8 +139,11 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
 
 def _hashed_ngrams(field: str, text: Column, buckets: int) -> Column:
-    """Each field is scaled to unit length, so that a long path cannot drown the host."""
-    marked = F.concat(F.lit("^"), text, F.lit("$"))
+    """Each field is scaled to unit length, so that a long path cannot drown the host.
+
+    All digits count as one character, or a small table's ids and dates would be learned by heart.
+    """
+    marked = F.concat(F.lit("^"), F.regexp_replace(text, "[1-9]", "0"), F.lit("$"))
     ngrams = F.concat(
         *(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in NGRAM_LENGTHS)
     )
