@@ -3,7 +3,7 @@
 Everything here works on the record layout, so one set of stages checks all four tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from holdfast.sources.pruning import covering
 from holdfast.sources.schemas import (
     FACT_TABLES,
     MERCHANTS,
+    RECORD_COLUMNS,
     STORED_TABLES,
     TableSpec,
     from_records,
@@ -63,12 +64,7 @@ def judge_deliveries(
 
 def judge_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse each CSV line into the record layout and give it its ``status``."""
-    fields = lines.withColumn("_fields", split_record(F.col("line")))
-    parsed = union_all(_parse_lines(spec, fields) for spec in STORED_TABLES)
-    strays = lines.where(~F.col("table_name").isin([spec.name for spec in STORED_TABLES]))
-    strays = strays.withColumn("status", F.lit(MALFORMED))
-    records = parsed.unionByName(strays, allowMissingColumns=True)
-    return _judge(records, "line_id", F.col("line_id"), LOADED)
+    return _judge(_parse_lines(lines), "line_id", F.col("line_id"), LOADED)
 
 
 def accepted_rows(verdicts: DataFrame) -> Tables:
@@ -77,27 +73,46 @@ def accepted_rows(verdicts: DataFrame) -> Tables:
     return TableSet({spec: from_records(spec, accepted) for spec in STORED_TABLES})
 
 
-def _parse_lines(spec: TableSpec, lines: DataFrame) -> DataFrame:
-    """One table's lines as records, with a ``status`` only for headers and malformed lines."""
-    texts = lines.where(F.col("table_name") == spec.name).withColumns(
-        {name: field_text(F.get("_fields", index)) for index, name in enumerate(spec.columns)}
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """The lines as records, with a ``status`` only for headers and malformed lines.
+
+    A line's table decides which field feeds which column, so one scan parses all four tables.
+    """
+    places: dict[str, dict[TableSpec, int]] = {"row_id": dict.fromkeys(STORED_TABLES, 0)}
+    optional = {}
+    for spec in STORED_TABLES:
+        for index, name in enumerate(spec.columns):
+            if name in RECORD_COLUMNS:
+                places.setdefault(name, {})[spec] = index
+        *_, last = spec.columns
+        if last in spec.defaults:
+            optional[spec] = last
+
+    texts = lines.withColumn("_fields", split_record(F.col("line"))).withColumns(
+        {name: field_text(F.get("_fields", _by_table(own))) for name, own in places.items()}
     )
     typed = {
         name: typed_value(F.col(name), data_type)
-        for name, data_type in spec.columns.items()
+        for name, data_type in RECORD_COLUMNS.items()
         if data_type != "string"
     }
-    *_, last = spec.columns
-    n_omitted = len(spec.columns) - F.size("_fields")
-    is_sound = n_omitted.between(0, 1 if last in spec.defaults else 0)
+    n_omitted = _by_table({spec: len(spec.columns) for spec in STORED_TABLES}) - F.size("_fields")
+    is_sound = n_omitted.between(0, F.zeroifnull(_by_table(dict.fromkeys(optional, 1))))
     for name, value in typed.items():
         is_sound &= F.isnull(name) | value.isNotNull()
-    if last in spec.defaults:
-        typed[last] = F.when(n_omitted == 1, spec.defaults[last]).otherwise(typed[last])
+    for spec, last in optional.items():
+        default = F.when(n_omitted == 1, _by_table({spec: spec.defaults[last]}))
+        typed[last] = F.coalesce(default, typed[last])
+
+    header = _by_table({spec: ",".join(spec.columns) for spec in STORED_TABLES})
+    status = F.when(F.col("line") == header, HEADER).when(is_sound, None).otherwise(MALFORMED)
+    return texts.withColumns({"status": status, **typed}).drop("_fields")
+
 
-    is_header = F.col("line") == ",".join(spec.columns)
-    status = F.when(is_header, HEADER).when(is_sound, None).otherwise(MALFORMED)
-    return to_records(spec, texts.withColumns({"status": status, **typed}).drop("_fields"))
+def _by_table(values: Mapping[TableSpec, str | float]) -> Column:
+    """The value for a record's table, or null for any other table."""
+    cases = " ".join(f"WHEN '{spec.name}' THEN {value!r}" for spec, value in values.items())
+    return F.expr(f"CASE table_name {cases} END")
 
 
 def _lacks_required_value() -> Column:
