@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Stopped(Exception):
@@ -34,3 +34,11 @@ def run_until_finished(job: Callable[[], DataFrame], attempts: int = 30) -> Data
             if not isinstance(error, Stopped) and Stopped.__name__ not in str(error):
                 raise
     raise AssertionError(f"the job made no lasting progress in {attempts} attempts")
+
+
+def lose_everything_that_executors_hold(spark: SparkSession) -> None:
+    """Forget all shuffle outputs and cached blocks, as Spark does when their executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

@@ -4,14 +4,7 @@ import pytest
 
 from holdfast.catalog import all_jobs
 from tests.support.results import assert_same_rows
-
-
-def lose_everything_that_executors_hold(spark) -> None:
-    """Forget all shuffle outputs and cached blocks, as Spark does when their executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support.stops import lose_everything_that_executors_hold
 
 
 @pytest.mark.parametrize("name", ["pro_periods", "stratified_split", "top_risk_fraction"])

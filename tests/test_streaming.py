@@ -2,18 +2,21 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from holdfast.catalog import jobs_of
+from holdfast.runtime import shared_folder
 from holdfast.sources import batch_tables
 from holdfast.sources.schemas import FACT_TABLES
 from holdfast.streaming import jobs
 from holdfast.streaming.friction import HourlyHealthStream
 from holdfast.streaming.ingestion import DeliveryStream
 from tests.support.awkward import awkward_tables
+from tests.support.costs import rows_read
 from tests.support.folders import add_file, arrow_table, data_folder
 from tests.support.results import assert_same_rows, expected, tuples
 from tests.support.stops import run_until_finished, watch_writes
@@ -92,6 +95,31 @@ def test_silences_grow_with_the_clock_and_are_split_by_late_views(after):
     assert after(job, ("2024-01-02", "dashboard")) == [(second, None, 26)]
 
 
+def test_a_day_costs_as_much_after_a_year_as_after_a_month_and_late_in_a_month_as_early(
+    spark, tmp_path
+):
+    def add_days(folder: str, last: date, n_days: int) -> None:
+        spark.range(n_days * 3000, numPartitions=1).selectExpr(
+            "id AS event_id",
+            "id % 3000 AS merchant_id",
+            f"string(DATE '{last}' - int(id div 3000)) AS event_timestamp",
+            "'sms_sent' AS event_type",
+        ).write.parquet(f"{folder}/fact_app_events.parquet", "append")
+
+    def cost(day: date, history_days: int) -> int:
+        folder = str(tmp_path / str(history_days))
+        add_days(folder, day - timedelta(1), history_days)
+        jobs.stream_friction_alerts(spark, folder, f"{folder}/out")
+        add_days(folder, day, 1)
+        scratch = set(Path(shared_folder(spark).removeprefix("file:")).glob("holdfast-*"))
+        with rows_read(spark) as read:
+            jobs.stream_friction_alerts(spark, folder, f"{folder}/out")
+        assert set(Path(shared_folder(spark).removeprefix("file:")).glob("holdfast-*")) == scratch
+        return read.total
+
+    assert cost(date(2024, 12, 30), 365) < 1.25 * cost(date(2024, 12, 8), 30)
+
+
 def test_a_merchant_keeps_its_counts_when_its_profile_changes(spark, tmp_path, out_dir):
     folder = data_folder(
         tmp_path,
