@@ -8,6 +8,7 @@ The layers, each using only those before it:
 ``models``     everything that is fitted to data
 ``plans``      batch jobs that take a session and a data folder
 ``streaming``  jobs that keep a table current as files arrive
+``llm``        preparation of text corpora for training; nothing else depends on it
 """
 
 __version__ = "0.1.0"
