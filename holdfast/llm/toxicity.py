@@ -135,7 +135,8 @@ def _sample(rows: DataFrame, training: SeverityTraining, *by: str) -> DataFrame:
 
 def _choose_markers(examples: DataFrame, training: SeverityTraining) -> tuple[str, ...]:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A worker that writes much while much input is waiting can deadlock on its socket.
+        for batch in list(batches):
             for rows in portions(byte_lengths(batch["text"]), _TEXT_BYTES):
                 is_toxic = batch["grade"][rows].to_numpy() > 0
                 text_of, word_of, vocabulary = _words(batch["text"][rows])
