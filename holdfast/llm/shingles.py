@@ -92,9 +92,13 @@ class _Postings(NamedTuple):
 def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
     """The vectors of the rows that share at least ``min_shared`` of their weight with others.
 
-    A shingle weighs ``(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))`` among N rows. ``shingles`` holds
-    the sorted ``uint64`` fingerprints of the shared ones and ``weights`` their ``float32`` weights.
-    ``row_id`` is unique, even among repeated rows.
+    A shingle weighs ``(1 + ln tf) * (1 + ln((N + k) / (df + k)))`` among N rows. The smoothing
+    ``k`` is the square root of N and not the usual 1, or a text's own copies would discount it like
+    boilerplate, and the most copied texts would be the hardest to match.
+
+    ``shingles`` holds the sorted ``uint64`` fingerprints of the shared shingles and ``weights``
+    their ``float32`` weights. ``row_id`` is unique, even among repeated rows. A task holds one
+    partition of ``docs`` in memory.
     """
     texts = keyed_texts(docs)
     n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -209,7 +213,8 @@ def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Reco
     frequency = np.ones(len(per_shingle))
     frequency[unpack(replies["is_shared"], bool)] = unpack(replies["counts"], np.float32)
 
-    idf = np.repeat(1 + np.log((1 + n_documents) / (1 + frequency)), per_shingle)
+    smoothing = np.sqrt(n_documents)
+    idf = np.repeat(1 + np.log((n_documents + smoothing) / (frequency + smoothing)), per_shingle)
     weights = ((1 + np.log(postings.occurrences.to_numpy())) * idf).astype(np.float32)
     is_shared = np.repeat(frequency > 1, per_shingle)
     private, shared = (

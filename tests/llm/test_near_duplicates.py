@@ -32,7 +32,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         words = re.findall(WORD, text.lower())
         bags[doc_id] = Counter(hash(tuple(words[i : i + 5])) for i in range(max(len(words) - 4, 1)))
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
-    idf = {shingle: 1 + math.log((1 + len(rows)) / (1 + n)) for shingle, n in frequency.items()}
+    k = math.sqrt(len(rows))
+    idf = {shingle: 1 + math.log((len(rows) + k) / (n + k)) for shingle, n in frequency.items()}
     vectors = {
         d: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for d, bag in bags.items()
     }
