@@ -5,7 +5,7 @@ and paths that merely look alike. Features and scores are Spark SQL expressions,
 one projection without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -55,9 +55,7 @@ class UrlModel:
                 features, F.lit(0.0), lambda sum_, x: sum_ + weights[x.bucket] * x.value
             )
 
-        # Bound to a variable, the weights are never parsed once per feature, even for local rows.
-        bound = F.transform(nested_literal([self.weights], "array<array<double>>"), margin)
-        return 1 / (1 + F.exp(-bound[0]))
+        return 1 / (1 + F.exp(-_let(nested_literal(self.weights, "array<double>"), margin)))
 
 
 def url_host(url: Column | str) -> Column:
@@ -92,16 +90,18 @@ def fit_url_model(
         return UrlModel((0.0,) * (buckets + 1))
     labels, bucket_lists, value_lists = zip(*examples, strict=True)
     example = np.repeat(np.arange(len(labels)), [len(own) for own in bucket_lists])
-    label, bucket, value = np.array(labels), np.concat(bucket_lists), np.concat(value_lists)
+    label, value = np.array(labels), np.concatenate(value_lists)
+    used, bucket = np.unique(np.concatenate(bucket_lists), return_inverse=True)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margin = np.bincount(example, weights[bucket] * value)
-        loss = np.logaddexp(0, margin).sum() - margin @ label + penalty / 2 * (weights @ weights)
+        loss = np.sum(np.logaddexp(0, margin) - margin * label) + penalty / 2 * np.sum(weights**2)
         miss = np.exp(-np.logaddexp(0, -margin)) - label
         gradient = np.bincount(bucket, miss[example] * value, len(weights)) + penalty * weights
         return loss / len(label), gradient / len(label)
 
-    weights = minimise(objective, np.zeros(buckets + 1), _GRADIENT_TOLERANCE)
+    weights = np.zeros(buckets + 1)
+    weights[used] = minimise(objective, np.zeros(len(used)), _GRADIENT_TOLERANCE)
     return UrlModel(tuple(weights.tolist()))
 
 
@@ -129,7 +129,7 @@ def judge_urls(
 
 
 def _features(host: Column, path: Column, buckets: int) -> Column:
-    """Pairs of ``bucket`` and ``value``; a bucket may occur several times."""
+    """Pairs of ``bucket`` and ``value``. Host and path may share a bucket."""
     intercept = F.struct(F.lit(buckets).alias("bucket"), F.lit(1.0).alias("value"))
     return F.concat(
         _hashed_ngrams("host", host, buckets),
@@ -139,7 +139,7 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
 
 def _hashed_ngrams(field: str, text: Column, buckets: int) -> Column:
-    """Each field is scaled to unit length, so that a long path cannot drown the host.
+    """A field's distinct buckets at unit length, so that a long path cannot drown the host.
 
     All digits count as one character, or a small table's ids and dates would be learned by heart.
     """
@@ -147,11 +147,15 @@ def _hashed_ngrams(field: str, text: Column, buckets: int) -> Column:
     ngrams = F.concat(
         *(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in NGRAM_LENGTHS)
     )
-    count = sum(F.greatest(F.length(marked) - n + 1, F.lit(0)) for n in NGRAM_LENGTHS)
-    return F.zip_with(
-        ngrams,
-        F.array_repeat(F.pow(count, -0.5), count),
-        lambda ngram, value: F.struct(
-            F.pmod(F.hash(F.lit(field), ngram), buckets).alias("bucket"), value.alias("value")
-        ),
-    )
+
+    def scaled(own: Column) -> Column:
+        value = F.pow(F.size(own), -0.5).alias("value")
+        return F.transform(own, lambda bucket: F.struct(bucket.alias("bucket"), value))
+
+    hashed = F.transform(ngrams, lambda ngram: F.pmod(F.hash(F.lit(field), ngram), buckets))
+    return _let(F.array_distinct(hashed), scaled)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often a lambda in it uses the value."""
+    return F.transform(F.array(value), body)[0]
