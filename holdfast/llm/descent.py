@@ -25,10 +25,10 @@ def minimise(
         if np.abs(gradient).max(initial=0) <= tolerance:
             return point
         new_value, new_gradient = objective(point + step)
-        if not new_value <= value + _SUFFICIENT_DECREASE * (gradient @ step):
+        if not new_value <= value + _SUFFICIENT_DECREASE * _dot(gradient, step):
             step = step / 2
             continue
-        if (new_gradient - gradient) @ step > 0:
+        if _dot(new_gradient - gradient, step) > 0:
             history.append((step, new_gradient - gradient))
         point, value, gradient = point + step, new_value, new_gradient
         step = -_inverse_curvature_times(gradient, history)
@@ -40,10 +40,15 @@ def _inverse_curvature_times(
 ) -> np.ndarray:
     history, shares = list(history), []
     for step, change in reversed(history):
-        shares.append(step @ vector / (step @ change))
+        shares.append(_dot(step, vector) / _dot(step, change))
         vector = vector - shares[-1] * change
     for step, change in history[-1:]:
-        vector = vector * (step @ change) / (change @ change)
+        vector = vector * _dot(step, change) / _dot(change, change)
     for step, change in history:
-        vector = vector + (shares.pop() - change @ vector / (step @ change)) * step
+        vector = vector + (shares.pop() - _dot(change, vector) / _dot(step, change)) * step
     return vector
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@`` this wakes no BLAS threads, which on a busy machine costs more than the sum."""
+    return np.einsum("i,i", left, right)

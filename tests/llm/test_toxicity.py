@@ -1,5 +1,7 @@
 """The ordinal model on known parameters and on held-out labels. The "insults" are made-up words."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -29,9 +31,10 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds(spark):
     grades = [*enumerate(np.digitize(latent, [3, 5, 8])), (None, 2), (0, None), (-1, 7)]
     model = fit_severity(frame(spark, enumerate(texts)), labelled(spark, grades * 2))
     assert model.grades == (0, 1, 2, 3)
-    assert dict(zip(model.markers, model.weights, strict=True)) == pytest.approx(
-        {"zog": 3, "vex": 5}, rel=0.07
-    )
+    weight_of = Counter()
+    for marker, weight in zip(model.markers, model.weights, strict=True):
+        weight_of[marker.removesuffix("-")] += weight
+    assert weight_of == pytest.approx({"zog": 3, "vex": 5}, rel=0.07)
     assert model.thresholds == pytest.approx((3, 5, 8), rel=0.07)
 
 
