@@ -19,25 +19,19 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Just ``DOCUMENT_KEY`` and the text, with null made empty."""
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("text_hash"),
-        or_empty("text").alias("text"),
-    )
+def document_key() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def identity(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
-    """``DOCUMENT_KEY`` in a form without nulls, to join or partition documents by."""
-    return [F.xxhash64(F.col(doc_id).cast("long")), F.xxhash64(text)]
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just ``DOCUMENT_KEY`` and the text, with null made empty."""
+    return docs.select(*document_key(), or_empty("text").alias("text"))
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add ``facts``, which have one row per ``DOCUMENT_KEY`` at most; null where there is none."""
     added = [name for name in facts.columns if name not in DOCUMENT_KEY]
-    own_id, own_text = identity("docs.doc_id", "docs.text")
-    same = (own_id == F.xxhash64("facts.doc_id")) & (own_text == F.col("facts.text_hash"))
+    same = F.expr("docs.doc_id <=> facts.doc_id AND xxhash64(docs.text) = facts.text_hash")
     return (
         docs.drop(*added)
         .alias("docs")

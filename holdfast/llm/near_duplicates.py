@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import byte_lengths, offsets_of, ranges, unpack
 from holdfast.llm.components import connected_components
-from holdfast.llm.documents import DOCUMENT_KEY, attach, identity
+from holdfast.llm.documents import DOCUMENT_KEY, attach, document_key
 from holdfast.llm.scratch import shuffle_partitions, store
 from holdfast.llm.shingles import shingle_vectors
 from holdfast.llm.weighted_minhash import WeightedSampler
@@ -71,14 +71,22 @@ def drop_near_duplicates(
     docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()
 ) -> DataFrame:
     """One row of each class, with no column added. Of rows with equal id and text, one stays."""
-    spare = "_" * (max(map(len, docs.columns)) + 1)
-    duplicates = _classes(docs, rules).where("is_duplicate")
-    marked = attach(docs, duplicates.select(*DOCUMENT_KEY, F.lit(True).alias(spare)))
+    # Longer than any name in use, so that no column of the caller's is replaced.
+    key, copy, duplicate = ("_" * max(map(len, docs.columns)) + name for name in "abc")
+    duplicates = _classes(docs, rules).where("is_duplicate").select(
+        F.struct(*DOCUMENT_KEY).alias(key), F.col("is_duplicate").alias(duplicate)
+    )
     others = (f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns)
-    copy = F.row_number().over(
-        Window.partitionBy(*identity()).orderBy(F.to_json(F.struct(*others)))
+    equal_rows = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    # Equal rows are thinned out before the shuffle, which then also serves the join.
+    return (
+        docs.withColumn(key, F.struct(*document_key()).cast(duplicates.schema[key].dataType))
+        .withColumn(copy, F.row_number().over(equal_rows))
+        .where(F.col(copy) == 1)
+        .join(duplicates, key, "left")
+        .where(F.isnull(duplicate))
+        .drop(key, copy, duplicate)
     )
-    return marked.where(F.isnull(spare)).withColumn(spare, copy).where(f"{spare} = 1").drop(spare)
 
 
 def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
