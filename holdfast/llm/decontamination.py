@@ -87,8 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """Add ``contaminated``, the ``item_ids`` found, their largest ``item_share`` and
-    ``reparameterised``, which says that some slot was changed.
+    """Add ``item_ids``, their largest ``item_share``, ``reparameterised`` and ``contaminated``.
 
     Case, punctuation and spacing do not matter. Null and empty texts on either side match nothing,
     long texts are searched whole, and repeated rows get the same result. An item with a null id

@@ -1,5 +1,7 @@
 """What the corpus operators agree on: what a word is, and how results find their documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often a lambda in it uses the value."""
+    return F.transform(F.array(value), body)[0]
+
+
 def document_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 

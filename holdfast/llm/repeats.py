@@ -1,7 +1,7 @@
 """Find and remove every long byte string that occurs twice in a corpus, exactly.
 
 A *window* is a string of ``min_length`` bytes. Whether it repeats is read from the matching
-statistics of a run-length index. No task can index the corpus, so each round first brings equal
+statistics of a run-length index. No task can index the corpus, so each sweep first brings equal
 windows together in small shards:
 
 1. Every window has an *anchor*, its substring with the least hash. Equal windows share it, so only
@@ -11,8 +11,8 @@ windows together in small shards:
 3. Each shard indexes its pieces and marks the windows that match elsewhere.
 
 A home with too many pieces is split over several shards. Each of those passes one occurrence of
-every distinct window on to the next round, which uses longer anchors. Once an anchor is the whole
-window, a home holds equal windows only and shrinks to one per shard, so the rounds end.
+every distinct window on to the next sweep, which uses longer anchors. Once an anchor is the whole
+window, a home holds equal windows only and shrinks to one per shard, so the sweeps end.
 """
 
 import itertools
@@ -35,7 +35,7 @@ from holdfast.llm.arrays import (
     true_runs,
     unpack,
 )
-from holdfast.llm.documents import DOCUMENT_KEY, attach, keyed_texts, or_empty
+from holdfast.llm.documents import DOCUMENT_KEY, attach, keyed_texts, let, or_empty
 from holdfast.llm.run_length_index import RunLengthIndex
 from holdfast.llm.scratch import shuffle_partitions, store
 from holdfast.operators.skew import lookup_join
@@ -46,6 +46,7 @@ _PIECE_WINDOWS = 1 << 13
 _STRETCH_WINDOWS = 1 << 16
 
 _HASHED_BYTES = 1 << 16
+_BROKEN = "\N{REPLACEMENT CHARACTER}"
 _STRETCH_KEY = ["place", "text_hash"]
 
 
@@ -53,7 +54,8 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     """Per ``DOCUMENT_KEY`` with any, the ``spans`` covered by windows that also start elsewhere.
 
     Spans are maximal, in order, and given as UTF-8 byte offsets ``start`` and ``stop``. The result
-    does not depend on ``shard_bytes``, the average text per index; a task needs about 60 times that.
+    does not depend on ``shard_bytes``, the average text per index; a task needs about 60 times
+    that.
     """
     if not 1 <= min_length <= min(shard_bytes, anchors.MAX_BYTES) // 4:
         raise ValueError("min_length must be positive, and at most a quarter of a shard and 1 MiB")
@@ -82,8 +84,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     whatever its id, so repeated rows remove each other.
     """
     spans = F.col("spans")
-    kept = _gaps(or_empty("text").cast("binary"), spans)
-    whole_characters = F.transform(kept, lambda gap: F.btrim(F.make_valid_utf8(gap), F.lit("�")))
+    kept = let(or_empty("text").cast("binary"), lambda data: _gaps(data, spans))
+    whole_characters = F.transform(
+        kept, lambda gap: F.btrim(F.make_valid_utf8(gap), F.lit(_BROKEN))
+    )
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.stop - span.start)
     return (
         attach(docs, repeated_spans(docs, min_length, shard_bytes))
@@ -110,9 +114,10 @@ def _stretches(texts: DataFrame, min_length: int) -> DataFrame:
     """Cut texts into overlapping stretches, so that each window lies in exactly one."""
     last_window = F.octet_length("text") - min_length
     start = F.col("start")
-    content = F.substring(F.col("text").cast("binary"), start + 1, _STRETCH_WINDOWS + min_length - 1)
+    content = F.substring("whole", start + 1, _STRETCH_WINDOWS + min_length - 1)
     return (
         texts.where(last_window >= 0)
+        .withColumn("whole", F.col("text").cast("binary"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_window, F.lit(_STRETCH_WINDOWS))))
         .withColumn("bytes", content)
         .select(*DOCUMENT_KEY, "start", (start + F.length("bytes")).alias("stop"), "bytes")
@@ -153,9 +158,12 @@ def _anchor_segments(stretches: DataFrame, min_length: int, anchor_length: int)
         )
 
     def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that writes much while much input is waiting can deadlock, so it writes last.
+        found = []
         for batch in batches:
             parts = portions(byte_lengths(batch["bytes"]), _HASHED_BYTES)
-            yield pa.concat_batches([segments_of(batch[rows]) for rows in parts])
+            found.append(pa.concat_batches([segments_of(batch[rows]) for rows in parts]))
+        yield from found
 
     schema = "place long, text_hash long, first int, end int, anchor long, occurrences long"
     return stretches.select(*_STRETCH_KEY, "bytes").mapInArrow(find_segments, schema)
@@ -168,13 +176,18 @@ def _pieces(segments: DataFrame, own_homes: bool) -> DataFrame:
     location = F.shiftleft(F.xxhash64(*_STRETCH_KEY), 8).bitwiseOR(block)
     homes = store(
         segments.groupBy("anchor")
-        .agg(F.min("anchor" if own_homes else location).alias("home"), F.sum("occurrences").alias("n"))
+        .agg(
+            F.min("anchor" if own_homes else location).alias("home"),
+            F.sum("occurrences").alias("n"),
+        )
         .where("n > 1")
         .drop("n")
     )
     in_order = Window.partitionBy(*_STRETCH_KEY).orderBy("first")
     route = F.struct("home", F.expr(f"first div {_PIECE_WINDOWS}"))
-    continues = (F.lag(route).over(in_order) == route) & (F.lag("end").over(in_order) >= F.col("first"))
+    continues = (F.lag(route).over(in_order) == route) & (
+        F.lag("end").over(in_order) >= F.col("first")
+    )
     return (
         lookup_join(segments, homes, "anchor", spread_by="place")
         .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
@@ -227,7 +240,7 @@ def _cut(stretches: DataFrame, dealt: DataFrame) -> DataFrame:
 
 
 def _match(shards: DataFrame, min_length: int) -> DataFrame:
-    """Repeated spans, which have null ``bytes``, and the stretches for the next round."""
+    """Repeated spans, which have null ``bytes``, and the stretches for the next sweep."""
 
     def match_shard(pieces: pa.Table) -> pa.Table:
         data, lengths = unpack(pieces["bytes"], np.uint8), byte_lengths(pieces["bytes"])
@@ -267,7 +280,9 @@ def _merged(marked: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        marked.withColumn("opens", F.when(F.col("start") <= reached, None).otherwise(F.col("start")))
+        marked.withColumn(
+            "opens", F.when(F.col("start") <= reached, None).otherwise(F.col("start"))
+        )
         .withColumn("span", F.max("opens").over(in_order))
         .groupBy(*DOCUMENT_KEY, F.col("span").alias("start"))
         .agg(F.max("stop").alias("stop"))

@@ -5,7 +5,7 @@ and paths that merely look alike. Features and scores are Spark SQL expressions,
 one projection without a shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.descent import minimise
-from holdfast.llm.documents import or_empty
+from holdfast.llm.documents import let, or_empty
 from holdfast.runtime import nested_literal
 
 NGRAM_LENGTHS = (3, 4, 5)
@@ -55,7 +55,7 @@ class UrlModel:
                 features, F.lit(0.0), lambda sum_, x: sum_ + weights[x.bucket] * x.value
             )
 
-        return 1 / (1 + F.exp(-_let(nested_literal(self.weights, "array<double>"), margin)))
+        return 1 / (1 + F.exp(-let(nested_literal(self.weights, "array<double>"), margin)))
 
 
 def url_host(url: Column | str) -> Column:
@@ -153,9 +153,4 @@ def _hashed_ngrams(field: str, text: Column, buckets: int) -> Column:
         return F.transform(own, lambda bucket: F.struct(bucket.alias("bucket"), value))
 
     hashed = F.transform(ngrams, lambda ngram: F.pmod(F.hash(F.lit(field), ngram), buckets))
-    return _let(F.array_distinct(hashed), scaled)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often a lambda in it uses the value."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.array_distinct(hashed), scaled)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from holdfast import cli
 from holdfast.llm.warc import find_archives, normalise_archives, read_records, write_archives
 from holdfast.runtime import small_frame
 from tests.llm.corpus import prose, with_clutter
@@ -102,6 +103,13 @@ def test_a_damaged_file_keeps_the_records_before_the_damage(spark, tmp_path):
     assert found == dict.fromkeys(files, (1, True)) | {"plain": (0, True), "empty": (0, False)}
 
 
+def test_the_command_line_normalises_a_folder(spark, tmp_path, out_dir):
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(record(b"a") + record(b"b")))
+    cli.main(["run", "seekable_archives", str(tmp_path), "--out", out_dir], ["holdfast.llm"])
+    manifest = spark.read.parquet(f"{out_dir}/results/seekable_archives")
+    assert [row.payload for row in read_records(manifest).collect()] == [b"a", b"b"]
+
+
 def test_no_pages_give_no_archives(spark, out_dir):
     written = write_archives(small_frame(spark, [], SCHEMA), out_dir)
     assert read_records(normalise_archives(written, out_dir)).collect() == []
