@@ -21,8 +21,10 @@ _LAST_STEP = 1e-6
 
 
 class _Fit(NamedTuple):
-    """Per month: its rows, its sales, their excess over the fitted sales, their log-likelihood,
-    and the fitted sales that it shares with each other month."""
+    """Per month: its rows, its sales, their excess over the fitted sales and their log-likelihood.
+
+    ``overlap`` has the fitted sales that it shares with each other month.
+    """
 
     n_rows: np.ndarray
     amounts: np.ndarray

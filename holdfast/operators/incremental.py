@@ -164,10 +164,8 @@ class RefreshedFeatures:
         batch = self.appended.verdicts.next_batch() - 1
         if batch < self.rows.next_batch():
             return
-        statuses = F.array("status", "previous_status")
-        changes = self.appended.verdicts.read_batch(batch).where(
-            F.array_contains(statuses, APPENDED)
-        )
+        added_or_withdrawn = F.array_contains(F.array("status", "previous_status"), APPENDED)
+        changes = self.appended.verdicts.read_batch(batch).where(added_or_withdrawn)
         tables = self._base.plus(self.appended)
         frame = pin(reached_assessments(prediction_frame(tables.merchants, self._config), changes))
         rebuilt = assess_tables(self._bearing_on(frame, tables), self._config, frame)
