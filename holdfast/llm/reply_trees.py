@@ -6,11 +6,16 @@ stride that doubles each time, so a depth of 1,000 takes ten joins and no tree i
 task. Only ids and scores take part; the texts join the chosen paths at the end.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.scratch import store
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import salted_join
+
+_PATH = ("tree_id", "branch", "branch_score")
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
@@ -51,38 +56,23 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         .select("node", "best.*")
     )
     parent = _node("node.tree_id", F.col("parent_id").cast(messages.schema["message_id"].dataType))
-    replies = nodes.where("parent_id IS NOT NULL").select("node", parent.alias("ancestor"))
-    known = nodes.select(F.col("node").alias("ancestor"))
-    links = lookup_join(replies, known, "ancestor", spread_by="node", how="left_semi")
-    start = nodes.select("node", F.lit(1).alias("length"), "score").join(links, "node", "left")
-    reach, strides = _climb(store(start))
-
-    leaves = reach.where("ancestor IS NULL").join(
-        replies.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti"
-    )
+    replies = nodes.where("parent_id IS NOT NULL").select("node", "score", parent.alias("parent"))
+    known = nodes.selectExpr("node AS parent", "node AS ancestor")
+    roots = nodes.where("parent_id IS NULL").select("node", "score")
+    linked = salted_join(replies, known, ["parent"], "node", "left")
+    start = linked.unionByName(roots, allowMissingColumns=True)
+    rooted, strides = _climb(store(start.selectExpr("node", "ancestor", "1 AS length", "score")))
+
+    parents = replies.select(F.col("parent").alias("node")).distinct()
     order = F.desc("branch_score"), F.desc("turn"), "node"
-    best_first = Window.partitionBy("tree_id").orderBy(*order)
-    steps = leaves.selectExpr(
-        "node", "node.tree_id", "score / length AS branch_score", "length - 1 AS turn"
-    ).withColumn("branch", F.row_number().over(best_first))
-    if branches is not None:
-        steps = steps.where(F.col("branch") <= branches)
-
-    # Many paths may share a message, so the joins spread the rows of one node by branch.
-    for level, stride in enumerate(strides):
-        steps = (
-            lookup_join(store(steps), stride, "node", spread_by="branch", how="left")
-            .selectExpr(
-                "tree_id",
-                "branch",
-                "branch_score",
-                f"stack(2, node, turn, ancestor, turn - {2**level}) AS (node, turn)",
-            )
-            .where("turn >= 0")
-        )
-    return lookup_join(store(steps), nodes, "node", spread_by="branch").select(
-        "tree_id", "branch", "branch_score", "turn", "node.message_id", "role", "text"
+    leaves = (
+        rooted.join(parents, "node", "left_anti")
+        .selectExpr("node", "node.tree_id", "score / length AS branch_score", "length - 1 AS turn")
+        .withColumn("branch", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
     )
+    chosen = leaves if branches is None else leaves.where(F.col("branch") <= branches)
+    turns = _unfold(store(chosen), strides).join(nodes.hint("merge"), "node")
+    return turns.select(*_PATH, "turn", "node.message_id", "role", "text")
 
 
 def _node(tree_id: str, message_id: Column | str) -> Column:
@@ -93,22 +83,40 @@ def _node(tree_id: str, message_id: Column | str) -> Column:
 def _climb(reach: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Extend each node's ``length`` and summed ``score`` upwards until no ``ancestor`` is left.
 
-    Also returns each node's ancestor 1, 2, 4, ... steps up. Every join brings some node to its
-    root unless only cycles remain.
+    Returns the nodes that got there, and each node's ancestor 1, 2, 4, ... steps up. Only climbing
+    nodes and their ancestors go on to the next join, so one deep tree costs the others nothing.
+    Every join brings some node to its root unless only cycles remain.
     """
-    strides, climbing_before = [], None
+    rooted, strides, climbing_before = [], [], None
     while True:
-        climbing = reach.where("ancestor IS NOT NULL")
+        arrived, climbing = reach.where("ancestor IS NULL"), reach.where("ancestor IS NOT NULL")
+        rooted.append(arrived.where(2 * F.col("length") > 2 ** len(strides)))
         n_climbing = climbing.count()
         if n_climbing in (0, climbing_before):
-            return reach, strides
+            return reduce(DataFrame.unionByName, rooted), strides
         strides.append(climbing.select("node", "ancestor"))
         above = reach.select(F.col("node").alias("ancestor"), F.struct("*").alias("above"))
-        extended = lookup_join(climbing, above, "ancestor", spread_by="node").selectExpr(
+        extended = salted_join(climbing, above, ["ancestor"], spread_by="node").selectExpr(
             "node",
             "above.ancestor",
             "length + above.length AS length",
             "score + above.score AS score",
         )
-        reach = store(reach.where("ancestor IS NULL").unionByName(extended))
+        awaited = climbing.select(F.col("ancestor").alias("node")).distinct()
+        reach = store(extended.unionByName(arrived.join(awaited, "node", "left_semi")))
         climbing_before = n_climbing
+
+
+def _unfold(leaves: DataFrame, strides: Sequence[DataFrame]) -> DataFrame:
+    """A row for every ``node`` and ``turn`` on each leaf's path, from the longest stride down.
+
+    A path enters at the longest stride that fits it. A node has a row per chosen branch at most,
+    and where those are many, adaptive execution splits its joins.
+    """
+    steps = leaves.limit(0)
+    for level, stride in reversed(list(enumerate(strides))):
+        steps = steps.unionByName(leaves.where(F.shiftright("turn", level) == 1))
+        with_ancestor = f"stack(2, node, turn, ancestor, turn - {2**level}) AS (node, turn)"
+        joined = steps.join(stride, "node", "left")
+        steps = joined.selectExpr(*_PATH, with_ancestor).where("turn >= 0")
+    return steps.unionByName(leaves.where("turn = 0"))

@@ -49,10 +49,11 @@ def test_orphans_repeats_cycles_and_nulls(spark):
         (1, 5, 404, None), (1, 6, 5, float("nan")),
         (2, 1, None, 0.0), (2, 2, 1, 0.0), (2, 2, 1, 0.0), (2, 3, 1, -1.0), (2, 3, 2, 1.0),
         (3, 1, 2, 0.0), (3, 2, 1, 0.0), (3, 3, 2, 0.0), (3, 4, 4, 0.0),
+        (4, 1, None, 0.0),
         (None, 1, None, 0.0), (None, None, 1, 0.0),
     ]
     rows = [(*link[:3], None, None, link[3]) for link in links]
-    wanted = {(1, 1): [5, 6], (2, 1): [1, 2, 3], (None, 1): [1, None]}
+    wanted = {(1, 1): [5, 6], (2, 1): [1, 2, 3], (4, 1): [1], (None, 1): [1, None]}
     assert paths_by_spark(spark, rows, None) == wanted
 
 
