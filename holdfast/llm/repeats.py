@@ -89,8 +89,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
         kept, lambda gap: F.btrim(F.make_valid_utf8(gap), F.lit(_BROKEN))
     )
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.stop - span.start)
+    # The spans grow with the corpus, so they are never broadcast.
     return (
-        attach(docs, repeated_spans(docs, min_length, shard_bytes))
+        attach(docs, repeated_spans(docs, min_length, shard_bytes).hint("merge"))
         .withColumn("spans", F.coalesce(spans, F.array()))
         .withColumns(
             {
@@ -228,7 +229,7 @@ def _cut(stretches: DataFrame, dealt: DataFrame) -> DataFrame:
     return (
         stretches.withColumn("copy", copy)
         .where("copy <= 2")
-        .join(dealt, _STRETCH_KEY)
+        .join(dealt.hint("merge"), _STRETCH_KEY)
         .select(
             "shard",
             "split",
