@@ -71,7 +71,7 @@ class RunLengthIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text whose last symbol is unique, by prefix doubling.
 
-    Each round sorts only the suffixes that are still tied.
+    Each doubling sorts only the suffixes that are still tied.
     """
     size, bits = len(text), max(int(text.max()).bit_length(), 1)
     depth = 63 // bits
@@ -80,17 +80,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     for shift in range(depth):
         keys = keys << bits | padded[shift : shift + size]
 
-    suffixes = rows = np.arange(size, dtype=np.int32)
-    rank = np.empty(size, np.int32)
+    suffixes, rows = np.argsort(keys), np.arange(size)
+    keys, rank = keys[suffixes], np.empty(size, np.int32)
     while len(rows):
-        order = np.argsort(keys)
-        suffixes, opens = suffixes[order], changes(keys[order])
+        opens = changes(keys)
         group = np.maximum.accumulate(rows * opens)
         rank[suffixes] = group
-        tied = ~(opens & np.append(opens[1:], True))
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         suffixes, rows = suffixes[tied], rows[tied]
-        keys = group[tied].astype(np.int64) * size + rank[suffixes + depth]
-        depth *= 2
+        keys = group[tied] * size + rank[suffixes + depth]
+        # The keys are nearly in order already, which the stable sort exploits.
+        order = np.argsort(keys, kind="stable")
+        suffixes, keys, depth = suffixes[order], keys[order], 2 * depth
     result = np.empty(size, np.int32)
     result[rank] = np.arange(size, dtype=np.int32)
     return result
