@@ -160,8 +160,9 @@ def _weighted_set(vector: Mapping[str, Any]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _components(nodes: DataFrame, vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    banded = nodes.select("node", "bands").join(vectors.withColumnRenamed("row_id", "node"), "node")
     members = store(_group_members(nodes))
+    candidates = nodes.select("node", "bands").join(members, "node", "left_semi")
+    banded = store(candidates.join(vectors.withColumnRenamed("row_id", "node"), "node"))
     crowded = store(_slices(members, rules).where("slices > 1"))
     members = lookup_join(members, crowded, "pivot", "node", "left").fillna({"slices": 1})
     # The pivot is in every tile of its group, which usually connects them at once.
