@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Afterwards, ``total`` is the number of rows that the block's stages read from storage."""
+    """The rows that the block's stages read: ``total`` from storage, and the ``shuffled`` ones."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -21,4 +21,6 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     read, first = SimpleNamespace(), next_stage()
     yield read
     store = context.statusStore()
-    read.total = sum(store.lastStageAttempt(n).inputRecords() for n in range(first, next_stage()))
+    stages = [store.lastStageAttempt(n) for n in range(first, next_stage())]
+    read.total = sum(stage.inputRecords() for stage in stages)
+    read.shuffled = sum(stage.shuffleReadRecords() for stage in stages)
