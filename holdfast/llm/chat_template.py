@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.documents import or_empty
+from holdfast.llm.documents import let, matches, or_empty
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+_PAGE_CHARACTERS = 512
+
 
 def format_conversations(
     paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)
@@ -62,9 +64,21 @@ def parse_turns(formatted: Column | str) -> Column:
 
 
 def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
-    """The original text under each span of the loss mask."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span["length"]))
+    """The original text under each span of the loss mask.
+
+    Finding a code point means walking the string from its start. So the text is first cut into
+    pages of equal length, and each span walks only its own, however long the conversation is.
+    """
+
+    def read(pages: Column, span: Column) -> Column:
+        ends = span.start, span.start + span["length"]
+        numbers = F.sequence(*(F.floor(end / _PAGE_CHARACTERS).cast("int") for end in ends))
+        own = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+        return unescape(F.substring(own, span.start % _PAGE_CHARACTERS + 1, span["length"]))
+
+    return let(
+        matches(formatted, f"(?s).{{1,{_PAGE_CHARACTERS}}}"),
+        lambda pages: F.transform(loss_spans, lambda span: read(pages, span)),
     )
 
 

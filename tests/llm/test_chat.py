@@ -102,5 +102,12 @@ def test_any_role_and_text_comes_back_and_forges_no_turn(spark):
         assert formatted.count("<|") == 2 * len(chat)
 
 
+def test_the_mask_of_a_conversation_of_very_many_turns_is_read_back(spark):
+    texts = [f"{'é😀 ' * (turn % 40)}{turn}" for turn in range(60_000)]
+    rows = [(1, 1, 0.0, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
+    chat = format_conversations(small_frame(spark, rows, PATHS))
+    assert chat.select(masked_texts("formatted", "loss_spans")).first()[0] == texts[1::2]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(best_paths(small_frame(spark, [], MESSAGES))).collect() == []
