@@ -4,8 +4,9 @@ Both sides are reduced to templates, and windows of the templates are joined by
 line up form one occurrence of an item. A true copy fills the item's slots consistently: whatever
 replaces "Ann" once replaces it everywhere. Text that merely shares a phrasing does not.
 
-Everything is Spark SQL. The corpus is scanned against broadcast windows of the benchmark, and only
-the windows that hit are shuffled.
+Everything is Spark SQL. The corpus is scanned against the broadcast hashes of the benchmark's
+windows, and only the windows that hit are shuffled. A stock phrase, such as "which of the following
+is the best answer", does not pair all documents that use it with all items that do.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.documents import DOCUMENT_KEY, attach, keyed_texts
 from holdfast.llm.scratch import store
 from holdfast.llm.templates import with_template
+from holdfast.operators.skew import SALT, lookup_join, salted_join
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class LeakRules:
 
     An occurrence has to cover ``min_tokens`` tokens of an item, or all of a shorter one, in windows
     of ``window_tokens``. Items shorter than one window are too short to recognise. A benchmark with
-    more than ``broadcast_windows`` windows is joined in blocks of that size, one scan each.
+    more than ``broadcast_windows`` distinct windows is joined in blocks of that size, a scan each.
     """
 
     window_tokens: int = 8
@@ -34,6 +36,10 @@ class LeakRules:
     min_consistency: float = 0.8
     broadcast_windows: int = 1_000_000
 
+    @property
+    def needed_tokens(self) -> Column:
+        return F.least("item_tokens", F.lit(self.min_tokens))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The occurrences of the ``benchmark`` (``item_id``, ``text``) in the documents.
@@ -61,16 +67,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     def distinct_in_slots(what: Column) -> Column:
         return F.size(F.collect_set(F.when(F.col("token.shapes") != original, what)))
 
+    def covered(condition: Column) -> Column:
+        """Counted on both sides, since one window may fit many places of a repetitive text."""
+        places = (F.when(condition, F.col(at) + F.col("i")) for at in ("position", "item_position"))
+        return F.least(*(F.size(F.collect_set(place)) for place in places))
+
     n_values = F.least(distinct_in_slots(original), distinct_in_slots(value))
     consistency = F.try_divide(n_values, distinct_in_slots(F.xxhash64(original, value)))
-    covered = F.col("item_position") + F.col("i")
-    needed = F.least("item_tokens", F.lit(rules.min_tokens))
+    needed = rules.needed_tokens
     consistent = F.col("slot_consistency") >= rules.min_consistency
     return (
         tokens.groupBy(*pairing, "occurrence")
         .agg(
-            F.size(F.collect_set(covered)).alias("matched"),
-            F.size(F.collect_set(F.when(F.expr("originals = values"), covered))).alias("verbatim"),
+            covered(F.lit(True)).alias("matched"),
+            covered(F.expr("originals = values")).alias("verbatim"),
             F.coalesce(consistency, F.lit(1.0)).alias("slot_consistency"),
         )
         .where((F.col("verbatim") >= needed) | ((F.col("matched") >= needed) & consistent))
@@ -111,20 +121,51 @@ def mark_contaminated(
 
 
 def _hits(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Every window of a text with every window of an item that has the same template."""
+    """The pairs of equal windows of each text and item that share more than a stock phrase."""
     wanted = store(_item_windows(benchmark, rules.window_tokens))
+    found = store(_known_windows(texts, wanted, rules))
+    wanted = store(_with_stock_phrase(wanted, found, rules))
+    telling = store(salted_join(found, wanted.where("NOT stock"), ["key"], "document").drop(SALT))
+
+    suspects = telling.select("document", "item_hash").distinct()
+    sought = salted_join(suspects, wanted.where("stock"), ["item_hash"], "document").drop(SALT)
+    return telling.unionByName(found.join(sought.hint("merge"), ["document", "key"]))
+
+
+def _known_windows(texts: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows of each distinct ``document`` that some item has too."""
+    keys = store(wanted.select("key").distinct())
     windows = _windows(with_template(texts), rules.window_tokens).drop("shapes", "n_tokens")
-    n_blocks = max(math.ceil(wanted.count() / rules.broadcast_windows), 1)
-    block_of = F.pmod(F.xxhash64("item_id", "item_hash", "item_position"), F.lit(n_blocks))
-    blocks = [wanted.where(block_of == block) for block in range(n_blocks)]
-    hits = [store(windows.join(F.broadcast(block), "key")) for block in blocks]
-    return reduce(DataFrame.unionByName, hits)
+    n_blocks = max(math.ceil(keys.count() / rules.broadcast_windows), 1)
+    blocks = [keys.where(F.pmod("key", F.lit(n_blocks)) == block) for block in range(n_blocks)]
+    known = [store(windows.join(F.broadcast(block), "key")) for block in blocks]
+    distinct = reduce(DataFrame.unionByName, known).distinct()
+    return distinct.withColumn("document", F.xxhash64(*DOCUMENT_KEY))
+
+
+def _with_stock_phrase(wanted: DataFrame, found: DataFrame, rules: LeakRules) -> DataFrame:
+    """The items' windows that the corpus uses, and whether each is in its item's ``stock`` phrase.
+
+    That is the item's most used run of windows among those too short to be a leak. Every leak
+    therefore has a window outside it.
+    """
+    uses = store(found.groupBy("key").agg(F.count("*").alias("uses")))
+    item = Window.partitionBy("item_hash")
+    last_of_run = max(rules.min_tokens - rules.window_tokens - 1, 0)
+    run = item.orderBy("item_position").rangeBetween(0, last_of_run)
+    start = F.max(F.struct("uses", "item_position")).over(item)["item_position"]
+    offset = F.col("item_position") - start
+    return (
+        lookup_join(wanted, uses, "key", spread_by="item_hash")
+        .withColumn("uses", F.sum("uses").over(run))
+        .withColumn("stock", (offset >= 0) & (offset + rules.window_tokens < rules.needed_tokens))
+        .drop("uses")
+    )
 
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
-    # A copy in one case throughout shows no names, so items are also looked for with theirs left
-    # in.
+    items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_hash"), "text")
+    # A copy in one case throughout shows no names, so items are also sought with theirs left in.
     forms = with_template(items).unionByName(with_template(items, mask_names=False))
     names = {"position": "item_position", "n_tokens": "item_tokens", "values": "originals"}
     return _windows(forms, size).withColumnsRenamed(names).distinct()

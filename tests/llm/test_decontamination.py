@@ -1,5 +1,7 @@
 """Verbatim, re-parameterised and merely similar questions. All of them are made up."""
 
+import itertools
+
 import pytest
 
 from holdfast.llm.decontamination import LeakRules, mark_contaminated
@@ -8,6 +10,7 @@ from holdfast.llm.tables import corpus_table
 from holdfast.llm.templates import with_template
 from holdfast.runtime import small_frame
 from tests.llm.corpus import frame, prose, runs_python, with_clutter
+from tests.support.costs import rows_read
 
 QUESTION = (
     "{} buys {} {} of apples at the market and gives {} of them to {}. "
@@ -15,6 +18,7 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Ann", 12, "kg", 5, "Tom", "Ann", "Tom", 5)
 SHORT = "Which river flows through the oldest town on the island?"
+STOCK_PHRASE = "which of the following is the best answer to"
 TABLE = "Sort 3 1 4 15 9 2 6 53 58 97 93 23 84 62"
 ITEMS = [
     (1, ORIGINAL),
@@ -77,6 +81,31 @@ def test_leaks_are_told_from_similar_text(spark, broadcast_windows):
     assert all(row.contaminated == bool(row.item_ids) == (row.item_share > 0) for row in result)
 
 
+def test_every_excerpt_is_judged_by_its_length_wherever_the_stock_phrase_lies(spread_spark):
+    words = f"{prose(1, 10)} {STOCK_PHRASE} {prose(2, 10)}".split()
+    bounds = list(itertools.combinations(range(len(words) + 1), 2))
+    rows = [(n, " ".join(words[start:stop])) for n, (start, stop) in enumerate(bounds)]
+    items = benchmark(spread_spark, [(1, " ".join(words))])
+    result = sorted(mark_contaminated(frame(spread_spark, rows), items).collect())
+    shares = [(stop - start) / len(words) if stop - start >= 13 else 0 for start, stop in bounds]
+    assert [row.item_share for row in result] == shares
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
+    texts = [f"{prose(n, 8)} {STOCK_PHRASE} {prose(n, 8, 'de')}" for n in range(800)]
+    docs, items = frame(spark, enumerate(texts[:401])), benchmark(spark, enumerate(texts[400:]))
+    with rows_read(spark) as read:
+        leaks = mark_contaminated(docs, items).where("contaminated").collect()
+    assert [(row.doc_id, row.item_ids, row.item_share) for row in leaks] == [(400, [0], 1)]
+    assert read.total + read.shuffled < 400 * 400
+
+
+def test_one_window_does_not_cover_a_repetitive_item(spark):
+    docs = frame(spark, [(1, "la " * 8), (2, "la " * 13)])
+    result = sorted(mark_contaminated(docs, benchmark(spark, [(1, "la " * 30)])).collect())
+    assert [row.contaminated for row in result] == [False, True]
+
+
 def test_odd_rows(spread_spark):
     long = f"{prose(1, 100_000)} {'1.' * 20_000} {SHORT}"
     rows = [
