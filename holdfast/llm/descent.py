@@ -1,4 +1,4 @@
-"""The quasi-Newton loop that fits the package's two sparse linear models."""
+"""The quasi-Newton loops that fit the package's two sparse linear models."""
 
 from collections import deque
 from collections.abc import Callable, Iterable
@@ -35,6 +35,41 @@ def minimise(
     raise ArithmeticError(f"the fit did not converge in {max_evaluations} evaluations")
 
 
+def l1_slope(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The least subgradient once ``l1 @ abs(point)`` is added. It is zero at the optimum."""
+    return gradient + np.where(point != 0, l1 * np.sign(point), -gradient.clip(-l1, l1))
+
+
+def descend_with_l1(
+    objective: Objective, start: np.ndarray, l1: np.ndarray, tolerance: np.ndarray, evaluations: int
+) -> np.ndarray:
+    """Lower ``objective`` plus ``l1 @ abs(point)`` until it is flat or ``evaluations`` are spent.
+
+    This is OWL-QN (Andrew and Gao, 2007): no step takes a penalised coordinate across zero.
+    """
+    point, (value, gradient) = start, objective(start)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    step = None
+    for _ in range(evaluations):
+        slope = l1_slope(point, gradient, l1)
+        if (np.abs(slope) <= tolerance).all():
+            return point
+        side = np.sign(np.where(point != 0, point, -slope))
+        if step is None:
+            # Coordinates that rest at zero must not distort the curvature of the others.
+            pairs = [(moved * side**2, change * side**2) for moved, change in history]
+            step = -_inverse_curvature_times(slope, [pair for pair in pairs if _dot(*pair) > 0])
+        trial = np.where((l1 > 0) & ((point + step) * side <= 0), 0, point + step)
+        new_value, new_gradient = objective(trial)
+        rise = new_value - value + _dot(l1, np.abs(trial) - np.abs(point))
+        if not rise <= _SUFFICIENT_DECREASE * min(_dot(slope, trial - point), 0):
+            step = step / 2
+            continue
+        history.append((trial - point, new_gradient - gradient))
+        point, value, gradient, step = trial, new_value, new_gradient, None
+    return point
+
+
 def _inverse_curvature_times(
     vector: np.ndarray, history: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:

@@ -5,12 +5,15 @@ share the weights ``w``, so rare severe examples borrow from the mild ones and t
 are always in order.
 
 A text's terms are its lower-cased words and their first letters, which catch inflected forms. The
-features are ``ln(1 + count)`` of the *markers*: terms that toxic texts have far more often than
-clean ones. Markers are chosen in Spark, so the fit sees only a few numbers per example. Scoring
-needs no shuffle.
+features are ``ln(1 + count)`` of all terms, under an adaptive elastic net. The *markers* are the
+terms that this leaves with a weight, however many they are.
+
+The fit alternates between solving for a working set of terms and a pass in Spark that takes the
+derivative by every term of every example. It ends when no other term can lower the penalised loss,
+so it reaches the optimum over all terms without holding them all. Scoring needs no shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import byte_lengths, changes, offsets_of, portions, ranges
-from holdfast.llm.descent import minimise
+from holdfast.llm.arrays import byte_lengths, offsets_of, portions, ranges
+from holdfast.llm.descent import descend_with_l1, l1_slope
 from holdfast.llm.scratch import store
 from holdfast.runtime import nested_literal
 
@@ -30,22 +33,28 @@ _NOT_IN_WORDS = r"[^\pL\pM\pN]+"
 _TEXT_BYTES = 2 << 20
 _GRADIENT_TOLERANCE = 1e-6
 _THRESHOLD_PENALTY = 1e-3
+_LEAST_SCALE = 0.02
+_MAX_DESCENTS = 500
+
+# These two decide how fast the optimum is reached, but not where it lies.
+_TERMS_PER_PASS = 4096
+_EVALUATIONS_PER_DESCENT = 80
 
 
 @dataclass(frozen=True)
 class SeverityTraining:
     """Limits of the fit.
 
-    It uses a seeded sample of at most ``max_examples`` labelled rows. A marker is in toxic texts
-    ``min_lift`` times as often as in clean ones, with a G statistic of ``min_evidence`` or more,
-    and the ``max_markers`` with the best evidence are used. ``penalty`` is L2 on the summed loss.
+    It uses a seeded sample of at most ``max_examples`` labelled rows. ``sparsity`` is L1 and
+    ``penalty`` L2 on the summed loss. Both apply to a weight divided by its term's *scale*: the
+    size of the log ratio of its rates in toxic and in clean texts, as if it were also in
+    ``prior_texts`` average texts. So a rare insult explains a label more cheaply than common words.
     """
 
     max_examples: int = 50_000
-    max_markers: int = 1024
-    min_lift: float = 4.0
-    min_evidence: float = 20.0
+    sparsity: float = 0.3
     penalty: float = 0.1
+    prior_texts: float = 10.0
     seed: int = 0
 
 
@@ -67,9 +76,7 @@ def fit_severity(
     Labels with a null or without a document are ignored, and of several for one id the highest
     counts. With one grade only, every text gets that grade; with no label, 0.
     """
-    examples = _examples(docs, labels, training)
-    markers = _choose_markers(examples, training)
-    return _fit(examples.select("grade", _marker_counts(markers)), markers, training)
+    return _fit(_examples(docs, labels, training), training)
 
 
 def fit_severity_to_flags(
@@ -80,16 +87,14 @@ def fit_severity_to_flags(
 ) -> SeverityModel:
     """Like :func:`fit_severity`, for labels that only say whether a ``doc_id`` is ``toxic``.
 
-    A toxic text has grade 1, and one more for each number in ``grade_from`` that its count of words
-    with a marker reaches.
+    A toxic text has grade 1, and one more for each number in ``grade_from`` that its count of
+    offensive words reaches: those that alone double the odds in a first fit to the flags.
     """
     examples = _examples(docs, flags.select("doc_id", F.col("toxic").alias("grade")), training)
-    markers = _choose_markers(examples, training)
-    grade = sum(((F.col("found.n_words") >= count).cast("int") for count in grade_from), F.lit(1))
-    graded = examples.select("grade", _marker_counts(markers)).withColumn(
-        "grade", F.when(F.col("grade") > 0, grade).otherwise(0)
-    )
-    return _fit(graded, markers, training)
+    counted = examples.withColumn("n_words", _offensive_words(_fit(examples, training)))
+    grade = sum(((F.col("n_words") >= count).cast("int") for count in grade_from), F.lit(1))
+    graded = counted.select("text", F.when(F.col("grade") > 0, grade).otherwise(0).alias("grade"))
+    return _fit(store(graded), training)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -100,7 +105,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """
     weights = nested_literal(model.weights, "array<double>")
     margin = F.aggregate(
-        _marker_counts(model.markers)["markers"],
+        _marker_counts(model.markers),
         F.lit(0.0),
         lambda total, found: total + weights[found.marker] * F.log1p(found.n),
     )
@@ -126,57 +131,82 @@ def _examples(docs: DataFrame, labels: DataFrame, training: SeverityTraining) ->
     sample = _sample(
         grades.groupBy("doc_id").agg(F.max("grade").alias("grade")), training, "doc_id"
     )
-    return docs.select("doc_id", "text").join(F.broadcast(store(sample)), "doc_id")
+    examples = store(docs.select("doc_id", "text").join(F.broadcast(store(sample)), "doc_id"))
+    # Repeated ids cannot outgrow the sample.
+    if examples.count() > training.max_examples:
+        examples = store(_sample(examples, training, "doc_id", "text"))
+    return examples.select("text", "grade")
 
 
 def _sample(rows: DataFrame, training: SeverityTraining, *by: str) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(training.seed), *by)).limit(training.max_examples)
 
 
-def _choose_markers(examples: DataFrame, training: SeverityTraining) -> tuple[str, ...]:
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit(examples: DataFrame, training: SeverityTraining) -> SeverityModel:
+    sizes = dict(sorted(examples.groupBy("grade").count().collect()))
+    if len(sizes) < 2:
+        return SeverityModel((), (), tuple(sizes) or (0,), ())
+    at_most = np.cumsum(list(sizes.values()))[:-1] / sum(sizes.values())
+    model = SeverityModel((), (), tuple(sizes), tuple(np.log(at_most / (1 - at_most)).tolist()))
+    scales: dict[str, float] = {}
+    while True:
+        # Terms that nearly earn a weight come along, which saves passes.
+        strongest = (
+            _term_pulls(examples, model, float(at_most[0]), training)
+            .where(F.col("pull") > training.sparsity / 3)
+            .orderBy(F.desc("pull"), "term")
+            .limit(_TERMS_PER_PASS + len(scales))
+            .collect()
+        )
+        if all(row.term in scales or row.pull <= training.sparsity for row in strongest):
+            return model
+        new = [(row.term, row.scale) for row in strongest if row.term not in scales]
+        scales.update(new[: max(_TERMS_PER_PASS, len(model.markers))])
+        model = _fit_terms(examples, scales, model, training)
+
+
+def _term_pulls(
+    examples: DataFrame, model: SeverityModel, clean_share: float, training: SeverityTraining
+) -> DataFrame:
+    """Every ``term`` with its ``scale`` and its ``pull``, the size of the loss's scaled slope."""
+
+    def sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weights = pa.array(model.markers, pa.string()), np.append(model.weights, 0)
         # A worker that writes much while much input is waiting can deadlock on its socket.
         for batch in list(batches):
             for rows in portions(byte_lengths(batch["text"]), _TEXT_BYTES):
-                is_toxic = batch["grade"][rows].to_numpy() > 0
+                level = np.searchsorted(model.grades, batch["grade"][rows].to_numpy())
                 text_of, word_of, vocabulary = _words(batch["text"][rows])
-                word_of, text_of = _distinct_pairs(word_of, text_of)
-                for spelled in _terms(vocabulary):
-                    terms = spelled.dictionary_encode(null_encoding="encode")
-                    term, text = _distinct_pairs(terms.indices.to_numpy()[word_of], text_of)
-                    counts = [np.bincount(term, side[text]) for side in (is_toxic, ~is_toxic)]
-                    columns = [terms.dictionary, *(n.astype(np.int64) for n in counts)]
-                    yield pa.record_batch(columns, ["term", "toxic", "clean"]).drop_null()
-
-    n_toxic, n_clean = examples.selectExpr("count_if(grade > 0)", "count_if(grade <= 0)").first()
-    if not (n_toxic and n_clean):
-        return ()
-    toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = 2 * (
-        _log_likelihood(toxic, n_toxic)
-        + _log_likelihood(clean, n_clean)
-        - _log_likelihood(toxic + clean, n_toxic + n_clean)
-    )
-    markers = (
-        examples.mapInArrow(count_terms, "term string, toxic long, clean long")
+                terms = pa.concat_arrays(list(_terms(vocabulary))).dictionary_encode()
+                term_of = terms.indices.fill_null(-1).to_numpy().reshape(-1, len(vocabulary)).T
+                text, term, count = _count_pairs(text_of, term_of[word_of])
+                value = np.log1p(count)
+                weight = weights[pc.index_in(terms.dictionary, known).fill_null(-1).to_numpy()]
+                margin = np.bincount(text, weight[term] * value, len(level))
+                _, by_upper, by_lower = _losses(margin, level, model.thresholds)
+                columns = {
+                    "term": terms.dictionary,
+                    "texts": np.bincount(term),
+                    "toxic": np.bincount(term, (level > 0)[text]).astype(np.int64),
+                    "slope": np.bincount(term, -(by_upper + by_lower)[text] * value).astype(float),
+                }
+                yield pa.record_batch(columns)
+
+    toxic, clean, prior = F.sum("toxic"), F.sum("texts") - F.sum("toxic"), training.prior_texts
+    lift = (toxic / (1 - clean_share) + prior) / (clean / clean_share + prior)
+    scale = F.greatest(F.abs(F.log(lift)), F.lit(_LEAST_SCALE))
+    return (
+        examples.mapInArrow(sum_terms, "term string, texts long, toxic long, slope double")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(toxic / n_toxic >= training.min_lift * clean / n_clean)
-        .where(evidence >= training.min_evidence)
-        .orderBy(evidence.desc(), "term")
-        .limit(training.max_markers)
+        .agg(scale.alias("scale"), (scale * F.abs(F.sum("slope"))).alias("pull"))
     )
-    return tuple(row.term for row in markers.collect())
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left.astype(np.int64) << 32 | right)
-    return np.divmod(pairs[changes(pairs)], 1 << 32)
 
 
-def _log_likelihood(hits: Column, trials: int) -> Column:
-    """Of a binomial count at its own rate."""
-    return sum(F.coalesce(n * F.log(n / trials), F.lit(0.0)) for n in (hits, trials - hits))
+def _count_pairs(text_of: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text and term with its count, from a row of ``terms`` per word in which -1 is none."""
+    pairs = (text_of.astype(np.int64)[:, None] << 32 | terms)[terms >= 0]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return pairs >> 32, pairs.astype(np.int32), counts.astype(np.int32)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -202,24 +232,25 @@ def _terms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, n), stems, None)
 
 
+def _marker_places(words: pa.Array, markers: Sequence[str]) -> np.ndarray:
+    """A row per word with the place of each of its terms among the ``markers``, or -1."""
+    known = pa.array(markers, pa.string())
+    return np.stack([pc.index_in(terms, known).fill_null(-1) for terms in _terms(words)], 1)
+
+
 def _marker_counts(markers: Sequence[str]) -> Column:
-    """``found``: how often the text has each of its ``markers``, and the ``n_words`` with any."""
+    """``found``: how often the text has each of its ``markers``."""
 
     def count(texts: pa.Array) -> pa.Array:
         text_of, word_of, vocabulary = _words(texts)
-        known = pa.array(markers, pa.string())
-        marker_of = np.stack([pc.index_in(t, known).fill_null(-1) for t in _terms(vocabulary)], 1)
+        marker_of = _marker_places(vocabulary, markers)
         marked = np.flatnonzero((marker_of >= 0).any(axis=1)[word_of])
-        text_of, found = text_of[marked].astype(np.int64), marker_of[word_of[marked]]
-        pairs, counts = np.unique((text_of[:, None] << 32 | found)[found >= 0], return_counts=True)
-        offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(texts))).astype(np.int32)
-        entries = pa.StructArray.from_arrays([pairs.astype(np.int32), counts], ["marker", "n"])
-        columns = [
-            pa.ListArray.from_arrays(offsets, entries), np.bincount(text_of, None, len(texts))
-        ]
-        return pa.StructArray.from_arrays(columns, ["markers", "n_words"])
-
-    @F.arrow_udf("markers array<struct<marker int, n long>>, n_words long")
+        text, marker, counts = _count_pairs(text_of[marked], marker_of[word_of[marked]])
+        offsets = offsets_of(np.bincount(text, minlength=len(texts))).astype(np.int32)
+        entries = pa.StructArray.from_arrays([marker, counts], ["marker", "n"])
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    @F.arrow_udf("array<struct<marker int, n int>>")
     def count_markers(texts: pa.Array) -> pa.Array:
         parts = portions(byte_lengths(texts), _TEXT_BYTES)
         return pa.concat_arrays([count(texts[rows]) for rows in parts])
@@ -227,41 +258,125 @@ def _marker_counts(markers: Sequence[str]) -> Column:
     return count_markers("text").alias("found")
 
 
-def _fit(graded: DataFrame, markers: tuple[str, ...], training: SeverityTraining) -> SeverityModel:
-    # Most examples have no marker and collapse into one row. Repeated ids cannot outgrow the
-    # sample.
-    distinct = graded.groupBy("grade", "found.markers").count()
-    table = _sample(distinct, training, "grade", "markers").toArrow()
-    grades, level = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return SeverityModel((), (), tuple(grades.tolist()) or (0,), ())
-    found = table["markers"].combine_chunks()
+def _offensive_words(model: SeverityModel) -> Column:
+    """How many words of the text have terms that weigh 1 or more together."""
+
+    def count(texts: pa.Array) -> np.ndarray:
+        text_of, word_of, vocabulary = _words(texts)
+        weights = np.append(model.weights, 0)[_marker_places(vocabulary, model.markers)]
+        return np.bincount(text_of[(weights.sum(axis=1) >= 1)[word_of]], minlength=len(texts))
+
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        parts = portions(byte_lengths(texts), _TEXT_BYTES)
+        return pa.array(np.concatenate([count(texts[rows]) for rows in parts]))
+
+    return count_words("text")
+
+
+def _losses(
+    margin: np.ndarray, level: np.ndarray, thresholds: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's loss, and its derivatives by the thresholds above and below its level."""
+    limits = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    upper, lower = limits[level + 1] - margin, limits[level] - margin
+    # sigmoid(upper) - sigmoid(lower), as a product that loses no precision.
+    too_high, too_low, gap = np.logaddexp(0, -upper), np.logaddexp(0, lower), lower - upper
+    loss = too_high + too_low - np.log(-np.expm1(gap))
+    squeeze = np.exp(gap) / -np.expm1(gap)
+    return loss, np.expm1(-too_high) - squeeze, squeeze - np.expm1(-too_low)
+
+
+def _fit_terms(
+    examples: DataFrame,
+    scales: Mapping[str, float],
+    start: SeverityModel,
+    training: SeverityTraining,
+) -> SeverityModel:
+    """The best model in which only the terms of ``scales`` may have a weight."""
+    terms, scale = tuple(scales), np.array(list(scales.values()))
+    table = examples.select("grade", _marker_counts(terms)).toArrow()
+    level = np.searchsorted(start.grades, table["grade"].to_numpy())
+    found = table["found"].combine_chunks()
     example = found.value_parent_indices().to_numpy()
-    marker, value = (np.asarray(field) for field in found.flatten().flatten())
-    value, copies = np.log1p(value), table["count"].to_numpy()
-    penalties = np.repeat([training.penalty, _THRESHOLD_PENALTY], [len(markers), len(grades) - 1])
+    term, value = (np.asarray(field, np.int64) for field in found.flatten().flatten())
+    value, n_limits = np.log1p(value), len(start.thresholds)
+    l1 = np.append(training.sparsity / scale, np.zeros(n_limits))
+    l2 = np.append(training.penalty / scale**2, np.full(n_limits, _THRESHOLD_PENALTY))
+    before = dict(zip(start.markers, start.weights, strict=True))
+    gaps = np.diff(start.thresholds)
+    limits = [start.thresholds[0], *(gaps + np.log(-np.expm1(-gaps)))]
+    point = np.array([*(before.get(name, 0) for name in terms), *limits])
+    problem = _Problem(level, example, term, value, l1, l2, len(terms))
+    weights, steps = problem.split(problem.solve(point))
+    return SeverityModel(
+        tuple(terms[place] for place in np.flatnonzero(weights)),
+        tuple(weights[weights != 0].tolist()),
+        start.grades,
+        tuple(np.cumsum(steps).tolist()),
+    )
 
-    def split(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+@dataclass(frozen=True)
+class _Problem:
+    """Each example's ``level``, their sparse matrix of features, and each coordinate's penalty."""
+
+    level: np.ndarray
+    example: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+    l1: np.ndarray
+    l2: np.ndarray
+    n_terms: int
+
+    def solve(self, start: np.ndarray) -> np.ndarray:
+        """Short descents, each without the terms that rest at zero. Raises if they do not end."""
+        point, tolerance = start.copy(), _GRADIENT_TOLERANCE * len(self.level)
+        for _ in range(_MAX_DESCENTS):
+            slope = l1_slope(point, self._objective(point)[1], self.l1)
+            if np.abs(slope).max() <= tolerance:
+                return point
+            free = (point != 0) | (slope != 0) | (np.arange(len(point)) >= self.n_terms)
+            point[free] = self._only(free)._descend(point[free], tolerance)
+        raise ArithmeticError(f"the fit did not converge in {_MAX_DESCENTS} descents")
+
+    def split(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weights, and the first threshold with the gaps to the next ones, which stay positive."""
-        weights, first, log_gaps = np.split(point, [len(markers), len(markers) + 1])
-        return weights, np.concatenate([first, np.exp(log_gaps)])
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, steps = split(point)
-        limits = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
-        margin = np.bincount(example, weights[marker] * value, len(level))
-        upper, lower = limits[level + 1] - margin, limits[level] - margin
-        # sigmoid(upper) - sigmoid(lower), as a product that loses no precision.
-        loss = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(lower - upper))
-        squeeze = np.exp(lower - upper) / -np.expm1(lower - upper)
-        by_upper = -copies * (np.exp(-np.logaddexp(0, upper)) + squeeze)
-        by_lower = copies * (np.exp(-np.logaddexp(0, -lower)) + squeeze)
-        by_limit = np.bincount(level, by_upper)[:-1] + np.bincount(level, by_lower)[1:]
-        by_step = np.cumsum(by_limit[::-1])[::-1] * np.concatenate([[1], steps[1:]])
-        by_weight = np.bincount(marker, -(by_upper + by_lower)[example] * value, len(markers))
-        gradient = np.concatenate([by_weight, by_step]) + penalties * point
-        return (copies @ loss + penalties @ point**2 / 2) / copies.sum(), gradient / copies.sum()
-
-    weights, steps = split(minimise(objective, np.zeros(len(penalties)), _GRADIENT_TOLERANCE))
-    fitted = (tuple(values.tolist()) for values in (weights, grades, np.cumsum(steps)))
-    return SeverityModel(markers, *fitted)
+        weights, first, gaps = np.split(point, [self.n_terms, self.n_terms + 1])
+        return weights, np.concatenate([first, np.logaddexp(0, gaps)])
+
+    def _only(self, free: np.ndarray) -> "_Problem":
+        kept, places = free[self.term], np.cumsum(free) - 1
+        matrix = self.example[kept], places[self.term[kept]], self.value[kept]
+        n_terms = np.count_nonzero(free[: self.n_terms])
+        return _Problem(self.level, *matrix, self.l1[free], self.l2[free], n_terms)
+
+    def _margin(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.example, weights[self.term] * self.value, len(self.level))
+
+    def _objective(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, steps = self.split(point)
+        loss, by_upper, by_lower = _losses(self._margin(weights), self.level, np.cumsum(steps))
+        by_limit = np.bincount(self.level, by_upper)[:-1] + np.bincount(self.level, by_lower)[1:]
+        by_step = np.cumsum(by_limit[::-1])[::-1] * np.append(1, -np.expm1(-steps[1:]))
+        by_entry = -(by_upper + by_lower)[self.example] * self.value
+        gradient = np.append(np.bincount(self.term, by_entry, self.n_terms), by_step)
+        return loss.sum() + (self.l2 * point**2).sum() / 2, gradient + self.l2 * point
+
+    def _descend(self, point: np.ndarray, tolerance: float) -> np.ndarray:
+        """Search in units that give rare and common terms about the same curvature."""
+        weights, steps = self.split(point)
+        distance = self._margin(weights) - np.cumsum(steps)[:, None]
+        doubt = (1 - np.tanh(distance / 2) ** 2) / 4
+        by_entry = doubt.sum(axis=0)[self.example] * self.value**2
+        by_step = np.cumsum(doubt.sum(axis=1)[::-1])[::-1] + 1
+        curvature = np.append(np.bincount(self.term, by_entry, self.n_terms), by_step)
+        unit = (curvature + self.l2) ** -0.5
+
+        def objective(in_units: np.ndarray) -> tuple[float, np.ndarray]:
+            value, gradient = self._objective(in_units * unit)
+            return value, gradient * unit
+
+        return unit * descend_with_l1(
+            objective, point / unit, self.l1 * unit, tolerance * unit / 2, _EVALUATIONS_PER_DESCENT
+        )

@@ -18,6 +18,14 @@ from tests.llm.corpus import frame, prose, with_clutter
 
 MODEL = SeverityModel(("zog", "vrap-"), (3.0, 5.0), grades=(0, 1, 3), thresholds=(3.0, 5.0))
 
+# The words that the labels of the larger sample show in toxic texts only.
+SAMPLE_INSULTS = (
+    r"(?iU)\b((clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless)"
+    r"|achkeit(en|er)|achlich(ein|er|pf|sch|tz|zu|ü)|boco(as|ción|es|os)"
+    r"|bomente(ado|ar|bo|ci|co|es|ga|ja|ll|mente|rr|ta|ó)"
+    r"|réeux(ai|an|elle|le|oi|on|pa|re|tre|é|ê)|réê(ou|è))\b"
+)
+
 
 def labelled(spark, rows):
     return small_frame(spark, rows, "doc_id long, grade int")
@@ -76,3 +84,23 @@ def test_held_out_flags_are_predicted_from_a_bounded_sample(spark, data_root):
     rows = score_severity(docs.join(truth, "doc_id"), model).drop("text").toPandas()
     assert model.grades == (0, 1, 2, 3)
     assert rows.toxic[rows.flagged].mean() > 0.95 and rows.toxic[~rows.flagged].mean() < 0.005
+
+
+def test_any_number_of_rare_insults_get_a_weight(spark):
+    insults = [f"{n:04}zog" for n in range(1200)]
+    texts = [f"plain {insult} {insult}" for insult in insults] * 3 + ["plain"] * 6000
+    grades = [(n, int("zog" in text)) for n, text in enumerate(texts)]
+    model = fit_severity(frame(spark, enumerate(texts)), labelled(spark, grades))
+    scored = score_severity(frame(spark, enumerate([*texts[:1200], "plain"])), model)
+    *insulting, plain = (row.toxic_probability for row in sorted(scored.collect()))
+    assert min(insulting) > max(plain, 0.5)
+
+
+def test_unlabelled_insults_are_found_in_every_language(spark, sample_dir):
+    docs, flags = (corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    unlabelled = docs.join(flags, "doc_id", "left_anti")
+    scored = score_severity(unlabelled, fit_severity_to_flags(docs, flags))
+    rows = scored.withColumn("insulting", scored.text.rlike(SAMPLE_INSULTS)).drop("text").toPandas()
+    recall = rows[rows.insulting].groupby("lang").toxic.mean()
+    assert len(recall) == 4 and recall.min() > 0.5
+    assert rows.toxic[~rows.insulting].mean() < 0.005
