@@ -28,6 +28,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 _SLICES_PER_PARTITION = 16
 _SHARDS_PER_SLICE = 4096
+_BLOCK_COLUMNS = ("shard", "slot", "source", "epoch", "block", "n_words")
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,31 @@ class Mix:
 
         Passages keep their spacing. Only a source's last block and its last draw may be short.
         """
+        return self._packed().selectExpr(
+            *_BLOCK_COLUMNS, "passages.doc_id AS doc_ids", "passages.text AS texts"
+        )
+
+    def usage(self) -> DataFrame:
+        """Each document's ``size`` and words ``taken``, beside its source's size and ``target``.
+
+        The blocks are built, and ``taken`` counts the words of the document's passages in them.
+        """
+        # Ids may be null or repeat, so a document is known by its place in the layout.
+        place = ["source_index", SLICE, "rank"]
+        taken = (
+            self._packed(SLICE, "rank")
+            .select("source_index", F.inline("passages"))
+            .groupBy(*place)
+            .agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("taken"))
+        )
+        return (
+            self.layout.join(taken.hint("merge"), place, "left")
+            .select("doc_id", "size", "source_size", "target", "taken", "source")
+            .fillna({"taken": 0})
+        )
+
+    def _packed(self, *carried: str) -> DataFrame:
+        """Each slot's ``passages`` in order, each with the ``carried`` columns of the layout."""
         first, end = self._passage_bounds()
         words = F.slice("words", first - F.col("offset") + 1, end - first)
         passages = (
@@ -73,6 +99,7 @@ class Mix:
                 "block",
                 "source",
                 "doc_id",
+                *carried,
                 (first % self.block_words).alias("start"),
                 (end - first).alias("size"),
                 F.array_join(words, "").alias("text"),
@@ -81,31 +108,12 @@ class Mix:
         room = F.col("n_words") - F.col("start")
         shortened = F.array_join(F.slice(_spaced_words("text"), 1, room), "")
         text = F.when(F.col("size") > room, shortened).otherwise(F.col("text"))
-        in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", text.alias("text"))))
-        columns = ["shard", "slot", "source", "epoch", "block", "n_words"]
+        passage = F.struct("start", "doc_id", text.alias("text"), *carried)
         return (
             passages.join(self.slots, ["source_index", "block"])
             .where(room > 0)
-            .groupBy("source_index", *columns)
-            .agg(in_order.alias("passages"))
-            .selectExpr(*columns, "passages.doc_id AS doc_ids", "passages.text AS texts")
-        )
-
-    def usage(self) -> DataFrame:
-        """Each document's ``size`` and words ``taken``, beside its source's size and ``target``."""
-        first, end = self._passage_bounds()
-        slot_end = F.col("block") * self.block_words + F.coalesce("n_words", F.lit(0))
-        taken = F.greatest(F.least(end, slot_end) - first, F.lit(0))
-        # An empty document is in no block. A negative index spreads such rows over tasks.
-        nowhere = F.array(-1 - F.pmod("lot", F.lit(1 << 30)))
-        spanned = F.when(F.col("size") > 0, self._blocks_spanned()).otherwise(nowhere)
-        columns = ["doc_id", "size", "source_size", "target"]
-        return (
-            self.layout.withColumn("block", F.explode(spanned))
-            .join(self.slots, ["source_index", "block"], "left")
-            .groupBy(*columns, "source", SLICE, "rank")
-            .agg(F.sum(taken).alias("taken"))
-            .select(*columns, "taken", "source")
+            .groupBy("source_index", *_BLOCK_COLUMNS)
+            .agg(F.sort_array(F.collect_list(passage)).alias("passages"))
         )
 
     def _blocks_spanned(self) -> Column:

@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from holdfast.llm import mixing
+from holdfast.llm.documents import matches
 from holdfast.llm.jobs import source_mix_usage
 from holdfast.llm.mixing import MixRules, capped_targets, plan_mix
 from holdfast.llm.permutations import permute
@@ -85,6 +87,12 @@ def test_the_blocks_hold_exactly_the_words_taken(mix):
     assert len({(block.source, block.epoch, block.block) for block in blocks}) == len(blocks)
 
 
+def test_words_that_the_packing_loses_do_not_count_as_taken(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_spaced_words", lambda text: matches(text, "kept *"))
+    planned = plan_mix(frame(spark, [(1, "kept lost kept", "big")], "source string"), WEIGHTS)
+    assert tuples(planned.usage(), "size", "taken") == [(3, 2)]
+
+
 def test_shards_are_bounded_and_follow_the_weights(mix):
     _, blocks = mix
     sizes = Counter(block.shard for block in blocks)
