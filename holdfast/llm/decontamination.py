@@ -27,8 +27,9 @@ class LeakRules:
     """What counts as a leak.
 
     An occurrence has to cover ``min_tokens`` tokens of an item, or all of a shorter one, in windows
-    of ``window_tokens``. Items shorter than one window are too short to recognise. A benchmark with
-    more than ``broadcast_windows`` distinct windows is joined in blocks of that size, a scan each.
+    of ``window_tokens``. An item shorter than that is one window of its own length. A benchmark
+    with more than ``broadcast_windows`` distinct windows is joined in blocks of that size, a scan
+    each.
     """
 
     window_tokens: int = 8
@@ -122,20 +123,57 @@ def mark_contaminated(
 
 def _hits(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The pairs of equal windows of each text and item that share more than a stock phrase."""
-    wanted = store(_item_windows(benchmark, rules.window_tokens))
-    found = store(_known_windows(texts, wanted, rules))
+    windows = store(_item_windows(benchmark, rules.window_tokens))
+    known = store(_known_windows(texts, windows, rules))
+    wanted, found = (rows.where("NOT loose").drop("loose") for rows in (windows, known))
+    wanted_loose, found_loose = (rows.where("loose").drop("loose") for rows in (windows, known))
+    any_loose = not found_loose.isEmpty()
     wanted = store(_with_stock_phrase(wanted, found, rules))
     telling = store(salted_join(found, wanted.where("NOT stock"), ["key"], "document").drop(SALT))
 
-    suspects = telling.select("document", "item_hash").distinct()
-    sought = salted_join(suspects, wanted.where("stock"), ["item_hash"], "document").drop(SALT)
-    return telling.unionByName(found.join(sought.hint("merge"), ["document", "key"]))
+    suspects, stock = telling.select("document", "item_hash"), wanted.where("stock")
+    if any_loose:
+        suspects = store(suspects.union(_sharing_both(found, found_loose, stock, wanted_loose)))
+    sought = salted_join(suspects.distinct(), stock, ["item_hash"], "document").drop(SALT)
+    hits = telling.unionByName(found.join(sought.hint("merge"), ["document", "key"])).drop("stock")
+    return _with_loose_hits(store(hits), found_loose, wanted_loose) if any_loose else hits
+
+
+def _sharing_both(
+    found: DataFrame, found_loose: DataFrame, stock: DataFrame, wanted_loose: DataFrame
+) -> DataFrame:
+    """Each ``document`` and ``item_hash`` that share a stock window and also a loose one.
+
+    Neither kind pairs them alone, but together they can be long enough for a leak.
+    """
+
+    def key_pairs(firm: DataFrame, loose: DataFrame, owner: str) -> DataFrame:
+        loose_keys = loose.select(owner, F.col("key").alias("loose_key")).distinct()
+        return store(firm.select(owner, "key").distinct().join(loose_keys.hint("merge"), owner))
+
+    held = key_pairs(found, found_loose, "document")
+    sought = key_pairs(stock, wanted_loose, "item_hash")
+    paired = salted_join(held, sought, ["key", "loose_key"], "document")
+    return paired.select("document", "item_hash")
+
+
+def _with_loose_hits(hits: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the loose windows that line up with a hit. A run of slots would fit at any shift."""
+    lines = hits.selectExpr("document", "item_hash", "position - item_position AS shift").distinct()
+    sought = (
+        salted_join(lines, wanted, ["item_hash"], "document")
+        .withColumn("position", F.col("item_position") + F.col("shift"))
+        .drop(SALT, "shift")
+    )
+    return hits.unionByName(found.join(sought.hint("merge"), ["document", "key", "position"]))
 
 
 def _known_windows(texts: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows of each distinct ``document`` that some item has too."""
     keys = store(wanted.select("key").distinct())
-    windows = _windows(with_template(texts), rules.window_tokens).drop("shapes", "n_tokens")
+    lengths = sorted(row[0] for row in wanted.select(F.size("originals")).distinct().collect())
+    length = F.explode(F.lit(lengths or [rules.window_tokens]))
+    windows = _windows(with_template(texts), length, rules.window_tokens).drop("shapes", "n_tokens")
     n_blocks = max(math.ceil(keys.count() / rules.broadcast_windows), 1)
     blocks = [keys.where(F.pmod("key", F.lit(n_blocks)) == block) for block in range(n_blocks)]
     known = [store(windows.join(F.broadcast(block), "key")) for block in blocks]
@@ -168,14 +206,16 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     # A copy in one case throughout shows no names, so items are also sought with theirs left in.
     forms = with_template(items).unionByName(with_template(items, mask_names=False))
     names = {"position": "item_position", "n_tokens": "item_tokens", "values": "originals"}
-    return _windows(forms, size).withColumnsRenamed(names).distinct()
+    length = F.least(F.greatest(F.size("values"), F.lit(1)), F.lit(size))
+    return _windows(forms, length, size).withColumnsRenamed(names).distinct()
 
 
-def _windows(templated: DataFrame, size: int) -> DataFrame:
+def _windows(templated: DataFrame, length: Column, size: int) -> DataFrame:
     """A row per window: its ``position``, its ``key``, and hashes of its template and its tokens.
 
-    A window that is mostly slots, such as part of a table, would match far too much by its
-    template, so its key comes from its tokens.
+    Windows have ``length`` tokens, ``size`` at most. One with few tokens besides its slots, such as
+    part of a table, would match far too much by its template, so its key comes from its tokens. At
+    full size it has a second, ``loose`` row keyed by its template, which only extends other hits.
     """
     others = [name for name in templated.columns if name not in ("template", "tokens")]
     position = F.col("position")
@@ -183,19 +223,27 @@ def _windows(templated: DataFrame, size: int) -> DataFrame:
         *others,
         F.transform("template", lambda token: F.xxhash64(token)).alias("shapes"),
         F.transform("tokens", lambda token: F.xxhash64(token)).alias("values"),
+    ).withColumn("length", length)
+    shapes, values = (
+        [F.when(F.col("length") > i, F.col(name)[position + i]) for i in range(size)]
+        for name in ("shapes", "values")
     )
-    shapes = [F.col("shapes")[position + i] for i in range(size)]
-    values = [F.col("values")[position + i] for i in range(size)]
-    n_slots = sum((shape != value).cast("int") for shape, value in zip(shapes, values, strict=True))
-    key = F.when(2 * n_slots > size + 2, F.xxhash64(*values)).otherwise(F.xxhash64(*shapes))
-    last = F.size("values") - size
-    return hashed.withColumn(
-        "position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    ).select(
-        *others,
-        F.size("values").alias("n_tokens"),
-        "position",
-        key.alias("key"),
-        F.array(*shapes).alias("shapes"),
-        F.array(*values).alias("values"),
+    n_fixed = sum(F.when(s == v, 1).otherwise(0) for s, v in zip(shapes, values, strict=True))
+    twice = F.col("vague") & (F.col("length") == size)
+    key = F.when(F.expr("vague AND NOT loose"), F.xxhash64(*values)).otherwise(F.xxhash64(*shapes))
+    last = F.size("values") - F.col("length")
+    return (
+        hashed.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("vague", 2 * n_fixed < size - 2)
+        .withColumn(
+            "loose", F.explode(F.when(twice, F.lit([False, True])).otherwise(F.lit([False])))
+        )
+        .select(
+            *others,
+            F.size("values").alias("n_tokens"),
+            "position",
+            "loose",
+            key.alias("key"),
+            *(F.slice(name, position + 1, "length").alias(name) for name in ("shapes", "values")),
+        )
     )

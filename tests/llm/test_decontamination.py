@@ -51,7 +51,7 @@ CASES = {
     "other numbers in a table": (
         "Sort 5 8 13 21 34 55 89 144 233 377 610 987 1597 2584", [], False
     ),
-    "an item below one window": ("Too short.", [], False),
+    "an item below one window": ("Too short.", [4], False),
 }
 
 
@@ -100,6 +100,23 @@ def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
     assert read.total + read.shuffled < 400 * 400
 
 
+def test_dense_parameters_and_short_items_are_matched(spark):
+    dense = "{} has ${}, {} ${} and {} ${}. How much do they have?"
+    items = [dense.format("Ann", 5, "Tom", 7, "Raj", 9), "Who wrote the novel Moby Dick?"]
+    items += ["请问，哪条河最长？", "Paris", "?"]
+    cases = {
+        dense.format("Zoe", 8, "Max", 2, "Eva", 4): ([0], 1, True),
+        dense.format("Zoe", 8, "Zoe", 8, "Zoe", 8): ([], 0, False),
+        "Zoe has $8, Max $2 and Eva $4. How many are left?": ([], 0, False),
+        f"{prose(1, 9)} {items[1]} {prose(2, 9)}": ([1], 1, False),
+        "Who wrote the novel in London?": ([], 0, False),
+        items[2]: ([2], 1, False),
+    }
+    marked = mark_contaminated(frame(spark, enumerate(cases)), benchmark(spark, enumerate(items)))
+    found = {r.text: (r.item_ids, r.item_share, r.reparameterised) for r in marked.collect()}
+    assert found == cases
+
+
 def test_one_window_does_not_cover_a_repetitive_item(spark):
     docs = frame(spark, [(1, "la " * 8), (2, "la " * 13)])
     result = sorted(mark_contaminated(docs, benchmark(spark, [(1, "la " * 30)])).collect())
