@@ -101,7 +101,9 @@ def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         _signatures(vectors, rules)
         .groupBy("digest", "size", "novelty", "bands")
         .agg(
-            F.min("row_id").alias("node"), F.min(seniority).alias("first"), F.count("*").alias("n")
+            F.min("row_id").alias("node"),
+            F.min(seniority).alias("first"),
+            F.sum("copies").alias("n"),
         )
     )
     connected = _with_component(nodes, _components(nodes, vectors, rules))
@@ -111,9 +113,11 @@ def _classes(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
         .where("class_size > 1")
     )
     classes = lookup_join(connected, totals, "component", spread_by="node")
-    rows = vectors.select("digest", *DOCUMENT_KEY, F.xxhash64(*DOCUMENT_KEY).alias("lot"))
+    classes = classes.select("digest", "keeper", "class_size")
+    texts = lookup_join(vectors.select("digest", "text_hash"), classes, "digest", "text_hash")
+    rows = store(docs.select(*document_key()))
     return (
-        lookup_join(rows, classes.select("digest", "keeper", "class_size"), "digest", "lot")
+        lookup_join(rows, store(texts.drop("digest")), "text_hash", spread_by="doc_id")
         .select(
             *DOCUMENT_KEY,
             F.col("keeper.doc_id").alias("class_id"),
@@ -133,7 +137,7 @@ def _signatures(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
             "novelty": F.col("private_weight") / F.col("shared_weight"),
         }
     )
-    kept = rows.select("row_id", *DOCUMENT_KEY, "digest", "size", "novelty").schema
+    kept = rows.select("row_id", *DOCUMENT_KEY, "copies", "digest", "size", "novelty").schema
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(n_samples, seed)

@@ -10,6 +10,8 @@ documents are handled in *blocks* of a few megabytes, and packed arrays are shuf
 
 Most shingles are in one document only. They cannot be in any intersection, so a vector keeps just
 their total, its ``private_weight``, and weighted Jaccard similarities stay exact.
+
+Exact copies are one document here, with one vector. Its shingles count once, but are not private.
 """
 
 import io
@@ -37,7 +39,7 @@ from holdfast.llm.arrays import (
     unpack,
 )
 from holdfast.llm.documents import DOCUMENT_KEY, keyed_texts
-from holdfast.llm.scratch import shuffle_partitions
+from holdfast.llm.scratch import shuffle_partitions, store
 
 # Bytes of text per block and per part.
 _BLOCK_BYTES = 4 << 20
@@ -46,6 +48,12 @@ _PART_BYTES = 16 << 20
 # A document's number in its block takes this many bits.
 _OWNER_BITS = 16
 
+# In a request, this bit of a shingle's count says that one of its documents has exact copies.
+_COPIED = 1 << 15
+
+# One changed word in a hundred then leaves a similarity of 0.82 or more, however common the rest.
+_MAX_IDF_RATIO = 3
+
 # A part has a few million shingles at any corpus size, so 48 bits tell them apart.
 _FINGERPRINT = np.dtype([("low", "<u4"), ("high", "<u2")])
 
@@ -63,8 +71,8 @@ _MESSAGE = pa.schema(
 )
 
 _VECTOR = """
-    row_id long, doc_id long, text_hash long, private_weight double, shared_weight double,
-    shingles binary, weights binary
+    row_id long, doc_id long, text_hash long, copies long, private_weight double,
+    shared_weight double, shingles binary, weights binary
 """
 
 
@@ -73,6 +81,7 @@ class _Postings(NamedTuple):
 
     doc_id: pa.Array
     text_hash: pa.Array
+    copies: pa.Array
     owners_per_shingle: pa.Array
     owners: pa.Array
     occurrences: pa.Array
@@ -90,17 +99,22 @@ class _Postings(NamedTuple):
 
 
 def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
-    """The vectors of the rows that share at least ``min_shared`` of their weight with others.
+    """The vectors of the texts that share at least ``min_shared`` of their weight with other rows.
 
-    A shingle weighs ``(1 + ln tf) * (1 + ln((N + k) / (df + k)))`` among N rows. The smoothing
-    ``k`` is the square root of N and not the usual 1, or a text's own copies would discount it like
-    boilerplate, and the most copied texts would be the hardest to match.
+    A shingle weighs ``(1 + ln tf) * (1 + ln((N + k) / (df + k)))`` among N distinct texts. The
+    smoothing ``k`` is the square root of N and not the usual 1, and the second factor is at least a
+    third of that of a unique shingle. Otherwise a text's own near copies would discount it ever
+    more as the corpus grows, and the most copied texts would be the hardest to match.
 
     ``shingles`` holds the sorted ``uint64`` fingerprints of the shared shingles and ``weights``
-    their ``float32`` weights. ``row_id`` is unique, even among repeated rows. A task holds one
-    partition of ``docs`` in memory.
+    their ``float32`` weights. ``row_id`` is unique, and ``doc_id`` is the least among the text's
+    ``copies``. A task holds one partition of the texts in memory.
     """
-    texts = keyed_texts(docs)
+    texts = store(
+        keyed_texts(docs)
+        .groupBy("text_hash", "text")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
     n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_parts = max(shuffle_partitions(docs), (n_bytes or 0) // _PART_BYTES)
 
@@ -110,7 +124,7 @@ def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float) -> D
         blocks = [
             batch[rows]
             for batch in batches
-            for rows in portions(byte_lengths(batch["text"]), _BLOCK_BYTES, 2**_OWNER_BITS - 1)
+            for rows in portions(byte_lengths(batch["text"]), _BLOCK_BYTES, _COPIED - 1)
         ]
         for block, rows in enumerate(blocks, TaskContext.get().partitionId() << 20):
             yield from _requests_and_postings(rows, block, shingle_words, n_parts)
@@ -173,6 +187,9 @@ def _requests_and_postings(
     postings = place[coded.indices.to_numpy()] << _OWNER_BITS | owners
     postings, occurrences = np.unique(postings, return_counts=True)
     counts = np.bincount(postings >> _OWNER_BITS).astype(np.uint16)
+    flagged = counts.copy()
+    is_copied = rows["copies"].to_numpy() > 1
+    flagged[postings[is_copied[postings.astype(np.uint16)]] >> _OWNER_BITS] |= _COPIED
 
     fingerprints = np.empty(len(order), _FINGERPRINT)
     fingerprints["low"], fingerprints["high"] = distinct[order], distinct[order] >> 32
@@ -181,10 +198,10 @@ def _requests_and_postings(
         part=asked,
         block=np.full(len(asked), block),
         fingerprints=pack(fingerprints, sizes),
-        counts=pack(counts, sizes),
+        counts=pack(flagged, sizes),
     )
     lists = map(pa.array, (counts, postings.astype(np.uint16), occurrences.astype(np.uint32)))
-    packed = _Postings(rows["doc_id"], rows["text_hash"], *lists).to_bytes()
+    packed = _Postings(rows["doc_id"], rows["text_hash"], rows["copies"], *lists).to_bytes()
     yield _messages(part=scramble(np.array([block])) % n_parts, block=[block], postings=[packed])
 
 
@@ -193,8 +210,9 @@ def _replies(requests: pa.Table) -> pa.RecordBatch:
     order = np.argsort(_widen(fingerprints))
     shingle = np.empty(len(order), np.int32)
     shingle[order] = np.cumsum(changes(_widen(fingerprints)[order]), dtype=np.int32)
-    totals = np.bincount(shingle, unpack(requests["counts"], np.uint16)).astype(np.float32)[shingle]
-    is_shared = totals > 1
+    counts = unpack(requests["counts"], np.uint16)
+    totals = np.bincount(shingle, counts % _COPIED).astype(np.float32)[shingle]
+    is_shared = (totals > 1) | (counts >= _COPIED)
     sizes = byte_lengths(requests["fingerprints"]) // _FINGERPRINT.itemsize
     n_shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
     return _messages(
@@ -210,13 +228,12 @@ def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Reco
     postings = _Postings.from_bytes(messages["postings"].drop_null()[0].as_py())
     replies = messages.filter(messages["postings"].is_null()).sort_by("part")
     owners, per_shingle = postings.owners.to_numpy(), postings.owners_per_shingle.to_numpy()
-    frequency = np.ones(len(per_shingle))
-    frequency[unpack(replies["is_shared"], bool)] = unpack(replies["counts"], np.float32)
+    frequency, in_several = np.ones(len(per_shingle)), unpack(replies["is_shared"], bool)
+    frequency[in_several] = unpack(replies["counts"], np.float32)
 
-    smoothing = np.sqrt(n_documents)
-    idf = np.repeat(1 + np.log((n_documents + smoothing) / (frequency + smoothing)), per_shingle)
+    idf = np.repeat(_idf(frequency, n_documents), per_shingle)
     weights = ((1 + np.log(postings.occurrences.to_numpy())) * idf).astype(np.float32)
-    is_shared = np.repeat(frequency > 1, per_shingle)
+    is_shared = np.repeat(in_several, per_shingle)
     private, shared = (
         np.bincount(owners[which], weights[which], len(postings.doc_id)).astype(np.float64)
         for which in (~is_shared, is_shared)
@@ -224,7 +241,7 @@ def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Reco
     wanted = (shared > 0) & (shared >= min_shared * (shared + private))
 
     shingles = _widen(unpack(replies["fingerprints"], _FINGERPRINT))
-    shingles = np.repeat(shingles, per_shingle[frequency > 1])
+    shingles = np.repeat(shingles, per_shingle[in_several])
     owners, weights = owners[is_shared], weights[is_shared]
     kept = np.flatnonzero(wanted[owners])
     kept = kept[np.argsort(owners[kept].astype(np.uint64) << 48 | shingles[kept])]
@@ -234,6 +251,7 @@ def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Reco
             "row_id": messages["block"][0].as_py() << _OWNER_BITS | rows,
             "doc_id": postings.doc_id.take(rows),
             "text_hash": postings.text_hash.take(rows),
+            "copies": postings.copies.take(rows),
             "private_weight": private[rows],
             "shared_weight": shared[rows],
             "shingles": pack(shingles[kept], sizes),
@@ -242,6 +260,12 @@ def _vectors(messages: pa.Table, n_documents: int, min_shared: float) -> pa.Reco
     )
 
 
+def _idf(frequency: np.ndarray, n_documents: int) -> np.ndarray:
+    k = np.sqrt(n_documents)
+    idf, unique = (1 + np.log((n_documents + k) / (n + k)) for n in (frequency, 1))
+    return np.maximum(idf, unique / _MAX_IDF_RATIO)
+
+
 def _messages(**fields: object) -> pa.RecordBatch:
     size = len(fields["part"])
     columns = [fields.get(field.name, pa.nulls(size, field.type)) for field in _MESSAGE]

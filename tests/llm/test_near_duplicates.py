@@ -31,13 +31,16 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in rows:
         words = re.findall(WORD, text.lower())
         bags[doc_id] = Counter(hash(tuple(words[i : i + 5])) for i in range(max(len(words) - 4, 1)))
-    frequency = Counter(shingle for bag in bags.values() for shingle in bag)
-    k = math.sqrt(len(rows))
-    idf = {shingle: 1 + math.log((len(rows) + k) / (n + k)) for shingle, n in frequency.items()}
+    distinct = {text: bags[doc_id] for doc_id, text in rows}.values()
+    frequency = Counter(shingle for bag in distinct for shingle in bag)
+    holders = Counter(shingle for bag in bags.values() for shingle in bag)
+    size, k = len(distinct), math.sqrt(len(distinct))
+    least = (1 + math.log((size + k) / (1 + k))) / 3
+    idf = {s: max(1 + math.log((size + k) / (n + k)), least) for s, n in frequency.items()}
     vectors = {
         d: {s: (1 + math.log(n)) * idf[s] for s, n in bag.items()} for d, bag in bags.items()
     }
-    shared = {d: {s for s in bag if frequency[s] > 1} for d, bag in bags.items()}
+    shared = {d: {s for s in bag if holders[s] > 1} for d, bag in bags.items()}
     totals = {d: sum(vector.values()) for d, vector in vectors.items()}
 
     classes = {d: {d} for d in bags}
@@ -94,6 +97,19 @@ def test_a_group_of_many_tiles_loses_no_link(spread_spark, monkeypatch):
     assert tuples(found) == brute_force(rows)
 
 
+def test_exact_copies_do_not_push_a_near_copy_out_of_their_class(spark):
+    text = prose(0, 70)
+    rows = enumerate([text] * 300 + [edited(text, 35)])
+    classes = mark_near_duplicates(frame(spark, rows))
+    assert set(tuples(classes, "class_id", "class_size")) == {(0, 301)}
+
+
+@pytest.mark.parametrize("n_documents", [51_000, 15_000_000, 10**10])
+def test_one_edit_in_a_hundred_common_words_is_a_copy_at_any_corpus_size(n_documents):
+    common, rare = shingles._idf(np.array([n_documents / 3, 1]), n_documents)
+    assert 91 * common / (96 * common + 5 * rare) >= NearDuplicateRules().threshold
+
+
 def test_shared_boilerplate_does_not_make_copies(spark):
     footer = prose(0, 400)
     rows = [(n, f"{prose(n, 30)} {footer}") for n in range(1, 60)]
