@@ -18,7 +18,8 @@ from holdfast.runtime import output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Fifty words of about five bytes each, their spaces included.
+# A passage is long from either size on: over fifty words, or the bytes of fifty average ones.
+MIN_PASSAGE_WORDS = 51
 MIN_PASSAGE_BYTES = 250
 
 
@@ -47,8 +48,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text"))
+    docs = docs.select(*DOCUMENT_COLUMNS)
     return (
-        remove_repeats(docs.select(*DOCUMENT_COLUMNS), MIN_PASSAGE_BYTES)
+        remove_repeats(docs, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
         .where(untouched | F.col("kept_text").rlike(WORD))
         .withColumns({"text": F.col("kept_text"), "n_chars": n_chars})
         .select(*DOCUMENT_COLUMNS)

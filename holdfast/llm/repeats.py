@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,21 +47,26 @@ _PIECE_WINDOWS = 1 << 13
 _STRETCH_WINDOWS = 1 << 16
 
 _HASHED_BYTES = 1 << 16
+_SPLIT_BYTES = 1 << 20
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
 _STRETCH_KEY = ["place", "text_hash"]
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_length: int = 400, shard_bytes: int = 1 << 20, min_words: int | None = None
+) -> DataFrame:
     """Per ``DOCUMENT_KEY`` with any, the ``spans`` covered by windows that also start elsewhere.
 
     Spans are maximal, in order, and given as UTF-8 byte offsets ``start`` and ``stop``. The result
     does not depend on ``shard_bytes``, the average text per index; a task needs about 60 times
-    that.
+    that. With ``min_words``, a run of so many whole words is a window too, however few its bytes.
     """
     if not 1 <= min_length <= min(shard_bytes, anchors.MAX_BYTES) // 4:
         raise ValueError("min_length must be positive, and at most a quarter of a shard and 1 MiB")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     stretches = _stretches(keyed_texts(docs), min_length)
-    marked = []
+    marked = [_repeated_word_runs(keyed_texts(docs), min_words, min_length)] if min_words else []
     for anchor_length in _anchor_lengths(min_length):
         stretches = stretches.withColumn("place", F.xxhash64("doc_id", "start", "stop"))
         segments = store(_anchor_segments(stretches, min_length, anchor_length))
@@ -73,7 +79,9 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
             return _merged(reduce(DataFrame.unionByName, marked))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, shard_bytes: int = 1 << 20, min_words: int | None = None
+) -> DataFrame:
     """Add what is left of each text once all occurrences of all repeated windows are removed.
 
     Adds ``spans`` (see :func:`repeated_spans`), ``n_bytes``, ``n_removed``, the remaining
@@ -91,7 +99,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.stop - span.start)
     # The spans grow with the corpus, so they are never broadcast.
     return (
-        attach(docs, repeated_spans(docs, min_length, shard_bytes).hint("merge"))
+        attach(docs, repeated_spans(docs, min_length, shard_bytes, min_words).hint("merge"))
         .withColumn("spans", F.coalesce(spans, F.array()))
         .withColumns(
             {
@@ -106,6 +114,46 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     )
 
 
+def _repeated_word_runs(texts: DataFrame, n_words: int, min_length: int) -> DataFrame:
+    """Repeated runs of ``n_words`` words under ``min_length`` bytes. The sweeps find longer ones.
+
+    Few runs are that short, so each gets a row with its hash.
+    """
+
+    def runs_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = unpack(batch["text"], np.uint8), offsets_of(byte_lengths(batch["text"]))
+        # A space after each text keeps its last word apart from the next text's first.
+        data, offsets = np.insert(data, offsets[1:], 0x20), offsets + np.arange(len(offsets))
+        starts, stops = true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+        stops = stops[n_words - 1 :]
+        short = np.flatnonzero(stops - starts[: len(stops)] < min_length)
+        row = np.searchsorted(offsets, starts[short], "right") - 1
+        within = stops[short] < offsets[row + 1]
+        row, start, stop = row[within], starts[short[within]], stops[short[within]]
+        hashes = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start, stop, strict=True))
+        return pa.record_batch(
+            {
+                **{name: batch[name].take(row) for name in DOCUMENT_KEY},
+                "start": (start - offsets[row]).astype(np.int32),
+                "stop": (stop - offsets[row]).astype(np.int32),
+                "run": np.fromiter(hashes, np.uint64).view(np.int64),
+            }
+        )
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that writes much while much input is waiting can deadlock, so it reads first.
+        for batch in list(batches):
+            for rows in portions(byte_lengths(batch["text"]), _SPLIT_BYTES):
+                yield runs_of(batch[rows])
+
+    schema = "doc_id long, text_hash long, start int, stop int, run long"
+    long_enough = texts.where(F.octet_length("text") >= 2 * n_words - 1)
+    runs = store(long_enough.mapInArrow(find_runs, schema))
+    repeated = store(runs.groupBy("run").count().where("count > 1").select("run"))
+    runs = runs.withColumn("lot", F.xxhash64(*DOCUMENT_KEY, "start"))
+    return lookup_join(runs, repeated, "run", "lot").select(*DOCUMENT_KEY, "start", "stop")
+
+
 def _anchor_lengths(min_length: int) -> Iterator[int]:
     shorter = {min_length // 4, min_length * 3 // 4, min_length * 15 // 16} - {0}
     return itertools.chain(sorted(shorter), itertools.repeat(min_length))

@@ -43,6 +43,15 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, out_dir):
     assert sum(block.n_words for block in mix) == 1.5 * 30_260
 
 
+def test_a_passage_of_over_fifty_short_words_is_cut(spark):
+    long, short = " ".join(map(str, range(51))), " ".join(map(str, range(100, 150)))
+    texts = [f"é {long} b", f"{long}\nd", f"e {short} f", f"g {short} h"]
+    rows = [(n, text, "en", "a", len(text)) for n, text in enumerate(texts)]
+    docs = small_frame(spark, rows, SCHEMAS["documents"])
+    kept = sorted(corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())
+    assert [row.text for row in kept] == ["é  b", "\nd", *texts[2:]]
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents=[], benchmark=[])
     assert corpus_pipeline.run(spark, folder).collect() == []
