@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import mark_contaminated
 from holdfast.llm.documents import WORD
-from holdfast.llm.language_id import fit_languages, keep_languages
+from holdfast.llm.language_id import calibrate_languages, fit_languages, keep_languages
 from holdfast.llm.mixing import standard_mix
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.repeats import remove_repeats
@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null, empty and letterless texts go. A null or wrong ``lang`` does not count against a document,
     but without any label nothing is recognised and all go. Repeated rows share their fate.
     """
-    return keep_languages(docs.select(*DOCUMENT_COLUMNS), fit_languages(docs))
+    model = calibrate_languages(docs, fit_languages(docs))
+    return keep_languages(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

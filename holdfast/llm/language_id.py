@@ -11,7 +11,7 @@ language, its result does not depend on the partitioning, and prediction needs n
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,13 @@ _NGRAMS = 2048
 
 _GAP = 0
 
+# A floor is half the lower decile of the scores, in hundredths, of at least so many texts.
+_FLOOR_SHARE = 0.5
+_FLOOR_QUANTILE = 0.1
+_SCORE_STEPS = 100
+_FLOOR_TEXTS = 5
+_LENGTH_BANDS = 16
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -89,17 +96,38 @@ class Encoder:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of ``prototypes`` for each of the ``languages``."""
+    """One row of ``prototypes`` for each of the ``languages``, and of ``floors`` if calibrated."""
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    floors: np.ndarray | None = None
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         """The language and score of each text; see :func:`identify_languages`."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
+        return self._nearest(texts, self.encoder.bundle(texts, range(len(texts)), len(texts)))
+
+    def rate(self, texts: Sequence[str]) -> list[tuple[str, float, int, float]]:
+        """Each text's language and score, its band of length, and the floor for both.
+
+        Bands double. Repeating itself brings a text no nearer to its language, so its length is the
+        effective number of its distinct n-grams: their count squared over their sum of squares.
+        """
+        if not self.languages:
+            return [(UNDETERMINED, 0.0, 0, 0.0)] * len(texts)
         profiles = self.encoder.bundle(texts, range(len(texts)), len(texts))
+        n_letters = np.bincount(_letters([f" {text}" for text in texts])[2])
+        lengths = n_letters**2 / np.maximum((profiles**2).mean(axis=1), 1)
+        bands = np.minimum(np.log2(1 + lengths).astype(int), _LENGTH_BANDS - 1).tolist()
+        floors = {} if self.floors is None else dict(zip(self.languages, self.floors, strict=True))
+        return [
+            (language, score, band, floors[language][band] if language in floors else 0.0)
+            for (language, score), band in zip(self._nearest(texts, profiles), bands, strict=True)
+        ]
+
+    def _nearest(self, texts: Sequence[str], profiles: np.ndarray) -> list[tuple[str, float]]:
         cosines = _unit_rows(profiles) @ _unit_rows(self.prototypes).T
         scores = cosines.max(axis=1).clip(0, 1).round(12).tolist()
         return [
@@ -141,6 +169,28 @@ def fit_languages(
     return LanguageModel(encoder, tuple(languages[slot] for slot in learned), prototypes[learned])
 
 
+def calibrate_languages(labelled: DataFrame, model: LanguageModel) -> LanguageModel:
+    """Learn, by language and length, the least score at which a text resembles the language.
+
+    All rows whose ``lang`` the model confirms count. Floors never fall with length, and a band with
+    too few texts has the floor of the next shorter one, or none.
+    """
+    counts = (
+        labelled.where(F.col("lang").isin(list(model.languages)))
+        .select("lang", _rating(model).alias("rated"))
+        .where("lang = rated.lang_pred")
+        .groupBy("lang", "rated.band", F.floor(F.col("rated.score") * _SCORE_STEPS))
+        .count()
+    )
+    histograms = np.zeros((len(model.languages), _LENGTH_BANDS, _SCORE_STEPS + 1))
+    for language, band, step, count in counts.collect():
+        histograms[model.languages.index(language), band, step] = count
+    at_most, n_texts = histograms.cumsum(axis=2), histograms.sum(axis=2)
+    low = (at_most < _FLOOR_QUANTILE * n_texts[..., None]).sum(axis=2) / _SCORE_STEPS
+    floors = np.where(n_texts >= _FLOOR_TEXTS, _FLOOR_SHARE * low, 0)
+    return replace(model, floors=np.maximum.accumulate(floors, axis=1))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``: the cosine with that prototype, or 0 if negative.
 
@@ -160,11 +210,28 @@ def keep_languages(
     """The documents in one of ``languages`` (by default any learned one), with no column added.
 
     Text in an unknown script scores near 0. The default ``min_score`` is three times the noise of
-    the default encoder, and low enough for texts of a few words.
+    the default encoder, and low enough for texts of a few words. Unknown languages in a known
+    script score higher, and go only by the floors of :func:`calibrate_languages`.
     """
-    prediction = _prediction(model)
+    rated = _rating(model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(prediction.lang_pred.isin(sorted(wanted)) & (prediction.score >= min_score))
+    needed = F.greatest(rated.floor, F.lit(min_score))
+    return docs.where(rated.lang_pred.isin(sorted(wanted)) & (rated.score >= needed))
+
+
+def _rating(model: LanguageModel) -> Column:
+    kinds = dict(lang_pred=pa.string(), score=pa.float64(), band=pa.int32(), floor=pa.float64())
+
+    @F.arrow_udf("lang_pred string, score double, band int, floor double")
+    def rate(texts: pa.Array) -> pa.Array:
+        ratings = [
+            rating
+            for rows in portions(byte_lengths(texts), _CHARACTERS - 2 * _TEXTS, _TEXTS)
+            for rating in model.rate(texts[rows].fill_null("").to_pylist())
+        ]
+        return pa.array(ratings, pa.struct(kinds))
+
+    return rate("text")
 
 
 def _prediction(model: LanguageModel) -> Column:

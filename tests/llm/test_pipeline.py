@@ -1,7 +1,10 @@
 """Each stage's decisions take effect in the tables that follow it."""
 
+import random
+import string
+
 import corpus_pipeline
-from holdfast.llm.tables import SCHEMAS
+from holdfast.llm.tables import SCHEMAS, corpus_table
 from holdfast.runtime import small_frame
 from tests.llm.corpus import edited, prose, with_clutter
 
@@ -55,3 +58,20 @@ def test_a_passage_of_over_fifty_short_words_is_cut(spark):
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents=[], benchmark=[])
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_unlearned_languages_and_random_letters_go_but_short_texts_stay(spark, sample_dir):
+    docs, rng = corpus_table(spark, sample_dir, "documents"), random.Random(0)
+    # The Italian, the Dutch and the noise are made up for the test.
+    foreign = [
+        "Il treno per la città parte ogni mattina alle sette e arriva sempre con qualche ritardo.",
+        "De trein naar de stad vertrekt elke ochtend om zeven uur en komt altijd wat te laat aan.",
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(1000)),
+    ]
+    openings = docs.where("n_chars > 1000").orderBy("doc_id").take(20)
+    short = [" ".join(row.text.split()[:12]) for row in openings]
+    rows = [(None, text, None, "added", None) for text in foreign + short]
+    added = docs.unionByName(small_frame(spark, rows, SCHEMAS["documents"]))
+    kept = corpus_pipeline.keep_known_languages(spark, added, sample_dir).collect()
+    assert sorted(row.text for row in kept if row.source == "added") == sorted(short)
+    assert len(kept) - len(short) >= 0.995 * docs.count()
