@@ -14,7 +14,13 @@ from holdfast.functions.canonical import (
 )
 from holdfast.functions.health import ratio_or_zero
 from holdfast.functions.timestamps import midnight, month_start
-from holdfast.operators.cleaning import app_events_in_spans, count_of, distinct_events, timed
+from holdfast.operators.cleaning import (
+    app_events_in_spans,
+    count_of,
+    distinct_events,
+    distinct_in_spans,
+    timed,
+)
 from holdfast.operators.ordered import accumulate, slice_by_week
 from holdfast.operators.subscriptions import state_changes
 from holdfast.runtime import small_frame
@@ -45,7 +51,7 @@ def activity_rates(
     """SMS attempts, failures per attempt and errors per day in each merchant's first days."""
     spans = merchants.select("merchant_id", *_whole_days(F.col("install_date"), horizon_days))
     early = app_events_in_spans(raw_events, spans, *SMS_TYPES, INTEGRATION_ERROR)
-    rates = distinct_events(early).groupBy("merchant_id").agg(
+    rates = distinct_in_spans(early).groupBy("merchant_id").agg(
         count_of(*SMS_TYPES).alias("sms_attempts"),
         ratio_or_zero(count_of(SMS_FAILED), count_of(*SMS_TYPES)).alias("fail_rate"),
         (count_of(INTEGRATION_ERROR) / max(horizon_days, 1)).alias("integration_error_rate"),
@@ -110,7 +116,7 @@ def activity_before_cancel(
         "days_before", F.datediff("end_date", F.to_date("event_timestamp"))
     )
     activity = (
-        distinct_events(run_up, "days_before")
+        distinct_in_spans(run_up, "days_before")
         .groupBy("days_before", "event_type")
         .agg(F.count_distinct("merchant_id").alias("n_active"), F.count("*").alias("n_events"))
     )

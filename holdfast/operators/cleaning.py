@@ -12,7 +12,7 @@ from holdfast.functions.canonical import (
     plan_tier,
 )
 from holdfast.functions.timestamps import normalize_timestamp, text_after
-from holdfast.operators.skew import SALT, fits_broadcast, salt_of, salted_join
+from holdfast.operators.skew import SALT, collapse_repeats, fits_broadcast, salt_of, salted_join
 
 SUBSCRIPTION_VIEW = "v_sub_events_clean"
 APP_VIEW = "v_app_events_clean"
@@ -69,7 +69,7 @@ def app_events_in_spans(raw_events: DataFrame, spans: DataFrame, *event_types: s
     Few spans are broadcast. ISO text sorts like its time, give or take a day for the zone, so most
     rows outside the span are then dropped by a text comparison and never parsed. With many spans,
     events are parsed first and shuffled as bare keys. Repeats get the same salt, so that this one
-    shuffle also serves :func:`distinct_events`.
+    shuffle also serves :func:`distinct_in_spans`.
     """
     inside = "event_timestamp <= span_end AND (span_start IS NULL OR event_timestamp >= span_start)"
     if not fits_broadcast(spans):
@@ -115,8 +115,20 @@ def timed(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*event_types)) if event_types else events
 
 
-def distinct_events(events: DataFrame, *carried: str) -> DataFrame:
-    """One row per real app event, with ``carried`` columns that are equal among its repeats."""
+def distinct_events(events: DataFrame, *carried: str, range_by: str | None = None) -> DataFrame:
+    """One row per real app event, with ``carried`` columns that are equal among its repeats.
+
+    A large log comes back in ranges of ``range_by``, if that names a column of the event key.
+    """
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.select(*EVENT_KEY, *carried).distinct()
+
+    return collapse_repeats(events, EVENT_KEY, distinct, "event_id", range_by)
+
+
+def distinct_in_spans(events: DataFrame, *carried: str) -> DataFrame:
+    """Like :func:`distinct_events` for :func:`app_events_in_spans`, whose shuffle it reuses."""
     return events.select(*EVENT_KEY, *carried, *salt_of(events)).distinct().drop(SALT)
 
 

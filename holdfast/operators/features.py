@@ -23,7 +23,7 @@ from holdfast.operators.cleaning import (
     EVENT_KEY,
     app_events_in_spans,
     clean_subscription_events,
-    distinct_events,
+    distinct_in_spans,
     first_time_of,
     last_time_of,
     timed,
@@ -238,7 +238,7 @@ def features_by_prediction_day(
     spans = _until_assessed(latest, "install_date")
     day = F.to_date("event_timestamp")
     daily = (
-        distinct_events(
+        distinct_in_spans(
             app_events_in_spans(tables.app_events, spans, *ACTIVITY_TYPES), "install_date"
         )
         .groupBy(

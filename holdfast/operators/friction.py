@@ -20,6 +20,7 @@ from holdfast.functions.timestamps import days, hour_start, month_start, second_
 from holdfast.operators.cleaning import EVENT_KEY, count_of, dedupe_events, distinct_events, timed
 from holdfast.operators.ordered import accumulate, rank_by_count, slice_by_week
 from holdfast.operators.skew import lookup_join
+from holdfast.sources.sizing import deal, task_count
 
 
 def _real_events_with(events: DataFrame, event_types: Sequence[str], member: Column) -> DataFrame:
@@ -124,7 +125,10 @@ def hourly_counts(real_events: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def daily_counts(real_events: DataFrame) -> DataFrame:
     """SMS attempts, failed SMS and errors per merchant and ``day``."""
-    return real_events.groupBy("merchant_id", F.to_date("event_timestamp").alias("day")).agg(
+    dated = real_events.withColumn("day", F.to_date("event_timestamp"))
+    # Stored as bare keys in order, events take a fraction of the bytes that they do in the log.
+    key, tasks = ("merchant_id", "day"), task_count(real_events, fan_out=4)
+    return deal(dated, tasks, *key).groupBy(*key).agg(
         count_of(*SMS_TYPES).alias("n_attempts"),
         count_of(SMS_FAILED).alias("n_failed"),
         count_of(INTEGRATION_ERROR).alias("n_errors"),
@@ -137,7 +141,7 @@ def window_alerts(
     """The sliding windows over :func:`daily_counts` with mostly failing SMS or repeated errors."""
     # Partitioning before the fan-out lets the windows be summed without shuffling them.
     return (
-        daily.repartition("merchant_id")
+        deal(daily, task_count(daily, fan_out=window_days), "merchant_id")
         .withColumn("age", F.explode(F.lit(list(range(window_days)))))
         .groupBy("merchant_id", F.date_sub("day", "age").alias("window_start"))
         .agg(*(F.sum(name).alias(name) for name in ("n_attempts", "n_failed", "n_errors")))

@@ -1,12 +1,14 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins and aggregates that stay balanced when a few keys hold most of the rows."""
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.sizing import task_count
+
 MAX_BROADCAST_ROWS = 2_000_000
 
 SALT = "_salt"
@@ -21,6 +23,9 @@ _SKETCHES_PER_MERGE = 1000
 # What the largest sketch that Spark allows can resolve.
 _LEAST_SHARE = 1e-5
 
+# A key that would fill a task shows among one in so many rows.
+_PROBE_ONE_IN = 100
+
 
 def heavy_hitters(rows: DataFrame, key: Column | str, share: float = 0.001) -> DataFrame:
     """Every ``item`` with more than ``share`` of the rows, its ``estimated_rows`` and the total.
@@ -101,6 +106,36 @@ def salted_join(
     return dealt.join(copied, [*keys, SALT], how)
 
 
+def collapse_repeats(
+    rows: DataFrame,
+    key: Sequence[str],
+    collapse: Callable[[DataFrame], DataFrame],
+    row_id: str,
+    range_by: str | None = None,
+) -> DataFrame:
+    """Apply ``collapse``, an aggregate by a ``key`` with many values, in tasks of bounded size.
+
+    Collapsing before the shuffle would hold all keys of a whole input split in memory. So a
+    large input does that only for its hot keys, and deals out the other rows first: in ranges of
+    the key column ``range_by``, if one is given. A ``row_id`` column, if the rows have it, lets the
+    search for hot keys skip most of them before anything is computed from them.
+    """
+    tasks = task_count(rows)
+    if tasks is None:
+        return collapse(rows)
+    lot = F.xxhash64(row_id) if row_id in rows.columns else F.monotonically_increasing_id()
+    probe, key_hash = rows.where(lot % _PROBE_ONE_IN == 0), F.xxhash64(*key)
+    share = max(_HOT_PARTITION_FILL / tasks, _LEAST_SHARE)
+    hot = [row.item for row in heavy_hitters(probe, key_hash, share).collect()]
+    others = rows.where(~key_hash.isin(hot)) if hot else rows
+    if range_by:
+        others = others.repartitionByRange(tasks, range_by, *(c for c in key if c != range_by))
+    else:
+        others = others.repartition(tasks, *key)
+    collapsed = collapse(others)
+    return collapsed.unionByName(collapse(rows.where(key_hash.isin(hot)))) if hot else collapsed
+
+
 def salt_of(joined: DataFrame) -> list[str]:
     """The salt column of a :func:`salted_join`, if it has one."""
     return [SALT] if SALT in joined.columns else []

@@ -23,6 +23,7 @@ from holdfast.runtime import pin, small_frame
 from holdfast.sources.files import committed_children, matching
 from holdfast.sources.pruning import in_ranges
 from holdfast.sources.schemas import ddl
+from holdfast.sources.sizing import task_count
 from holdfast.sources.tables import in_even_files, write_table
 
 COMPACTION_FACTOR = 16
@@ -62,7 +63,8 @@ class AppendTable:
 
     Null keys equal each other. A ``time_column``, which the key has to determine, partitions the
     table by month and orders each file by day, so that single days can be read. ``order_column``
-    orders the files of a table without one, for reading ranges of that column.
+    orders the files of a table without one, for reading ranges of that column. ``ranged_backfill``
+    says that a large batch 0 comes in ranges of its time, and needs no shuffle to be written.
     """
 
     spark: SparkSession
@@ -71,6 +73,7 @@ class AppendTable:
     key: Sequence[str]
     time_column: str | None = None
     order_column: str | None = None
+    ranged_backfill: bool = False
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch."""
@@ -100,7 +103,9 @@ class AppendTable:
         if batch >= self.next_batch():
             self._compact_recent(before=batch)
             rows = rows.selectExpr(*(f"CAST({c} AS {t})" for c, t in self._stored_columns.items()))
-            self._write(rows, _Span(batch, batch), regroup=batch == 0 and bool(self.time_column))
+            backfill = batch == 0 and bool(self.time_column)
+            ranged = backfill and self.ranged_backfill and task_count(rows) is not None
+            self._write(rows, _Span(batch, batch), regroup=backfill and not ranged)
 
     def merge(
         self, rows: DataFrame, batch: int, resolve: Callable[[DataFrame, DataFrame], DataFrame]

@@ -75,8 +75,11 @@ class StreamJob(ABC):
         """The real events taken in so far, by which a repeat is known however late it comes."""
         columns = {name: CLEAN_EVENT_COLUMNS[name] for name in EVENT_KEY} | carried
         path = f"{self.folder}/seen_events"
-        return AppendTable(self.spark, path, columns, EVENT_KEY, time_column="event_timestamp")
+        return AppendTable(
+            self.spark, path, columns, EVENT_KEY, "event_timestamp", ranged_backfill=not carried
+        )
 
     def _fresh_events(self, events: DataFrame, batch: int) -> DataFrame:
         """Enter a micro-batch's real events in the ledger, and return those that were new to it."""
-        return self._event_ledger().append_new(distinct_events(events), batch)
+        real_events = distinct_events(events, range_by="event_timestamp")
+        return self._event_ledger().append_new(real_events, batch)

@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """The rows that the block's stages read: ``total`` from storage, and the ``shuffled`` ones."""
+    """The rows that the block's stages read: ``total`` from storage, and the ``shuffled`` ones.
+
+    ``per_task`` is the mean of the shuffled rows over a stage's tasks, where that is highest.
+    """
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -24,3 +27,4 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     stages = [store.lastStageAttempt(n) for n in range(first, next_stage())]
     read.total = sum(stage.inputRecords() for stage in stages)
     read.shuffled = sum(stage.shuffleReadRecords() for stage in stages)
+    read.per_task = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
