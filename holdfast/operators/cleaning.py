@@ -91,17 +91,25 @@ def app_events_in_spans(raw_events: DataFrame, spans: DataFrame, *event_types: s
 
 
 def dedupe_events(
-    events: DataFrame, key: Sequence[str] = EVENT_KEY, order: str = "event_id"
+    events: DataFrame,
+    key: Sequence[str] = EVENT_KEY,
+    order: str = "event_id",
+    range_by: str | None = None,
 ) -> DataFrame:
     """Keep the row with the lowest ``order`` per key, nulls included.
 
-    As an aggregate it collapses copies before the shuffle, and Catalyst reduces it to a plain
-    distinct for a caller that uses only the key.
+    As an aggregate it collapses floods of copies before the shuffle, and Catalyst reduces it to a
+    plain distinct for a caller that uses only the key. A large log comes back in ranges of
+    ``range_by``, if that names a column of the key.
     """
     others = [name for name in events.columns if name not in (*key, order)]
-    return events.groupBy(*key).agg(
-        F.min(order).alias(order), *(F.min_by(name, order).alias(name) for name in others)
-    )
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            F.min(order).alias(order), *(F.min_by(name, order).alias(name) for name in others)
+        )
+
+    return collapse_repeats(events, key, lowest, order, range_by)
 
 
 def clean_app_events(raw_events: DataFrame) -> DataFrame:

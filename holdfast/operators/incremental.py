@@ -83,11 +83,14 @@ class CleanEventLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = {**CLEAN_EVENT_COLUMNS, "change": "string"}
-        self.rows = KeyedTable(spark, path, columns, EVENT_KEY, time_column="event_timestamp")
+        self.rows = KeyedTable(
+            spark, path, columns, EVENT_KEY, time_column="event_timestamp", ranged_backfill=True
+        )
 
     def build(self, raw_events: DataFrame) -> None:
         """Start from a whole raw log, unless the table exists already."""
-        self.rows.commit(self._survivors(raw_events, "kept"), 0)
+        if self.rows.next_batch() == 0:
+            self.rows.commit(self._survivors(raw_events, "kept"), 0)
 
     def merge(self, raw_events: DataFrame, batch: int) -> None:
         """Add new events, and let a repeat with a lower ``event_id`` replace the stored one.
@@ -98,7 +101,8 @@ class CleanEventLog:
 
     @staticmethod
     def _survivors(raw_events: DataFrame, change: str) -> DataFrame:
-        return dedupe_events(normalize_app_events(raw_events)).withColumn("change", F.lit(change))
+        events = dedupe_events(normalize_app_events(raw_events), range_by="event_timestamp")
+        return events.withColumn("change", F.lit(change))
 
     @staticmethod
     def _winners(arrived: DataFrame, stored: DataFrame) -> DataFrame:

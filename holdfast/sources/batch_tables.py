@@ -231,7 +231,13 @@ class KeyedTable(AppendTable):
             return oldest
         later = self._scan(spans[1:], selection)
         latest = later.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batches").alias("row"))
-        return _match(oldest, later, self.key, "left_anti").unionByName(latest.select("row.*"))
+        settled = latest.select("row.*")
+        if self.time_column and selection.months is None and task_count(oldest):
+            # Days that no later batch has touched stay out of the join, and so of its shuffle.
+            touched = _days(later.select(self.time_column)).where
+            settled = settled.unionByName(oldest.where(~touched.eqNullSafe(True)))
+            oldest = oldest.where(touched)
+        return _match(oldest, later, self.key, "left_anti").unionByName(settled)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT deleted")

@@ -4,12 +4,13 @@ import pytest
 
 from holdfast.operators.cleaning import distinct_events
 from holdfast.operators.friction import daily_counts, window_alerts
+from holdfast.plans.ingestion.jobs import merge_clean_app_events
 from holdfast.plans.inputs import Inputs
 from holdfast.sources import sizing
 from holdfast.streaming.jobs import stream_friction_alerts
 from tests.support.costs import rows_read
 from tests.support.folders import data_folder
-from tests.support.results import assert_same_rows, expected
+from tests.support.results import assert_same_rows, expected, tuples
 
 N_EVENTS, N_MERCHANTS = 24_000, 400
 
@@ -74,3 +75,18 @@ def test_alert_windows_are_summed_in_small_tasks(spark, log_dir):
 
     result = in_small_tasks(spark, alerts, log_dir)
     assert_same_rows(result, expected(log_dir, "stream_friction_alerts"))
+
+
+def test_merging_shuffles_the_stored_log_once(spread_spark, log_dir):
+    with rows_read(spread_spark) as read:
+        merged = merge_clean_app_events(spread_spark, log_dir).toArrow()
+    kept = [(n, "kept") for n in range(N_EVENTS) if n != 7]
+    assert sorted(tuples(merged, "event_id", "change")) == [(-1, "replaced"), *kept]
+    assert read.shuffled < 1.2 * N_EVENTS
+
+
+def test_merging_edge_cases_does_not_depend_on_the_task_size(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1 << 30)
+    in_one_task = tuples(merge_clean_app_events(spark, awkward_dir))
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2 << 10)
+    assert tuples(merge_clean_app_events(spark, awkward_dir)) == in_one_task
