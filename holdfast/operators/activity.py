@@ -38,8 +38,9 @@ def _whole_days(first_day: Column, n_days: Column | int) -> list[Column]:
 
 def monthly_usage(events: DataFrame) -> DataFrame:
     """Real events per merchant, month and type. Those without a time have a null month."""
+    # In ranges of merchants a month's events mostly meet in one task, and leave it as one count.
     return (
-        distinct_events(events)
+        distinct_events(events, range_by="merchant_id")
         .groupBy("merchant_id", month_start("event_timestamp").alias("usage_month"), "event_type")
         .agg(F.count("*").alias("n"))
     )

@@ -4,6 +4,7 @@ import pytest
 
 from holdfast.operators.cleaning import distinct_events
 from holdfast.operators.friction import daily_counts, window_alerts
+from holdfast.plans.activity.jobs import monthly_usage
 from holdfast.plans.ingestion.jobs import merge_clean_app_events
 from holdfast.plans.inputs import Inputs
 from holdfast.sources import sizing
@@ -90,3 +91,8 @@ def test_merging_edge_cases_does_not_depend_on_the_task_size(spark, awkward_dir,
     in_one_task = tuples(merge_clean_app_events(spark, awkward_dir))
     monkeypatch.setattr(sizing, "TASK_BYTES", 2 << 10)
     assert tuples(merge_clean_app_events(spark, awkward_dir)) == in_one_task
+
+
+def test_months_are_counted_in_small_tasks(spark, log_dir):
+    result = in_small_tasks(spark, monthly_usage, log_dir)
+    assert_same_rows(result, expected(log_dir, "monthly_usage"))
