@@ -5,6 +5,7 @@ import pytest
 from holdfast.operators.cleaning import distinct_events
 from holdfast.operators.friction import daily_counts, window_alerts
 from holdfast.plans.activity.jobs import monthly_usage
+from holdfast.plans.cleaning.jobs import clean_app_events
 from holdfast.plans.ingestion.jobs import merge_clean_app_events
 from holdfast.plans.inputs import Inputs
 from holdfast.sources import sizing
@@ -96,3 +97,15 @@ def test_merging_edge_cases_does_not_depend_on_the_task_size(spark, awkward_dir,
 def test_months_are_counted_in_small_tasks(spark, log_dir):
     result = in_small_tasks(spark, monthly_usage, log_dir)
     assert_same_rows(result, expected(log_dir, "monthly_usage"))
+
+
+def test_the_log_is_cleaned_in_small_tasks(spark, log_dir):
+    result = in_small_tasks(spark, clean_app_events, log_dir)
+    assert_same_rows(result, expected(log_dir, "clean_app_events"))
+
+
+def test_cleaning_keeps_the_first_of_a_flood_without_shuffling_it(spark, flooded_dir):
+    with rows_read(spark) as read:
+        cleaned = clean_app_events(spark, flooded_dir).toArrow()
+    assert_same_rows(cleaned, expected(flooded_dir, "clean_app_events"))
+    assert read.shuffled < 1100
