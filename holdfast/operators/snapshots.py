@@ -9,14 +9,16 @@ from holdfast.config import AS_OF, FeatureConfig
 from holdfast.functions.canonical import ACTIVITY_TYPES, DASHBOARD_VIEW
 from holdfast.functions.timestamps import days, days_since, midnight, monday_of_week, week_position
 from holdfast.operators.cleaning import (
+    EVENT_KEY,
     count_of,
-    distinct_events,
     last_time_of,
     normalize_app_events,
     timed,
 )
 from holdfast.operators.features import COUNT_FEATURES, with_ratios
+from holdfast.operators.skew import collapse_repeats
 from holdfast.sources.schemas import NUMERIC_FEATURES
+from holdfast.sources.sizing import deal, task_count
 
 SNAPSHOT_LABEL = "cancels_in_30d"
 LABEL_DAYS = 30
@@ -93,25 +95,32 @@ def _snapshots(
             F.floor(week_position(earliest + days(config.window_days))).alias("last_week"),
         ]
 
-    moment = F.col("event_timestamp")
-    usage = (
-        distinct_events(timed(events, *ACTIVITY_TYPES))
-        .groupBy("merchant_id", *mondays_seeing(moment, moment))
-        .agg(
+    key = "merchant_id", "first_week", "last_week"
+
+    def counted(rows: DataFrame) -> DataFrame:
+        """An event's repeats share its weeks, so one shuffle drops them and counts the rest."""
+        real_events = rows.select(*EVENT_KEY, "first_week", "last_week").distinct()
+        return real_events.groupBy(*key).agg(
             *(count_of(event_type).alias(name) for name, event_type in COUNT_FEATURES.items()),
             last_time_of(DASHBOARD_VIEW).alias("last_view"),
         )
-    )
-    revenue = sales.groupBy(
-        "merchant_id", *mondays_seeing(midnight("event_date"), midnight("event_date", 1))
-    ).agg(F.sum("recovered_sales_nzd").alias("recovered_sales_30d"))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum("recovered_sales_nzd").alias("recovered_sales_30d"))
+
+    moment = F.col("event_timestamp")
+    activity = timed(events, *ACTIVITY_TYPES).select("*", *mondays_seeing(moment, moment))
+    earnings = sales.select("*", *mondays_seeing(midnight("event_date"), midnight("event_date", 1)))
+    usage = collapse_repeats(activity, key, counted, "event_id")
+    revenue = collapse_repeats(earnings, key, summed, "id")
 
     # With a window under a week, some facts are in no window and only set the recency.
     reached = F.expr("explode(sequence(first_week, greatest(first_week, last_week)))")
+    facts = usage.unionByName(revenue, allowMissingColumns=True).unionByName(
+        paid.withColumnRenamed("week", "first_week"), allowMissingColumns=True
+    )
     weeks = (
-        usage.unionByName(revenue, allowMissingColumns=True)
-        .unionByName(paid.withColumnRenamed("week", "first_week"), allowMissingColumns=True)
-        .repartition("merchant_id")
+        deal(facts, task_count(events, sales), "merchant_id")
         .withColumn("week", reached)
         .groupBy("merchant_id", "week")
         .agg(

@@ -8,6 +8,7 @@ from holdfast.plans.activity.jobs import monthly_usage
 from holdfast.plans.cleaning.jobs import clean_app_events
 from holdfast.plans.ingestion.jobs import merge_clean_app_events
 from holdfast.plans.inputs import Inputs
+from holdfast.plans.modelling.jobs import cancel_hazard_model
 from holdfast.sources import sizing
 from holdfast.streaming.jobs import stream_friction_alerts
 from tests.support.costs import rows_read
@@ -109,3 +110,11 @@ def test_cleaning_keeps_the_first_of_a_flood_without_shuffling_it(spark, flooded
         cleaned = clean_app_events(spark, flooded_dir).toArrow()
     assert_same_rows(cleaned, expected(flooded_dir, "clean_app_events"))
     assert read.shuffled < 1100
+
+
+def test_the_hazard_is_learned_in_small_tasks(spark, log_dir, monkeypatch):
+    columns = "merchant_id", "cancel_probability"
+    chances = dict(tuples(in_small_tasks(spark, cancel_hazard_model, log_dir), *columns))
+    monkeypatch.undo()
+    wanted = dict(tuples(cancel_hazard_model(spark, log_dir), *columns))
+    assert sorted(chances) == list(range(20, 40)) and chances == pytest.approx(wanted)
