@@ -8,7 +8,7 @@ from holdfast.plans.activity.jobs import monthly_usage
 from holdfast.plans.cleaning.jobs import clean_app_events
 from holdfast.plans.ingestion.jobs import merge_clean_app_events
 from holdfast.plans.inputs import Inputs
-from holdfast.plans.modelling.jobs import cancel_hazard_model
+from holdfast.plans.modelling.jobs import cancel_hazard_model, mrr_at_risk
 from holdfast.sources import sizing
 from holdfast.streaming.jobs import stream_friction_alerts
 from tests.support.costs import rows_read
@@ -118,3 +118,10 @@ def test_the_hazard_is_learned_in_small_tasks(spark, log_dir, monkeypatch):
     monkeypatch.undo()
     wanted = dict(tuples(cancel_hazard_model(spark, log_dir), *columns))
     assert sorted(chances) == list(range(20, 40)) and chances == pytest.approx(wanted)
+
+
+def test_revenue_at_risk_is_estimated_in_small_tasks(spark, log_dir, monkeypatch):
+    (loss,) = tuples(in_small_tasks(spark, mrr_at_risk, log_dir), "expected_lost_mrr")
+    monkeypatch.undo()
+    (wanted,) = tuples(mrr_at_risk(spark, log_dir), "expected_lost_mrr")
+    assert loss[0] > 0 and loss == pytest.approx(wanted)
