@@ -6,6 +6,7 @@ from holdfast.operators.cleaning import distinct_events
 from holdfast.operators.friction import daily_counts, window_alerts
 from holdfast.plans.activity.jobs import monthly_usage
 from holdfast.plans.cleaning.jobs import clean_app_events
+from holdfast.plans.features.jobs import weekly_health_snapshots
 from holdfast.plans.ingestion.jobs import merge_clean_app_events
 from holdfast.plans.inputs import Inputs
 from holdfast.plans.modelling.jobs import cancel_hazard_model, mrr_at_risk
@@ -125,3 +126,8 @@ def test_revenue_at_risk_is_estimated_in_small_tasks(spark, log_dir, monkeypatch
     monkeypatch.undo()
     (wanted,) = tuples(mrr_at_risk(spark, log_dir), "expected_lost_mrr")
     assert loss[0] > 0 and loss == pytest.approx(wanted)
+
+
+def test_snapshots_are_built_in_small_tasks(spark, log_dir):
+    result = in_small_tasks(spark, weekly_health_snapshots, log_dir)
+    assert_same_rows(result, expected(log_dir, "weekly_health_snapshots"))
