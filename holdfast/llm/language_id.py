@@ -175,12 +175,12 @@ def calibrate_languages(labelled: DataFrame, model: LanguageModel) -> LanguageMo
     All rows whose ``lang`` the model confirms count. Floors never fall with length, and a band with
     too few texts has the floor of the next shorter one, or none.
     """
+    # A filter on the rating would compute it a second time, in a second Python worker per task.
     counts = (
         labelled.where(F.col("lang").isin(list(model.languages)))
         .select("lang", _rating(model).alias("rated"))
-        .where("lang = rated.lang_pred")
         .groupBy("lang", "rated.band", F.floor(F.col("rated.score") * _SCORE_STEPS))
-        .count()
+        .agg(F.expr("count_if(lang = rated.lang_pred)"))
     )
     histograms = np.zeros((len(model.languages), _LENGTH_BANDS, _SCORE_STEPS + 1))
     for language, band, step, count in counts.collect():

@@ -46,6 +46,9 @@ _HOME_WINDOWS = 1 << 11
 _PIECE_WINDOWS = 1 << 13
 _STRETCH_WINDOWS = 1 << 16
 
+# A home that fills more than this share of a shard does not share one.
+_LARGE_HOME = 0.25
+
 _HASHED_BYTES = 1 << 16
 _SPLIT_BYTES = 1 << 20
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
@@ -255,18 +258,21 @@ def _deal(pieces: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
         }
     )
     n_shards = (pieces.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
-    crowded = store(
+    large = store(
         pieces.groupBy("home")
-        .agg(F.ceil(F.sum("size") / shard_bytes).alias("parts"))
-        .where("parts > 1")
+        .agg((F.sum("size") / shard_bytes).alias("fill"))
+        .where(F.col("fill") > _LARGE_HOME)
+        .select("home", F.ceil("fill").alias("parts"))
     )
-    part = F.pmod("lot", F.coalesce("parts", F.lit(1)))
-    return lookup_join(pieces, crowded, "home", spread_by="lot", how="left").select(
+    # Hashed among the shared shards, several full parts would meet in one index.
+    own_shard = F.xxhash64("home", F.pmod("lot", "parts"))
+    shared_shard = F.pmod(F.xxhash64("home"), F.lit(n_shards))
+    return lookup_join(pieces, large, "home", spread_by="lot", how="left").select(
         *_STRETCH_KEY,
         "first",
         "size",
-        F.pmod(F.xxhash64("home", part), F.lit(n_shards)).alias("shard"),
-        F.col("parts").isNotNull().alias("split"),
+        F.when(F.isnull("parts"), shared_shard).otherwise(own_shard).alias("shard"),
+        (F.col("parts") > 1).eqNullSafe(True).alias("split"),
     )
 
 

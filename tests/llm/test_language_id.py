@@ -8,7 +8,14 @@ from numpy.testing import assert_array_equal
 
 from holdfast.llm import language_id
 from holdfast.llm.jobs import document_languages
-from holdfast.llm.language_id import Encoder, fit_languages, identify_languages, keep_languages
+from holdfast.llm.language_id import (
+    Encoder,
+    LanguageModel,
+    calibrate_languages,
+    fit_languages,
+    identify_languages,
+    keep_languages,
+)
 from holdfast.llm.tables import corpus_table
 from tests.llm.corpus import SYLLABLES, frame, prose, with_clutter
 
@@ -77,3 +84,16 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = corpus_table(spark, sample_dir, "documents")
     rows = document_languages(spark, sample_dir).join(truth, "doc_id").where("held_out").toPandas()
     assert len(rows) > 300 and (rows.lang_pred == rows.lang).mean() > 0.98
+
+
+def test_calibration_rates_each_text_once(spark):
+    docs = frame(spark, [(n, prose(n, 50), "en") for n in range(10)], "lang string")
+    model, n_rated = fit_languages(docs), spark.sparkContext.accumulator(0)
+
+    class CountingModel(LanguageModel):
+        def rate(self, texts):
+            n_rated.add(len(texts))
+            return model.rate(texts)
+
+    calibrate_languages(docs, CountingModel(model.encoder, model.languages, model.prototypes))
+    assert n_rated.value == 10

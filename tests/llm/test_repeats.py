@@ -112,6 +112,16 @@ def test_crowded_homes_are_split_without_losing_a_match(spark, monkeypatch):
     assert len(largest_shards) > 1 and max(largest_shards) < 5 * 2000
 
 
+def test_large_homes_and_their_parts_do_not_pile_up_in_a_shard(spark):
+    # One home fills thirty shards, and thirty more homes fill one each.
+    pieces = spark.range(60_000).selectExpr(
+        "id AS place", "id AS text_hash", "greatest(id div 1000, 29) AS home", "0 first", "1 end"
+    )
+    shards = repeats._deal(pieces, min_length=10, shard_bytes=10_000).groupBy("shard").sum("size")
+    sizes = [size for _, size in shards.collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 12_000
+
+
 def test_kept_text_drops_a_character_that_a_cut_breaks(spark):
     # The two accented letters share their first byte, so the repeat ends inside them.
     docs = frame(spark, [(1, "1 shared text é"), (2, "2 shared text è!"), (3, None)])
