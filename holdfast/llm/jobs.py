@@ -8,7 +8,7 @@ from holdfast.llm.host_quality import judge_quality
 from holdfast.llm.language_id import fit_languages, identify_languages
 from holdfast.llm.mixing import standard_mix
 from holdfast.llm.near_duplicates import mark_near_duplicates
-from holdfast.llm.repeats import remove_repeats
+from holdfast.llm.repeats import flag_repeats
 from holdfast.llm.tables import corpus_table
 from holdfast.llm.toxicity import fit_severity_to_flags, score_severity
 from holdfast.llm.warc import find_archives, normalise_archives
@@ -24,13 +24,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
-    return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest.
+
+    ``has_repeated_passage`` also marks documents whose repeats have over 50 words but fewer bytes.
+    """
+    return flag_repeats(corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "has_repeated_passage",
     )
 
 

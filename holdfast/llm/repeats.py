@@ -33,6 +33,7 @@ from holdfast.llm.arrays import (
     pack,
     portions,
     ranges,
+    scramble,
     true_runs,
     unpack,
 )
@@ -117,6 +118,94 @@ def remove_repeats(
     )
 
 
+def flag_repeats(docs: DataFrame, min_length: int = 400, min_words: int = 51) -> DataFrame:
+    """Add the columns of :func:`remove_repeats`, and whether a text ``has_repeated_passage``.
+
+    That is so if bytes were removed, or if a run of ``min_words`` whole words also stands anywhere
+    else. Such a run is often shorter than ``min_length`` bytes, and is then flagged but not cut.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    suspects = _suspect_passages(keyed_texts(docs), min_words, min_length)
+    runs = _repeated_word_runs(suspects, min_words, min_length)
+    flag = "has_repeated_passage"
+    flagged = store(runs.select(*DOCUMENT_KEY, F.lit(True).alias(flag)).distinct())
+    return attach(remove_repeats(docs, min_length), flagged.hint("merge")).withColumn(
+        flag, F.isnotnull(flag) | (F.col("n_removed") > 0)
+    )
+
+
+def _suspect_passages(texts: DataFrame, n_words: int, min_length: int) -> DataFrame:
+    """Disjoint parts of the texts that hold every short run of words whose anchor repeats."""
+    segments = store(_word_segments(texts, n_words, min_length))
+    repeated = store(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+    segments = segments.withColumn("lot", F.xxhash64(*DOCUMENT_KEY, "start"))
+    spans = store(_merged(lookup_join(segments, repeated, "anchor", "lot")))
+
+    def passages(data: Column) -> Column:
+        return F.transform("spans", lambda at: F.substring(data, at.start + 1, at.stop - at.start))
+
+    # Copies compress so well that adaptive execution would merge too much work into one task.
+    return (
+        attach(texts, spans.hint("merge"))
+        .select(*DOCUMENT_KEY, F.explode(let(F.col("text").cast("binary"), passages)).alias("text"))
+        .withColumn("text", F.col("text").cast("string"))
+        .repartition(shuffle_partitions(texts), *DOCUMENT_KEY)
+    )
+
+
+def _word_segments(texts: DataFrame, n_words: int, min_length: int) -> DataFrame:
+    """The bytes covered by neighbouring short runs of ``n_words`` words with one ``anchor``.
+
+    Each word is hashed to a byte, so that runs of words pick their anchors as windows of bytes do.
+    """
+    anchor_words = -(-n_words // 3)
+    choices = n_words - anchor_words + 1
+
+    def segments_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, offsets = unpack(batch["text"], np.uint8), offsets_of(byte_lengths(batch["text"]))
+        data, offsets = np.insert(data, offsets[1:], 0x20), offsets + np.arange(len(offsets))
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        starts, stops = true_runs(in_word)
+        stops = stops[n_words - 1 :]
+        run = np.flatnonzero(stops - starts[: len(stops)] < min_length)
+        row = np.searchsorted(offsets, starts[run], "right") - 1
+        within = stops[run] < offsets[row + 1]
+        run, row = run[within], row[within]
+        if not len(run):
+            return
+
+        byte_codes = scramble(np.arange(256)).astype(np.uint8)
+        words = np.add.reduceat(byte_codes[data] * in_word, starts, dtype=np.uint8)
+        hashes = anchors.substring_hashes(words, anchor_words)
+        blocks = [
+            at + anchors.anchor_positions(hashes[at : at + _HASHED_BYTES + choices - 1], choices)
+            for at in range(0, len(stops), _HASHED_BYTES)
+        ]
+        picked = np.concatenate(blocks)[run]
+        first = np.flatnonzero(changes(picked))
+        last, row = np.append(first[1:], len(run)) - 1, row[first]
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(row) for name in DOCUMENT_KEY},
+                "start": (starts[run[first]] - offsets[row]).astype(np.int32),
+                "stop": (stops[run[last]] - offsets[row]).astype(np.int32),
+                "anchor": hashes[picked[first]].view(np.int64),
+            }
+        )
+
+    def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that writes much while much input is waiting can deadlock, so it writes last.
+        found = []
+        for batch in batches:
+            for rows in portions(byte_lengths(batch["text"]), _SPLIT_BYTES):
+                found.extend(segments_of(batch[rows]))
+        yield from found
+
+    schema = "doc_id long, text_hash long, start int, stop int, anchor long"
+    return texts.where(F.octet_length("text") >= 2 * n_words - 1).mapInArrow(find_segments, schema)
+
+
 def _repeated_word_runs(texts: DataFrame, n_words: int, min_length: int) -> DataFrame:
     """Repeated runs of ``n_words`` words under ``min_length`` bytes. The sweeps find longer ones.
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import repeats
+from holdfast.llm.jobs import repeated_passages
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.run_length_index import RunLengthIndex
 from holdfast.llm.tables import corpus_table
@@ -133,3 +135,33 @@ def test_an_empty_table_and_impossible_limits(spark):
     assert removed_by_spark(spark, []) == Counter()
     with pytest.raises(ValueError, match="min_length"):
         remove_repeats(frame(spark, []), min_length=400, shard_bytes=1000)
+
+
+def test_a_short_passage_of_over_fifty_words_is_flagged_but_not_cut(spark, tmp_path):
+    # The numbered words are made up for the test.
+    passage, too_few = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("é", 51), ("b", 50)))
+    texts = [f"one {passage}\ntwo", f"{passage}  three", f"four {too_few}", f"{too_few} five"]
+    texts += [f"glued{passage}", "x" * 401, None, ""]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = repeated_passages(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.has_repeated_passage, row.n_removed) for row in rows} == {
+        n: (n in (0, 1, 5), 401 if n == 5 else 0) for n in range(len(texts))
+    }
+
+
+def test_flags_match_a_count_of_every_run_of_words(spread_spark):
+    # The texts are random strings of words, made up for the test.
+    draw, vocabulary = random.Random(4), ["ab", "ba", "ü", "cde", "f\t", "gh\n", "i", "jk", "l"]
+    rows = [(n, " ".join(draw.choices(vocabulary, k=n % 40))) for n in range(300)]
+    long = " ".join(f"w{n}" for n in range(70_000))
+    rows += [rows[39], (None, "m n o p q r"), (None, "m n o p q r s"), (-1, long), (-2, long[-41:])]
+
+    def runs(text: str) -> list[str]:
+        words = list(re.finditer(r"\S+", text))
+        return [text[a.start() : b.end()] for a, b in zip(words, words[5:], strict=False)]
+
+    counts = Counter(run for _, text in rows for run in runs(text))
+    wanted = Counter((n, text, any(counts[run] > 1 for run in runs(text))) for n, text in rows)
+    assert 20 < sum(flag for _, _, flag in wanted) < 200
+    found = repeats.flag_repeats(frame(spread_spark, rows), min_words=6).collect()
+    assert Counter((row.doc_id, row.text, row.has_repeated_passage) for row in found) == wanted
