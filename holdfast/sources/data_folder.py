@@ -7,6 +7,7 @@ from holdfast.sources.csv_files import csv_path, read_csv
 from holdfast.sources.delivered_tables import DeliveredTable
 from holdfast.sources.files import exists
 from holdfast.sources.schemas import CSV_LINE_COLUMNS, TableSpec, ddl
+from holdfast.sources.sizing import in_small_splits
 from holdfast.sources.tables import Tables, read_table
 
 
@@ -53,4 +54,5 @@ class DataFolder(Tables):
         return reader.option("maxFileAge", "36500d").parquet(f"{self.path}/{{{name}.parquet}}")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/{name}.parquet", schema)
+        path = f"{self.path}/{name}.parquet"
+        return in_small_splits(self.spark, lambda spark: read_table(spark, path, schema))

@@ -1,14 +1,22 @@
-"""Shuffles whose number of tasks follows the size of the input.
+"""Scans and shuffles whose number of tasks follows the size of the input.
 
 Spark sizes tasks by compressed bytes. Events take some twenty times that in a sort or a hash table,
 and more once they are fanned out, so the steps that hold them ask for their own number of tasks.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.runtime import small_frame
 
 # Bytes of input files for one task.
 TASK_BYTES = 8 << 20
 
+# A scan holds its rows just once, on their way to a shuffle, so it takes several tasks' worth.
+_TASKS_PER_SPLIT = 2
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 # Spark reports a size that it does not know as a number far above this one.
 _UNKNOWN_BYTES = 1 << 50
 
@@ -24,6 +32,25 @@ def deal(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
+def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows of a file ``scan``, read in more splits and not in larger ones as the files grow.
+
+    A task that feeds a wide shuffle buffers its whole split. A scan takes its splits from the
+    session that made it, so a large one is made in a copy of ``spark``, whose settings stay.
+    """
+    rows = scan(spark)
+    splits = -(-_input_bytes(rows) // (_TASKS_PER_SPLIT * TASK_BYTES))
+    planned = spark.conf.get(_LEAST_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    if splits <= int(planned):
+        return rows
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    reader.conf.set(_LEAST_SPLITS_SETTING, splits)
+    # A union belongs to the session of its first part, where the caller expects its views.
+    return small_frame(spark, [], rows.schema).union(scan(reader))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     if rows.isStreaming:
         return 0
