@@ -19,12 +19,16 @@ SLICE = "_slice"
 Order = Sequence[Column | str]
 
 
-def slice_by_range(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def slice_by_range(
+    rows: DataFrame, by: Sequence[str], order: Order, tasks: int | None = None
+) -> DataFrame:
     """Cut the sorted rows into slices of about equal size, however the groups are skewed.
 
     Spark samples the boundaries, so the result is pinned to keep them the same for every reader.
+    There are as many slices as ``tasks``, or else as many as Spark chooses.
     """
-    return pin(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*([tasks] if tasks else []), *by, *order)
+    return pin(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def slice_by_week(rows: DataFrame, time_column: str) -> DataFrame:
@@ -38,11 +42,17 @@ def accumulate(
     order: Order,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``<name>_before``: the sum or maximum over all earlier rows of the row's group.
 
-    Sums start at 0 and also get ``<name>_total``, the sum over the whole group.
+    Sums start at 0 and also get ``<name>_total``, the sum over the whole group. Each shuffle has
+    so many ``tasks``, or else as many as Spark chooses.
     """
+
+    def spread(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.repartition(tasks, *key) if tasks and key else rows
+
     sums, maxima = sums or {}, maxima or {}
     folds = {f"{name}_before": F.sum if name in sums else F.max for name in (*sums, *maxima)}
     rows = sliced.withColumns({f"{name}_before": own for name, own in {**sums, **maxima}.items()})
@@ -51,8 +61,10 @@ def accumulate(
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried_in = (
-        rows.groupBy(*by, SLICE)
+        spread(rows, *by, SLICE)
+        .groupBy(*by, SLICE)
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        .transform(spread, *by)
         .select(
             *by,
             SLICE,
@@ -73,7 +85,7 @@ def accumulate(
         running[f"{name}_before"] = F.coalesce(running[f"{name}_before"], F.lit(0))
         running[f"{name}_total"] = F.max(f"{name}_total").over(earlier_rows)
     return (
-        rows.unionByName(carried_in, allowMissingColumns=True)
+        spread(rows.unionByName(carried_in, allowMissingColumns=True), *by, SLICE)
         .withColumns(running)
         .where("_carried IS NULL")
         .drop("_carried")

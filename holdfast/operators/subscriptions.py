@@ -7,6 +7,7 @@ from holdfast.config import PRO_PRICE
 from holdfast.functions.canonical import CANCEL, PLAN_STATES, UPGRADE_PRO, plan_state
 from holdfast.operators.cleaning import first_time_of, timed
 from holdfast.operators.ordered import accumulate, slice_by_range
+from holdfast.sources.sizing import task_count
 
 _MERCHANT = ["merchant_id"]
 _LOG_ORDER = ["event_timestamp", "event_id"]
@@ -21,16 +22,20 @@ def paid_periods(billing: DataFrame, default_price: float = PRO_PRICE) -> DataFr
     events = timed(billing, UPGRADE_PRO, CANCEL).selectExpr(
         *_MERCHANT, *_LOG_ORDER, "monthly_price", f"event_type = '{UPGRADE_PRO}' AS opens"
     )
-    sliced = slice_by_range(events, _MERCHANT, _LOG_ORDER)
+    tasks, event = task_count(billing), F.struct(*_LOG_ORDER, "opens")
+    sliced = slice_by_range(events, _MERCHANT, _LOG_ORDER, tasks)
     changes = (
-        accumulate(sliced, _MERCHANT, _LOG_ORDER, maxima={"event": F.struct(*_LOG_ORDER, "opens")})
+        accumulate(sliced, _MERCHANT, _LOG_ORDER, maxima={"event": event}, tasks=tasks)
         .where("opens != coalesce(event_before.opens, false)")
         .drop("event_before")
     )
+    numbered = accumulate(
+        changes, _MERCHANT, _LOG_ORDER, sums={"opened": F.expr("int(opens)")}, tasks=tasks
+    ).withColumn("period_no", F.expr("int(opened_before) + int(opens)"))
     opening_price = F.expr("max(monthly_price) FILTER (WHERE opens)")
     return (
-        accumulate(changes, _MERCHANT, _LOG_ORDER, sums={"opened": F.expr("int(opens)")})
-        .groupBy("merchant_id", F.expr("int(opened_before) + int(opens) AS period_no"))
+        (numbered.repartition(tasks, "merchant_id", "period_no") if tasks else numbered)
+        .groupBy("merchant_id", "period_no")
         .agg(
             F.expr("max(event_timestamp) FILTER (WHERE opens) AS start_ts"),
             F.expr("max(event_timestamp) FILTER (WHERE NOT opens) AS end_ts"),
