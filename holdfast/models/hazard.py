@@ -58,16 +58,26 @@ def cancel_probabilities(snapshots: DataFrame, as_of: date = AS_OF) -> DataFrame
 
 
 def expected_revenue_loss(
-    probabilities: DataFrame, periods: DataFrame, merchants: DataFrame, as_of: date = AS_OF
+    probabilities: DataFrame,
+    periods: DataFrame,
+    merchants: DataFrame,
+    as_of: date = AS_OF,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per channel, the recurring revenue that :func:`cancel_probabilities` expects to be lost.
 
     All figures are as of ``snapshot_date``, the last Monday before ``as_of``. The loss's deviation
-    is that of merchants who decide independently of each other.
+    is that of merchants who decide independently of each other. All three inputs grow with the
+    merchants, so with a number of ``tasks`` they are joined in that many and none is broadcast.
     """
     monday = midnight(F.lit(latest_monday(as_of)))
     is_open = F.isnull("end_ts") | (F.col("end_ts") > monday)
     paying = periods.where((F.col("start_ts") <= monday) & is_open)
+    if tasks:
+        probabilities, paying, merchants = (
+            rows.repartition(tasks, "merchant_id").hint("merge")
+            for rows in (probabilities, paying, merchants)
+        )
     variance = "pow(monthly_price, 2) * cancel_probability * (1 - cancel_probability)"
     return (
         probabilities.join(paying, "merchant_id")

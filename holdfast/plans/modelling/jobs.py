@@ -27,6 +27,7 @@ from holdfast.plans.inputs import Inputs, split_by_install
 from holdfast.plans.modelling.end_to_end import EndToEndRun
 from holdfast.runtime import concurrently, output_folder, pin
 from holdfast.sources.schemas import LABEL
+from holdfast.sources.sizing import task_count
 from holdfast.sources.tables import publish_table
 
 
@@ -257,7 +258,8 @@ def mrr_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     periods = pin(inputs.periods())
     snapshots = weekly_snapshots(periods, inputs.events(), inputs.sales, as_of)
     probabilities = hazard.cancel_probabilities(snapshots, as_of)
-    return hazard.expected_revenue_loss(probabilities, periods, inputs.merchants, as_of)
+    tasks = task_count(inputs.subscription_events, inputs.merchants)
+    return hazard.expected_revenue_loss(probabilities, periods, inputs.merchants, as_of, tasks)
 
 
 def engagement_cancel_outlook(
