@@ -95,6 +95,29 @@ def remove_repeats(
     A null text counts as empty, though its ``kept_text`` stays null. Each row is a document,
     whatever its id, so repeated rows remove each other.
     """
+    return _with_remainders(docs, repeated_spans(docs, min_length, shard_bytes, min_words))
+
+
+def flag_repeats(docs: DataFrame, min_length: int = 400, min_words: int = 51) -> DataFrame:
+    """Add the columns of :func:`remove_repeats`, and whether a text ``has_repeated_passage``.
+
+    That is so if bytes were removed, or if a run of ``min_words`` whole words also stands anywhere
+    else. Such a run is often shorter than ``min_length`` bytes, and is then flagged but not cut.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    removed = store(repeated_spans(docs, min_length))
+    suspects = _suspect_passages(keyed_texts(docs), removed, min_words, min_length)
+    runs = _repeated_word_runs(suspects, min_words, min_length)
+    flag = "has_repeated_passage"
+    flagged = store(runs.select(*DOCUMENT_KEY, F.lit(True).alias(flag)).distinct())
+    return attach(_with_remainders(docs, removed), flagged.hint("merge")).withColumn(
+        flag, F.isnotnull(flag) | (F.col("n_removed") > 0)
+    )
+
+
+def _with_remainders(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """Add the ``removed`` spans, and what is left of each text without them."""
     spans = F.col("spans")
     kept = let(or_empty("text").cast("binary"), lambda data: _gaps(data, spans))
     whole_characters = F.transform(
@@ -103,7 +126,7 @@ def remove_repeats(
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.stop - span.start)
     # The spans grow with the corpus, so they are never broadcast.
     return (
-        attach(docs, repeated_spans(docs, min_length, shard_bytes, min_words).hint("merge"))
+        attach(docs, removed.hint("merge"))
         .withColumn("spans", F.coalesce(spans, F.array()))
         .withColumns(
             {
@@ -118,27 +141,27 @@ def remove_repeats(
     )
 
 
-def flag_repeats(docs: DataFrame, min_length: int = 400, min_words: int = 51) -> DataFrame:
-    """Add the columns of :func:`remove_repeats`, and whether a text ``has_repeated_passage``.
+def _suspect_passages(
+    texts: DataFrame, settled: DataFrame, n_words: int, min_length: int
+) -> DataFrame:
+    """Disjoint parts of the texts that hold every short run of words that could flag a document.
 
-    That is so if bytes were removed, or if a run of ``min_words`` whole words also stands anywhere
-    else. Such a run is often shorter than ``min_length`` bytes, and is then flagged but not cut.
+    The ``settled`` documents are flagged anyway, and matter only as sources of copies. So a run's
+    anchor has to repeat, and to occur in one of the other documents.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
-    suspects = _suspect_passages(keyed_texts(docs), min_words, min_length)
-    runs = _repeated_word_runs(suspects, min_words, min_length)
-    flag = "has_repeated_passage"
-    flagged = store(runs.select(*DOCUMENT_KEY, F.lit(True).alias(flag)).distinct())
-    return attach(remove_repeats(docs, min_length), flagged.hint("merge")).withColumn(
-        flag, F.isnotnull(flag) | (F.col("n_removed") > 0)
+    same = F.expr("found.doc_id <=> settled.doc_id AND found.text_hash = settled.text_hash")
+    segments = store(
+        _word_segments(texts, n_words, min_length)
+        .alias("found")
+        .join(settled.hint("merge").alias("settled"), same, "left")
+        .select("found.*", F.isnull("settled.text_hash").alias("undecided"))
+    )
+    repeated = store(
+        segments.groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.bool_or("undecided").alias("undecided"))
+        .where("n > 1 AND undecided")
+        .select("anchor")
     )
-
-
-def _suspect_passages(texts: DataFrame, n_words: int, min_length: int) -> DataFrame:
-    """Disjoint parts of the texts that hold every short run of words whose anchor repeats."""
-    segments = store(_word_segments(texts, n_words, min_length))
-    repeated = store(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
     segments = segments.withColumn("lot", F.xxhash64(*DOCUMENT_KEY, "start"))
     spans = store(_merged(lookup_join(segments, repeated, "anchor", "lot")))
 

@@ -6,8 +6,14 @@ r-index of Gagie, Navarro and Prezza, 2018). The full suffix array is needed onl
 
 import numpy as np
 
+from holdfast.llm import anchors
 from holdfast.llm.arrays import changes, offsets_of, ranges
 
+# These affect only the speed of the suffix sort.
+_PREFIX_SYMBOLS = 16
+_ANCHOR_SYMBOLS = 2
+_HASHED_SYMBOLS = 1 << 15
+
 
 class RunLengthIndex:
     """The index of strings of the given ``lengths`` whose bytes lie end to end in ``data``.
@@ -51,50 +57,112 @@ class RunLengthIndex:
         All strings stream backwards through the index side by side. Inside a run a match grows by
         one, and at a run's end it starts over from the sampled neighbour.
         """
-        above_at, below_at = np.zeros((2, self.size), np.int32)
+        run_lengths = self._last_rows - self._first_rows + 1
+        step_back = ranges(self._targets, run_lengths)
+        row_at = np.empty(self.size, np.int32)
         # Terminators sort first, so string i ends in row i. Long strings lead, to finish last.
         row = np.argsort(-self.lengths)
         position = (self.starts + self.lengths)[row]
-        above = below = np.zeros(len(row), np.int32)
+        row_at[position] = row
         unfinished = len(row) - np.cumsum(np.bincount(self.lengths))[:-1]
-        for n in unfinished:
-            row, position = row[:n], position[:n] - 1
-            run = np.searchsorted(self._first_rows, row, "right") - 1
-            depth = row - self._first_rows[run]
-            above = np.where(depth == 0, self._match_above[run], above[:n] + 1)
-            below = np.where(row == self._last_rows[run], self._match_below[run], below[:n] + 1)
-            row = self._targets[run] + depth
-            above_at[position], below_at[position] = above, below
-        return np.minimum(above_at, self.horizon), np.minimum(below_at, self.horizon)
+        for n in unfinished.tolist():
+            row, position = step_back[row[:n]], position[:n] - 1
+            row_at[position] = row
+        return (
+            self._grown_matches(row_at, self._targets, self._match_above),
+            self._grown_matches(row_at, self._targets + run_lengths - 1, self._match_below),
+        )
+
+    def _grown_matches(
+        self, row_at: np.ndarray, sampled_rows: np.ndarray, samples: np.ndarray
+    ) -> np.ndarray:
+        """Per position, the next sampled match in the text, grown by the distance to it."""
+        match = np.full(self.size, -1, np.int32)
+        match[sampled_rows] = samples
+        match = match[row_at]
+        sampled = np.flatnonzero(match >= 0).astype(np.int32)
+        reach = np.repeat(sampled + match[sampled], np.diff(sampled, prepend=-1))
+        return np.minimum(reach - np.arange(self.size, dtype=np.int32), self.horizon)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a text whose last symbol is unique, by prefix doubling.
+    """Sort the suffixes of a text whose last symbol is unique.
+
+    Suffixes with the same short prefix pick the same anchor in it, and then sort as the suffixes at
+    their anchors do. So only those need the many doublings that it takes to tell copies apart.
+    """
+    prefix_rank, depth = _prefix_ranks(text)
+    positions, anchor = _next_anchors(text, depth)
+    anchor_rank = _chain_ranks(prefix_rank[positions], anchor[positions])
+    suffixes, _ = _sort(prefix_rank * np.int64(len(positions)) + anchor_rank[anchor])
+    return suffixes.astype(np.int32)
+
+
+def _prefix_ranks(text: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each suffix's dense rank by its first ``_PREFIX_SYMBOLS`` or more, and how many those are."""
+    size, rank, depth = len(text), text, 1
+    while depth < _PREFIX_SYMBOLS:
+        bits = max(int(rank.max()).bit_length(), 1)
+        parts = max((63 - size.bit_length()) // bits, 2)
+        keys = np.zeros(size, np.int64)
+        for shift in range(0, min(parts * depth, size), depth):
+            keys <<= bits
+            keys[: size - shift] |= rank[shift:]
+        suffixes, keys = _sort(keys)
+        rank, depth = np.empty(size, np.int32), parts * depth
+        rank[suffixes] = np.cumsum(changes(keys), dtype=np.int32) - 1
+    return rank, depth
+
+
+def _next_anchors(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors' positions, and which of them each suffix picks by its first ``depth`` symbols.
+
+    An anchor lies after the start of its suffix, except that the last suffix picks itself.
+    """
+    padded, picked = np.pad(text[1:], (0, depth - 1)), np.empty(len(text), np.int32)
+    for at in range(0, len(text), _HASHED_SYMBOLS):
+        stop = at + _HASHED_SYMBOLS
+        hashes = anchors.substring_hashes(padded[at : stop + depth - 2], _ANCHOR_SYMBOLS)
+        ahead = anchors.anchor_positions(hashes, depth - _ANCHOR_SYMBOLS)
+        picked[at:stop] = np.minimum(at + 1 + ahead, len(text) - 1)
+    moves = changes(picked)
+    return picked[moves], np.cumsum(moves, dtype=np.int32) - 1
+
+
+def _chain_ranks(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Rank items by their key, then by that of the item ``following`` them, and so on.
 
-    Each doubling sorts only the suffixes that are still tied.
+    No two such chains may be equal. Each doubling sorts only the items that are still tied.
     """
-    size, bits = len(text), max(int(text.max()).bit_length(), 1)
-    depth = 63 // bits
-    padded = np.pad(text, (0, depth))
-    keys = np.zeros(size, np.int64)
-    for shift in range(depth):
-        keys = keys << bits | padded[shift : shift + size]
-
-    suffixes, rows = np.argsort(keys), np.arange(size)
-    keys, rank = keys[suffixes], np.empty(size, np.int32)
+    size, following = len(keys), following.copy()
+    items, keys = _sort(keys.astype(np.int64))
+    rows, rank = np.arange(size), np.empty(size, np.int32)
     while len(rows):
         opens = changes(keys)
         group = np.maximum.accumulate(rows * opens)
-        rank[suffixes] = group
+        rank[items] = group
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        suffixes, rows = suffixes[tied], rows[tied]
-        keys = group[tied] * size + rank[suffixes + depth]
-        # The keys are nearly in order already, which the stable sort exploits.
-        order = np.argsort(keys, kind="stable")
-        suffixes, keys, depth = suffixes[order], keys[order], 2 * depth
-    result = np.empty(size, np.int32)
-    result[rank] = np.arange(size, dtype=np.int32)
-    return result
+        items, rows = items[tied], rows[tied]
+        ahead = following[items]
+        following[items] = following[ahead]
+        order, keys = _sort(group[tied] * size + rank[ahead])
+        items = items[order]
+    return rank
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of non-negative ``int64`` keys, and the keys in that order."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    # Sorting keys with their positions packed below them is several times faster than an argsort.
+    packed = keys << bits
+    packed |= np.arange(len(keys), dtype=np.int32)
+    packed.sort()
+    order = packed & ((1 << bits) - 1)
+    packed >>= bits
+    return order, packed
 
 
 def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:

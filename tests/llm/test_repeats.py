@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from holdfast.llm import repeats
 from holdfast.llm.jobs import repeated_passages
 from holdfast.llm.repeats import remove_repeats
-from holdfast.llm.run_length_index import RunLengthIndex
+from holdfast.llm.run_length_index import RunLengthIndex, suffix_array
 from holdfast.llm.tables import corpus_table
 from tests.llm.corpus import frame, prose, with_clutter
 
@@ -67,6 +68,31 @@ def test_copies_add_next_to_no_runs():
     assert index_of([text] * 50, 400).n_runs <= index_of([text], 400).n_runs + 50
 
 
+@pytest.mark.parametrize("n_symbols", [1, 2, 256, 1 << 30])
+@pytest.mark.parametrize(("period", "size"), [(1, 0), (5, 17), (3, 1 << 15), (9_000, 70_000)])
+def test_suffixes_of_repetitive_text_are_in_order(n_symbols, period, size):
+    unit = np.random.default_rng(period).integers(1, n_symbols + 1, period)
+    text = np.append(np.resize(unit, size), 0).astype(np.int32)
+    text[:size:11_003] += 1
+    suffixes = suffix_array(text)
+    assert sorted(suffixes) == list(range(len(text)))
+    # Suffixes are in order if their first symbols are, and among equals, the rests of them.
+    rank = np.append(np.argsort(suffixes), -1)
+    keys = list(zip(text[suffixes].tolist(), rank[suffixes + 1].tolist(), strict=True))
+    assert keys == sorted(keys)
+
+
+def test_copies_are_matched_in_sixty_times_their_size():
+    strings = [prose(n, 500).encode() for n in range(20)] * 5
+    tracemalloc.start()
+    try:
+        index_of(strings, 400).matching_statistics()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * sum(map(len, strings))
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     rows = corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert removed_by_spark(spark, rows) == brute_force(rows, 400)
@@ -165,3 +191,21 @@ def test_flags_match_a_count_of_every_run_of_words(spread_spark):
     assert 20 < sum(flag for _, _, flag in wanted) < 200
     found = repeats.flag_repeats(frame(spread_spark, rows), min_words=6).collect()
     assert Counter((row.doc_id, row.text, row.has_repeated_passage) for row in found) == wanted
+
+
+def test_runs_of_words_are_compared_only_where_they_can_change_a_flag(spread_spark, monkeypatch):
+    compared = []
+
+    def measured_runs(texts, n_words, min_length, find=repeats._repeated_word_runs):
+        compared.extend(row.doc_id for row in texts.collect())
+        return find(texts, n_words, min_length)
+
+    monkeypatch.setattr(repeats, "_repeated_word_runs", measured_runs)
+    # The numbered words are made up for the test.
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 500), ("b", 51)))
+    rows = [(1, long), (None, long), (2, f"{long} {short}"), (3, short), (3, long), (4, "alone")]
+    found = repeats.flag_repeats(frame(spread_spark, rows)).collect()
+    assert Counter((r.doc_id, r.text, r.has_repeated_passage, r.n_removed) for r in found) == {
+        (n, text, n != 4, len(long) if long in text else 0): 1 for n, text in rows
+    }
+    assert set(compared) == {2, 3}
