@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,8 +24,16 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
 
     read, first = SimpleNamespace(), next_stage()
     yield read
-    store = context.statusStore()
-    stages = [store.lastStageAttempt(n) for n in range(first, next_stage())]
+    store, stages = context.statusStore(), []
+    for n in range(first, next_stage()):
+        try:
+            stages.append(store.lastStageAttempt(n))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    # A long session forgets skipped stages first, which read nothing, and then the oldest. So while
+    # it knows the stage before the block, it knows every stage that ran in the block.
+    assert spark.sparkContext.statusTracker().getStageInfo(first - 1), "stages were forgotten"
     read.total = sum(stage.inputRecords() for stage in stages)
     read.shuffled = sum(stage.shuffleReadRecords() for stage in stages)
     read.per_task = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
