@@ -12,7 +12,14 @@ from holdfast.functions.canonical import (
     plan_tier,
 )
 from holdfast.functions.timestamps import normalize_timestamp, text_after
-from holdfast.operators.skew import SALT, collapse_repeats, fits_broadcast, salt_of, salted_join
+from holdfast.operators.skew import (
+    SALT,
+    Dealer,
+    collapse_repeats,
+    fits_broadcast,
+    salt_of,
+    salted_join,
+)
 
 SUBSCRIPTION_VIEW = "v_sub_events_clean"
 APP_VIEW = "v_app_events_clean"
@@ -95,21 +102,22 @@ def dedupe_events(
     key: Sequence[str] = EVENT_KEY,
     order: str = "event_id",
     range_by: str | None = None,
+    dealer: Dealer | None = None,
 ) -> DataFrame:
     """Keep the row with the lowest ``order`` per key, nulls included.
 
     As an aggregate it collapses floods of copies before the shuffle, and Catalyst reduces it to a
     plain distinct for a caller that uses only the key. A large log comes back in ranges of
-    ``range_by``, if that names a column of the key.
+    ``range_by``, if that names a column of the key, or where a ``dealer`` has put it.
     """
     others = [name for name in events.columns if name not in (*key, order)]
 
     def lowest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(
+        return rows.groupBy(*key, *salt_of(rows)).agg(
             F.min(order).alias(order), *(F.min_by(name, order).alias(name) for name in others)
         )
 
-    return collapse_repeats(events, key, lowest, order, range_by)
+    return collapse_repeats(events, key, lowest, order, range_by, dealer).drop(SALT)
 
 
 def clean_app_events(raw_events: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Bringing stored tables up to date without rebuilding them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from holdfast.config import FeatureConfig
 from holdfast.functions.timestamps import text_after
 from holdfast.operators.cleaning import EVENT_KEY, dedupe_events, normalize_app_events
 from holdfast.operators.features import assess_tables, health_features, prediction_frame
+from holdfast.operators.skew import deal_by_day
 from holdfast.operators.validation import APPENDED, MISSING_VALUE, distinct_deliveries
 from holdfast.operators.warehouse import Warehouse
 from holdfast.runtime import concurrently, pin
@@ -22,6 +25,7 @@ from holdfast.sources.schemas import (
     union_all,
 )
 from holdfast.sources.settings import keep_settings
+from holdfast.sources.sizing import task_count
 from holdfast.sources.tables import Tables, TableSet
 
 
@@ -101,7 +105,10 @@ class CleanEventLog:
 
     @staticmethod
     def _survivors(raw_events: DataFrame, change: str) -> DataFrame:
-        events = dedupe_events(normalize_app_events(raw_events), range_by="event_timestamp")
+        # A task holds its events in two sorts: one drops the repeats and one orders the files.
+        tasks = task_count(raw_events, fan_out=2)
+        by_day = partial(deal_by_day, key=EVENT_KEY, time_column="event_timestamp", tasks=tasks)
+        events = dedupe_events(normalize_app_events(raw_events), dealer=by_day)
         return events.withColumn("change", F.lit(change))
 
     @staticmethod

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.runtime import pin
 from holdfast.sources.sizing import task_count
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -26,6 +27,9 @@ _LEAST_SHARE = 1e-5
 # A key that would fill a task shows among one in so many rows.
 _PROBE_ONE_IN = 100
 
+# Deals the rows of a large input out to tasks, given a probe of their keys.
+Dealer = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def heavy_hitters(rows: DataFrame, key: Column | str, share: float = 0.001) -> DataFrame:
     """Every ``item`` with more than ``share`` of the rows, its ``estimated_rows`` and the total.
@@ -112,6 +116,7 @@ def collapse_repeats(
     collapse: Callable[[DataFrame], DataFrame],
     row_id: str,
     range_by: str | None = None,
+    dealer: Dealer | None = None,
 ) -> DataFrame:
     """Apply ``collapse``, an aggregate by a ``key`` with many values, in tasks of bounded size.
 
@@ -119,25 +124,63 @@ def collapse_repeats(
     large input does that only for its hot keys, and deals out the other rows first: in ranges of
     the key column ``range_by``, if one is given. A ``row_id`` column, if the rows have it, lets the
     search for hot keys skip most of them before anything is computed from them.
+
+    To find ranges, Spark computes all rows once more. A ``dealer`` places them by the probe that
+    was taken for hot keys instead. It is also given the collapsed rows of those keys, so
+    ``collapse`` must leave its own results unchanged.
     """
     tasks = task_count(rows)
     if tasks is None:
         return collapse(rows)
     lot = F.xxhash64(row_id) if row_id in rows.columns else F.monotonically_increasing_id()
     probe, key_hash = rows.where(lot % _PROBE_ONE_IN == 0), F.xxhash64(*key)
+    if dealer:
+        probe = pin(probe.select(*key))
     share = max(_HOT_PARTITION_FILL / tasks, _LEAST_SHARE)
     hot = [row.item for row in heavy_hitters(probe, key_hash, share).collect()]
-    others = rows.where(~key_hash.isin(hot)) if hot else rows
+    is_hot = key_hash.isin(hot)
+    others = rows.where(~is_hot) if hot else rows
+
+    def with_hot_keys(rest: DataFrame) -> DataFrame:
+        if not hot:
+            return rest
+        return rest.unionByName(collapse(rows.where(is_hot)), allowMissingColumns=True)
+
+    if dealer:
+        return collapse(dealer(with_hot_keys(others), probe.where(~is_hot)))
     if range_by:
         others = others.repartitionByRange(tasks, range_by, *(c for c in key if c != range_by))
     else:
         others = others.repartition(tasks, *key)
-    collapsed = collapse(others)
-    return collapsed.unionByName(collapse(rows.where(key_hash.isin(hot)))) if hot else collapsed
+    return with_hot_keys(collapse(others))
+
+
+def deal_by_day(
+    rows: DataFrame, probe: DataFrame, key: Sequence[str], time_column: str, tasks: int
+) -> DataFrame:
+    """Give each of ``tasks`` a run of days with an equal share of the rows, going by ``probe``.
+
+    A day may span several tasks, and is then cut by ``key``, which includes the time. The task's
+    number is added as ``SALT``, and grouping by that and the key needs no further shuffle.
+    """
+    day = F.zeroifnull(F.unix_date(F.to_date(time_column))).alias("_day")
+    # The calendar bounds these rows, however long the input is.
+    days = probe.groupBy(day).agg(F.count("*").alias("_n")).selectExpr(
+        "*", "sum(_n) OVER (ORDER BY _day) - _n AS _before", "sum(_n) OVER () AS _total"
+    )
+    position = F.col("_before") + F.pmod(F.xxhash64(*key), "_n")
+    # A day that the probe has missed is small, so any task can take it.
+    task = F.coalesce(F.floor(position * tasks / F.col("_total")), F.pmod("_day", F.lit(tasks)))
+    return (
+        rows.select("*", day)
+        .join(F.broadcast(days), "_day", "left")
+        .select(*rows.columns, task.cast("int").alias(SALT))
+        .repartitionById(tasks, SALT)
+    )
 
 
 def salt_of(joined: DataFrame) -> list[str]:
-    """The salt column of a :func:`salted_join`, if it has one."""
+    """The salt column of a :func:`salted_join` or of :func:`deal_by_day`, if it has one."""
     return [SALT] if SALT in joined.columns else []
 
 

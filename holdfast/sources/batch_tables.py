@@ -234,8 +234,10 @@ class KeyedTable(AppendTable):
         settled = latest.select("row.*")
         if self.time_column and selection.months is None and task_count(oldest):
             # Days that no later batch has touched stay out of the join, and so of its shuffle.
-            touched = _days(later.select(self.time_column)).where
-            settled = settled.unionByName(oldest.where(~touched.eqNullSafe(True)))
+            months, touched = _days(later.select(self.time_column))
+            # Parquet skips pages by plain comparisons, but not by a null-safe test of them.
+            untouched = ~touched if _NULL_PARTITION in months else ~touched | F.isnull(_DAY)
+            settled = settled.unionByName(oldest.where(untouched))
             oldest = oldest.where(touched)
         return _match(oldest, later, self.key, "left_anti").unionByName(settled)
 
