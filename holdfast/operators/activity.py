usage_by_plan_state: shuffle each event of a large log once

Symptom: Every event was shuffled to drop repeats and again to find its plan state, along with a summary per merchant and week.
Evidence: On 0.064 GB the job wrote 301 MB of shuffle and read 397 MB; 120 MB was the second event shuffle and 37 MB the weekly summaries.
Fix: One shuffle by merchant now serves both steps. Only hot merchants are cut, by day, and only one row per slice moves to carry the state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 769 s, shuffle 3.53 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.00 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 638 -> 286 MB; at 6 GB of input CPU 4799 -> 3146 s, shuffle 22.27 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.98 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1092 -> 790 s, shuffle 3.33 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.98 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 638 -> 286 MB.

@@ -1,6 +1,7 @@
 """Product usage over time. ``events`` is the normalised activity log, repeats included."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from holdfast.operators.cleaning import (
     distinct_in_spans,
     timed,
 )
-from holdfast.operators.ordered import accumulate, slice_by_week
+from holdfast.operators.ordered import SLICE, accumulate, deal_slices, slice_by_week
 from holdfast.operators.subscriptions import state_changes
 from holdfast.runtime import small_frame
+from holdfast.sources.sizing import task_count
 from holdfast.sources.tables import pin_as_table
 
 # Sketches keep 2^14 hashes: exact up to that many merchants, then within about 0.8%.
@@ -64,23 +66,42 @@ def usage_by_plan_state(billing: DataFrame, events: DataFrame) -> DataFrame:
     """Events and active merchants per month, type and the subscription state then in force.
 
     This as-of join lays both logs on one timeline and carries the latest state forward, so its cost
-    is the sum of a merchant's events and state changes and not their product.
+    is the sum of a merchant's events and state changes and not their product. A large timeline is
+    shuffled once, by merchant and for hot merchants by day, to drop repeats and to carry states.
     """
-    changes = state_changes(billing)
-    timeline = distinct_events(timed(events)).unionByName(changes, allowMissingColumns=True)
+    # A change is an event whose type is the new state. Its id lets the probe draw changes too.
+    changes = state_changes(billing).selectExpr(
+        "merchant_id",
+        "event_timestamp",
+        "plan_state AS event_type",
+        "plan_state IS NOT NULL AS is_change",
+        "xxhash64(merchant_id, event_timestamp) AS event_id",
+    )
+    timeline = timed(events).unionByName(changes, allowMissingColumns=True)
+    # A task holds its events twice: in a hash table for the repeats and in a sort for the states.
+    tasks = task_count(timeline, fan_out=2) if task_count(timeline) else None
+    real = distinct_events(
+        slice_by_week(timeline, "event_timestamp", parts=7 if tasks else 1),
+        "is_change",
+        SLICE,
+        dealer=partial(deal_slices, by=["merchant_id"], tasks=tasks),
+    )
     states = PLAN_STATES.values()
     entered = accumulate(
-        slice_by_week(timeline, "event_timestamp"),
+        real,
         by=["merchant_id"],
-        order=["event_timestamp", F.isnull("plan_state")],
+        order=["event_timestamp", F.desc("is_change")],
         maxima={
-            state: F.expr(f"if(plan_state = '{state}', event_timestamp, NULL)") for state in states
+            state: F.expr(f"if(is_change AND event_type = '{state}', event_timestamp, NULL)")
+            for state in states
         },
+        tasks=tasks,
+        dealt=True,
     )
     latest = f"greatest({', '.join(f'{state}_before' for state in states)})"
     cases = " ".join(f"WHEN {state}_before THEN '{state}'" for state in states)
     return (
-        entered.where("plan_state IS NULL")
+        entered.where("is_change IS NOT TRUE")
         .groupBy(
             month_start("event_timestamp").alias("month_start"),
             F.expr(f"CASE {latest} {cases} ELSE 'none' END AS plan_state"),

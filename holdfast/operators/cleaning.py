@@ -131,16 +131,19 @@ def timed(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*event_types)) if event_types else events
 
 
-def distinct_events(events: DataFrame, *carried: str, range_by: str | None = None) -> DataFrame:
+def distinct_events(
+    events: DataFrame, *carried: str, range_by: str | None = None, dealer: Dealer | None = None
+) -> DataFrame:
     """One row per real app event, with ``carried`` columns that are equal among its repeats.
 
-    A large log comes back in ranges of ``range_by``, if that names a column of the event key.
+    A large log comes back in ranges of ``range_by``, if that names a column of the event key, or
+    where a ``dealer`` has put it.
     """
 
     def distinct(rows: DataFrame) -> DataFrame:
         return rows.select(*EVENT_KEY, *carried).distinct()
 
-    return collapse_repeats(events, EVENT_KEY, distinct, "event_id", range_by)
+    return collapse_repeats(events, EVENT_KEY, distinct, "event_id", range_by, dealer)
 
 
 def distinct_in_spans(events: DataFrame, *carried: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.timestamps import week_position
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import hot_values, lookup_join
 from holdfast.runtime import pin
+from holdfast.sources.sizing import deal
 
 SLICE = "_slice"
 
@@ -31,9 +32,22 @@ def slice_by_range(
     return pin(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_by_week(rows: DataFrame, time_column: str) -> DataFrame:
-    """Cut by calendar week. That costs nothing, and bounds a group with few rows per second."""
-    return rows.withColumn(SLICE, F.floor(week_position(F.col(time_column))))
+def slice_by_week(rows: DataFrame, time_column: str, parts: int = 1) -> DataFrame:
+    """Cut by calendar week, or into so many equal ``parts`` of each.
+
+    That costs nothing, and bounds a group with few rows per second.
+    """
+    return rows.withColumn(SLICE, F.floor(week_position(F.col(time_column)) * parts))
+
+
+def deal_slices(sliced: DataFrame, probe: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """Bring each slice's rows together, keeping slices only for groups that are hot in ``probe``.
+
+    Any other group fits in a task, and becomes a single slice whose ``SLICE`` is null.
+    """
+    group = F.xxhash64(*by)
+    hot = hot_values(probe, group, tasks)
+    return deal(sliced.withColumn(SLICE, F.when(group.isin(hot), F.col(SLICE))), tasks, *by, SLICE)
 
 
 def accumulate(
@@ -43,11 +57,13 @@ def accumulate(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     tasks: int | None = None,
+    dealt: bool = False,
 ) -> DataFrame:
     """Add ``<name>_before``: the sum or maximum over all earlier rows of the row's group.
 
     Sums start at 0 and also get ``<name>_total``, the sum over the whole group. Each shuffle has
-    so many ``tasks``, or else as many as Spark chooses.
+    so many ``tasks``, or else as many as Spark chooses. Rows that :func:`deal_slices` has ``dealt``
+    to those tasks stay there, and only one row per slice is shuffled.
     """
 
     def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -75,6 +91,8 @@ def accumulate(
     )
 
     # What a slice carries in joins it as one extra row that sorts first.
+    if dealt:
+        carried_in = spread(carried_in, *by, SLICE)
     earlier_rows = (
         Window.partitionBy(*by, SLICE)
         .orderBy(F.desc("_carried"), *order)

@@ -56,6 +56,12 @@ def heavy_hitters(rows: DataFrame, key: Column | str, share: float = 0.001) -> D
     )
 
 
+def hot_values(rows: DataFrame, key_hash: Column, tasks: int) -> list[int]:
+    """The values of ``key_hash`` that would each fill a large part of one of ``tasks``."""
+    share = max(_HOT_PARTITION_FILL / tasks, _LEAST_SHARE)
+    return [row.item for row in heavy_hitters(rows, key_hash, share).collect()]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -136,8 +142,7 @@ def collapse_repeats(
     probe, key_hash = rows.where(lot % _PROBE_ONE_IN == 0), F.xxhash64(*key)
     if dealer:
         probe = pin(probe.select(*key))
-    share = max(_HOT_PARTITION_FILL / tasks, _LEAST_SHARE)
-    hot = [row.item for row in heavy_hitters(probe, key_hash, share).collect()]
+    hot = hot_values(probe, key_hash, tasks)
     is_hot = key_hash.isin(hot)
     others = rows.where(~is_hot) if hot else rows
 
